@@ -1,0 +1,36 @@
+"""How the views count premiums.
+
+The views are defined over the flat join of policies, claims and flags, in which a premium repeats
+on every line of its policy. They reach the same sums without building that join: claims carry their
+policy's premium, and policies without claims add theirs once.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from claimlens.functions.numbers import TOTAL, total
+from claimlens.sources.tables import Tables
+
+
+def policy_totals(tables: Tables, by: str) -> DataFrame:
+    """Per value of a policy column: the number of policies, their premiums, and those of the claimless ones."""
+    claimed = tables.claims.select("policy_id").distinct().withColumn("has_claims", F.lit(True))
+    return (
+        tables.policies.join(claimed, "policy_id", "left")
+        .groupBy(by)
+        .agg(
+            F.count("*").alias("total_policies"),
+            total("premium_amount").alias("premiums_once"),
+            total("premium_amount", where=F.col("has_claims").isNull()).alias("claimless_premiums"),
+        )
+    )
+
+
+def premium_total(fix_fanout: bool) -> Column:
+    """The view's premium figure, from `policy_totals` and a `premiums_over_claims` column."""
+    if fix_fanout:
+        return F.col("premiums_once")
+    repeated, claimless = F.col("premiums_over_claims"), F.col("claimless_premiums")
+    return F.coalesce(repeated + claimless, repeated, claimless).cast(TOTAL)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -15,10 +16,10 @@ T = TypeVar("T")
 def concurrently(spark: SparkSession, actions: Sequence[Callable[[], T]]) -> list[T]:
     """Run the actions at once, so that one's tail doesn't leave the cluster idle, and return their results.
 
-    They keep the caller's job group. If one fails, the error is raised after all have ended.
+    They keep the caller's job group and scratch scope. An error in one is raised after all have ended.
     """
     if len(actions) < 2:
         return [action() for action in actions]
     with ThreadPoolExecutor(len(actions)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]

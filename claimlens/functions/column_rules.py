@@ -57,9 +57,10 @@ def json_members(payload: Column, names: Sequence[str]) -> Column:
     """A JSON object as a map to its values' text, or null if `payload` is anything but one JSON object.
 
     Spark would respell a bare number by way of a double, so those under `names` are quoted first.
-    It would also overlook text after the object, unless the object is read as a list's only element.
+    It would also overlook text after the object, unless the object is read as an element of a list.
     """
     bare_number = rf'("(?:{"|".join(names)})"\s*:\s*)({_JSON_NUMBER})(?=\s*[,}}])'
-    as_list = F.concat(F.lit("["), F.regexp_replace(payload, bare_number, '$1"$2"'), F.lit(",null]"))
-    elements = F.from_json(as_list, "array<map<string,string>>", _STRICT_JSON)
-    return F.when(F.size(elements) == 2, elements[0])
+    quoted = F.when(payload.rlike(r":\s*[-0-9]"), F.regexp_replace(payload, bare_number, '$1"$2"')).otherwise(payload)
+    parsed = F.from_json(F.concat(F.lit("["), quoted, F.lit(",null]")), "array<map<string,string>>", _STRICT_JSON)
+    # As a lambda's argument, the list is parsed once for both its uses.
+    return F.transform(F.array(parsed), lambda elements: F.when(F.size(elements) == 2, elements[0]))[0]

@@ -17,7 +17,6 @@ from claimlens.jobs.publishing import publish_reporting
 from claimlens.operators.frames import union_all
 from claimlens.plans.fraud.rules import DEFAULT_RULES, FraudRules
 from claimlens.schema import CLAIMS
-from claimlens.sources.folders import open_tables
 from claimlens.sources.warehouse import Warehouse
 
 REPORTING_FOLDER = "reporting"
@@ -32,8 +31,8 @@ def run_cycle(
     separately, so a failure leaves the stage before it readable, and a restart with the same `run_at`
     continues with the first stage that isn't marked as finished.
     """
-    feeds = open_tables(spark, source)
-    warehouse = Warehouse(spark, target, source=feeds)
+    warehouse = Warehouse(spark, target, source)
+    feeds = warehouse.tables
     stages = {
         "intake": lambda: take_in_claims(warehouse, feeds.claim_submissions, run_at),
         "changes": lambda: apply_claim_changes(warehouse, feeds.claim_changes, run_at),

@@ -60,7 +60,7 @@ def load_database(spark: SparkSession, source: str, target: str, strict: bool =
     before anything is written.
     """
     concurrently(spark, [partial(verify_schema, spark, source, table) for table in STORED_TABLES])
-    warehouse, loaded = Warehouse(spark, target), {}
+    warehouse, loaded = Warehouse(spark, target, source), {}
     with warehouse.transaction() as transaction:
         for table in STORED_TABLES:
             judged = judge_rows(table, read_table(spark, source, table), Tables.of(**loaded))

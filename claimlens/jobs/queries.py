@@ -16,9 +16,8 @@ from claimlens.functions.dates import timestamp
 from claimlens.jobs import admission, audit, cycle, deletes, fraud_check, inserts, load, merges, publishing
 from claimlens.plans.fraud.rules import DEFAULT_RULES, scoring_candidates
 from claimlens.schema import CLAIMS, FRAUD_FLAGS
-from claimlens.sources.folders import open_tables, trial_warehouse
 from claimlens.sources.scratch import scratch_path
-from claimlens.sources.warehouse import Warehouse
+from claimlens.sources.warehouse import Warehouse, open_tables, trial_warehouse
 
 
 def database_load(spark: SparkSession, folder: str) -> DataFrame:

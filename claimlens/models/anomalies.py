@@ -64,7 +64,7 @@ def claim_anomaly_scores(tables: Tables) -> DataFrame:
         )
     ).withColumn("peers", F.struct("policy_type", "claim_type"))
     scored = lookup(binned, materialize(_scores_by_bin(binned, list(signals))), "peers", spread_by="claim_id").select(
-        *shown, *(or_zero(F.col(f"{name}_scores")[F.col(name)]).alias(name) for name in signals)
+        *shown, *(_score(name).alias(name) for name in signals)
     )
 
     aspects = {
@@ -82,14 +82,21 @@ def claim_anomaly_scores(tables: Tables) -> DataFrame:
     return numbered(explained, [F.desc("anomaly_score"), *CLAIMS.key], "anomaly_rank").rows
 
 
+def _score(name: str) -> Column:
+    table = F.col(f"{name}_table")
+    return or_zero(F.get(table.scores, F.col(name) - table.first_bin))
+
+
 def _scores_by_bin(binned: DataFrame, names: list[str]) -> DataFrame:
-    """A row per peer group, with a map from bin to score for each signal. A log scale has a few hundred bins at most."""
+    """A row per peer group, with each signal's scores listed by bin. A log scale has a few hundred bins at most."""
     per_signal = Window.partitionBy("peers", "signal")
     tail_share = ratio(F.sum("claims").over(per_signal.orderBy(F.desc("bin"))), F.sum("claims").over(per_signal))
 
     def scores_of(name: str) -> Column:
         entry = F.when((F.col("signal") == name) & F.col("bin").isNotNull(), F.struct("bin", "score"))
-        return F.map_from_entries(F.collect_list(entry)).alias(f"{name}_scores")
+        by_bin, first, last = F.map_from_entries(F.collect_list(entry)), F.min(entry.bin), F.max(entry.bin)
+        scores = F.transform(F.sequence(first, last), lambda each: by_bin[each])
+        return F.struct(first.alias("first_bin"), scores.alias("scores")).alias(f"{name}_table")
 
     return (
         binned.unpivot(["policy_type", "claim_type"], names, "signal", "bin")

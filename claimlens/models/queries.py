@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from claimlens.defaults import FORECAST_ORIGIN, HOLDOUT_START
 from claimlens.models import anomalies, forecast, fraud, payouts, segments
-from claimlens.sources.folders import open_tables
+from claimlens.sources.warehouse import open_tables
 
 
 def fraud_classifier(spark: SparkSession, folder: str, holdout_start: date = HOLDOUT_START) -> DataFrame:

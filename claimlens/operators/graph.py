@@ -6,20 +6,19 @@ follows paths to their end, so the number of Spark jobs doesn't grow with the le
 
 from __future__ import annotations
 
-import itertools
 import math
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimlens.operators.frames import union_all
 from claimlens.operators.joins import lookup
 from claimlens.sources.scratch import materialize
 
-# A block of this many edges takes a few hundred megabytes in a Python worker.
-EDGES_PER_BLOCK = 2_000_000
+# A block of this many edges takes a Python worker well under a second and 100 MB.
+EDGES_PER_BLOCK = 250_000
 
 
 def connected_components(edges: DataFrame, edges_per_block: int = EDGES_PER_BLOCK) -> DataFrame:
@@ -75,62 +74,68 @@ def _contract_blocks(edges: DataFrame, blocks: int, seed: int) -> DataFrame:
     return dealt.groupBy("_block").applyInPandas(contract, "node bigint, root bigint, rank bigint")
 
 
-def nearest_sources(members: DataFrame, edges_per_block: int = EDGES_PER_BLOCK) -> DataFrame:
-    """For every `node` that can reach a source: the fewest `hops` and the lowest `source` at that distance.
+def nearest_seeds(edges: DataFrame, seeds: DataFrame, edges_per_block: int = EDGES_PER_BLOCK) -> DataFrame:
+    """For every `node` that is a seed or can reach one: the fewest `hops`, and the lowest `label` at that distance.
 
-    `members` has a row per `node` and `hub` it belongs to, with the node's `component` and `is_source`.
-    All nodes of a hub are one hop apart, without their pairs ever being listed. A node has few hubs.
-    Components that fit a block are searched inside one; larger ones take a Spark join per hop.
+    `seeds` has a bigint `label` for each of its nodes. Components that fit a block are searched inside
+    one; larger ones take a Spark join per hop.
     """
-    members = materialize(members)
-    reachable = (
-        members.groupBy("component")
-        .agg(F.count("*").alias("size"), F.bool_or("is_source").alias("has_source"))
-        .where("has_source")
-    )
-    all_edges, largest = reachable.agg(F.sum("size"), F.max("size")).first()
+    components = connected_components(edges, edges_per_block)
+    directed = edges.select(F.inline(F.array(_arc("a", "b"), _arc("b", "a"))))
+    arcs = materialize(lookup(directed, components.join(seeds, "node", "left"), "node", spread_by="neighbour"))
+    seeded = arcs.groupBy("component").agg(F.count("*").alias("size"), F.count("label").alias("seeds")).where("seeds > 0")
+    all_arcs, largest = seeded.agg(F.sum("size"), F.max("size")).first()
     is_large = F.col("size") > edges_per_block
 
-    def members_of(components: DataFrame) -> DataFrame:
-        return lookup(members, components.select("component"), "component", "left_semi", spread_by="node")
+    def arcs_of(chosen: DataFrame) -> DataFrame:
+        return lookup(arcs, chosen.select("component"), "component", "left_semi", spread_by=["node", "neighbour"])
 
-    found = _search_in_blocks(members_of(reachable.where(~is_large)), math.ceil((all_edges or 1) / edges_per_block))
-    if (largest or 0) <= edges_per_block:
-        return found
-    return found.unionByName(_search_hop_by_hop(members_of(reachable.where(is_large))))
+    found = [
+        seeds.withColumn("hops", F.lit(0).cast("bigint")),
+        _search_in_blocks(arcs_of(seeded.where(~is_large)), math.ceil((all_arcs or 1) / edges_per_block)),
+    ]
+    if (largest or 0) > edges_per_block:
+        found += _search_hop_by_hop(arcs_of(seeded.where(is_large)))
+    return union_all(found)
 
 
-def _search_in_blocks(members: DataFrame, blocks: int) -> DataFrame:
+def _arc(start: str, end: str) -> Column:
+    return F.struct(F.col(start).alias("node"), F.col(end).alias("neighbour"))
+
+
+def _search_in_blocks(arcs: DataFrame, blocks: int) -> DataFrame:
+    """The nodes other than seeds, for whole components that each have a seed."""
+
     def search(block: pd.DataFrame) -> pd.DataFrame:
-        ids, node = np.unique(block["node"], return_inverse=True)
-        hub, hubs = pd.factorize(block["hub"])
-        unreached = len(ids)
-        source, hops, hub_source = np.full(len(ids), unreached), np.zeros(len(ids), int), np.full(len(hubs), unreached)
-        seeds = node[block["is_source"]]
-        source[seeds] = seeds
-        for distance in itertools.count(1):
-            settled = source[node] != unreached
-            if not settled.any():
-                break
-            np.minimum.at(hub_source, hub[settled], source[node[settled]])
-            node, hub = node[~settled], hub[~settled]
-            np.minimum.at(source, node, hub_source[hub])
-            hops[node] = distance
-        return pd.DataFrame({"node": ids, "hops": hops, "source": ids[source]})
-
-    blocks = max(blocks, members.sparkSession.sparkContext.defaultParallelism)
-    dealt = members.withColumn("_block", F.pmod(F.xxhash64("component"), F.lit(blocks)))
-    return dealt.groupBy("_block").applyInPandas(search, "node bigint, hops bigint, source bigint")
-
-
-def _search_hop_by_hop(members: DataFrame) -> DataFrame:
-    remaining = materialize(members.select("node", "hub", "is_source"))
-    frontier = materialize(remaining.where("is_source").select("node", F.col("node").alias("source")).distinct())
+        nodes, positions = np.unique(np.concatenate([block["node"], block["neighbour"]]), return_inverse=True)
+        start, end = np.split(positions, 2)
+        hops, label = np.full(len(nodes), -1), np.full(len(nodes), np.iinfo("int64").max)
+        is_seed = block["is_seed"].to_numpy()
+        hops[start[is_seed]], label[start[is_seed]] = 0, block["label"][is_seed]
+        distance = 0
+        while (leads_on := hops[end] < 0).any():
+            start, end = start[leads_on], end[leads_on]
+            taken = hops[start] == distance
+            distance += 1
+            np.minimum.at(label, end[taken], label[start[taken]])
+            hops[end[taken]] = distance
+        return pd.DataFrame({"node": nodes, "label": label, "hops": hops})[hops > 0]
+
+    # With nulls in it, the label would reach pandas as a float and lose digits.
+    dealt = arcs.withColumns(
+        {"is_seed": F.col("label").isNotNull(), "_block": F.pmod(F.xxhash64("component"), F.lit(blocks))}
+    ).fillna(0, "label")
+    return dealt.groupBy("_block").applyInPandas(search, "node bigint, label bigint, hops bigint")
+
+
+def _search_hop_by_hop(arcs: DataFrame) -> list[DataFrame]:
+    """The nodes other than seeds, a frame per distance. Arcs into reached nodes are dropped along the way."""
+    frontier = materialize(arcs.select("node", "label").dropna().distinct())
     levels = []
     while not frontier.isEmpty():
-        levels.append(frontier.withColumn("hops", F.lit(len(levels)).cast("bigint")))
-        entered = remaining.join(frontier, "node").groupBy("hub").agg(F.min("source").alias("source"))
-        remaining = materialize(remaining.join(frontier, "node", "left_anti"))
-        reached = lookup(remaining, entered, "hub", spread_by="node")
-        frontier = materialize(reached.groupBy("node").agg(F.min("source").alias("source")))
-    return union_all(levels)
+        reached = frontier.select(F.col("node").alias("neighbour"))
+        arcs = materialize(lookup(arcs.select("node", "neighbour"), reached, "neighbour", "left_anti", spread_by="node"))
+        steps = lookup(arcs, frontier, "node", spread_by="neighbour")
+        frontier = materialize(steps.groupBy(F.col("neighbour").alias("node")).agg(F.min("label").alias("label")))
+        levels.append(frontier.withColumn("hops", F.lit(len(levels) + 1).cast("bigint")))
+    return levels

@@ -8,11 +8,14 @@ from pyspark.sql import functions as F
 from claimlens.operators.frames import Names, name_list
 from claimlens.operators.frequent import find_hot_keys
 
+# Keys that take less space than this are too few for their balance to be worth a sketch.
+_NEGLIGIBLE_KEY_BYTES = 1 << 20
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate for `rows` is within `spark.sql.autoBroadcastJoinThreshold`."""
+
+def fits_broadcast(rows: DataFrame, at_most: int | None = None) -> bool:
+    """Whether Spark's size estimate for `rows` is within `spark.sql.autoBroadcastJoinThreshold` and `at_most` bytes."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return limit >= 0 and rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+    return limit >= 0 and rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= min(limit, at_most or limit)
 
 
 def lookup(
@@ -26,7 +29,7 @@ def lookup(
 ) -> DataFrame:
     """Join `rows`, where a key may be hot, to `table`, which has few rows per key.
 
-    If either side is small enough for Spark to broadcast, this is a plain join. Otherwise the hot
+    If `rows` are very few, or Spark will broadcast `table`, this is a plain join. Otherwise the hot
     keys of `rows` are sketched first and only those are salted: their rows are spread by a hash of
     the `spread_by` columns, and their `table` rows are repeated once per salt. The salt depends on
     the data alone, so a retried task sends every row the same way.
@@ -39,7 +42,7 @@ def lookup(
         raise ValueError("A right join must sketch the joined rows themselves.")
     probe = rows.select(keys) if probe is None else probe
     # Spark cannot broadcast the side whose unmatched rows are kept.
-    if (how != "right" and fits_broadcast(table)) or fits_broadcast(probe):
+    if fits_broadcast(probe, _NEGLIGIBLE_KEY_BYTES) or (how != "right" and fits_broadcast(table)):
         return rows.join(table, keys, how)
     hot = find_hot_keys(probe)
     if not hot:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from claimlens.operators.frames import union_all
 from claimlens.plans.analytics import periods, premiums, rankings, sequences
-from claimlens.sources.folders import open_tables
+from claimlens.sources.warehouse import open_tables
 
 # The standard editions of the period report: first day, last day and policy type.
 PERIOD_REPORTS = {

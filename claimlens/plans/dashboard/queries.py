@@ -12,7 +12,7 @@ from claimlens.functions.bands import HIGH_RISK_SCORE
 from claimlens.plans.dashboard import customer_page, executive_page, investigation_page, kpis, trend_page
 from claimlens.plans.dashboard.filters import Selection, Slicers, selection_totals
 from claimlens.schema import CONFIRMED_FRAUD, UNDER_REVIEW
-from claimlens.sources.folders import open_tables
+from claimlens.sources.warehouse import open_tables
 
 # The dashboard's saved filter settings.
 WORKLIST_PRESETS = {

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from claimlens.plans.estimates import samples, sketches
-from claimlens.sources.folders import open_tables
+from claimlens.sources.warehouse import open_tables
 
 
 def approx_risk_quartiles(spark: SparkSession, folder: str) -> DataFrame:

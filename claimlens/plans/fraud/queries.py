@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from claimlens.plans.fraud import flags, rules, tuning
 from claimlens.plans.fraud.rules import DEFAULT_RULES, FraudRules
-from claimlens.sources.folders import open_tables
+from claimlens.sources.warehouse import open_tables
 
 
 def scoring_candidates(spark: SparkSession, folder: str) -> DataFrame:

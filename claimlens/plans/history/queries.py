@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from claimlens.defaults import YEAR_END_CLOSE
 from claimlens.plans.history import audit_trail
-from claimlens.sources.folders import open_tables
+from claimlens.sources.warehouse import open_tables
 
 
 def claim_status_history(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from claimlens.concurrency import concurrently
 from claimlens.functions.numbers import or_zero, total
 from claimlens.functions.text import folded, phone_key
 from claimlens.operators.frames import union_all
-from claimlens.operators.graph import EDGES_PER_BLOCK, connected_components, nearest_sources
+from claimlens.operators.graph import EDGES_PER_BLOCK, connected_components, nearest_seeds
 from claimlens.operators.joins import lookup
 from claimlens.plans.analytics.premiums import holder_totals
 from claimlens.plans.links import verdicts
@@ -18,26 +21,39 @@ from claimlens.sources.tables import Tables
 
 
 def shared_identities(customers: DataFrame) -> DataFrame:
-    """A row per customer (`node`) and identity (`hub`) that someone else has too, with its lowest holder (`head`).
+    """The customers who share a phone or a person with someone, with a number for each such identity.
 
-    Linking each holder to the head takes as many edges as a broker's number has holders, not their square.
+    `a` and `b` are the numbers of a customer's two shared identities, and equal if there is just one. So the
+    graph to search has identities as its nodes and only the few customers with two as its edges. A
+    broker's number is a single node, however many customers give it.
     """
     person = F.concat_ws(" ", F.col("dob").cast("string"), folded("full_name"))
-    held = customers.select(
-        F.col("customer_id").alias("node"), F.explode(F.array(phone_key("phone"), person)).alias("hub")
-    ).where(F.col("hub").isNotNull())
-    shared = held.groupBy("hub").agg(F.min("node").alias("head"), F.count("*").alias("holders")).where("holders > 1")
-    return materialize(lookup(held, shared, "hub", spread_by="node").drop("holders"))
+    held = customers.select("customer_id", F.posexplode(F.array(phone_key("phone"), person)).alias("kind", "value")).dropna()
+    shared = (
+        held.groupBy("kind", "value")
+        .agg((F.min("customer_id") * 2 + F.col("kind")).alias("identity"), F.count("*").alias("holders"))
+        .where(F.col("holders") > 1)
+    )
+    return materialize(
+        lookup(held, shared, ["kind", "value"], spread_by="customer_id")
+        .groupBy("customer_id")
+        .agg(F.min("identity").alias("a"), F.max("identity").alias("b"))
+    )
 
 
-def _components(identities: DataFrame, edges_per_block: int) -> DataFrame:
-    edges = identities.where(F.col("node") != F.col("head")).select(F.col("node").alias("a"), F.col("head").alias("b"))
-    return connected_components(edges, edges_per_block)
+def _bridges(linked: DataFrame) -> DataFrame:
+    return linked.where(F.col("a") != F.col("b")).select("a", "b").distinct()
 
 
 def customer_rings(tables: Tables, edges_per_block: int = EDGES_PER_BLOCK) -> DataFrame:
-    """Each linked customer with their ring: all who are connected to them, named by the lowest id, with claim totals."""
-    members = _components(shared_identities(tables.customers), edges_per_block).withColumnRenamed("node", "customer_id")
+    """Each linked customer with their ring: all who are connected to them, named by the lowest id, with its totals."""
+    linked = shared_identities(tables.customers)
+    components = connected_components(_bridges(linked), edges_per_block).withColumnRenamed("node", "a")
+    members = materialize(
+        lookup(linked, components, "a", "left", spread_by="customer_id").select(
+            "customer_id", F.coalesce("component", "a").alias("component")
+        )
+    )
     rings = (
         members.join(holder_totals(tables), "customer_id", "left")
         .groupBy("component")
@@ -54,20 +70,24 @@ def customer_rings(tables: Tables, edges_per_block: int = EDGES_PER_BLOCK) -> Da
 
 def fraud_proximity(tables: Tables, edges_per_block: int = EDGES_PER_BLOCK) -> DataFrame:
     """For everyone connected to a customer with confirmed fraud: the fewest links to one, and the lowest such id."""
-    confirmed = verdicts(tables.fraud_flags).where(F.col("label") == 1)
-    sources = materialize(
-        highest_per_customer(tables, confirmed).where(F.col("label") == 1).select(F.col("customer_id").alias("node"), "label")
-    )
-    identities = shared_identities(tables.customers)
-    components = _components(identities, edges_per_block)
-    members = (
-        identities.join(components, "node")
-        .join(sources, "node", "left")
-        .select("node", "hub", "component", F.col("label").isNotNull().alias("is_source"))
+    confirmed = highest_per_customer(tables, verdicts(tables.fraud_flags).where(F.col("label") == 1))
+    sources, linked = concurrently(
+        confirmed.sparkSession,
+        [
+            partial(materialize, confirmed.where(F.col("label") == 1).select("customer_id")),
+            partial(shared_identities, tables.customers),
+        ],
     )
-    unlinked = sources.join(components, "node", "left_anti").select(
-        "node", F.lit(0).cast("bigint").alias("hops"), F.col("node").alias("source")
-    )
-    return union_all([nearest_sources(members, edges_per_block), unlinked]).select(
-        F.col("node").alias("customer_id"), "hops", F.col("source").alias("nearest_customer_id")
+    holders = linked.select("customer_id", F.explode(F.array_distinct(F.array("a", "b"))).alias("node"))
+    seeds = holders.join(sources, "customer_id").groupBy("node").agg(F.min("customer_id").alias("label"))
+    identities = nearest_seeds(_bridges(linked), seeds, edges_per_block)
+
+    # An identity's hops are those of its nearest holder, and every holder is at most one link further.
+    by_identity = lookup(holders, identities, "node", spread_by="customer_id").withColumn("hops", F.col("hops") + 1)
+    by_oneself = sources.withColumns({"hops": F.lit(0), "label": F.col("customer_id")})
+    return (
+        union_all([by_identity, by_oneself])
+        .groupBy("customer_id")
+        .agg(F.min(F.struct("hops", "label")).alias("nearest"))
+        .select("customer_id", "nearest.hops", F.col("nearest.label").alias("nearest_customer_id"))
     )

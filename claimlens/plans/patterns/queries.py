@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from claimlens.defaults import SNAPSHOT_DATE
 from claimlens.plans.patterns import handling, screens, timelines
-from claimlens.sources.folders import open_tables
+from claimlens.sources.warehouse import open_tables
 
 
 def repeat_claim_windows(spark: SparkSession, folder: str) -> DataFrame:

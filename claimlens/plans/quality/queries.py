@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from claimlens.plans.quality import constraints
-from claimlens.sources.folders import open_tables
+from claimlens.sources.warehouse import open_tables
 
 
 def check_columns(spark: SparkSession, folder: str, strict: bool = False) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from claimlens.defaults import SNAPSHOT_DATE
 from claimlens.plans.views import customers, executive, queue
-from claimlens.sources.folders import open_tables
+from claimlens.sources.warehouse import open_tables
 
 
 def executive_dashboard(spark: SparkSession, folder: str) -> DataFrame:

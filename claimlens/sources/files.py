@@ -43,9 +43,16 @@ class Folder:
         if self._fs.exists(final) or not self._fs.rename(draft, final):
             raise FileExistsError(final.toString())
 
-    def create_temporary_child(self, prefix: str) -> str:
-        """Make a subfolder under a random name. That subfolder alone is removed when the application ends."""
-        child = self._as_path(self._path, f"{prefix}-{uuid.uuid4().hex}")
-        self._fs.mkdirs(child)
-        self._fs.deleteOnExit(child)
-        return child.toString()
+
+class TemporaryFolder(Folder):
+    """A new folder under a random name in `parent`. It is removed when the application ends, if not before."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self.path = f"{parent}/claimlens-{uuid.uuid4().hex}"
+        super().__init__(spark, self.path)
+        self._fs.mkdirs(self._path)
+        self._fs.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        self._fs.cancelDeleteOnExit(self._path)
+        self._fs.delete(self._path, True)

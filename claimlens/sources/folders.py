@@ -6,9 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from claimlens.errors import SchemaMismatchError
 from claimlens.schema import Table
-from claimlens.sources.scratch import scratch_path
-from claimlens.sources.tables import Tables
-from claimlens.sources.warehouse import Warehouse, is_warehouse
 
 
 def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
@@ -35,15 +32,3 @@ def read_stream(spark: SparkSession, folder: str, table: Table, files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A plain path must be a directory; written as a glob it may be a single file too.
     return reader.parquet(f"{folder}/{{{table.name}}}.parquet")
-
-
-def open_tables(spark: SparkSession, folder: str) -> Tables:
-    """The tables of an input folder, or the latest committed ones if the folder is a warehouse."""
-    if is_warehouse(spark, folder):
-        return Warehouse(spark, folder).tables
-    return Tables(lambda table: read_table(spark, folder, table))
-
-
-def trial_warehouse(spark: SparkSession, folder: str) -> Warehouse:
-    """A scratch warehouse on top of `folder`, for running a job in full without changing the folder."""
-    return Warehouse(spark, scratch_path(spark), source=open_tables(spark, folder))

@@ -4,12 +4,16 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimlens.sources.files import Folder
+from claimlens.sources.files import TemporaryFolder
 
-_own_folders: dict[str, str] = {}
+_application_folders: dict[str, str] = {}
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -24,21 +28,37 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def scratch_path(spark: SparkSession) -> str:
-    """An unused path in shared storage. What is written there lasts until the application ends."""
+def _application_folder(spark: SparkSession) -> str:
     parent = shared_folder(spark)
-    if parent not in _own_folders:
-        _own_folders[parent] = Folder(spark, parent).create_temporary_child("claimlens")
-    return f"{_own_folders[parent]}/{uuid.uuid4().hex}"
+    if parent not in _application_folders:
+        _application_folders[parent] = TemporaryFolder(spark, parent).path
+    return _application_folders[parent]
+
+
+def scratch_path(spark: SparkSession) -> str:
+    """An unused path in shared storage. It lasts to the end of the `scratch_scope`, or else of the application."""
+    return f"{_scope_folder.get() or _application_folder(spark)}/{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free the scratch tables made inside the block on leaving it. DataFrames built there can't be used after."""
+    folder = TemporaryFolder(spark, shared_folder(spark))
+    token = _scope_folder.set(folder.path)
+    try:
+        yield
+    finally:
+        _scope_folder.reset(token)
+        folder.remove()
 
 
-def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
-    """Compute `rows` once into a scratch table and read it back, through `spark` if given.
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute `rows` once into a scratch table and read it back.
 
     Like a checkpoint this cuts the lineage. Unlike one, later plans can prune the table's columns
     and know its true size, which is what decides whether it may be broadcast.
     """
-    spark = spark or rows.sparkSession
+    spark = rows.sparkSession
     path = scratch_path(spark)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

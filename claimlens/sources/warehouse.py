@@ -16,7 +16,7 @@ import json
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,26 +25,50 @@ from pyspark.sql.types import StructType
 
 from claimlens.concurrency import concurrently
 from claimlens.errors import ConcurrentCommitError
-from claimlens.schema import FEEDS, STORED_TABLES, Table
+from claimlens.schema import FEEDS, STORED_TABLES, Partitioning, Table
 from claimlens.sources.files import Folder
+from claimlens.sources.folders import read_table
+from claimlens.sources.scratch import scratch_path
 from claimlens.sources.tables import Tables
 
 _COMMITS = "_commits"
 
 
-def is_warehouse(spark: SparkSession, folder: str) -> bool:
-    return Folder(spark, f"{folder}/{_COMMITS}").exists()
+def open_tables(spark: SparkSession, folder: str) -> Tables:
+    """The tables of an input folder, or the latest committed ones if the folder is a warehouse."""
+    if Folder(spark, f"{folder}/{_COMMITS}").exists():
+        return Warehouse(spark, folder).tables
+    return Tables(partial(read_table, spark, folder))
+
+
+def trial_warehouse(spark: SparkSession, folder: str) -> Warehouse:
+    """A scratch warehouse on top of `folder`, for running a job in full without changing the folder."""
+    return Warehouse(spark, scratch_path(spark), source=folder)
+
+
+@dataclass(frozen=True)
+class _Stored:
+    """A table's folders, relative to its own, with the Spark schema and the partitioning they were written under."""
+
+    folders: list[str]
+    schema: dict
+    partitioning: dict | None = None
 
 
 @dataclass(frozen=True)
 class _Commit:
-    """The content of a commit file. The first two mappings are keyed by table name, the last by job."""
+    """The content of a commit file. `progress` holds a marker per job."""
 
     version: int = 0
-    folders: dict[str, list[str]] = field(default_factory=dict)
-    schemas: dict[str, dict] = field(default_factory=dict)
+    source: str | None = None
+    tables: dict[str, _Stored] = field(default_factory=dict)
     progress: dict[str, str | int] = field(default_factory=dict)
 
+    @classmethod
+    def from_json(cls, text: str) -> _Commit:
+        content = json.loads(text)
+        return cls(**content | {"tables": {name: _Stored(**stored) for name, stored in content["tables"].items()}})
+
 
 @dataclass(frozen=True)
 class _Write:
@@ -58,17 +82,20 @@ class _Write:
 class Warehouse:
     """A target folder as of its latest commit when opened, plus the commits made through this object.
 
-    Stored tables and feeds that the folder doesn't hold are read from `source`. The first change to
-    such a table writes it out whole; later changes write only what differs.
+    Stored tables and feeds that the folder doesn't hold are read from the `source` folder, which is
+    remembered. The first change to such a table writes it out whole; later ones write only what differs.
     """
 
-    def __init__(self, spark: SparkSession, root: str, source: Tables | None = None):
+    def __init__(self, spark: SparkSession, root: str, source: str | None = None):
         self.spark = spark
         self.root = str(root).rstrip("/")
-        self._source = source
         self._log = Folder(spark, f"{self.root}/{_COMMITS}")
         commits = [name for name in self._log.names() if name.endswith(".json")]
-        self._commit = _Commit(**json.loads(self._log.read_text(commits[-1]))) if commits else _Commit()
+        self._commit = _Commit.from_json(self._log.read_text(commits[-1])) if commits else _Commit()
+        self.source = str(source).rstrip("/") if source else self._commit.source
+        if self.source == self.root:
+            raise ValueError("A warehouse can't be its own source.")
+        self._inherited = open_tables(spark, self.source) if self.source else None
 
     @property
     def version(self) -> int:
@@ -76,7 +103,7 @@ class Warehouse:
 
     @property
     def table_names(self) -> list[str]:
-        return sorted(self._commit.folders)
+        return sorted(self._commit.tables)
 
     @property
     def tables(self) -> Tables:
@@ -84,7 +111,7 @@ class Warehouse:
         return Tables(partial(self._scan, self._commit))
 
     def holds(self, table: Table) -> bool:
-        return table.name in self._commit.folders
+        return table.name in self._commit.tables
 
     def inherits(self, table: Table) -> bool:
         """Whether the table's rows still come from the source."""
@@ -109,13 +136,23 @@ class Warehouse:
         for name in self.table_names:
             self.read(Table(name)).createOrReplaceTempView(name)
 
+    def compact(self, max_writes: int = 16) -> None:
+        """Rewrite, in files of even size, each table that is spread over more than `max_writes` write folders."""
+        with self.transaction() as transaction:
+            for name, stored in self._commit.tables.items():
+                if len({folder.split("/")[0] for folder in stored.folders}) > max_writes:
+                    partitioning = Partitioning(**stored.partitioning) if stored.partitioning else None
+                    table = Table(name, partitioning=partitioning)
+                    by = [partitioning.column] if partitioning else []
+                    transaction.replace(table, self._scan(self._commit, table).hint("rebalance", *by))
+
     def unused_folders(self) -> list[str]:
         """Write folders that this version doesn't read, for a retention policy to clear once readers have left."""
         return [
             f"{self.root}/{name}/{write}"
-            for name, folders in sorted(self._commit.folders.items())
+            for name, stored in self._commit.tables.items()
             for write in Folder(self.spark, f"{self.root}/{name}").names()
-            if not any(folder.startswith(write) for folder in folders)
+            if not any(folder.startswith(write) for folder in stored.folders)
         ]
 
     @contextmanager
@@ -125,14 +162,14 @@ class Warehouse:
         yield transaction
         written = concurrently(self.spark, [partial(self._write, write) for write in transaction.writes])
 
-        folders, schemas = dict(self._commit.folders), dict(self._commit.schemas)
+        tables = dict(self._commit.tables)
+        kept = {name: stored.folders for name, stored in tables.items()}
         for write in transaction.writes:
-            present = folders.get(write.table.name, [])
-            folders[write.table.name] = [folder for folder in present if not write.supersedes(folder)]
-        for write, (new_folders, schema) in zip(transaction.writes, written):
-            folders[write.table.name] += new_folders
-            schemas[write.table.name] = schema.jsonValue()
-        commit = _Commit(self.version + 1, folders, schemas, {**self._commit.progress, **transaction.progress})
+            kept[write.table.name] = [folder for folder in kept.get(write.table.name, []) if not write.supersedes(folder)]
+        for write, stored in zip(transaction.writes, written):
+            kept[write.table.name] += stored.folders
+            tables[write.table.name] = replace(stored, folders=kept[write.table.name])
+        commit = _Commit(self.version + 1, self.source, tables, self._commit.progress | transaction.progress)
         try:
             self._log.create_text(f"{commit.version:010d}.json", json.dumps(asdict(commit)))
         except FileExistsError as error:
@@ -140,33 +177,33 @@ class Warehouse:
         self._commit = commit
 
     def _in_source(self, table: Table) -> bool:
-        return self._source is not None and table in STORED_TABLES + FEEDS
+        return self._inherited is not None and table in STORED_TABLES + FEEDS
 
     def _scan(self, commit: _Commit, table: Table) -> DataFrame:
-        if table.name in commit.folders:
-            base, schema = f"{self.root}/{table.name}", StructType.fromJson(commit.schemas[table.name])
-            paths = [f"{base}/{folder}" for folder in commit.folders[table.name]]
+        if stored := commit.tables.get(table.name):
+            base, schema = f"{self.root}/{table.name}", StructType.fromJson(stored.schema)
+            paths = [f"{base}/{folder}" for folder in stored.folders]
             return self.spark.read.schema(schema).option("basePath", base).parquet(*paths).drop("write")
         if self._in_source(table):
-            return self._source[table]
+            return self._inherited[table]
         if not table.fields:
             raise KeyError(f"{self.root} has no table {table.name}")
         nulls = (f"CAST(NULL AS {column.type}) AS {column.name}" for column in table.fields)
         return self.spark.range(0).selectExpr(*nulls).limit(0)
 
-    def _write(self, write: _Write) -> tuple[list[str], StructType]:
+    def _write(self, write: _Write) -> _Stored:
         table, folder = write.table, f"write=w{uuid.uuid4().hex}"
         path = f"{self.root}/{table.name}/{folder}"
         rows = write.rows.select(table.columns) if table.fields else write.rows
         if table.partitioning is None:
             rows.write.parquet(path)
-            return [folder], rows.schema
+            return _Stored([folder], rows.schema.jsonValue())
         # Sorting within tasks, not shuffling by partition, keeps a large partition spread over all of them.
         column = table.partitioning.column
         rows = rows.withColumn(column, F.expr(table.partitioning.expression))
         rows.sortWithinPartitions(column, *table.sorted_by).write.partitionBy(column).parquet(path)
-        names = Folder(self.spark, path).names()
-        return [f"{folder}/{name}" for name in names if name.startswith(f"{column}=")], rows.schema
+        folders = [f"{folder}/{name}" for name in Folder(self.spark, path).names() if name.startswith(f"{column}=")]
+        return _Stored(folders, rows.schema.jsonValue(), asdict(table.partitioning))
 
 
 class Transaction:

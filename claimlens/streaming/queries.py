@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from claimlens.defaults import FIRST_CHECK_AFTER_SNAPSHOT
 from claimlens.jobs.fraud_check import FLAGGED_CLAIMS
 from claimlens.schema import CLAIM_CHANGES, CLAIM_SUBMISSIONS, CLAIMS
-from claimlens.sources.folders import open_tables, read_stream, trial_warehouse
+from claimlens.sources.folders import read_stream
 from claimlens.sources.scratch import scratch_path
-from claimlens.sources.warehouse import Warehouse
+from claimlens.sources.warehouse import Warehouse, open_tables, trial_warehouse
 from claimlens.streaming import changes, claims, submissions
 
 

@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from claimlens.sources.scratch import materialize
+from claimlens.sources.scratch import scratch_scope
 from claimlens.sources.warehouse import Transaction, Warehouse
 
 BatchHandler = Callable[[Transaction, DataFrame], None]
@@ -23,14 +23,14 @@ def start_stream(
     """
 
     def commit_once(batch: DataFrame, batch_id: int) -> None:
-        # Reading the batch through once also completes Spark's own state, which a skipped batch needs too.
-        # Read back in the warehouse's session, it gets the adaptive execution that streaming plans lack.
-        rows = materialize(batch, warehouse.spark)
         committed = warehouse.progress(job)
-        if committed is None or batch_id > committed:
-            with warehouse.transaction() as transaction:
-                handle(transaction, rows)
-                transaction.mark(job, batch_id)
+        if committed is not None and batch_id <= committed:
+            # Spark's own state advances only if the batch is read through.
+            batch.write.format("noop").mode("append").save()
+            return
+        with scratch_scope(warehouse.spark), warehouse.transaction() as transaction:
+            handle(transaction, batch)
+            transaction.mark(job, batch_id)
 
     writer = stream.writeStream.outputMode("update").foreachBatch(commit_once)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)

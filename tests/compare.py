@@ -22,11 +22,7 @@ def values(frame, *columns):
 
 
 def sorted_values(frame, *columns):
-    return sorted(values(frame, *columns), key=_sort_key)
-
-
-def _sort_key(row):
-    return [(value is not None, value) for value in sorted(row, key=lambda value: isinstance(value, float))]
+    return sorted(values(frame, *columns), key=lambda row: [(value is not None, value) for value in row])
 
 
 def _rows(table):
@@ -49,5 +45,9 @@ def assert_same_table(actual, expected):
     assert actual.num_rows == expected.num_rows
 
 
+def assert_same_rows(actual, expected):
+    assert_same_table(actual.toArrow(), expected.toArrow())
+
+
 def assert_matches_sql(frame, name, folder):
     assert_same_table(frame.toArrow(), sql_table(plain_sql(name), folder))

@@ -1,9 +1,12 @@
+import itertools
 import os
+from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
 
-from claimlens import build_session, open_tables
+from claimlens import Warehouse, build_session, open_tables
+from claimlens.sources.files import Folder
 from tests.books import awkward_book, write_book
 
 
@@ -48,3 +51,38 @@ def empty_dir(tmp_path_factory):
 def book(spark, tmp_path_factory):
     """Makes a `Tables` bundle from lists of rows. Tables that aren't given are empty."""
     return lambda **rows: open_tables(spark, write_book(tmp_path_factory.mktemp("book"), **rows))
+
+
+@pytest.fixture
+def warehouse_on(spark, tmp_path_factory):
+    """Makes an empty warehouse whose source folder holds the given rows."""
+
+    def make(**rows):
+        source = write_book(tmp_path_factory.mktemp("source"), **rows)
+        return Warehouse(spark, tmp_path_factory.mktemp("warehouse"), source)
+
+    return make
+
+
+class Stopped(Exception):
+    """Stands for the application being killed."""
+
+
+@pytest.fixture
+def stop_before_commit(monkeypatch):
+    """A context in which the n-th commit fails after its data has been written."""
+
+    @contextmanager
+    def stopping(n=1):
+        commits, create_text = itertools.count(1), Folder.create_text
+
+        def create_or_stop(folder, name, text):
+            if next(commits) == n:
+                raise Stopped("stopped before the commit")
+            create_text(folder, name, text)
+
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped before the commit"):
+            patch.setattr(Folder, "create_text", create_or_stop)
+            yield
+
+    return stopping

@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import importlib
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 Query = Callable[[SparkSession, str], DataFrame]
 
+_PARSERS = {int: int, date: date.fromisoformat, datetime: datetime.fromisoformat}
+
 AREAS = (
     "plans.analytics",
     "plans.views",
@@ -35,3 +38,19 @@ def area_queries(area: str) -> dict[str, Query]:
 
 def all_queries() -> dict[str, Query]:
     return {name: query for area in AREAS for name, query in area_queries(area).items()}
+
+
+def parameters(query: Query) -> dict[str, int | date]:
+    """The query's optional parameters that can be given as text, with their defaults."""
+    declared = inspect.signature(query).parameters.values()
+    return {parameter.name: parameter.default for parameter in declared if type(parameter.default) in _PARSERS}
+
+
+def parse_arguments(query: Query, assignments: Sequence[str]) -> dict[str, int | date]:
+    """Keyword arguments for the query from `parameter=value` texts."""
+    defaults, arguments = parameters(query), {}
+    for name, _, text in (assignment.partition("=") for assignment in assignments):
+        if name not in defaults:
+            raise ValueError(f"{query.__name__} has no parameter {name}")
+        arguments[name] = _PARSERS[type(defaults[name])](text)
+    return arguments

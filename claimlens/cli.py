@@ -15,6 +15,7 @@ from claimlens.errors import ConcurrentCommitError
 from claimlens.jobs import cycle, deletes, fraud_check, inserts, load, merges, publishing
 from claimlens.plans.analytics.periods import claims_summary
 from claimlens.plans.fraud.rules import FraudRules
+from claimlens.plans.views.temp_views import create_temp_views
 from claimlens.session import build_session
 from claimlens.sources.folders import read_stream
 from claimlens.sources.warehouse import Warehouse, open_tables
@@ -61,7 +62,8 @@ def _show_outcomes(outcomes: DataFrame) -> None:
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> None:
     """Show or save one of the reports that `list` names. The data folder is never changed."""
-    _deliver(catalog.all_queries()[args.name](spark, args.data), args)
+    query = catalog.all_queries()[args.name]
+    _deliver(query(spark, args.data, **catalog.parse_arguments(query, args.arguments)), args)
 
 
 def _summary(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -69,6 +71,12 @@ def _summary(spark: SparkSession, args: argparse.Namespace) -> None:
     _deliver(claims_summary(open_tables(spark, args.data), args.start, args.end, args.policy_type), args)
 
 
+def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run a Spark SQL query over the stored tables and the three reporting views."""
+    create_temp_views(open_tables(spark, args.data), args.as_of)
+    _deliver(spark.sql(args.query), args)
+
+
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load the six stored tables, quarantining rows that break a rule."""
     load.load_report(load.load_database(spark, args.source, args.target, args.strict)).show()
@@ -166,11 +174,16 @@ def _parser() -> argparse.ArgumentParser:
                 options.add_argument(f"--{setting.name.replace('_', '-')}", type=int, default=setting.default)
         return options
 
-    reader("report", _report).add_argument("name", choices=catalog.all_queries(), metavar="name")
+    report = reader("report", _report)
+    report.add_argument("name", choices=catalog.all_queries(), metavar="name")
+    report.add_argument("arguments", nargs="*", metavar="parameter=value", help="as shown by `list`")
     summary = reader("summary", _summary)
     summary.add_argument("start", type=date.fromisoformat)
     summary.add_argument("end", type=date.fromisoformat)
     summary.add_argument("policy_type", nargs="?")
+    sql = reader("sql", _sql)
+    sql.add_argument("query")
+    sql.add_argument("--as-of", type=date.fromisoformat, default=date.today(), help="the day for claims' ages")
 
     job("load", _load, "source", "strict")
     job("insert", _insert, "time", "strict").add_argument("table", choices=_INSERTS)
@@ -194,7 +207,8 @@ def _list_reports() -> None:
     for area in catalog.AREAS:
         print(area)
         for name, query in catalog.area_queries(area).items():
-            print(f"  {name:28}{query.__doc__}")
+            defaults = (f"[{parameter}={value}]" for parameter, value in catalog.parameters(query).items())
+            print(f"  {name:28}{query.__doc__}", *defaults)
 
 
 def main(argv: Sequence[str] | None = None) -> int:

@@ -19,7 +19,7 @@ ADMISSION_REFUSALS = {
 def with_policy_status(incoming: DataFrame, policies: DataFrame, spread_by: str, probe: DataFrame) -> DataFrame:
     """Add the struct `policy`, holding the `status` of the row's policy; null if that is unknown."""
     statuses = policies.select("policy_id", F.struct("status").alias("policy"))
-    return lookup(incoming, statuses, "policy_id", "left", spread_by=spread_by, probe=probe.select("policy_id"))
+    return lookup(incoming, statuses, "policy_id", "left", spread_by=spread_by, probe=probe)
 
 
 def admission_outcome() -> Column:

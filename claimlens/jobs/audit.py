@@ -73,7 +73,7 @@ def with_old_and_new(changes: DataFrame, claims: DataFrame, probe: DataFrame) ->
         for name in ("status", "approved_amount")
     }
     return (
-        lookup(changes, stored, "claim_id", spread_by="change_id", probe=probe.select("claim_id"))
+        lookup(changes, stored, "claim_id", spread_by="change_id", probe=probe)
         .withColumns(old)
         .withColumnsRenamed({name: f"new_{name}" for name in ("status", "approved_amount", "resolution_date")})
         .drop("stored", "previous")

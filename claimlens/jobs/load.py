@@ -14,8 +14,7 @@ from claimlens.functions.numbers import or_zero, total
 from claimlens.functions.text import null_if_empty
 from claimlens.operators.frames import labels, require_none, union_all
 from claimlens.operators.joins import mark_listed
-from claimlens.plans.quality.constraints import missing_ids
-from claimlens.schema import CLAIMS, FOREIGN_KEYS, POLICIES, STORED_TABLES, Table
+from claimlens.schema import CLAIMS, FOREIGN_KEYS, POLICIES, STORED_TABLES, ForeignKey, Table
 from claimlens.sources.folders import read_table, verify_schema
 from claimlens.sources.scratch import materialize
 from claimlens.sources.tables import Tables
@@ -36,13 +35,18 @@ def _listing(findings: list[Column]) -> Column:
     return null_if_empty(F.concat_ws("; ", *findings))
 
 
+def _missing_ids(key: ForeignKey, children: DataFrame, parents: DataFrame) -> DataFrame:
+    present = parents.select(F.col(key.parent.id_column).alias(key.column))
+    return materialize(children.select(key.column).dropna().distinct().join(present, key.column, "left_anti"))
+
+
 def judge_rows(table: Table, rows: DataFrame, parents: Tables) -> DataFrame:
     """Add `outcome` and `reason` to typed rows: `invalid` for a broken column rule, else `orphan`, else null.
 
     The missing ids are worked out first. They are usually few, so the full rows needn't be shuffled.
     """
     keys = [key for key in FOREIGN_KEYS if key.child == table and key.enforced]
-    searches = [partial(materialize, missing_ids(key, rows, parents[key.parent])) for key in keys]
+    searches = [partial(_missing_ids, key, rows, parents[key.parent]) for key in keys]
     marked = rows
     for key, missing in zip(keys, concurrently(rows.sparkSession, searches)):
         marked = mark_listed(marked, missing, f"lacks_{key.column}", spread_by=table.id_column, probe=rows)

@@ -17,7 +17,7 @@ from claimlens.functions.numbers import or_zero
 from claimlens.jobs.audit import log_status_changes, status_changes
 from claimlens.jobs.rows import unseen
 from claimlens.operators.frames import overwrite_columns
-from claimlens.operators.joins import lookup, mark_listed
+from claimlens.operators.joins import lookup, mark_listed, sharing_keys
 from claimlens.schema import CLAIM_CHANGES, CLAIMS, FLAG_REVIEWS, FRAUD_FLAGS, Table
 from claimlens.sources.scratch import materialize
 from claimlens.sources.warehouse import Transaction, Warehouse
@@ -48,6 +48,12 @@ class UpdateFeed:
         """The `latest` version per id named. An aggregate, so a row that is edited endlessly is reduced in place."""
         return messages.groupBy(self.table.id_column).agg(F.max(self.version()).alias("latest"))
 
+    def with_latest_of(self, history: DataFrame, messages: DataFrame, probe: DataFrame) -> DataFrame:
+        """Add to `messages` their row's `latest` version in `history`. `probe` is a cheap frame with their ids."""
+        row_id, message_id = self.table.id_column, self.feed.id_column
+        latest = self.latest(sharing_keys(history, probe, row_id, spread_by=message_id))
+        return lookup(messages, latest, row_id, "left", spread_by=message_id, probe=probe)
+
 
 CHANGES = UpdateFeed(CLAIM_CHANGES, CLAIMS, "changed_at", ("status", "approved_amount", "resolution_date"))
 REVIEWS = UpdateFeed(FLAG_REVIEWS, FRAUD_FLAGS, "reviewed_at", ("review_outcome", "reviewed_by"))
@@ -68,7 +74,7 @@ def merge_feed(transaction: Transaction, target: UpdateFeed, messages: DataFrame
 
     new = unseen(offered, merged, message_id)
     new = mark_listed(new, stored.select(row_id).distinct(), "is_known", spread_by=message_id, probe=offered)
-    new = lookup(new, target.latest(merged), row_id, "left", spread_by=message_id, probe=offered.select(row_id))
+    new = target.with_latest_of(merged, new, probe=offered)
     is_superseded = F.coalesce(F.col("latest") > target.version(), F.lit(False))
     new = materialize(new.select(*target.feed.columns, "is_known", is_superseded.alias("is_superseded")))
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from claimlens.functions.numbers import or_zero, total
 from claimlens.jobs.merges import CHANGES, merge_feed
 from claimlens.operators.frames import labels, overwrite_columns, union_all
-from claimlens.operators.joins import lookup
+from claimlens.plans.links import only_customers
 from claimlens.plans.views.customers import customer_360, customer_claim_totals
 from claimlens.plans.views.executive import executive_dashboard
 from claimlens.plans.views.queue import investigation_queue
@@ -76,11 +76,8 @@ def refresh_customer_view(warehouse: Warehouse, changes: DataFrame) -> DataFrame
     with warehouse.transaction() as transaction:
         updates = merge_feed(transaction, CHANGES, changes).updates
         changed_policies = tables.claims.join(updates, "claim_id", "left_semi").select("policy_id").distinct()
-        affected = tables.policies.join(changed_policies, "policy_id").select("customer_id").distinct()
-        their_tables = tables.replace(
-            policies=lookup(tables.policies, affected, "customer_id", "left_semi", spread_by="policy_id"),
-            claims=overwrite_columns(tables.claims, updates, "claim_id"),
-        )
+        affected = only_customers(tables, tables.policies.join(changed_policies, "policy_id"))
+        their_tables = affected.replace(claims=overwrite_columns(tables.claims, updates, "claim_id"))
         recomputed = customer_claim_totals(their_tables).select(
             "customer_id", "lifetime_approved_eur", or_zero("fraud_flags_count").alias("fraud_flags_count")
         )

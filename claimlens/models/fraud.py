@@ -22,6 +22,17 @@ from claimlens.sources.tables import Tables
 
 _NEWTON_STEPS = 100
 
+# What the classifier may see. Status, payout, resolution and flags follow from the verdict, so they would leak it.
+_INPUTS = (
+    "incident_date",
+    "claim_amount",
+    "claim_type",
+    "policy_type",
+    "coverage_amount",
+    "start_date",
+    "claim_count",
+)
+
 
 @dataclass(frozen=True)
 class FraudModel:
@@ -37,7 +48,7 @@ class FraudModel:
 
 
 def claim_features() -> dict[str, Column]:
-    """What the classifier sees. Status, payout, resolution and flags are left out, since they follow from the verdict."""
+    """The classifier's features, as doubles, from a claim's date and the input columns."""
     claimed_share = or_zero(ratio("claim_amount", "coverage_amount"))
     features = {
         **{rule.name: rule.fires for rule in DEFAULT_RULES.each()},
@@ -56,22 +67,22 @@ def claim_features() -> dict[str, Column]:
 def fit_fraud_model(labelled: DataFrame) -> FraudModel:
     """Fit on claims with a 0/1 `label`. Without both labels there is only the smoothed base rate to learn."""
     features = claim_features()
-    examples = materialize(labelled.select("label", F.array(*features.values()).alias("features")))
+    examples = labelled.select("label", array_to_vector(F.array(*features.values())).alias("features"))
     confirmed, cleared = examples.agg(F.count_if(F.col("label") == 1), F.count_if(F.col("label") == 0)).first()
     if not (confirmed and cleared):
         return FraudModel(math.log((confirmed + 1) / (cleared + 1)), {})
     # The penalty is a fixed prior on the weights, so it fades as verdicts accumulate.
     learner = LogisticRegression(regParam=10 / (confirmed + cleared), maxIter=50, tol=1e-4)
-    fitted = learner.fit(examples.withColumn("features", array_to_vector("features")))
+    fitted = learner.fit(examples)
     return FraudModel(fitted.intercept, dict(zip(features, fitted.coefficients.toArray().tolist())))
 
 
 def fraud_classifier(tables: Tables, holdout_start: date) -> DataFrame:
     """A fraud probability for every claim on a known policy, learned from judged claims filed before `holdout_start`."""
-    claims = (
+    claims = materialize(
         rule_inputs(tables, "policy_type")
         .join(verdicts(tables.fraud_flags), "claim_id", "left")
-        .withColumn("held_out", F.col("claim_date") >= holdout_start)
+        .select(*CLAIMS.key, *_INPUTS, "label", (F.col("claim_date") >= holdout_start).alias("held_out"))
     )
     model = fit_fraud_model(claims.where(F.col("label").isNotNull() & ~F.col("held_out")))
     return claims.select(*CLAIMS.key, "label", "held_out", model.probability().alias("fraud_probability"))

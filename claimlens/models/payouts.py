@@ -47,6 +47,6 @@ def payout_model(tables: Tables, holdout_start: date) -> DataFrame:
     overall = shares.where(F.col("claim_type").isNull()).select("share").scalar()
     expected = F.col("claim_amount").cast("double") * F.coalesce("share", overall, F.lit(1.0))
     predicted = F.greatest(F.least(expected, F.col("coverage_amount").cast("double")), F.lit(0.0))
-    return lookup(claims, shares, "claim_type", "left", spread_by="claim_id", probe=tables.claims.select("claim_type")).select(
+    return lookup(claims, shares, "claim_type", "left", spread_by="claim_id", probe=tables.claims).select(
         *CLAIMS.key, "data_split", "claim_amount", "approved_amount", predicted.alias("predicted_eur")
     )

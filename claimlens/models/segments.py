@@ -32,7 +32,8 @@ def customer_segments(tables: Tables, segments: int = 4, seed: int = 0) -> DataF
     point = [(log - mean) / deviation if varies else F.lit(0.0) for log, (mean, deviation, varies) in zip(logs, spreads)]
 
     # Iteration ends once no centre moves by more than a hundredth of a standard deviation.
-    learner = KMeans(k=segments, seed=seed, maxIter=100, tol=0.01)
+    # The block solver would fail on fewer distinct points than segments.
+    learner = KMeans(k=segments, seed=seed, maxIter=100, tol=0.01, solver="row")
     fitted = learner.fit(holders.select(array_to_vector(F.array(*point)).alias("features")))
     centres = sorted((centre.tolist() for centre in fitted.clusterCenters()), key=lambda centre: centre[::-1])
     candidates = [

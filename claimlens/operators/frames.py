@@ -18,6 +18,11 @@ def name_list(names: Names) -> list[str]:
     return [names] if isinstance(names, str) else list(names)
 
 
+def key_columns(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Those columns of `key` that `rows` has."""
+    return rows.select([name for name in key if name in rows.columns])
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name. A column that a frame lacks is null in its rows."""
     return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), frames)

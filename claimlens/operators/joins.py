@@ -5,19 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimlens.operators.frames import Names, name_list
-from claimlens.operators.frequent import find_hot_keys
+from claimlens.operators.frames import Names, key_columns, name_list
+from claimlens.operators.skew import broadcast_limit, estimated_bytes, find_hot_keys, fits_broadcast
 
-# Keys that take less space than this are too few for their balance to be worth a sketch.
+# Keys that take less space than this are too few for their balance to be worth a look.
 _NEGLIGIBLE_KEY_BYTES = 1 << 20
 
 
-def fits_broadcast(rows: DataFrame, at_most: int | None = None) -> bool:
-    """Whether Spark's size estimate for `rows` is within `spark.sql.autoBroadcastJoinThreshold` and `at_most` bytes."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return limit >= 0 and rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= min(limit, at_most or limit)
-
-
 def lookup(
     rows: DataFrame,
     table: DataFrame,
@@ -30,19 +24,20 @@ def lookup(
     """Join `rows`, where a key may be hot, to `table`, which has few rows per key.
 
     If `rows` are very few, or Spark will broadcast `table`, this is a plain join. Otherwise the hot
-    keys of `rows` are sketched first and only those are salted: their rows are spread by a hash of
+    keys of `rows` are found first and only those are salted: their rows are spread by a hash of
     the `spread_by` columns, and their `table` rows are repeated once per salt. The salt depends on
     the data alone, so a retried task sends every row the same way.
 
     `how` is inner, left, right, left_semi or left_anti. If `rows` is costly to compute, `probe` may
-    name a cheaper frame to sketch in its place, holding some or all of the key columns.
+    name a cheaper frame to look at in its place, holding some or all of the key columns.
     """
     keys = name_list(on)
     if how == "right" and probe is not None:
-        raise ValueError("A right join must sketch the joined rows themselves.")
-    probe = rows.select(keys) if probe is None else probe
+        raise ValueError("A right join must probe the joined rows themselves.")
+    probe = key_columns(rows if probe is None else probe, keys)
+    few_rows = estimated_bytes(probe) <= min(_NEGLIGIBLE_KEY_BYTES, broadcast_limit(probe))
     # Spark cannot broadcast the side whose unmatched rows are kept.
-    if fits_broadcast(probe, _NEGLIGIBLE_KEY_BYTES) or (how != "right" and fits_broadcast(table)):
+    if few_rows or (how != "right" and fits_broadcast(table)):
         return rows.join(table, keys, how)
     hot = find_hot_keys(probe)
     if not hot:
@@ -58,8 +53,13 @@ def lookup(
     return joined.drop("_salt", "_matched")
 
 
+def sharing_keys(rows: DataFrame, others: DataFrame, on: Names, *, spread_by: Names) -> DataFrame:
+    """The `rows` whose key occurs in `others`. A key may be hot on both sides."""
+    return lookup(rows, others.select(name_list(on)).distinct(), on, "left_semi", spread_by=spread_by)
+
+
 def mark_listed(rows: DataFrame, ids: DataFrame, marker: str, *, spread_by: Names, probe: DataFrame) -> DataFrame:
     """Add the boolean `marker`: whether a row's id is among the distinct `ids`, whose one column names it."""
     listed = ids.withColumn(marker, F.lit(True))
-    joined = lookup(rows, listed, ids.columns, "left", spread_by=spread_by, probe=probe.select(ids.columns))
+    joined = lookup(rows, listed, ids.columns, "left", spread_by=spread_by, probe=probe)
     return joined.withColumn(marker, F.col(marker).isNotNull())

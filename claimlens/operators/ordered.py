@@ -14,9 +14,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from claimlens.functions.numbers import ColumnOrName, or_zero
-from claimlens.operators.frames import Names, name_list
-from claimlens.operators.frequent import find_hot_keys
-from claimlens.operators.joins import lookup
+from claimlens.operators.frames import Names, key_columns, name_list
+from claimlens.operators.skew import find_hot_keys
 from claimlens.sources.scratch import materialize
 
 
@@ -52,19 +51,6 @@ def tile(position: Column, size: int, tiles: int) -> Column:
     return sum(((position > end).cast("bigint") for end in ends), F.lit(1))
 
 
-def exact_median(rows: DataFrame, group: Names, value: str, name: str) -> DataFrame:
-    """Each group's median of the non-null values, as a double. The `group` columns must not be null."""
-    group = name_list(group)
-    values = numbered(rows.select(*group, value).dropna(), [*group, value]).rows
-    middles = values.groupBy(group).agg((F.min("position") + F.max("position")).alias("twice_middle"))
-    return (
-        lookup(values, middles, group, spread_by="position")
-        .where(F.abs(F.col("position") * 2 - F.col("twice_middle")) <= 1)
-        .groupBy(group)
-        .agg(F.avg(F.col(value).cast("double")).alias(name))
-    )
-
-
 @dataclass(frozen=True)
 class Scan:
     """A window function that can be computed range by range.
@@ -92,17 +78,21 @@ def count_before() -> Scan:
     return sum_before(F.lit(1))
 
 
-def group_size() -> Scan:
-    """The number of rows in the whole group."""
+def group_sum(value: Column) -> Scan:
+    """The sum over the whole group."""
     everything = (Window.unboundedPreceding, Window.unboundedFollowing)
     return Scan(
-        F.lit(1),
+        value,
         lambda value, window: F.sum(value).over(window.rowsBetween(*everything)),
         F.sum,
         lambda near, far: F.coalesce(far, near),
     )
 
 
+def group_size() -> Scan:
+    return group_sum(F.lit(1))
+
+
 def max_before(value: Column) -> Scan:
     return Scan(value, _before(F.max), F.max, F.greatest)
 
@@ -140,13 +130,13 @@ def scan_groups(
 ) -> DataFrame:
     """Add a column per scan, computed along each group's rows in `order`, which must have no ties.
 
-    Ordinary groups take one plain window. Hot groups, found by sketching `probe` (by default the
-    rows themselves), are cut into ranges. The `group` columns must not be null.
+    Ordinary groups take one plain window. Hot groups are cut into ranges; they are looked for in
+    `probe` if given, a cheaper frame with some or all of the `group` columns. These must not be null.
     """
     group = name_list(group)
     whole = Window.partitionBy(*group).orderBy(*order)
     plain = {name: scan.combine(scan.over(scan.value, whole), F.lit(None)) for name, scan in scans.items()}
-    hot = find_hot_keys((rows if probe is None else probe).select(group))
+    hot = find_hot_keys(key_columns(rows if probe is None else probe, group))
     if not hot:
         return rows.withColumns(plain)
     ordinary = rows.where(~hot.is_hot()).withColumns(plain)
@@ -168,3 +158,11 @@ def _scan_in_ranges(
         name: scan.combine(scan.over(scan.value, within), F.col(f"_carried.{name}")) for name, scan in scans.items()
     }
     return ranged.join(carries, piece).withColumns(results).drop("_range", "_tick", "_carried")
+
+
+def exact_median(histogram: DataFrame, group: Names, value: str, frequency: str) -> DataFrame:
+    """Each group's `median` as a double, from a row per distinct non-null value with its number of occurrences."""
+    scans = {"_below": sum_before(F.col(frequency)), "_all": group_sum(F.col(frequency))}
+    is_middle = F.col("_all").between(F.col("_below") * 2, (F.col("_below") + F.col(frequency)) * 2)
+    middles = scan_groups(histogram, group, [value], scans).where(is_middle)
+    return middles.groupBy(name_list(group)).agg(F.avg(F.col(value).cast("double")).alias("median"))

@@ -8,8 +8,6 @@ from pyspark.sql import functions as F
 from claimlens.operators.frames import Names, name_list
 from claimlens.sources.scratch import materialize
 
-_BUCKET_BITS = 14
-
 
 def stratified_sample(rows: DataFrame, strata: Names, key: Names, one_in: int, seed: int) -> DataFrame:
     """Draw one row in `one_in` from each stratum, rounding up, and add `stratum_size` and `sample_size`.
@@ -20,7 +18,10 @@ def stratified_sample(rows: DataFrame, strata: Names, key: Names, one_in: int, s
     """
     strata, key = name_list(strata), name_list(key)
     ticket = F.xxhash64(F.lit(seed), *key)
-    population = materialize(rows).withColumn("_bucket", F.shiftright(ticket, 64 - _BUCKET_BITS))
+    population = materialize(rows)
+    # With about the square root of the row count in buckets, neither the histogram nor a bucket gets large.
+    bucket_bits = population.count().bit_length() // 2 + 1
+    population = population.withColumn("_bucket", F.shiftright(ticket, 64 - bucket_bits))
     cell = [*strata, "_bucket"]
 
     stratum = Window.partitionBy(*strata)

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimlens.functions.dates import month_label, month_start
 from claimlens.functions.measures import claim_totals
 from claimlens.functions.numbers import rounded_percent, rounded_ratio, total
+from claimlens.operators.frames import label_each
 from claimlens.plans.links import attach_policy
 from claimlens.schema import POLICY_TYPES
 from claimlens.sources.tables import Tables
@@ -36,24 +39,43 @@ def monthly_trend(tables: Tables) -> DataFrame:
     ).orderBy("month")
 
 
-def claims_summary(tables: Tables, start: date | None, end: date | None, policy_type: str | None = None) -> DataFrame:
-    """Totals and fraud rate by policy type and claim type, for claims filed from `start` to `end`.
+@dataclass(frozen=True)
+class Period:
+    """The claims filed from `start` to `end`, on policies of one type in any letter case, or of all types."""
 
-    `policy_type` may be in any letter case; None means all. A missing date or a reversed period gives
-    no rows. Policy types are listed in their domain's order, each by amount claimed descending.
-    """
-    policies = tables.policies.select("policy_id", "policy_type")
-    if policy_type is not None:
+    start: date | None
+    end: date | None
+    policy_type: str | None = None
+
+    def condition(self) -> Column:
+        filed = F.col("claim_date").between(F.lit(self.start), F.lit(self.end))
+        if self.policy_type is None:
+            return filed
         spellings = {name.lower(): name for name in POLICY_TYPES}
-        if policy_type.lower() not in spellings:
+        if self.policy_type.lower() not in spellings:
             raise ValueError(INVALID_POLICY_TYPE)
-        policies = policies.where(F.col("policy_type") == spellings[policy_type.lower()])
-    claims = tables.claims_between(start, end) if start and end else tables.claims.limit(0)
+        return filed & (F.col("policy_type") == spellings[self.policy_type.lower()])
+
+
+def claims_summary(tables: Tables, start: date | None, end: date | None, policy_type: str | None = None) -> DataFrame:
+    """Totals and fraud rate by policy type and claim type for a `Period`. A missing or reversed date gives no rows.
+
+    Policy types are listed in their domain's order, each by amount claimed descending.
+    """
+    return claims_summaries(tables, {"period": Period(start, end, policy_type)}).drop("report")
+
+
+def claims_summaries(tables: Tables, periods: Mapping[str, Period]) -> DataFrame:
+    """`claims_summary` for several named periods in one pass, told apart by `report`."""
+    days = [day for period in periods.values() for day in (period.start, period.end) if day]
+    claims = tables.claims_between(min(days), max(days)) if days else tables.claims
+    typed = attach_policy(claims, tables.policies.select("policy_id", "policy_type"))
     return (
-        attach_policy(claims, policies)
-        .groupBy("policy_type", "claim_type")
+        label_each(typed, "report", {name: period.condition() for name, period in periods.items()})
+        .groupBy("report", "policy_type", "claim_type")
         .agg(*claim_totals())
         .select(
+            "report",
             "policy_type",
             "claim_type",
             "total_claims",
@@ -64,6 +86,7 @@ def claims_summary(tables: Tables, start: date | None, end: date | None, policy_
             rounded_percent("fraud_cases", "total_claims").alias("fraud_rate_pct"),
         )
         .orderBy(
+            "report",
             F.array_position(F.lit(list(POLICY_TYPES)), F.col("policy_type")),
             "policy_type",
             F.desc("total_claimed_eur"),

@@ -5,16 +5,14 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from claimlens.operators.frames import union_all
 from claimlens.plans.analytics import periods, premiums, rankings, sequences
 from claimlens.sources.warehouse import open_tables
 
-# The standard editions of the period report: first day, last day and policy type.
+# The standard editions of the period report.
 PERIOD_REPORTS = {
-    "auto": (date(2023, 1, 1), date(2024, 12, 31), "Auto"),
-    "all": (date(2022, 1, 1), date(2024, 12, 31), None),
+    "auto": periods.Period(date(2023, 1, 1), date(2024, 12, 31), "Auto"),
+    "all": periods.Period(date(2022, 1, 1), date(2024, 12, 31)),
 }
 
 
@@ -50,11 +48,7 @@ def policy_claim_chains(spark: SparkSession, folder: str, max_depth: int = 3) ->
 
 def claims_summary(spark: SparkSession, folder: str) -> DataFrame:
     """The standard editions of the period report, told apart by `report`."""
-    tables = open_tables(spark, folder)
-    return union_all(
-        periods.claims_summary(tables, *arguments).select(F.lit(name).alias("report"), "*")
-        for name, arguments in PERIOD_REPORTS.items()
-    )
+    return periods.claims_summaries(open_tables(spark, folder), PERIOD_REPORTS)
 
 
 def customer_loss_ratio(spark: SparkSession, folder: str) -> DataFrame:

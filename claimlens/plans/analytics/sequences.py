@@ -23,7 +23,7 @@ def claim_velocity(tables: Tables, ordered: bool = False) -> DataFrame:
     scans = {"previous": previous_row("claim_date"), "total_claims_on_policy": group_size()}
     timeline = scan_groups(claims, "policy_id", ["claim_date", "claim_id"], scans)
     policies = policies_with_holder(tables, "full_name").select("policy_id", "policy_type", "full_name")
-    velocity = lookup(timeline, policies, "policy_id", spread_by="claim_id", probe=claims.select("policy_id")).select(
+    velocity = lookup(timeline, policies, "policy_id", spread_by="claim_id", probe=claims).select(
         *policies.columns,
         *claims.columns[1:],
         F.col("previous.claim_date").alias("prev_claim_date"),

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimlens.functions.dates import seconds_between, timestamp
-from claimlens.functions.numbers import mean, ratio
+from claimlens.functions.numbers import ratio
 from claimlens.operators.frames import evaluate_once, label_each
 from claimlens.operators.ordered import Scan, count_before, exact_median, next_row, previous_row, scan_groups
 from claimlens.schema import CLAIMS
@@ -108,12 +108,14 @@ def status_transitions(tables: Tables) -> DataFrame:
     previous = F.col("previous")
     wait = F.when(previous.new_status == F.col("old_status"), seconds_between(previous.changed_at, "changed_at"))
     trails = _along_each_trail(tables, {"previous": previous_row("new_status", "changed_at")})
-    waits = materialize(trails.select(*move, wait.alias("seconds")))
+    waits = materialize(trails.groupBy(*move, wait.alias("seconds")).agg(F.count("*").alias("entries")))
+    seconds, entries = F.col("seconds"), F.col("entries")
+    mean = ratio(F.sum(seconds.cast("double") * entries), F.sum(F.when(seconds.isNotNull(), entries)))
     leaving = F.sum("transitions").over(Window.partitionBy("old_status"))
     return (
         waits.groupBy(move)
-        .agg(F.count("*").alias("transitions"), mean("seconds").alias("mean"))
-        .join(exact_median(waits, move, "seconds", "median"), move, "left")
+        .agg(F.sum(entries).alias("transitions"), mean.alias("mean"))
+        .join(exact_median(waits.dropna(), move, "seconds", "entries"), move, "left")
         .select(
             *move,
             "transitions",

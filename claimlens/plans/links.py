@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from claimlens.functions.measures import claim_totals, is_confirmed, is_false_positive
 from claimlens.functions.numbers import ColumnOrName, or_zero, total
 from claimlens.operators.joins import lookup
+from claimlens.sources.scratch import materialize
 from claimlens.sources.tables import Tables
 
 
@@ -32,6 +33,15 @@ def policies_with_holder(tables: Tables, *customer_columns: ColumnOrName, how: s
     return lookup(tables.policies, holders, "customer_id", how, spread_by="policy_id")
 
 
+def only_customers(tables: Tables, customer_ids: DataFrame) -> Tables:
+    """The tables with customers and policies cut down to the given ids, so that later joins carry fewer rows."""
+    chosen = materialize(customer_ids.select("customer_id").distinct())
+    return tables.replace(
+        customers=tables.customers.join(chosen, "customer_id", "left_semi"),
+        policies=lookup(tables.policies, chosen, "customer_id", "left_semi", spread_by="policy_id"),
+    )
+
+
 def policies_with_totals(tables: Tables) -> DataFrame:
     """Every policy with the `claim_totals` of its claims, all 0 where there is nothing to add."""
     totals = tables.claims.groupBy("policy_id").agg(*claim_totals())

@@ -11,6 +11,7 @@ from claimlens.plans.links import policies_with_totals
 from claimlens.sources.tables import Tables
 
 _LINE = ["customer_id", "policy_type"]
+_TERM = ["policy_id", "start_date", "total_claims", "total_claimed_eur"]
 _CHAIN = (
     "struct<policy_id: bigint, previous_policy_id: bigint, first_policy_id: bigint, covered_since: date, "
     f"term_number: bigint, chain_claims: bigint, chain_claimed_eur: {TOTAL}>"
@@ -38,13 +39,12 @@ def policy_renewal_chains(tables: Tables) -> DataFrame:
     list is no longer than the calendar even for the largest fleet, and one fold in date order resolves
     chains of any length in it, where repeated self-joins would shuffle all policies each time.
     """
-    terms = policies_with_totals(tables).withColumn(
-        "term", F.struct("policy_id", "start_date", "total_claims", "total_claimed_eur")
-    )
+    terms = policies_with_totals(tables)
+    lowest = F.struct(*(F.min_by(name, "policy_id").alias(name) for name in _TERM))
     renewable = (
         terms.where(F.col("start_date") <= F.col("end_date"))
         .groupBy(*_LINE, F.date_add("end_date", 1).alias("renews_on"))
-        .agg(F.min("term").alias("term"))
+        .agg(lowest.alias("term"))
         .groupBy(_LINE)
         .agg(F.sort_array(F.collect_list(F.struct("renews_on", "term"))).alias("by_date"))
         .select(*_LINE, F.col("by_date.renews_on").alias("start_date"), F.col("by_date.term").alias("terms"))
@@ -58,5 +58,5 @@ def policy_renewal_chains(tables: Tables) -> DataFrame:
         *_LINE, F.inline(F.arrays_zip("start_date", "chain"))
     )
     link = [*_LINE, "start_date"]
-    continued = lookup(terms, chains, link, "left", spread_by="policy_id", probe=tables.policies.select(link))
-    return continued.select(_extend(F.col("chain"), F.col("term")).alias("chain")).select("chain.*")
+    continued = lookup(terms, chains, link, "left", spread_by="policy_id", probe=tables.policies)
+    return continued.select(_extend(F.col("chain"), F.struct(*_TERM)).alias("chain")).select("chain.*")

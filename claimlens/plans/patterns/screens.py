@@ -10,6 +10,7 @@ from claimlens.functions.numbers import or_zero, percent, total
 from claimlens.functions.text import folded
 from claimlens.operators.frames import label_each
 from claimlens.operators.joins import lookup
+from claimlens.operators.ordered import group_size, min_before, scan_groups, sum_before
 from claimlens.plans.analytics.premiums import holder_totals
 from claimlens.plans.links import claims_with_policy
 from claimlens.schema import APPROVED, CLAIMS, REJECTED
@@ -36,22 +37,17 @@ def duplicate_filings(tables: Tables) -> DataFrame:
 
     A loss is a customer, incident date, claim type and amount. `paid_again` marks a payout that follows another.
     """
-    described = ["incident_date", "claim_type", "claim_amount"]
-    loss = ["customer_id", *described]
-    claims = claims_with_policy(tables, "customer_id")
-    filing, is_paid = F.struct("claim_date", "claim_id"), F.col("approved_amount") > 0
-    repeated = (
-        claims.groupBy(loss)
-        .agg(
-            F.count("*").alias("filings"),
-            F.min(filing).alias("original"),
-            F.min(F.when(is_paid, filing)).alias("first_paid"),
-        )
-        .where(F.col("filings") > 1)
-    )
+    loss, in_order = ["customer_id", "incident_date", "claim_type", "claim_amount"], ["claim_date", "claim_id"]
+    is_paid = or_zero("approved_amount") > 0
+    claims = claims_with_policy(tables, "customer_id").select(*loss, *in_order, "approved_amount")
+    scans = {
+        "original": min_before(F.struct(*in_order)),
+        "earlier_payouts": sum_before(is_paid.cast("int")),
+        "filings": group_size(),
+    }
     return (
-        lookup(claims, repeated, loss, spread_by="claim_id", probe=tables.claims.select(described))
-        .where(filing > F.col("original"))
+        scan_groups(claims, loss, in_order, scans, probe=tables.claims)
+        .where(F.col("original").isNotNull())
         .select(
             *CLAIMS.key,
             "customer_id",
@@ -59,7 +55,7 @@ def duplicate_filings(tables: Tables) -> DataFrame:
             F.col("original.claim_id").alias("original_claim_id"),
             F.col("original.claim_date").alias("original_claim_date"),
             "filings",
-            F.coalesce(is_paid & (filing > F.col("first_paid")), F.lit(False)).alias("paid_again"),
+            (is_paid & (F.col("earlier_payouts") > 0)).alias("paid_again"),
         )
     )
 
@@ -83,7 +79,7 @@ def adjuster_customer_pairs(tables: Tables, min_decisions: int = 3) -> DataFrame
     )
     decisions, approved = F.col("decisions"), F.col("approved")
     repeats = pairs.where(decisions >= min_decisions)
-    return lookup(repeats, overall, "adjuster_id", spread_by="customer_id", probe=tables.claims.select("adjuster_id")).select(
+    return lookup(repeats, overall, "adjuster_id", spread_by="customer_id", probe=tables.claims).select(
         "adjuster_id",
         "customer_id",
         decisions,

@@ -60,16 +60,10 @@ def check_unique(tables: Tables, strict: bool = False) -> DataFrame:
     return violations
 
 
-def missing_ids(key: ForeignKey, children: DataFrame, parents: DataFrame) -> DataFrame:
-    """The distinct non-null ids in `key.column` of `children` that no row of `parents` has."""
-    present = parents.select(F.col(key.parent.id_column).alias(key.column))
-    return children.select(key.column).dropna().distinct().join(present, key.column, "left_anti")
-
-
 def _orphans(tables: Tables, key: ForeignKey) -> DataFrame:
-    children = tables[key.child]
-    missing = missing_ids(key, children, tables[key.parent])
-    return lookup(children, missing, key.column, spread_by=key.child.id_column).select(
+    children = tables[key.child].dropna(subset=key.column)
+    parents = tables[key.parent].select(F.col(key.parent.id_column).alias(key.column))
+    return lookup(children, parents, key.column, "left_anti", spread_by=key.child.id_column).select(
         *_row_name(key.child),
         F.lit(key.column).alias("column_name"),
         F.col(key.column).alias("missing_id"),

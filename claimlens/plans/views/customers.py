@@ -72,7 +72,7 @@ def highest_per_customer(tables: Tables, scores: DataFrame) -> DataFrame:
     scored = tables.claims.select("claim_id", "policy_id").join(scores, "claim_id")
     holders = tables.policies.select("policy_id", "customer_id")
     highest = (
-        lookup(scored, holders, "policy_id", spread_by="claim_id", probe=tables.claims.select("policy_id"))
+        lookup(scored, holders, "policy_id", spread_by="claim_id", probe=tables.claims)
         .groupBy("customer_id")
         .agg(*(F.max(name).alias(name) for name in scores.columns if name != "claim_id"))
     )

@@ -13,7 +13,6 @@ from claimlens.jobs.audit import AUDITED_CHANGES, changes_status, log_status_cha
 from claimlens.jobs.merges import CHANGES
 from claimlens.jobs.rows import unseen
 from claimlens.operators.frames import union_all
-from claimlens.operators.joins import lookup
 from claimlens.operators.ordered import max_before, scan_groups
 from claimlens.schema import BY_CLAIM_YEAR, CLAIM_CHANGES, CLAIMS, FRAUD_SUSPECTED, Table, plain_fields
 from claimlens.sources.scratch import materialize
@@ -48,14 +47,13 @@ def stream_audit(changes: DataFrame, claims: DataFrame, warehouse: Warehouse, ev
         new = unseen(batch, received, "change_id")
         # The latest change to have arrived before is the last one applied, whether in this batch or an earlier one.
         in_batch = scan_groups(new, "claim_id", ["change_id"], {"previous": max_before(CHANGES.version())}, probe=batch)
-        probe = batch.select("claim_id")
         in_turn = (
-            lookup(in_batch, CHANGES.latest(received), "claim_id", "left", spread_by="change_id", probe=probe)
+            CHANGES.with_latest_of(received, in_batch, probe=batch)
             .withColumn("previous", F.greatest("previous", "latest"))
             .withColumn("is_late", F.coalesce(F.col("previous.changed_at") > F.col("changed_at"), F.lit(False)))
             .drop("latest")
         )
-        updates = materialize(with_old_and_new(in_turn, claims, probe).where(F.col("is_late") | changes_status()))
+        updates = materialize(with_old_and_new(in_turn, claims, batch).where(F.col("is_late") | changes_status()))
         log_status_changes(transaction, updates.where(~F.col("is_late")), run_at=None)
         transaction.append(LATE_CHANGES, updates.where("is_late"))
         transaction.append(_RECEIVED_CHANGES, new)

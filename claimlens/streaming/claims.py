@@ -15,6 +15,7 @@ from claimlens.functions.measures import claim_rates, claim_totals, merged_claim
 from claimlens.functions.numbers import TOTAL
 from claimlens.jobs.fraud_check import mark_suspected, record_flags
 from claimlens.operators.frames import union_all
+from claimlens.operators.joins import sharing_keys
 from claimlens.plans.fraud.rules import DEFAULT_RULES, FraudRules, scoring_candidates
 from claimlens.plans.links import attach_policy
 from claimlens.schema import CLAIMS, Table, plain_fields
@@ -46,14 +47,14 @@ def incremental_fraud_check(
     rules: FraudRules = DEFAULT_RULES,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Add arriving claims to the warehouse and run the fraud check on the policies that they touch.
+    """Add arriving claims, which must be new, to the warehouse and run the fraud check on their policies.
 
     A new claim can push a policy over the claim limit, so its earlier open claims are scored again too.
     `clock` gives the time to stamp on a batch's flags and audit entries.
     """
 
     def check(transaction: Transaction, batch: DataFrame) -> None:
-        earlier = attach_policy(warehouse.read(CLAIMS), batch.select("policy_id").distinct(), "left_semi")
+        earlier = sharing_keys(warehouse.read(CLAIMS), batch, "policy_id", spread_by="claim_id")
         history = union_all([batch, earlier.withColumn("is_earlier", F.lit(True))])
         flagged = rules.flag(scoring_candidates(Tables.of(claims=history, policies=policies)))
         flags = record_flags(transaction, flagged.withColumn("flagged_at", timestamp(clock())))

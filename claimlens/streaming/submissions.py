@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from claimlens.jobs.admission import admit_claims
 from claimlens.jobs.rows import unseen
 from claimlens.operators.frames import union_all
-from claimlens.operators.joins import lookup
+from claimlens.operators.joins import sharing_keys
 from claimlens.operators.ordered import min_before, scan_groups
 from claimlens.schema import CLAIM_SUBMISSIONS, DECIDED_STATUSES, Partitioning, Table, plain_fields
 from claimlens.sources.scratch import materialize
@@ -84,7 +84,7 @@ def stream_velocity_alerts(
     def recount(transaction: Transaction, batch: DataFrame) -> None:
         arrived = in_windows(batch)
         recent = warehouse.read(_SIGHTINGS).where(F.col("sent_at") >= arrived.agg(F.min("window_start")).scalar())
-        earlier = lookup(in_windows(recent), arrived.select(window).distinct(), window, "left_semi", spread_by="sent_at")
+        earlier = sharing_keys(in_windows(recent), arrived, window, spread_by=["claim_id", "sent_at"])
         alerts = (
             arrived.unionByName(earlier)
             .groupBy(window)
@@ -134,14 +134,12 @@ def stream_first_decision(
     )
     events = union_all([submissions.select(submission_columns).dropna(), decided])
 
-    def of_claims_in(stored: DataFrame, batch: DataFrame, row_id: str) -> DataFrame:
-        return lookup(stored, batch.select("claim_id").distinct(), "claim_id", "left_semi", spread_by=row_id)
-
     def match(transaction: Transaction, batch: DataFrame) -> None:
         new_submissions = batch.select(submission_columns).dropna()
         new_decisions = batch.select(_DECISIONS.columns).dropna()
-        reopened = of_claims_in(warehouse.read(FIRST_DECISIONS).select(submission_columns), new_decisions, "submission_id")
-        known = of_claims_in(warehouse.read(_DECISIONS), batch, "change_id")
+        listed = warehouse.read(FIRST_DECISIONS).select(submission_columns)
+        reopened = sharing_keys(listed, new_decisions, "claim_id", spread_by="submission_id")
+        known = sharing_keys(warehouse.read(_DECISIONS), batch, "claim_id", spread_by="change_id")
         matches = first_decisions(
             new_submissions.unionByName(reopened).distinct(), new_decisions.unionByName(known).distinct(), within
         )

@@ -51,3 +51,7 @@ def assert_same_rows(actual, expected):
 
 def assert_matches_sql(frame, name, folder):
     assert_same_table(frame.toArrow(), sql_table(plain_sql(name), folder))
+
+
+def sql_values(statement, folder):
+    return list(zip(*(column.to_pylist() for column in sql_table(statement, folder).columns)))

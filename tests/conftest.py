@@ -86,3 +86,13 @@ def stop_before_commit(monkeypatch):
             yield
 
     return stopping
+
+
+@pytest.fixture(scope="module", params=["large", "awkward", "empty"])
+def dataset(request, spark, sharded, data_dir, awkward_dir, empty_dir):
+    """A session and a data folder, for the queries whose results are checked by their properties."""
+    return {
+        "large": (spark, str(data_dir / "sf0.1")),
+        "awkward": (sharded, awkward_dir),
+        "empty": (spark, empty_dir),
+    }[request.param]

@@ -102,7 +102,8 @@ def test_medians_are_exact(skewed):
     groups = defaultdict(list)
     for key, value in values(skewed.dropna(), "key", "value"):
         groups[key].append(value)
-    medians = dict(values(ordered.exact_median(skewed, "key", "value", "median")))
+    histogram = skewed.dropna().groupBy("key", "value").count()
+    medians = dict(values(ordered.exact_median(histogram, "key", "value", "count")))
     assert medians == {key: statistics.median(members) for key, members in groups.items()}
 
 

@@ -163,7 +163,9 @@ def _parser() -> argparse.ArgumentParser:
     def job(name: str, handler: Handler, *extras: str) -> argparse.ArgumentParser:
         options = command(name, handler)
         options.add_argument("--target", required=True, help="the warehouse to change")
-        options.add_argument("--source", required="source" in extras, help="the input folder; by default the last one used")
+        options.add_argument(
+            "--source", required="source" in extras, help="the input folder; by default the last one used"
+        )
         if "time" in extras:
             now = datetime.now().replace(microsecond=0)
             options.add_argument("--at", type=datetime.fromisoformat, default=now, help="the run time; by default now")

@@ -138,7 +138,9 @@ def run_weekly_checks(
         flags = _flag_stored_claims(transaction, _flagged_week_by_week(warehouse.tables, due, rules))
         counts = flags.groupBy(F.col("flagged_at").alias("run_at")).count()
         runs = warehouse.spark.range(len(due), numPartitions=1).select(_run_time(first, F.col("id")).alias("run_at"))
-        transaction.append(WEEKLY_RUNS, runs.join(counts, "run_at", "left").withColumn("claims_flagged", or_zero("count")))
+        transaction.append(
+            WEEKLY_RUNS, runs.join(counts, "run_at", "left").withColumn("claims_flagged", or_zero("count"))
+        )
         transaction.mark(WEEKLY_RUNS.name, due[-1].isoformat())
     return due
 
@@ -154,7 +156,9 @@ def _flagged_week_by_week(tables: Tables, due: list[datetime], rules: FraudRules
     two runs alone: the first that sees it, and the one at which its policy reaches `min_claims`.
     """
     weeks_ahead = F.floor(F.datediff("claim_date", F.lit(due[0].date())) / _WEEK.days) + 1
-    seen = tables.claims.where(F.col("claim_date") < due[-1].date()).withColumn("run", F.greatest(weeks_ahead, F.lit(0)))
+    seen = tables.claims.where(F.col("claim_date") < due[-1].date()).withColumn(
+        "run", F.greatest(weeks_ahead, F.lit(0))
+    )
 
     # These windows see a row per policy and run.
     per_policy = Window.partitionBy("policy_id")

@@ -113,7 +113,9 @@ def take_in_claims(warehouse: Warehouse, submissions: DataFrame, run_at: datetim
     staff = tables.adjusters.select("adjuster_id")
     parsed = mark_listed(parsed, staff, "is_staff", spread_by="submission_id", probe=submissions)
     unknown_adjuster = F.when(F.col("adjuster_id").isNotNull() & ~F.col("is_staff"), "unknown_adjuster")
-    screened = materialize(parsed.withColumn("refusal", F.coalesce(parse_outcome(), admission_outcome(), unknown_adjuster)))
+    screened = materialize(
+        parsed.withColumn("refusal", F.coalesce(parse_outcome(), admission_outcome(), unknown_adjuster))
+    )
 
     winners = (
         screened.where(F.col("refusal").isNull())

@@ -51,7 +51,9 @@ def judge_rows(table: Table, rows: DataFrame, parents: Tables) -> DataFrame:
     for key, missing in zip(keys, concurrently(rows.sparkSession, searches)):
         marked = mark_listed(marked, missing, f"lacks_{key.column}", spread_by=table.id_column, probe=rows)
 
-    invalid = _listing([F.concat(F.lit(f"{each.name}: "), broken_rule(each, F.col(each.name))) for each in table.fields])
+    invalid = _listing(
+        [F.concat(F.lit(f"{each.name}: "), broken_rule(each, F.col(each.name))) for each in table.fields]
+    )
     orphan = _listing([F.when(F.col(f"lacks_{key.column}"), f"{key.column}: not in {key.parent.name}") for key in keys])
     outcome = F.when(invalid.isNotNull(), "invalid").when(orphan.isNotNull(), "orphan")
     return marked.select(*rows.columns, outcome.alias("outcome"), F.coalesce(invalid, orphan).alias("reason"))

@@ -25,42 +25,53 @@ def monthly_claim_forecast(tables: Tables, origin: date, horizon: int = 6) -> Da
     """Forecast claim counts per policy type and claim type for `horizon` months from the month of `origin`.
 
     A forecast is the series' level, times the growth of the whole book, times the series' factor for
-    the calendar month, all fitted on earlier months only. Beside it stand the actual count, as far as
-    the claims reach, and that of a year before.
+    the calendar month, all fitted on earlier claims and policies only. Beside it stand the actual
+    count, as far as the claims reach, and that of a year before.
     """
     # Months are counted from the origin, so history has the negative ones.
-    step, claims = F.col("step"), F.col("claims")
+    step, claims, known = F.col("step"), F.col("claims"), F.col("known")
     months_on = (F.year("claim_date") - origin.year) * 12 + F.month("claim_date") - origin.month
+    was_known = F.greatest("claim_date", "start_date") < origin.replace(day=1)
     counts = materialize(
-        claims_with_policy(tables, "policy_type").groupBy(*_SERIES, months_on.alias("step")).agg(F.count("*").alias("claims"))
+        claims_with_policy(tables, "policy_type", "start_date")
+        .groupBy(*_SERIES, months_on.alias("step"))
+        .agg(F.count("*").alias("claims"), F.count_if(was_known).alias("known"))
     )
-    book = dict(counts.where(step < 0).groupBy("step").agg(F.sum(claims)).collect())
+    # A number per calendar month is all that is collected.
+    book = dict(counts.where(known > 0).groupBy("step").agg(F.sum(known)).collect())
+    first_step = min(book, default=0)
     grid = (
         counts.where(step < 0)
         .select(_SERIES)
         .distinct()
-        .withColumn("step", F.explode(F.sequence(F.lit(min(book, default=0)), F.lit(horizon - 1))))
+        .withColumn("step", F.explode(F.sequence(F.lit(min(first_step, -12)), F.lit(horizon - 1))))
         .join(counts, [*_SERIES, "step"], "left")
-        .fillna(0, "claims")
+        .fillna(0, ["claims", "known"])
     )
-
-    def past_sum(value: Column, window: WindowSpec) -> Column:
-        return or_zero(F.sum(F.when(step < 0, value)).over(window))
-
-    series, same_month = Window.partitionBy(*_SERIES), Window.partitionBy(*_SERIES, F.pmod(step, F.lit(12)))
-    trend, recency = F.pow(F.lit(_yearly_growth(book)), step / 12), F.pow(F.lit(2.0), step / _HALF_LIFE_MONTHS)
-    level = ratio(past_sum(claims * recency, series), past_sum(trend * recency, series))
-    unseasonal = past_sum(claims, series) * ratio(past_sum(trend, same_month), past_sum(trend, series))
-    season = (past_sum(claims, same_month) + _PRIOR_CLAIMS) / (unseasonal + _PRIOR_CLAIMS)
     figures = {
         "month": month_label(F.add_months(F.lit(origin), step)),
         "actual_claims": claims,
-        "year_before_claims": F.lag(claims, 12, 0).over(series.orderBy(step)),
-        "forecast_claims": or_zero(level * trend * season),
+        "year_before_claims": F.lag(claims, 12, 0).over(Window.partitionBy(*_SERIES).orderBy(step)),
+        "forecast_claims": _projection(first_step, _yearly_growth(book)),
     }
     return grid.withColumns(figures).where(step >= 0).select(*_SERIES, *figures)
 
 
+def _projection(first_step: int, yearly_growth: float) -> Column:
+    """Level times trend times season for each row of a gapless grid of series and months."""
+    step, known = F.col("step"), F.col("known")
+    series, same_month = Window.partitionBy(*_SERIES), Window.partitionBy(*_SERIES, F.pmod(step, F.lit(12)))
+
+    def past_sum(value: Column, window: WindowSpec) -> Column:
+        return or_zero(F.sum(F.when(step.between(first_step, -1), value)).over(window))
+
+    trend, recency = F.pow(F.lit(yearly_growth), step / 12), F.pow(F.lit(2.0), step / _HALF_LIFE_MONTHS)
+    level = ratio(past_sum(known * recency, series), past_sum(trend * recency, series))
+    unseasonal = past_sum(known, series) * ratio(past_sum(trend, same_month), past_sum(trend, series))
+    season = (past_sum(known, same_month) + _PRIOR_CLAIMS) / (unseasonal + _PRIOR_CLAIMS)
+    return or_zero(level * trend * season)
+
+
 def _yearly_growth(book: dict[int, int]) -> float:
     """Claims over the claims of twelve months before, across all months that have such a partner; 1 if none has."""
     steps = range(min(book, default=0), -12)

@@ -78,7 +78,7 @@ def fit_fraud_model(labelled: DataFrame) -> FraudModel:
 
 
 def fraud_classifier(tables: Tables, holdout_start: date) -> DataFrame:
-    """A fraud probability for every claim on a known policy, learned from judged claims filed before `holdout_start`."""
+    """A fraud probability for every claim on a known policy, learned from those filed before `holdout_start`."""
     claims = materialize(
         rule_inputs(tables, "policy_type")
         .join(verdicts(tables.fraud_flags), "claim_id", "left")

@@ -31,7 +31,8 @@ def payout_shares(approved: DataFrame) -> DataFrame:
     )
     per_type = Window.partitionBy("claim_type")
     past_half = F.sum("claimed").over(per_type.orderBy("share")) * 2 >= F.sum("claimed").over(per_type)
-    return histogram.withColumn("past_half", past_half).where("past_half").groupBy("claim_type").agg(F.min("share").alias("share"))
+    upper_half = histogram.withColumn("past_half", past_half).where("past_half")
+    return upper_half.groupBy("claim_type").agg(F.min("share").alias("share"))
 
 
 def payout_model(tables: Tables, holdout_start: date) -> DataFrame:
@@ -40,7 +41,8 @@ def payout_model(tables: Tables, holdout_start: date) -> DataFrame:
     Shares are learned from the approved claims filed before `holdout_start`; later ones form the test split.
     """
     is_settled = (F.col("status") == APPROVED) & F.col("approved_amount").isNotNull()
-    split = F.when(is_settled & (F.col("claim_date") < holdout_start), "train").when(is_settled, "test").otherwise("other")
+    is_early = F.col("claim_date") < holdout_start
+    split = F.when(is_settled & is_early, "train").when(is_settled, "test").otherwise("other")
     claims = claims_with_policy(tables, "coverage_amount").withColumn("data_split", split)
 
     shares = materialize(payout_shares(claims.where(F.col("data_split") == "train")))

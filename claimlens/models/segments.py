@@ -29,7 +29,9 @@ def customer_segments(tables: Tables, segments: int = 4, seed: int = 0) -> DataF
     ).first()
     if count == 0:
         return holders.withColumn("segment", F.lit(1).cast("bigint"))
-    point = [(log - mean) / deviation if varies else F.lit(0.0) for log, (mean, deviation, varies) in zip(logs, spreads)]
+    point = [
+        (log - mean) / deviation if varies else F.lit(0.0) for log, (mean, deviation, varies) in zip(logs, spreads)
+    ]
 
     # Iteration ends once no centre moves by more than a hundredth of a standard deviation.
     # The block solver would fail on fewer distinct points than segments.

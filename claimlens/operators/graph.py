@@ -56,11 +56,11 @@ def _contract_blocks(edges: DataFrame, blocks: int, seed: int) -> DataFrame:
     def contract(block: pd.DataFrame) -> pd.DataFrame:
         ends = np.concatenate([block["a"], block["b"]])
         # This hash is a bijection on 64-bit integers, so no two nodes share a rank.
-        ranks, first, positions = np.unique(
-            pd.util.hash_array(pd.util.hash_array(ends) + np.uint64(seed)), return_index=True, return_inverse=True
-        )
+        hashed = pd.util.hash_array(pd.util.hash_array(ends) + np.uint64(seed)).view("int64")
+        ranks, first, positions = np.unique(hashed, return_index=True, return_inverse=True)
         left, right = np.split(positions, 2)
         root = np.arange(len(ranks))
+        # Hang the higher root of each edge under the lower, flatten the trees, and keep the edges between trees.
         while len(left):
             np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
             while not np.array_equal(root, root[root]):
@@ -68,7 +68,7 @@ def _contract_blocks(edges: DataFrame, blocks: int, seed: int) -> DataFrame:
             apart = root[left] != root[right]
             left, right = root[left[apart]], root[right[apart]]
         nodes = ends[first]
-        return pd.DataFrame({"node": nodes, "root": nodes[root], "rank": (ranks ^ np.uint64(1 << 63)).view("int64")[root]})
+        return pd.DataFrame({"node": nodes, "root": nodes[root], "rank": ranks[root]})
 
     dealt = edges.withColumn("_block", F.pmod(F.xxhash64("a", "b"), F.lit(blocks)))
     return dealt.groupBy("_block").applyInPandas(contract, "node bigint, root bigint, rank bigint")
@@ -83,7 +83,8 @@ def nearest_seeds(edges: DataFrame, seeds: DataFrame, edges_per_block: int = EDG
     components = connected_components(edges, edges_per_block)
     directed = edges.select(F.inline(F.array(_arc("a", "b"), _arc("b", "a"))))
     arcs = materialize(lookup(directed, components.join(seeds, "node", "left"), "node", spread_by="neighbour"))
-    seeded = arcs.groupBy("component").agg(F.count("*").alias("size"), F.count("label").alias("seeds")).where("seeds > 0")
+    sizes = arcs.groupBy("component").agg(F.count("*").alias("size"), F.count("label").alias("seeds"))
+    seeded = sizes.where(F.col("seeds") > 0)
     all_arcs, largest = seeded.agg(F.sum("size"), F.max("size")).first()
     is_large = F.col("size") > edges_per_block
 
@@ -134,7 +135,9 @@ def _search_hop_by_hop(arcs: DataFrame) -> list[DataFrame]:
     levels = []
     while not frontier.isEmpty():
         reached = frontier.select(F.col("node").alias("neighbour"))
-        arcs = materialize(lookup(arcs.select("node", "neighbour"), reached, "neighbour", "left_anti", spread_by="node"))
+        arcs = materialize(
+            lookup(arcs.select("node", "neighbour"), reached, "neighbour", "left_anti", spread_by="node")
+        )
         steps = lookup(arcs, frontier, "node", spread_by="neighbour")
         frontier = materialize(steps.groupBy(F.col("neighbour").alias("node")).agg(F.min("label").alias("label")))
         levels.append(frontier.withColumn("hops", F.lit(len(levels) + 1).cast("bigint")))

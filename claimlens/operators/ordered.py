@@ -25,7 +25,9 @@ def _in_ranges(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
     Spark picks range bounds from a sample, so the result is written out to pin them.
     """
     in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    return materialize(in_order.withColumns({"_range": F.spark_partition_id(), "_tick": F.monotonically_increasing_id()}))
+    return materialize(
+        in_order.withColumns({"_range": F.spark_partition_id(), "_tick": F.monotonically_increasing_id()})
+    )
 
 
 class Numbered(NamedTuple):

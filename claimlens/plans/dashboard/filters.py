@@ -65,7 +65,9 @@ def cross_filter(tables: Tables, selection: Selection) -> Tables:
     if by_policy or by_customer:
         claims = attach_policy(claims, policies.select("policy_id"), "left_semi")
     return tables.replace(
-        customers=customers, policies=policies.select(tables.policies.columns), claims=claims.select(tables.claims.columns)
+        customers=customers,
+        policies=policies.select(tables.policies.columns),
+        claims=claims.select(tables.claims.columns),
     )
 
 

@@ -62,7 +62,11 @@ def claim_kpis(tables: Tables, by: Sequence[str] = (), subtotals: bool = False)
 
 def queue_kpis(tables: Tables, by: Sequence[str] = (), subtotals: bool = False) -> DataFrame:
     """Size and mean risk score of the investigation queue, grouped by its columns as in `claim_kpis`."""
-    measures = {"queue_rows": F.count("*"), "distinct_claims": F.count_distinct("claim_id"), "avg_risk_score": mean("risk_score")}
+    measures = {
+        "queue_rows": F.count("*"),
+        "distinct_claims": F.count_distinct("claim_id"),
+        "avg_risk_score": mean("risk_score"),
+    }
     aggregates = [measure.alias(name) for name, measure in measures.items()]
     if not subtotals:
         return queue_rows(tables).groupBy(*by).agg(*aggregates)

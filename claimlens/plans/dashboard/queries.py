@@ -32,7 +32,9 @@ FILTER_PRESETS = {
 }
 
 
-def claim_kpis(spark: SparkSession, folder: str, by: Sequence[str] = ("claim_year", "policy_type", "state")) -> DataFrame:
+def claim_kpis(
+    spark: SparkSession, folder: str, by: Sequence[str] = ("claim_year", "policy_type", "state")
+) -> DataFrame:
     """The claim measures by year, policy type and state, with every subtotal."""
     return kpis.claim_kpis(open_tables(spark, folder), by, subtotals=True)
 

@@ -71,7 +71,9 @@ def reviewer_outcomes(tables: Tables) -> DataFrame:
             or_zero(F.sum(F.when(F.col("own_claim"), F.col("flag_count")))).alias("self_reviewed"),
         )
     )
-    names = tables.adjusters.select(F.col("adjuster_id").alias("reviewed_by"), F.col("full_name").alias("reviewer_name"))
+    names = tables.adjusters.select(
+        F.col("adjuster_id").alias("reviewed_by"), F.col("full_name").alias("reviewer_name")
+    )
     return judged.join(names, "reviewed_by", "left").select(
         *names.columns,
         *counts,

@@ -28,7 +28,8 @@ def shared_identities(customers: DataFrame) -> DataFrame:
     broker's number is a single node, however many customers give it.
     """
     person = F.concat_ws(" ", F.col("dob").cast("string"), folded("full_name"))
-    held = customers.select("customer_id", F.posexplode(F.array(phone_key("phone"), person)).alias("kind", "value")).dropna()
+    identities = F.posexplode(F.array(phone_key("phone"), person)).alias("kind", "value")
+    held = customers.select("customer_id", identities).dropna()
     shared = (
         held.groupBy("kind", "value")
         .agg((F.min("customer_id") * 2 + F.col("kind")).alias("identity"), F.count("*").alias("holders"))

@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimlens.functions.numbers import or_zero
-from claimlens.operators.joins import fits_broadcast, lookup
+from claimlens.operators.joins import lookup
+from claimlens.operators.skew import fits_broadcast
 from claimlens.plans.links import claims_with_policy, verdicts
 from claimlens.sources.scratch import materialize
 from claimlens.sources.tables import Tables
@@ -18,7 +19,9 @@ def _weighted_mean(score: Column) -> Column:
 
 def _links(tables: Tables) -> DataFrame:
     """A row per customer and known adjuster: their claims (`weight`) and the customer's `prior`."""
-    known = lookup(tables.claims, tables.adjusters.select("adjuster_id"), "adjuster_id", "left_semi", spread_by="claim_id")
+    known = lookup(
+        tables.claims, tables.adjusters.select("adjuster_id"), "adjuster_id", "left_semi", spread_by="claim_id"
+    )
     return (
         claims_with_policy(tables.replace(claims=known), "customer_id")
         .join(verdicts(tables.fraud_flags), "claim_id", "left")

@@ -61,9 +61,14 @@ def amount_spikes(tables: Tables, factor: int = 3) -> DataFrame:
     # A day's highest claim tells whether it has any spike, so most days drop out before the join.
     spike_days = (
         tables.claims.groupBy(_POLICY_DAY)
-        .agg(F.count("*").alias("claims"), total("claim_amount").alias("claimed"), F.max("claim_amount").alias("highest"))
+        .agg(
+            F.count("*").alias("claims"), total("claim_amount").alias("claimed"), F.max("claim_amount").alias("highest")
+        )
         .withColumns(
-            {"earlier_claims": F.sum("claims").over(earlier), "earlier_claimed": F.sum("claimed").over(earlier).cast(TOTAL)}
+            {
+                "earlier_claims": F.sum("claims").over(earlier),
+                "earlier_claimed": F.sum("claimed").over(earlier).cast(TOTAL),
+            }
         )
         .where(is_spike("highest"))
     )
@@ -131,7 +136,9 @@ def coverage_exhaustion(tables: Tables) -> DataFrame:
         .drop("ceiling")
     )
     scans = {"earlier_claims": count_before(), "earlier_approved": sum_before(approved)}
-    running = scan_groups(attach_policy(payouts, at_risk), "policy_id", ["claim_date", "claim_id"], scans, probe=payouts)
+    running = scan_groups(
+        attach_policy(payouts, at_risk), "policy_id", ["claim_date", "claim_id"], scans, probe=payouts
+    )
     over = running.withColumns(
         {
             "claim_number": F.col("earlier_claims") + 1,

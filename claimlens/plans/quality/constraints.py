@@ -27,7 +27,8 @@ def _row_name(table: Table) -> list[Column]:
 def check_columns(tables: Tables, strict: bool = False) -> DataFrame:
     """A row per incoming signup, application or submission and column rule that it breaks."""
     violations = union_all(
-        parse(tables[feed].distinct()).select(*_row_name(feed), F.inline("violations")) for feed, parse in _PARSERS.items()
+        parse(tables[feed].distinct()).select(*_row_name(feed), F.inline("violations"))
+        for feed, parse in _PARSERS.items()
     )
     if strict:
         require_none(violations, "A column rule is broken")

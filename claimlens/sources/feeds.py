@@ -100,4 +100,5 @@ def _typed(
     rules |= {field.name: broken_text_rule(field, F.col(f"{field.name}_text"), F.col(field.name)) for field in texts}
     broken = F.filter(F.array(*(_violation(*rule) for rule in rules.items())), lambda each: each.rule.isNotNull())
     violations = F.when(F.col("readable"), broken).otherwise(F.array(_violation(envelope_name, F.lit(MALFORMED))))
-    return evaluate_once(typed, {"violations": violations}).select(*kept, *(field.name for field in texts), "violations")
+    judged = evaluate_once(typed, {"violations": violations})
+    return judged.select(*kept, *(field.name for field in texts), "violations")

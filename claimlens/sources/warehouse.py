@@ -55,6 +55,10 @@ class _Stored:
     partitioning: dict | None = None
 
 
+def _folders_of(tables: dict[str, _Stored], name: str) -> list[str]:
+    return tables[name].folders if name in tables else []
+
+
 @dataclass(frozen=True)
 class _Commit:
     """The content of a commit file. `progress` holds a marker per job."""
@@ -163,12 +167,11 @@ class Warehouse:
         written = concurrently(self.spark, [partial(self._write, write) for write in transaction.writes])
 
         tables = dict(self._commit.tables)
-        kept = {name: stored.folders for name, stored in tables.items()}
-        for write in transaction.writes:
-            kept[write.table.name] = [folder for folder in kept.get(write.table.name, []) if not write.supersedes(folder)]
         for write, stored in zip(transaction.writes, written):
-            kept[write.table.name] += stored.folders
-            tables[write.table.name] = replace(stored, folders=kept[write.table.name])
+            name = write.table.name
+            superseded = set(filter(write.supersedes, _folders_of(self._commit.tables, name)))
+            kept = [folder for folder in _folders_of(tables, name) if folder not in superseded]
+            tables[name] = replace(stored, folders=kept + stored.folders)
         commit = _Commit(self.version + 1, self.source, tables, self._commit.progress | transaction.progress)
         try:
             self._log.create_text(f"{commit.version:010d}.json", json.dumps(asdict(commit)))
@@ -229,7 +232,8 @@ class Transaction:
     def replace_partitions(self, table: Table, rows: DataFrame, partitions: list[int]) -> None:
         """Make `rows` the whole content of `partitions`, leaving the files of all others alone."""
         if self.warehouse.inherits(table):
-            self.replace(table, self.warehouse.read(table).where(~F.expr(table.partitioning.expression).isin(partitions)))
+            in_others = ~F.expr(table.partitioning.expression).isin(partitions)
+            self.replace(table, self.warehouse.read(table).where(in_others))
         endings = tuple(f"/{table.partitioning.column}={value}" for value in partitions)
         self.writes.append(_Write(table, rows, lambda folder: folder.endswith(endings)))
 

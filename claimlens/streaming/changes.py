@@ -35,7 +35,9 @@ SUSPECTED_CLAIMS = Table(
 )
 
 
-def stream_audit(changes: DataFrame, claims: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
+def stream_audit(
+    changes: DataFrame, claims: DataFrame, warehouse: Warehouse, every: str | None = None
+) -> StreamingQuery:
     """Audit changes of status as they arrive in `change_id` order, starting from the values in `claims`.
 
     An entry is never rewritten, so a change older than one already applied to its claim can't take
@@ -63,7 +65,7 @@ def stream_audit(changes: DataFrame, claims: DataFrame, warehouse: Warehouse, ev
 
 def audit_outcomes(warehouse: Warehouse) -> DataFrame:
     """What `stream_audit` has written so far, as rows of `kind` audit and late."""
-    audited = warehouse.read(AUDITED_CHANGES).withColumnRenamed("record_id", "claim_id").withColumn("kind", F.lit("audit"))
+    audited = warehouse.read(AUDITED_CHANGES).withColumns({"claim_id": F.col("record_id"), "kind": F.lit("audit")})
     late = warehouse.read(LATE_CHANGES).withColumn("kind", F.lit("late"))
     return union_all([audited, late]).select(
         *AUDITED_CHANGES.key, "claim_id", "kind", "changed_at", "old_status", "old_approved_amount", *_NEW_VALUES
@@ -83,7 +85,9 @@ def stream_investigation_queue(
             at_start = claims.where(is_suspected()).select(shown)
             transaction.replace(SUSPECTED_CLAIMS, union_all([warehouse.read(SUSPECTED_CLAIMS), at_start]))
 
-    def update_queue(transaction: Transaction, latest: DataFrame) -> None:
+    def update_queue(transaction: Transaction, batch: DataFrame) -> None:
+        # The aggregate's state is saved only once the batch has been read to its end, which a join may not do.
+        latest = materialize(batch)
         changed = materialize(
             claims.join(latest, "claim_id").select(
                 *shown,

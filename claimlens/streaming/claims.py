@@ -79,7 +79,8 @@ def stream_monthly_kpis(
             .agg(*claim_totals())
             .withColumn("month", month_label("month"))
         )
-        totals = union_all([arrived, warehouse.read(MONTHLY_KPIS)]).groupBy(*MONTHLY_KPIS.key).agg(*merged_claim_totals())
+        both = union_all([arrived, warehouse.read(MONTHLY_KPIS)])
+        totals = both.groupBy(*MONTHLY_KPIS.key).agg(*merged_claim_totals())
         transaction.replace(MONTHLY_KPIS, totals.withColumns(claim_rates()))
 
     read = ("claim_id", "policy_id", "claim_date", "claim_amount", "approved_amount", "status")

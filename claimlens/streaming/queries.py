@@ -22,7 +22,9 @@ def stream_admit_claims(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each arriving submission is accepted, and if not, why."""
     warehouse, arriving = trial_warehouse(spark, folder), read_stream(spark, folder, CLAIM_SUBMISSIONS)
     submissions.stream_admit_claims(arriving, warehouse.tables.policies, warehouse).awaitTermination()
-    return submissions.admissions(warehouse).select("submission_id", "claim_id", "policy_id", "accepted", "reject_reason")
+    return submissions.admissions(warehouse).select(
+        "submission_id", "claim_id", "policy_id", "accepted", "reject_reason"
+    )
 
 
 def stream_velocity_alerts(spark: SparkSession, folder: str) -> DataFrame:
@@ -61,7 +63,9 @@ def stream_monthly_kpis(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse.read(claims.MONTHLY_KPIS)
 
 
-def incremental_fraud_check(spark: SparkSession, folder: str, run_at: datetime = FIRST_CHECK_AFTER_SNAPSHOT) -> DataFrame:
+def incremental_fraud_check(
+    spark: SparkSession, folder: str, run_at: datetime = FIRST_CHECK_AFTER_SNAPSHOT
+) -> DataFrame:
     """The claims flagged when the folder's claims arrive in a warehouse that starts empty."""
     warehouse, arriving = Warehouse(spark, scratch_path(spark)), read_stream(spark, folder, CLAIMS)
     policies = open_tables(spark, folder).policies

@@ -104,11 +104,22 @@ def submission(submission_id, claim_id, policy_id=1, sent_at="2025-07-01 12:00",
 
 
 def signup(signup_id, **values):
-    return {"signup_id": signup_id, "sent_at": "2025-07-01 12:00", "full_name": "New Holder", "dob": "1990-02-03", **values}
+    return {
+        "signup_id": signup_id,
+        "sent_at": "2025-07-01 12:00",
+        "full_name": "New Holder",
+        "dob": "1990-02-03",
+        **values,
+    }
 
 
 def application(application_id, csv_line, customer_id=1):
-    return {"application_id": application_id, "sent_at": "2025-07-01 12:00", "customer_id": customer_id, "csv_line": csv_line}
+    return {
+        "application_id": application_id,
+        "sent_at": "2025-07-01 12:00",
+        "customer_id": customer_id,
+        "csv_line": csv_line,
+    }
 
 
 class _Dice(random.Random):
@@ -237,7 +248,9 @@ def _awkward_tables(dice):
 def _awkward_feeds(dice):
     # The broken dates, amounts and payloads below are made up for the test.
     def date_text():
-        return dice.mostly(dice.pick("2023-10-01", " 2025-07-02 "), "2025-02-30", "2025-7-1", "0999-01-01", "", "2025-07-01\n")
+        return dice.mostly(
+            dice.pick("2023-10-01", " 2025-07-02 "), "2025-02-30", "2025-7-1", "0999-01-01", "", "2025-07-01\n"
+        )
 
     def amount_text():
         return dice.mostly(dice.pick("100", "7000.005", "-0.125"), "1e3", "9999999999.995", "99999999.995", ".5", " ")
@@ -292,7 +305,9 @@ def _awkward_feeds(dice):
             )
             for number in range(1, 121)
         ],
-        "policy_applications": [application(number, line(), dice.mostly(dice.skewed_id(80), None)) for number in range(1, 201)],
+        "policy_applications": [
+            application(number, line(), dice.mostly(dice.skewed_id(80), None)) for number in range(1, 201)
+        ],
         "flag_reviews": [
             {
                 "review_id": number,

@@ -39,7 +39,9 @@ def _same(left, right):
 
 def assert_same_table(actual, expected):
     """Two Arrow tables have the same columns, types and rows, in any order. Doubles may differ by rounding."""
-    assert list(zip(actual.column_names, actual.schema.types)) == list(zip(expected.column_names, expected.schema.types))
+    assert list(zip(actual.column_names, actual.schema.types)) == list(
+        zip(expected.column_names, expected.schema.types)
+    )
     for got, wanted in zip(_rows(actual), _rows(expected)):
         assert all(map(_same, got, wanted)), f"got {got}, expected {wanted}"
     assert actual.num_rows == expected.num_rows

@@ -34,7 +34,9 @@ def test_dates_must_be_real_and_spelled_in_full(book):
         "2024-02-29": (date(2024, 2, 29), ""),
         "1000-01-01": (date(1000, 1, 1), ""),
         "": (None, ""),
-        **dict.fromkeys(["2023-02-29", "0999-12-31", "2024-2-9", "2024", "2024-02-09 10:00"], (None, "resolution_date: format")),
+        **dict.fromkeys(
+            ["2023-02-29", "0999-12-31", "2024-2-9", "2024", "2024-02-09 10:00"], (None, "resolution_date: format")
+        ),
     }
     assert parse_member(book, "resolution_date", cases) == list(cases.values())
 
@@ -45,13 +47,18 @@ def test_domain_values_match_in_ascii_case_only(book):
 
 
 def test_descriptions_are_measured_in_bytes_and_names_in_characters(book):
-    assert [row[1] for row in parse_member(book, "description", ["é" * 32_767, "é" * 32_768])] == ["", "description: length"]
+    descriptions = parse_member(book, "description", ["é" * 32_767, "é" * 32_768])
+    assert [violations for _, violations in descriptions] == ["", "description: length"]
     signups = book(customer_signups=[signup(1, full_name="😀" * 100), signup(2, full_name="😀" * 101)]).customer_signups
     assert sorted_values(parse_signups(signups), "signup_id", violations_text()) == [(1, ""), (2, "full_name: length")]
 
 
 def test_omitted_members_take_their_defaults_and_nulls_stay(book):
-    messages = [submission(1, 1), submission(2, 1, status=None, approved_amount=None), submission(3, 1, Status="Approved")]
+    messages = [
+        submission(1, 1),
+        submission(2, 1, status=None, approved_amount=None),
+        submission(3, 1, Status="Approved"),
+    ]
     parsed = parse_submissions(book(claim_submissions=messages).claim_submissions)
     assert sorted_values(parsed, "submission_id", "status", "approved_amount") == [
         (1, "Pending", 0),
@@ -73,7 +80,18 @@ def test_bare_json_values_count_as_their_exact_text(book):
 
 def test_anything_but_one_json_object_is_malformed(book):
     whole = submission(0, 1)["payload"]
-    payloads = [None, "", "null", "7", f"[{whole}]", whole[:-1], whole + "}", whole + "]", f"{whole},{whole}", "{'a': 1}"]
+    payloads = [
+        None,
+        "",
+        "null",
+        "7",
+        f"[{whole}]",
+        whole[:-1],
+        whole + "}",
+        whole + "]",
+        f"{whole},{whole}",
+        "{'a': 1}",
+    ]
     messages = [submission(number, None) | {"payload": payload} for number, payload in enumerate(payloads)]
     parsed = parse_submissions(book(claim_submissions=messages).claim_submissions)
     assert sorted_values(parsed, violations_text()) == [("payload: malformed",)] * len(payloads)

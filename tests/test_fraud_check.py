@@ -73,7 +73,9 @@ def test_a_check_changes_three_tables_together_and_only_once(spark, warehouse, s
     entries = tables.audit_log.orderBy("log_id").collect()
     assert [(entry.log_id, entry.record_id) for entry in entries] == [(1, 4), (2, 5), (3, 6), (4, 7)]
     first = entries[0]
-    assert (first.table_name, first.action, first.changed_by, first.changed_at) == ("claims", "UPDATE", "SYSTEM", RUN_AT)
+    assert (first.table_name, first.action, first.changed_by, first.changed_at) == (
+        "claims", "UPDATE", "SYSTEM", RUN_AT
+    )
     assert json.loads(first.old_value) == {"status": "Pending", "approved_amount": 0}
     assert json.loads(first.new_value) == {"status": "Fraud Suspected", "approved_amount": 0, "resolution_date": None}
 

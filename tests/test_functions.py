@@ -40,9 +40,14 @@ def test_ratios_are_rounded_exactly_once(spark, pairs):
         name: pa.array([Decimal(value).scaleb(-2) for value in side], pa.decimal128(22, 2))
         for name, side in zip("ab", zip(*pairs))
     }
-    results = evaluate(spark, F.struct(rounded_ratio("a", "b"), rounded_ratio("a", "b", 1), rounded_percent("a", "b")), **amounts)
+    results = evaluate(
+        spark, F.struct(rounded_ratio("a", "b"), rounded_ratio("a", "b", 1), rounded_percent("a", "b")), **amounts
+    )
     for (a, b), result in zip(pairs, results):
-        wanted = [half_away_from_zero(Fraction(a * scale, b), places) if b else None for scale, places in ((1, 2), (1, 1), (100, 2))]
+        wanted = [
+            half_away_from_zero(Fraction(a * scale, b), places) if b else None
+            for scale, places in ((1, 2), (1, 1), (100, 2))
+        ]
         assert list(result) == wanted
 
 
@@ -55,7 +60,8 @@ def test_accents_are_dropped_as_unicode_prescribes(spark):
     ]
     texts = ["".join(characters[start : start + 50]) for start in range(0, len(characters), 50)]
     wanted = [
-        "".join(part for part in unicodedata.normalize("NFD", text) if unicodedata.category(part)[0] != "M") for text in texts
+        "".join(part for part in unicodedata.normalize("NFD", text) if unicodedata.category(part)[0] != "M")
+        for text in texts
     ]
     assert evaluate(spark, without_accents(F.col("text")), text=texts) == wanted
 
@@ -87,5 +93,7 @@ def test_fraud_rates_of_exactly_ten_and_twenty_are_amber(spark):
 @pytest.mark.parametrize("start_hour", [0, 12])
 def test_durations_ignore_the_sessions_daylight_saving(sharded, start_hour):
     # In the session's zone, the hour after midnight on 8 September 2024 doesn't exist.
-    seconds = seconds_between(timestamp(datetime(2024, 9, 7, start_hour)), timestamp(datetime(2024, 9, 8, start_hour, 30)))
+    seconds = seconds_between(
+        timestamp(datetime(2024, 9, 7, start_hour)), timestamp(datetime(2024, 9, 8, start_hour, 30))
+    )
     assert values(sharded.range(1).select(seconds)) == [(24.5 * 3600,)]

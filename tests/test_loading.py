@@ -71,7 +71,9 @@ def test_signups_get_keys_from_one_and_are_never_inserted_twice(spark, tmp_path,
     ]
     stored = Warehouse(spark, tmp_path)
     assert sorted_values(stored.read(CUSTOMERS), "customer_id", "city") == [(1, "Aby"), (2, None), (3, None)]
-    assert (5, "soon", "dob: format") in values(stored.read(quarantine_of(CUSTOMER_SIGNUPS)), "signup_id", "dob", "reason")
+    assert (5, "soon", "dob: format") in values(
+        stored.read(quarantine_of(CUSTOMER_SIGNUPS)), "signup_id", "dob", "reason"
+    )
 
 
 def test_applications_are_added_to_the_stored_policies(warehouse_on):
@@ -168,7 +170,9 @@ def test_deletes_do_not_cascade(warehouse_on):
 
 
 def test_strict_checks_raise_on_findings_but_not_on_conventions(book):
-    sound = book(customers=[customer(1), customer(2)], policies=[policy(1)], claims=[claim(1)], fraud_flags=[flag(1, 99)])
+    sound = book(
+        customers=[customer(1), customer(2)], policies=[policy(1)], claims=[claim(1)], fraud_flags=[flag(1, 99)]
+    )
     faulty = book(claims=[claim(1), claim(1, 1, "2024-06-02")], customer_signups=[signup(1, full_name="")])
     assert [check(sound, strict=True).count() for check in (check_columns, check_unique, check_references)] == [0, 0, 1]
     for check in (check_columns, check_unique, check_references):

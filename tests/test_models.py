@@ -51,7 +51,9 @@ def test_the_classifier_ignores_outcomes_and_held_out_verdicts(awkward):
     learned_from = awkward.claims.where(F.col("claim_date") < HOLDOUT_START)
     altered = awkward.replace(
         claims=awkward.claims.drop("status", "approved_amount", "resolution_date"),
-        fraud_flags=awkward.fraud_flags.select("claim_id", "review_outcome").join(learned_from, "claim_id", "left_semi"),
+        fraud_flags=awkward.fraud_flags.select("claim_id", "review_outcome").join(
+            learned_from, "claim_id", "left_semi"
+        ),
     )
     assert_same_rows(*(fraud_classifier(tables, HOLDOUT_START).drop("label") for tables in (altered, awkward)))
 
@@ -83,14 +85,19 @@ def test_payouts_are_predicted_better_than_by_one_overall_share(dataset):
 
 def test_payouts_are_learned_from_the_train_split_only(awkward):
     is_train = (F.col("status") == "Approved") & (F.col("claim_date") < HOLDOUT_START)
-    altered = awkward.replace(claims=awkward.claims.withColumn("approved_amount", F.when(is_train, F.col("approved_amount"))))
-    assert_same_rows(*(payout_model(tables, HOLDOUT_START).select(*KEY, "predicted_eur") for tables in (altered, awkward)))
+    altered = awkward.replace(
+        claims=awkward.claims.withColumn("approved_amount", F.when(is_train, F.col("approved_amount")))
+    )
+    assert_same_rows(
+        *(payout_model(tables, HOLDOUT_START).select(*KEY, "predicted_eur") for tables in (altered, awkward))
+    )
 
 
 def test_segments_are_compact_and_settled(dataset):
     result = queries.customer_segments(*dataset)
     figures = result.columns[:-1]
-    holders = f"SELECT {', '.join(figures)} FROM ({plain_sql('customer_loss_ratio')}) WHERE total_policies > 0 ORDER BY 1"
+    totals = plain_sql("customer_loss_ratio")
+    holders = f"SELECT {', '.join(figures)} FROM ({totals}) WHERE total_policies > 0 ORDER BY customer_id"
     assert sorted_values(result, *figures) == sql_values(holders, dataset[1])
     if len(result := frame(result)) >= 100:
         points = np.log1p(result[figures[1:]].astype(float).clip(lower=0))
@@ -126,7 +133,9 @@ def test_the_forecast_beats_repeating_last_year(dataset):
 
 def test_the_forecast_does_not_see_the_future(awkward):
     past = awkward.replace(claims=awkward.claims.where(F.col("claim_date") < FORECAST_ORIGIN))
-    assert_same_rows(*(monthly_claim_forecast(tables, FORECAST_ORIGIN).drop("actual_claims") for tables in (past, awkward)))
+    assert_same_rows(
+        *(monthly_claim_forecast(tables, FORECAST_ORIGIN).drop("actual_claims") for tables in (past, awkward))
+    )
 
 
 def test_every_claim_gets_its_own_anomaly_rank(dataset):
@@ -145,6 +154,8 @@ def test_a_claim_is_unusual_only_among_its_peers(book):
     large_fires = [claim(n, n, claim_amount=9000 + n, claim_type="Fire") for n in range(40, 80)]
     planted = [claim(80, 80, claim_amount=9000), claim(81, 81, incident_date=date(2024, 1, 2))]
     tables = book(policies=[policy(n) for n in range(82)], claims=ordinary + large_fires + planted)
-    top = sorted_values(claim_anomaly_scores(tables).where("anomaly_rank <= 2"), "claim_id", "amount_score", "timing_score")
+    top = sorted_values(
+        claim_anomaly_scores(tables).where("anomaly_rank <= 2"), "claim_id", "amount_score", "timing_score"
+    )
     alone_in_two_signals = pytest.approx(2 * np.log(42))
     assert top == [(80, alone_in_two_signals, 0), (81, 0, alone_in_two_signals)]

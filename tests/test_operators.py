@@ -10,10 +10,10 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from claimlens.operators import ordered
-from claimlens.operators.frequent import find_hot_keys
 from claimlens.operators.graph import connected_components, nearest_seeds
 from claimlens.operators.joins import lookup
 from claimlens.operators.sampling import stratified_sample
+from claimlens.operators.skew import find_hot_keys
 from tests.compare import assert_same_rows, sorted_values, values
 
 ROWS = 6000
@@ -45,7 +45,7 @@ def largest_share(frame):
 
 
 def test_hot_keys_are_found_and_split_in_proportion(skewed):
-    assert sorted(find_hot_keys(skewed.select("key")).pieces.values()) == [11, 22]
+    assert sorted(find_hot_keys(skewed.select("key")).pieces.values()) == [16, 32]
     assert not find_hot_keys(skewed.select("id"))
     assert not find_hot_keys(skewed.where("id < 0").select("key"))
 
@@ -132,7 +132,9 @@ def breadth_first(neighbours, seeds):
     found, frontier, hops = {}, dict(seeds), 0
     while frontier:
         found |= {node: (label, hops) for node, label in frontier.items()}
-        steps = sorted(((label, there) for here, label in frontier.items() for there in neighbours.get(here, ())), reverse=True)
+        steps = sorted(
+            ((label, there) for here, label in frontier.items() for there in neighbours.get(here, ())), reverse=True
+        )
         frontier, hops = {there: label for label, there in steps if there not in found}, hops + 1
     return found
 

@@ -24,7 +24,9 @@ def runs(request, spark, sharded, data_dir, awkward_dir, empty_dir):
         "awkward": (sharded, awkward_dir),
         "empty": (spark, empty_dir),
     }[request.param]
-    selected = dict.fromkeys(item.callspec.params["name"] for item in request.session.items if item.module is request.module)
+    selected = dict.fromkeys(
+        item.callspec.params["name"] for item in request.session.items if item.module is request.module
+    )
 
     def run(name):
         return EXACT_QUERIES[name](session, folder).toArrow()

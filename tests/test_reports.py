@@ -61,11 +61,17 @@ def test_the_leaderboard_ties_scores_and_repeats_amounts_per_flag(small):
     assert rankings.risk_leaderboard(small, fix_fanout=True, ordered=True).first().pct_of_total == Decimal("44.44")
 
 
-@pytest.mark.parametrize(("fix_fanout", "auto_premiums", "first_customer"), [(False, 350, (5000, 450, 2)), (True, 150, (4000, 150, 1))])
+@pytest.mark.parametrize(
+    ("fix_fanout", "auto_premiums", "first_customer"), [(False, 350, (5000, 450, 2)), (True, 150, (4000, 150, 1))]
+)
 def test_the_views_repeat_premiums_unless_told_not_to(small, fix_fanout, auto_premiums, first_customer):
-    by_type = sorted_values(executive_dashboard(small, fix_fanout), "policy_type", "fraud_rate_pct", "total_premiums_eur")
+    by_type = sorted_values(
+        executive_dashboard(small, fix_fanout), "policy_type", "fraud_rate_pct", "total_premiums_eur"
+    )
     assert by_type == [("Auto", Decimal("33.33"), auto_premiums), ("Health", 100, 200)]
-    figures = ("customer_id", "lifetime_claimed_eur", "lifetime_premiums_eur", "fraud_flags_count", "customer_risk_tier")
+    figures = (
+        "customer_id", "lifetime_claimed_eur", "lifetime_premiums_eur", "fraud_flags_count", "customer_risk_tier"
+    )
     customers = sorted_values(customer_360(small, fix_fanout), *figures)
     assert (customers[0], customers[3]) == ((1, *first_customer, "MEDIUM"), (4, None, None, 0, "LOW"))
 
@@ -82,7 +88,11 @@ def test_quartiles_put_policies_without_coverage_last(small):
 
 def test_idle_adjusters_rank_last(small):
     shown = ("adjuster_id", "cases_handled", "avg_resolution_days", "approval_rate_pct", "payout_rank")
-    assert values(rankings.adjuster_performance(small), *shown) == [(2, 2, 7.5, 100, 1), (1, 2, None, 0, 2), (3, 0, None, None, 3)]
+    assert values(rankings.adjuster_performance(small), *shown) == [
+        (2, 2, 7.5, 100, 1),
+        (1, 2, None, 0, 2),
+        (3, 0, None, None, 3),
+    ]
 
 
 def test_claims_of_one_day_follow_each_other_by_id(small):
@@ -116,8 +126,15 @@ def test_the_period_report_checks_its_arguments_and_lists_types_in_domain_order(
 
 
 def test_the_queue_and_its_worklist_put_unscored_claims_last(small):
-    queue = values(investigation_queue(small, AS_OF, ordered=True), "claim_id", "flag_id", "assigned_adjuster", "days_open")
-    assert queue == [(3, 3, "Adjuster 1", 123), (1, 2, "Adjuster 1", 152), (1, 1, "Adjuster 1", 152), (4, None, None, 31)]
+    queue = values(
+        investigation_queue(small, AS_OF, ordered=True), "claim_id", "flag_id", "assigned_adjuster", "days_open"
+    )
+    assert queue == [
+        (3, 3, "Adjuster 1", 123),
+        (1, 2, "Adjuster 1", 152),
+        (1, 1, "Adjuster 1", 152),
+        (4, None, None, 31),
+    ]
     assert values(queue_worklist(small, AS_OF), "flag_id", "band") == [(3, "RED"), (2, None), (1, None), (None, None)]
     assert values(queue_worklist(small, AS_OF, policy_type="Auto", min_score=45), "flag_id") == [(2,)]
     assert values(risk_gauge(small, target=50)) == [(pytest.approx(170 / 3), True, 1)]
@@ -158,7 +175,9 @@ def test_risk_spreads_step_by_step(book, steps, scores):
         claims=[claim(1, adjuster_id=1)],
         fraud_flags=[flag(1, 1, review_outcome="Confirmed Fraud")],
     )
-    assert sorted_values(risk_propagation(tables, steps), "node_type", "score") == list(zip(["adjuster", "customer"], scores))
+    assert sorted_values(risk_propagation(tables, steps), "node_type", "score") == list(
+        zip(["adjuster", "customer"], scores)
+    )
 
 
 def test_a_renewal_chain_may_be_thousands_of_terms_long(book):

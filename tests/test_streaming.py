@@ -73,7 +73,9 @@ def test_admission(arriving, run_with_stops, tables, awkward_dir):
     warehouse = run_with_stops(lambda target: submissions.stream_admit_claims(stream, tables.policies, target))
     routed = submissions.admissions(warehouse)
     assert_matches_sql(routed.drop("sent_at", "adjuster_id", "payload"), "stream_admit_claims", awkward_dir)
-    assert set(values(routed, "submission_id", "payload")) == set(values(tables.claim_submissions, "submission_id", "payload"))
+    assert set(values(routed, "submission_id", "payload")) == set(
+        values(tables.claim_submissions, "submission_id", "payload")
+    )
     assert set(values(warehouse.read(submissions.REJECTED_SUBMISSIONS), "accepted")) == {(False,)}
 
 

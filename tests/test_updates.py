@@ -27,7 +27,9 @@ NOW = datetime(2025, 10, 1)
         (merge_flag_reviews, "flag_reviews", "review_id > 100", "flag_review_merge"),
     ],
 )
-def test_merging_in_parts_and_again_equals_merging_once(spark, awkward_dir, tmp_path, merge, feed, first_part, statement):
+def test_merging_in_parts_and_again_equals_merging_once(
+    spark, awkward_dir, tmp_path, merge, feed, first_part, statement
+):
     warehouse = Warehouse(spark, tmp_path, awkward_dir)
     messages = getattr(warehouse.tables, feed)
     merge(warehouse, messages.where(first_part))
@@ -37,7 +39,9 @@ def test_merging_in_parts_and_again_equals_merging_once(spark, awkward_dir, tmp_
 
 def test_a_change_that_precedes_its_claim_waits_for_it(warehouse_on):
     warehouse = warehouse_on(
-        policies=[policy(1)], claim_changes=[change(1, 7, "2025-07-02", "Approved")], claim_submissions=[submission(1, 7)]
+        policies=[policy(1)],
+        claim_changes=[change(1, 7, "2025-07-02", "Approved")],
+        claim_submissions=[submission(1, 7)],
     )
     feeds = warehouse.tables
     apply_claim_changes(warehouse, feeds.claim_changes, NOW)
@@ -50,7 +54,9 @@ def test_a_change_that_precedes_its_claim_waits_for_it(warehouse_on):
 
 def test_a_late_change_does_not_undo_a_fraud_check(warehouse_on):
     changes = [change(1, 1, "2025-07-02", "Under Review"), change(2, 1, "2025-07-01", "Approved")]
-    warehouse = warehouse_on(policies=[policy(1)], claims=[claim(1, 1, "2024-01-02", claim_amount=9000)], claim_changes=changes)
+    warehouse = warehouse_on(
+        policies=[policy(1)], claims=[claim(1, 1, "2024-01-02", claim_amount=9000)], claim_changes=changes
+    )
     apply_claim_changes(warehouse, warehouse.tables.claim_changes.where("change_id = 1"), NOW)
     run_fraud_check(warehouse, NOW)
     apply_claim_changes(warehouse, warehouse.tables.claim_changes, NOW)
@@ -62,11 +68,16 @@ def test_only_moves_between_two_statuses_are_audited_and_only_once(warehouse_on)
     warehouse = warehouse_on(
         claims=[claim(1)],
         audit_log=[{"log_id": 8, "table_name": "policies"}],
-        claim_changes=[change(n, 1, "2025-07-01", status, approved_amount=n) for n, status in enumerate(statuses, start=1)],
+        claim_changes=[
+            change(n, 1, "2025-07-01", status, approved_amount=n) for n, status in enumerate(statuses, start=1)
+        ],
     )
     for _ in range(2):
         logged = audit_status_changes(warehouse, warehouse.tables.claim_changes, NOW)
-    assert sorted_values(logged, "change_id", "old_status", "old_approved_amount") == [(2, "Pending", 1), (5, "Rejected", 4)]
+    assert sorted_values(logged, "change_id", "old_status", "old_approved_amount") == [
+        (2, "Pending", 1),
+        (5, "Rejected", 4),
+    ]
     assert sorted_values(warehouse.read(AUDIT_LOG), "log_id", "table_name", "changed_by") == [
         (8, "policies", None),
         (9, "claims", "SYSTEM"),

@@ -26,7 +26,9 @@ def test_a_failed_write_leaves_every_table_as_it_was(spark, warehouse_on):
     warehouse = warehouse_on(customers=[customer(1)], claims=THREE_YEARS)
     with pytest.raises(Exception, match="disk full"), warehouse.transaction() as transaction:
         transaction.replace(CUSTOMERS, warehouse.read(CUSTOMERS).limit(0))
-        transaction.replace(CLAIMS, warehouse.read(CLAIMS).where(F.assert_true(F.col("claim_id") < 3, "disk full").isNull()))
+        transaction.replace(
+            CLAIMS, warehouse.read(CLAIMS).where(F.assert_true(F.col("claim_id") < 3, "disk full").isNull())
+        )
     reopened = Warehouse(spark, warehouse.root, warehouse.source)
     assert (reopened.version, reopened.read(CUSTOMERS).count(), reopened.read(CLAIMS).count()) == (0, 1, 3)
 
@@ -83,10 +85,15 @@ def test_an_upsert_inserts_updates_and_deletes_within_touched_partitions(warehou
     warehouse = warehouse_on(claims=THREE_YEARS)
     write_claims_by_year(warehouse, warehouse.read(CLAIMS))
     untouched = files_of(warehouse, 2022)
-    scope = book(claims=[claim(2, 1, "2023-01-01", status="Approved"), THREE_YEARS[2], claim(4, 1, "2025-01-01")]).claims
+    updated, deleted, inserted = claim(2, 1, "2023-01-01", status="Approved"), THREE_YEARS[2], claim(4, 1, "2025-01-01")
+    scope = book(claims=[updated, deleted, inserted]).claims
     with warehouse.transaction() as transaction:
         transaction.upsert(CLAIMS, scope.where("claim_id != 3"), scope)
-    assert sorted_values(warehouse.read(CLAIMS), "claim_id", "status") == [(1, "Pending"), (2, "Approved"), (4, "Pending")]
+    assert sorted_values(warehouse.read(CLAIMS), "claim_id", "status") == [
+        (1, "Pending"),
+        (2, "Approved"),
+        (4, "Pending"),
+    ]
     assert files_of(warehouse, 2022) == untouched
 
 

@@ -42,7 +42,10 @@ _STREAMS = {
 
 
 def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
-    return Warehouse(spark, args.target, args.source)
+    warehouse = Warehouse(spark, args.target, args.source)
+    if warehouse.version == 0 and not args.source:
+        raise ValueError(f"{args.target} is no warehouse yet. Give --source to start one.")
+    return warehouse
 
 
 def _rules(args: argparse.Namespace) -> FraudRules:
@@ -128,7 +131,7 @@ def _cycle(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Rewrite the tables that many small commits have fragmented, and list the folders no longer in use."""
+    """Merge the small files that many small commits have left, and list the folders no longer in use."""
     warehouse = _warehouse(spark, args)
     warehouse.compact()
     print(*warehouse.unused_folders(), sep="\n")

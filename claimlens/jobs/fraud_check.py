@@ -63,7 +63,7 @@ class FraudCheck:
 
     @property
     def message(self) -> str:
-        return f"Fraud flagging complete. Timestamp: {self.completed_at:%Y-%m-%d %H:%M:%S}"
+        return f"The fraud check was completed at {self.completed_at:%Y-%m-%d %H:%M:%S}"
 
 
 def new_fraud_flags(tables: Tables, flagged: DataFrame) -> DataFrame:

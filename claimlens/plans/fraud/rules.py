@@ -21,6 +21,9 @@ class Rule:
     points: int
     reason: str
 
+    def earned(self) -> Column:
+        return F.when(self.fires, self.points).otherwise(0)
+
 
 @dataclass(frozen=True)
 class FraudRules:
@@ -35,6 +38,7 @@ class FraudRules:
     flag_above: int = 50
 
     def each(self) -> list[Rule]:
+        """The rules, in the order in which a flag lists their reasons."""
         return [
             Rule(
                 "high_amount",
@@ -59,10 +63,13 @@ class FraudRules:
     def score(self, claims: DataFrame) -> DataFrame:
         """Add a boolean per rule, `risk_score`, and `flag_reason`, which is empty if no rule fired."""
         rules = self.each()
-        points = sum(F.when(F.col(rule.name), rule.points).otherwise(0) for rule in rules)
-        reasons = F.concat_ws("; ", *(F.when(F.col(rule.name), rule.reason) for rule in rules))
-        fired = claims.withColumns({rule.name: rule.fires for rule in rules})
-        return fired.withColumns({"risk_score": points.cast("decimal(5,2)"), "flag_reason": reasons})
+        return claims.withColumns(
+            {
+                **{rule.name: rule.fires for rule in rules},
+                "risk_score": sum(rule.earned() for rule in rules).cast("decimal(5,2)"),
+                "flag_reason": F.concat_ws("; ", *(F.when(rule.fires, rule.reason) for rule in rules)),
+            }
+        )
 
     def flag(self, claims: DataFrame) -> DataFrame:
         """The scored claims that are to be flagged."""

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import itertools
 from collections.abc import Sequence
 from dataclasses import replace
 
@@ -54,34 +53,24 @@ def rule_what_if(
     Claims are first totalled by the thresholds that they pass. There are few such profiles, and only
     they are tried against each combination, so more combinations cost next to nothing.
     """
+    # In the order of the rules that they belong to.
     grid = {"coverage_pct": coverage_pct, "min_claims": min_claims, "early_days": early_days}
-
-    def points(rules: FraudRules, index: int) -> Column:
-        rule = rules.each()[index]
-        return F.when(rule.fires, rule.points).otherwise(0)
-
-    points_by_threshold = [
-        F.array(*(points(replace(current, **{name: value}), index) for value in values)).alias(f"{name}_points")
+    points = {
+        name: F.array(*(replace(current, **{name: value}).each()[index].earned() for value in values))
         for index, (name, values) in enumerate(grid.items())
-    ]
-    flagged_now = (sum(points(current, index) for index in range(len(grid))) > current.flag_above).alias("flagged_now")
-    profiles = (
-        scoring_candidates(tables)
-        .groupBy(*points_by_threshold, flagged_now)
-        .agg(F.count("*").alias("claims"), total("claim_amount").alias("claimed"))
-    )
-    # A profile of nulls gives each combination its row even when no claim is open.
-    profiles = union_all([profiles, profiles.sparkSession.range(1, numPartitions=1).select()])
-
-    combinations = F.lit([list(values) for values in itertools.product(*grid.values())]).cast("array<array<bigint>>")
-    tried = profiles.withColumn("setting", F.explode(combinations)).withColumns(
-        {name: F.col("setting")[index] for index, name in enumerate(grid)}
-    )
-    score = sum(
-        F.element_at(f"{name}_points", F.array_position(F.lit(list(values)), F.col(name)).cast("int"))
-        for name, values in grid.items()
+    }
+    # A blank row gives each combination its result even when no claim is open.
+    blank = tables.claims.sparkSession.range(1, numPartitions=1).select()
+    tried = (
+        current.score(union_all([scoring_candidates(tables), blank]))
+        .groupBy("risk_score", *(earned.alias(f"{name}_profile") for name, earned in points.items()))
+        .agg(F.count("claim_id").alias("claims"), total("claim_amount").alias("claimed"))
     )
-    flagged, now = score > current.flag_above, F.col("flagged_now")
+    for name, values in grid.items():
+        options = F.arrays_zip(F.lit(list(values)).cast("array<bigint>"), f"{name}_profile")
+        tried = tried.select("*", F.inline(options).alias(name, f"{name}_points"))
+    flagged = sum(F.col(f"{name}_points") for name in grid) > current.flag_above
+    now = F.col("risk_score") > current.flag_above
 
     def claims(condition: Column) -> Column:
         return or_zero(F.sum(F.when(condition, F.col("claims"))))

@@ -7,19 +7,21 @@ from collections.abc import Mapping
 from pyspark.sql import SparkSession
 
 # Results never depend on these settings; speed and memory use do.
-RECOMMENDED_SETTINGS = {
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
+    # Above 2,000 shuffle partitions Spark averages block sizes, which would hide skew.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # Recording the Python call site of every column expression doubles the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+SQL_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split skewed join partitions even where that costs a later shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Above 2,000 shuffle partitions Spark averages block sizes, which would hide skew.
-    "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Join by hashing, without sorting, once every partition of one side has proved this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Sketches are grouped into a few hundred cells, which need no sort.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048",
-    # Recording the Python call site of every column expression doubles the time to build a plan.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Streaming state never expires, so it belongs on disk and not on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -29,6 +31,10 @@ RECOMMENDED_SETTINGS = {
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or join a session. `settings` take precedence over the recommended ones."""
-    builder = SparkSession.builder.appName("claimlens").config(map={**RECOMMENDED_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    """Start or join a session. SQL settings given here or to spark-submit win over the recommended ones."""
+    builder = SparkSession.builder.appName("claimlens").config(map={**STARTUP_SETTINGS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    chosen = spark.conf.getAll
+    for name in SQL_SETTINGS.keys() - chosen.keys():
+        spark.conf.set(name, SQL_SETTINGS[name])
+    return spark

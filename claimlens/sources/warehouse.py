@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Collection, Iterator
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
 from functools import partial
@@ -55,10 +55,6 @@ class _Stored:
     partitioning: dict | None = None
 
 
-def _folders_of(tables: dict[str, _Stored], name: str) -> list[str]:
-    return tables[name].folders if name in tables else []
-
-
 @dataclass(frozen=True)
 class _Commit:
     """The content of a commit file. `progress` holds a marker per job."""
@@ -76,11 +72,11 @@ class _Commit:
 
 @dataclass(frozen=True)
 class _Write:
-    """Rows to add to a table, and a test for the table's present folders that they supersede."""
+    """Rows to add to a table, and those of its present folders that they supersede."""
 
     table: Table
     rows: DataFrame
-    supersedes: Callable[[str], bool]
+    supersedes: Collection[str] = ()
 
 
 class Warehouse:
@@ -96,8 +92,8 @@ class Warehouse:
         self._log = Folder(spark, f"{self.root}/{_COMMITS}")
         commits = [name for name in self._log.names() if name.endswith(".json")]
         self._commit = _Commit.from_json(self._log.read_text(commits[-1])) if commits else _Commit()
-        self.source = str(source).rstrip("/") if source else self._commit.source
-        if self.source == self.root:
+        self.source = Folder(spark, str(source)).uri() if source else self._commit.source
+        if self.source == Folder(spark, self.root).uri():
             raise ValueError("A warehouse can't be its own source.")
         self._inherited = open_tables(spark, self.source) if self.source else None
 
@@ -117,6 +113,10 @@ class Warehouse:
     def holds(self, table: Table) -> bool:
         return table.name in self._commit.tables
 
+    def folders(self, table: Table) -> set[str]:
+        """The subfolders that make up the table, relative to its own folder."""
+        return set(self._commit.tables[table.name].folders) if self.holds(table) else set()
+
     def inherits(self, table: Table) -> bool:
         """Whether the table's rows still come from the source."""
         return not self.holds(table) and self._in_source(table)
@@ -140,15 +140,17 @@ class Warehouse:
         for name in self.table_names:
             self.read(Table(name)).createOrReplaceTempView(name)
 
-    def compact(self, max_writes: int = 16) -> None:
-        """Rewrite, in files of even size, each table that is spread over more than `max_writes` write folders."""
+    def compact(self, small_bytes: int = 128 << 20) -> None:
+        """Merge the folders below `small_bytes` that many small commits leave behind. Large ones aren't touched."""
         with self.transaction() as transaction:
             for name, stored in self._commit.tables.items():
-                if len({folder.split("/")[0] for folder in stored.folders}) > max_writes:
-                    partitioning = Partitioning(**stored.partitioning) if stored.partitioning else None
-                    table = Table(name, partitioning=partitioning)
-                    by = [partitioning.column] if partitioning else []
-                    transaction.replace(table, self._scan(self._commit, table).hint("rebalance", *by))
+                sizes = {folder: Folder(self.spark, f"{self.root}/{name}/{folder}").size() for folder in stored.folders}
+                small = {folder for folder, size in sizes.items() if size < small_bytes}
+                if len(small) > 1:
+                    table = Table(name, partitioning=stored.partitioning and Partitioning(**stored.partitioning))
+                    by = [table.partitioning.column] if table.partitioning else []
+                    rows = self._read_folders(name, replace(stored, folders=sorted(small))).hint("rebalance", *by)
+                    transaction.writes.append(_Write(table, rows, small))
 
     def unused_folders(self) -> list[str]:
         """Write folders that this version doesn't read, for a retention policy to clear once readers have left."""
@@ -168,10 +170,9 @@ class Warehouse:
 
         tables = dict(self._commit.tables)
         for write, stored in zip(transaction.writes, written):
-            name = write.table.name
-            superseded = set(filter(write.supersedes, _folders_of(self._commit.tables, name)))
-            kept = [folder for folder in _folders_of(tables, name) if folder not in superseded]
-            tables[name] = replace(stored, folders=kept + stored.folders)
+            present = tables[write.table.name].folders if write.table.name in tables else []
+            kept = [folder for folder in present if folder not in write.supersedes]
+            tables[write.table.name] = replace(stored, folders=kept + stored.folders)
         commit = _Commit(self.version + 1, self.source, tables, self._commit.progress | transaction.progress)
         try:
             self._log.create_text(f"{commit.version:010d}.json", json.dumps(asdict(commit)))
@@ -184,9 +185,7 @@ class Warehouse:
 
     def _scan(self, commit: _Commit, table: Table) -> DataFrame:
         if stored := commit.tables.get(table.name):
-            base, schema = f"{self.root}/{table.name}", StructType.fromJson(stored.schema)
-            paths = [f"{base}/{folder}" for folder in stored.folders]
-            return self.spark.read.schema(schema).option("basePath", base).parquet(*paths).drop("write")
+            return self._read_folders(table.name, stored)
         if self._in_source(table):
             return self._inherited[table]
         if not table.fields:
@@ -194,6 +193,10 @@ class Warehouse:
         nulls = (f"CAST(NULL AS {column.type}) AS {column.name}" for column in table.fields)
         return self.spark.range(0).selectExpr(*nulls).limit(0)
 
+    def _read_folders(self, name: str, stored: _Stored) -> DataFrame:
+        reader = self.spark.read.schema(StructType.fromJson(stored.schema)).option("basePath", f"{self.root}/{name}")
+        return reader.parquet(*(f"{self.root}/{name}/{folder}" for folder in stored.folders)).drop("write")
+
     def _write(self, write: _Write) -> _Stored:
         table, folder = write.table, f"write=w{uuid.uuid4().hex}"
         path = f"{self.root}/{table.name}/{folder}"
@@ -222,12 +225,12 @@ class Transaction:
         self.progress[job] = marker
 
     def replace(self, table: Table, rows: DataFrame) -> None:
-        self.writes.append(_Write(table, rows, lambda folder: True))
+        self.writes.append(_Write(table, rows, self.warehouse.folders(table)))
 
     def append(self, table: Table, rows: DataFrame) -> None:
         if self.warehouse.inherits(table) and not any(write.table == table for write in self.writes):
             self.replace(table, self.warehouse.read(table))
-        self.writes.append(_Write(table, rows, lambda folder: False))
+        self.writes.append(_Write(table, rows))
 
     def replace_partitions(self, table: Table, rows: DataFrame, partitions: list[int]) -> None:
         """Make `rows` the whole content of `partitions`, leaving the files of all others alone."""
@@ -235,7 +238,8 @@ class Transaction:
             in_others = ~F.expr(table.partitioning.expression).isin(partitions)
             self.replace(table, self.warehouse.read(table).where(in_others))
         endings = tuple(f"/{table.partitioning.column}={value}" for value in partitions)
-        self.writes.append(_Write(table, rows, lambda folder: folder.endswith(endings)))
+        superseded = {folder for folder in self.warehouse.folders(table) if folder.endswith(endings)}
+        self.writes.append(_Write(table, rows, superseded))
 
     def rewrite(self, table: Table, touched: DataFrame, edit: Callable[[DataFrame], DataFrame]) -> None:
         """Pass the stored rows through `edit`, but only in the partitions where `touched` has rows."""

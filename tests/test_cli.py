@@ -37,7 +37,7 @@ def test_jobs_build_on_each_other_in_one_warehouse(spark, source, tmp_path, caps
         ["compact"],
     ):
         assert main([*command, "--target", target]) == 0
-    assert "Fraud flagging complete." in capsys.readouterr().out
+    assert "The fraud check was completed at" in capsys.readouterr().out
     statuses = sorted_values(open_tables(spark, target).claims, "claim_id", "status")
     assert statuses == [(1, "Fraud Suspected"), (2, "Rejected"), (3, "Pending")]
 
@@ -56,5 +56,6 @@ def test_sql_sees_tables_and_views(source, capsys):
 def test_refusals_end_with_a_message_and_a_failure_code(source, tmp_path, capsys):
     assert main(["insert", "claims", "--strict", "--source", source, "--target", str(tmp_path / "warehouse")]) == 1
     assert main(["summary", "2024-01-01", "2024-12-31", "Boat", "--data", source]) == 1
+    assert main(["fraud-check", "--target", str(tmp_path / "mistyped")]) == 1
     errors = capsys.readouterr().err
-    assert "Unknown policy." in errors and "Invalid policy_type." in errors
+    assert all(text in errors for text in ("Unknown policy.", "Invalid policy_type.", "no warehouse yet"))

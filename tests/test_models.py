@@ -149,6 +149,27 @@ def test_every_claim_gets_its_own_anomaly_rank(dataset):
         assert area_under_roc(judged.anomaly_score, judged.label) > 0.65
 
 
+def test_anomaly_scores_equal_counting_the_peers_one_by_one(spark, awkward_dir):
+    claims = sql_table(
+        """SELECT claim_id, claim_date, concat(policy_type, '/', claim_type) AS peers,
+                  claim_amount::DOUBLE AS amount, claim_amount * 100 / nullif(coverage_amount, 0) AS share,
+                  claim_date - incident_date AS delay,
+                  if(start_date IS NULL, NULL, count(*) OVER (PARTITION BY policy_id) * 365
+                      / greatest(end_date - start_date + 1, 365)) AS frequency,
+                  incident_date - start_date AS into_term, claim_date - customers.created_at::DATE AS tenure
+           FROM claims LEFT JOIN policies USING (policy_id) LEFT JOIN customers USING (customer_id) ORDER BY 1, 2""",
+        awkward_dir,
+    ).to_pandas()
+    bins = np.floor(8 * np.log1p(claims.iloc[:, 3:].astype(float).clip(lower=0))).to_numpy() * [1, 1, 1, 1, -1, -1]
+    wanted = []
+    for own, group in zip(bins, claims.peers):
+        measured = ~np.isnan(own)
+        peers = bins[claims.peers == group][:, measured]
+        wanted.append(-np.log((peers >= own[measured]).sum(axis=0) / (~np.isnan(peers)).sum(axis=0)).sum())
+    scores = sorted_values(queries.claim_anomaly_scores(spark, awkward_dir), *KEY, "anomaly_score")
+    assert [row[2] for row in scores] == pytest.approx(wanted)
+
+
 def test_a_claim_is_unusual_only_among_its_peers(book):
     ordinary = [claim(n, n, claim_amount=100 + n) for n in range(40)]
     large_fires = [claim(n, n, claim_amount=9000 + n, claim_type="Fire") for n in range(40, 80)]

@@ -102,7 +102,10 @@ def test_compaction_keeps_the_rows_and_reports_the_folders_left_over(warehouse_o
     for number in (1, 2, 3):
         with warehouse.transaction() as transaction:
             transaction.append(CLAIMS, claims.where(F.col("claim_id") == number))
-    warehouse.compact(max_writes=2)
+    appended = warehouse.folders(CLAIMS)
+    warehouse.compact(small_bytes=1)
+    assert warehouse.folders(CLAIMS) == appended
+    warehouse.compact()
     assert_same_rows(warehouse.read(CLAIMS, [2022, 2023, 2024]), claims)
     written = {str(path) for path in Path(warehouse.root, "claims").iterdir()}
     (in_use,) = written - set(warehouse.unused_folders())

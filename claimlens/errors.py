@@ -2,7 +2,7 @@
 
 
 class SchemaMismatchError(ValueError):
-    """A stored table lacks a declared column or holds it under another type."""
+    """Rows or files don't have the columns and types that their table declares."""
 
 
 class DataQualityError(ValueError):

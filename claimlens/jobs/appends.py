@@ -8,6 +8,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from claimlens.errors import SchemaMismatchError
 from claimlens.functions.text import email_key
 from claimlens.jobs.admission import admit_claims
 from claimlens.jobs.load import judge_rows
@@ -27,6 +28,8 @@ def append_rows(
     that of the rows' values. One row that breaks a column rule, a key, the uniqueness of emails or the
     admission rule for claims raises DataQualityError, and then none is inserted.
     """
+    if unknown := sorted(set(rows.columns) - set(table.columns)):
+        raise SchemaMismatchError(f"{table.name} has no column {', '.join(unknown)}")
     stored = warehouse.read(table)
     if table != CLAIMS and table.id_column not in rows.columns:
         rows = assign_keys(rows, stored, table.id_column, order_by or rows.columns)

@@ -8,11 +8,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimlens.functions.dates import timestamp
-from claimlens.jobs.rows import apply_defaults, assign_keys
+from claimlens.jobs.rows import apply_defaults, assign_keys, from_first_of
 from claimlens.operators.joins import lookup
 from claimlens.operators.ordered import previous_row, scan_groups
 from claimlens.schema import AUDIT_LOG, CLAIMS, Table, plain_fields
-from claimlens.sources.warehouse import Transaction, Warehouse
+from claimlens.sources.warehouse import Transaction
 
 # The audit log names only the claim id. This table says which change and which claims row each entry is for.
 AUDITED_CHANGES = Table(
@@ -95,10 +95,9 @@ def log_status_changes(transaction: Transaction, updates: DataFrame, run_at: dat
     transaction.append(AUDITED_CHANGES, entries.withColumn("run_at", timestamp(run_at)))
 
 
-def audit_status_changes(warehouse: Warehouse, changes: DataFrame, run_at: datetime) -> DataFrame:
-    """Log what `changes` do to the stored claims without applying them, and return all changes logged so far."""
-    updates = status_changes(warehouse.read(CLAIMS), changes.distinct())
-    with warehouse.transaction() as transaction:
-        unlogged = updates.join(warehouse.read(AUDITED_CHANGES), list(AUDITED_CHANGES.key), "left_anti")
-        log_status_changes(transaction, unlogged, run_at)
-    return warehouse.read(AUDITED_CHANGES).drop("run_at")
+def audit_changes(transaction: Transaction, changes: DataFrame, run_at: datetime) -> None:
+    """Log what the distinct `changes` do to the warehouse's claims, except where that is logged already."""
+    warehouse = transaction.warehouse
+    logged = from_first_of(warehouse.read(AUDITED_CHANGES), changes, "change_id")
+    updates = status_changes(warehouse.read(CLAIMS), changes).join(logged, list(AUDITED_CHANGES.key), "left_anti")
+    log_status_changes(transaction, updates, run_at)

@@ -63,10 +63,14 @@ def load_database(spark: SparkSession, source: str, target: str, strict: bool =
     """Replace the six stored tables in `target` by the sound rows of those in `source`, and quarantine the rest.
 
     A row that refers to a quarantined one is an orphan too. With `strict`, any bad row fails the load
-    before anything is written.
+    before anything is written. A target that other jobs have worked on is refused, since its record of
+    handled messages would no longer match its tables.
     """
     concurrently(spark, [partial(verify_schema, spark, source, table) for table in STORED_TABLES])
     warehouse, loaded = Warehouse(spark, target, source), {}
+    own_tables = {each.name for table in STORED_TABLES for each in (table, quarantine_of(table))}
+    if not own_tables.issuperset(warehouse.table_names):
+        raise ValueError(f"{target} holds the work of other jobs. Load into a new folder.")
     with warehouse.transaction() as transaction:
         for table in STORED_TABLES:
             judged = judge_rows(table, read_table(spark, source, table), Tables.of(**loaded))

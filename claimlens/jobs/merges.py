@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimlens.functions.numbers import or_zero
-from claimlens.jobs.audit import log_status_changes, status_changes
+from claimlens.jobs.audit import AUDITED_CHANGES, audit_changes
 from claimlens.jobs.rows import unseen
 from claimlens.operators.frames import overwrite_columns
 from claimlens.operators.joins import lookup, mark_listed, sharing_keys
@@ -104,8 +104,14 @@ def merge_claim_changes(warehouse: Warehouse, changes: DataFrame) -> DataFrame:
 def apply_claim_changes(warehouse: Warehouse, changes: DataFrame, run_at: datetime) -> None:
     """Merge `changes` into claims and audit every change of status on the way, in one commit."""
     with warehouse.transaction() as transaction:
-        merge = merge_feed(transaction, CHANGES, changes)
-        log_status_changes(transaction, status_changes(warehouse.read(CLAIMS), merge.effective), run_at)
+        audit_changes(transaction, merge_feed(transaction, CHANGES, changes).effective, run_at)
+
+
+def audit_status_changes(warehouse: Warehouse, changes: DataFrame, run_at: datetime) -> DataFrame:
+    """Audit the `changes` that aren't merged yet, without merging them, and return all changes logged so far."""
+    with warehouse.transaction() as transaction:
+        audit_changes(transaction, unseen(changes, warehouse.read(CHANGES.merged), "change_id"), run_at)
+    return warehouse.read(AUDITED_CHANGES).drop("run_at")
 
 
 def merge_flag_reviews(warehouse: Warehouse, reviews: DataFrame) -> DataFrame:

@@ -62,15 +62,17 @@ def store_customer_view(warehouse: Warehouse) -> None:
     """Rebuild the stored customer view in full."""
     with warehouse.transaction() as transaction:
         transaction.replace(CUSTOMER_360, customer_360(warehouse.tables))
+        transaction.mark(CUSTOMER_360.name, warehouse.version + 1)
 
 
 def refresh_customer_view(warehouse: Warehouse, changes: DataFrame) -> DataFrame:
     """Merge `changes` into claims and bring the stored customer view along, in one commit.
 
     A change can move only two of the view's figures, and these are recomputed only for the customers
-    whose claims it names. Returns the old and new figures of those for whom they differ.
+    whose claims it names. Returns the old and new figures of those for whom they differ. If the
+    view isn't stored yet, or another job has committed since, it is rebuilt first.
     """
-    if not warehouse.holds(CUSTOMER_360):
+    if warehouse.progress(CUSTOMER_360.name) != warehouse.version:
         store_customer_view(warehouse)
     tables, figures = warehouse.tables, ("lifetime_approved_eur", "fraud_flags_count")
     with warehouse.transaction() as transaction:
@@ -85,5 +87,6 @@ def refresh_customer_view(warehouse: Warehouse, changes: DataFrame) -> DataFrame
         differs = F.struct(*figures) != F.struct(*(F.col(f"old_{name}").alias(name) for name in figures))
         refreshed = materialize(stored.join(recomputed, "customer_id").where(differs))
         transaction.upsert(CUSTOMER_360, refreshed)
+        transaction.mark(CUSTOMER_360.name, warehouse.version + 1)
     both = (column for name in figures for column in (F.col(f"old_{name}"), F.col(name).alias(f"new_{name}")))
     return refreshed.select("customer_id", *both)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from claimlens.defaults import FEEDS_CLOSED_AT, FIRST_CHECK_AFTER_FEEDS, FIRST_CHECK_AFTER_SNAPSHOT, SNAPSHOT_DATE
 from claimlens.functions.dates import timestamp
-from claimlens.jobs import admission, audit, cycle, deletes, fraud_check, inserts, load, merges, publishing
+from claimlens.jobs import admission, cycle, deletes, fraud_check, inserts, load, merges, publishing
 from claimlens.plans.fraud.rules import DEFAULT_RULES, scoring_candidates
 from claimlens.schema import CLAIMS, FRAUD_FLAGS
 from claimlens.sources.scratch import scratch_path
@@ -71,7 +71,7 @@ def flag_review_merge(spark: SparkSession, folder: str) -> DataFrame:
 def audit_status_changes(spark: SparkSession, folder: str, run_at: datetime = FEEDS_CLOSED_AT) -> DataFrame:
     """Log the changes that move a claim's status; report the new entries."""
     warehouse = trial_warehouse(spark, folder)
-    return audit.audit_status_changes(warehouse, warehouse.tables.claim_changes, run_at)
+    return merges.audit_status_changes(warehouse, warehouse.tables.claim_changes, run_at)
 
 
 def restrict_delete(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Completing new rows for a table: defaults for omitted columns, and generated keys."""
+"""New rows for a table: telling them from those handled before, filling in defaults and generating keys."""
 
 from __future__ import annotations
 
@@ -34,10 +34,11 @@ def assign_keys(rows: DataFrame, existing: DataFrame, key: str, order_by: Sequen
     return numbered(rows, order_by, key).rows.withColumn(key, F.col(key) + highest_key(existing, key))
 
 
-def unseen(messages: DataFrame, seen: DataFrame, message_id: str) -> DataFrame:
-    """One copy of each message whose id isn't in `seen`.
+def from_first_of(history: DataFrame, messages: DataFrame, message_id: str) -> DataFrame:
+    """`history` from the lowest id in `messages` on. Ids mostly rise, so the scan can skip nearly all its files."""
+    return history.where(F.col(message_id) >= messages.agg(F.min(message_id)).scalar())
+
 
-    Ids mostly rise, so bounding `seen` from below lets the scan skip nearly all its files.
-    """
-    recent = seen.select(message_id).where(F.col(message_id) >= messages.agg(F.min(message_id)).scalar())
-    return messages.distinct().join(recent, message_id, "left_anti")
+def unseen(messages: DataFrame, seen: DataFrame, message_id: str) -> DataFrame:
+    """One copy of each message whose id isn't in `seen`."""
+    return messages.distinct().join(from_first_of(seen, messages, message_id), message_id, "left_anti")

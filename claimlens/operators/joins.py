@@ -32,8 +32,9 @@ def lookup(
     name a cheaper frame to look at in its place, holding some or all of the key columns.
     """
     keys = name_list(on)
-    if how == "right" and probe is not None:
-        raise ValueError("A right join must probe the joined rows themselves.")
+    if how == "right":
+        # Only a key that is certain to find a match may be repeated on the side whose unmatched rows are kept.
+        probe = rows.dropna(subset=keys)
     probe = key_columns(rows if probe is None else probe, keys)
     few_rows = estimated_bytes(probe) <= min(_NEGLIGIBLE_KEY_BYTES, broadcast_limit(probe))
     # Spark cannot broadcast the side whose unmatched rows are kept.
@@ -48,7 +49,7 @@ def lookup(
     repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), hot.piece_count() - 1)))
     joined = salted.join(repeated, [*keys, "_salt"], how)
     if how == "right":
-        # A hot key has rows, so an unmatched repeat of it only stands for a salt that drew none.
+        # An unmatched repeat of a hot key only stands for a salt that drew no rows.
         joined = joined.where(F.col("_matched").isNotNull() | ~hot.is_hot())
     return joined.drop("_salt", "_matched")
 

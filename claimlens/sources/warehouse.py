@@ -153,13 +153,18 @@ class Warehouse:
                     transaction.writes.append(_Write(table, rows, small))
 
     def unused_folders(self) -> list[str]:
-        """Write folders that this version doesn't read, for a retention policy to clear once readers have left."""
-        return [
-            f"{self.root}/{name}/{write}"
-            for name, stored in self._commit.tables.items()
-            for write in Folder(self.spark, f"{self.root}/{name}").names()
-            if not any(folder.startswith(write) for folder in stored.folders)
-        ]
+        """The folders that this version doesn't read, for a retention policy to clear once readers have left."""
+
+        def unused_below(path: str, used: set[str]) -> Iterator[str]:
+            for child in (f"{path}/{name}" for name in Folder(self.spark, path).names() if "=" in name):
+                if any(folder.startswith(f"{child}/") for folder in used):
+                    yield from unused_below(child, used)
+                elif child not in used:
+                    yield child
+
+        tables = {f"{self.root}/{name}": stored.folders for name, stored in self._commit.tables.items()}
+        used = {f"{path}/{folder}" for path, folders in tables.items() for folder in folders}
+        return [folder for path in tables for folder in unused_below(path, used)]
 
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:

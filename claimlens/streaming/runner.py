@@ -24,7 +24,9 @@ def start_stream(
 
     def commit_once(batch: DataFrame, batch_id: int) -> None:
         committed = warehouse.progress(job)
-        if committed is not None and batch_id <= committed:
+        if committed is not None and batch_id < committed:
+            raise RuntimeError(f"The checkpoint of {job} is at batch {batch_id}, but its tables are at {committed}.")
+        if batch_id == committed:
             # Spark's own state advances only if the batch is read through.
             batch.write.format("noop").mode("append").save()
             return

@@ -39,6 +39,16 @@ def test_load_quarantines_bad_rows_and_their_dependants_once(spark, tmp_path, st
     ]
 
 
+def test_a_load_may_be_repeated_until_another_job_has_built_on_it(spark, tmp_path):
+    source = write_book(tmp_path / "source", customers=[customer(1)], customer_signups=[signup(1)])
+    load_database(spark, source, tmp_path / "target")
+    warehouse = load_database(spark, source, tmp_path / "target")
+    insert_customers(warehouse, warehouse.tables.customer_signups, NOW)
+    with pytest.raises(ValueError, match="work of other jobs"):
+        load_database(spark, source, tmp_path / "target")
+    assert Warehouse(spark, tmp_path / "target").read(CUSTOMERS).count() == 2
+
+
 def test_a_strict_load_publishes_nothing(spark, tmp_path):
     source = write_book(tmp_path / "source", customers=[customer(1)], policies=[policy(1, 2)])
     with pytest.raises(DataQualityError, match="not in customers"):
@@ -130,6 +140,8 @@ def test_a_strict_insert_fails_whole(warehouse_on, job, feed, messages):
 
 def test_typed_rows_get_defaults_and_keys_but_keep_their_nulls(spark, warehouse_on):
     warehouse = warehouse_on(adjusters=[adjuster(4)])
+    with pytest.raises(SchemaMismatchError, match="no column area"):
+        append_rows(warehouse, ADJUSTERS, spark.sql("SELECT 'Al' AS full_name, 'North' AS area"), NOW)
     append_rows(warehouse, ADJUSTERS, spark.sql("VALUES ('Bo'), ('Al') AS rows(full_name)"), NOW)
     append_rows(warehouse, ADJUSTERS, spark.sql("SELECT 'Cy' AS full_name, CAST(NULL AS BOOLEAN) AS is_active"), NOW)
     assert sorted_values(warehouse.read(ADJUSTERS), "adjuster_id", "full_name", "is_active")[1:] == [

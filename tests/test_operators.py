@@ -53,7 +53,7 @@ def test_hot_keys_are_found_and_split_in_proportion(skewed):
 @pytest.mark.parametrize("how", ["inner", "left", "right", "left_semi", "left_anti"])
 def test_lookup_equals_a_plain_join(wide, skewed, how):
     rows = skewed.withColumn("key", F.when(F.col("id") % 10 != 4, F.col("key")))
-    table = wide.range(1500).selectExpr("id % 1200 AS key", "id AS detail").where("key % 4 != 1")
+    table = wide.range(1500).where("id % 4 != 1").selectExpr("nullif(id % 1200, 8) AS key", "id AS detail")
     assert_same_rows(lookup(rows, table, "key", how, spread_by="value"), rows.join(table, "key", how))
 
 

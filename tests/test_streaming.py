@@ -2,6 +2,7 @@
 
 import os
 import random
+import shutil
 from datetime import datetime
 from pathlib import Path
 
@@ -112,6 +113,14 @@ def test_monthly_kpis(arriving, run_with_stops, tables, awkward_dir):
     assert_matches_sql(warehouse.read(claims.MONTHLY_KPIS), "stream_monthly_kpis", awkward_dir)
 
 
+def test_a_stream_that_lost_its_checkpoint_fails_instead_of_skipping_batches(spark, arriving, tables, tmp_path):
+    stream = arriving(CLAIMS)
+    claims.stream_monthly_kpis(stream, tables.policies, Warehouse(spark, tmp_path / "original")).awaitTermination()
+    shutil.copytree(tmp_path / "original", tmp_path / "copy", ignore=shutil.ignore_patterns("_streams"))
+    with pytest.raises(Exception, match="is at batch 0, but its tables are at 2"):
+        claims.stream_monthly_kpis(stream, tables.policies, Warehouse(spark, tmp_path / "copy")).awaitTermination()
+
+
 def test_fraud_check_rescores_earlier_claims(arriving, run_with_stops, tables, awkward_dir):
     stream = arriving(CLAIMS)
     warehouse = run_with_stops(

@@ -7,10 +7,15 @@ import pytest
 from claimlens import Warehouse, open_tables
 from claimlens.defaults import FIRST_CHECK_AFTER_FEEDS
 from claimlens.jobs import cycle
-from claimlens.jobs.audit import audit_status_changes
 from claimlens.jobs.fraud_check import run_fraud_check
 from claimlens.jobs.inserts import take_in_claims
-from claimlens.jobs.merges import CHANGES, apply_claim_changes, merge_claim_changes, merge_flag_reviews
+from claimlens.jobs.merges import (
+    CHANGES,
+    apply_claim_changes,
+    audit_status_changes,
+    merge_claim_changes,
+    merge_flag_reviews,
+)
 from claimlens.jobs.publishing import CUSTOMER_360, publication_report, publish_reporting, refresh_customer_view
 from claimlens.plans.views.customers import customer_360
 from claimlens.schema import AUDIT_LOG, CLAIMS
@@ -72,8 +77,8 @@ def test_only_moves_between_two_statuses_are_audited_and_only_once(warehouse_on)
             change(n, 1, "2025-07-01", status, approved_amount=n) for n, status in enumerate(statuses, start=1)
         ],
     )
-    for _ in range(2):
-        logged = audit_status_changes(warehouse, warehouse.tables.claim_changes, NOW)
+    for job in (audit_status_changes, audit_status_changes, apply_claim_changes, audit_status_changes):
+        logged = job(warehouse, warehouse.tables.claim_changes, NOW)
     assert sorted_values(logged, "change_id", "old_status", "old_approved_amount") == [
         (2, "Pending", 1),
         (5, "Rejected", 4),
@@ -93,6 +98,10 @@ def test_a_refreshed_customer_view_equals_a_rebuild(spark, awkward_dir, tmp_path
     assert refresh_customer_view(warehouse, changes).isEmpty()
     assert_same_rows(warehouse.read(CUSTOMER_360), customer_360(warehouse.tables))
 
+    run_fraud_check(warehouse, NOW)
+    refresh_customer_view(warehouse, changes)
+    assert_same_rows(warehouse.read(CUSTOMER_360), customer_360(warehouse.tables))
+
 
 def test_publishing_again_replaces_the_whole_set(spark, book, tmp_path, stop_before_commit):
     def with_claims(count):

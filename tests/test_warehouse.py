@@ -70,6 +70,7 @@ def test_writing_a_year_again_replaces_it_and_leaves_the_others(warehouse_on, bo
     write_claims_by_year(warehouse, book(claims=[claim(9, 1, "2023-07-07")]).claims)
     assert sorted_values(warehouse.read(CLAIMS), "claim_id") == [(1,), (3,), (9,)]
     assert untouched and files_of(warehouse, 2022) == untouched
+    assert [Path(path).name for path in warehouse.unused_folders() if "claim_year" in path] == ["claim_year=2023"]
 
 
 def test_a_date_range_reads_only_its_years(warehouse_on):

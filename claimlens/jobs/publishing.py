@@ -7,11 +7,11 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimlens.functions.numbers import or_zero, total
+from claimlens.functions.numbers import total
 from claimlens.jobs.merges import CHANGES, merge_feed
 from claimlens.operators.frames import labels, overwrite_columns, union_all
-from claimlens.plans.links import only_customers
-from claimlens.plans.views.customers import customer_360, customer_claim_totals
+from claimlens.plans.links import only_holders
+from claimlens.plans.views.customers import customer_360
 from claimlens.plans.views.executive import executive_dashboard
 from claimlens.plans.views.queue import investigation_queue
 from claimlens.schema import CLAIMS, CUSTOMERS, POLICIES, Table
@@ -78,11 +78,9 @@ def refresh_customer_view(warehouse: Warehouse, changes: DataFrame) -> DataFrame
     with warehouse.transaction() as transaction:
         updates = merge_feed(transaction, CHANGES, changes).updates
         changed_policies = tables.claims.join(updates, "claim_id", "left_semi").select("policy_id").distinct()
-        affected = only_customers(tables, tables.policies.join(changed_policies, "policy_id"))
-        their_tables = affected.replace(claims=overwrite_columns(tables.claims, updates, "claim_id"))
-        recomputed = customer_claim_totals(their_tables).select(
-            "customer_id", "lifetime_approved_eur", or_zero("fraud_flags_count").alias("fraud_flags_count")
-        )
+        affected = only_holders(tables, tables.policies.join(changed_policies, "policy_id"))
+        updated = affected.replace(claims=overwrite_columns(affected.claims, updates, "claim_id"))
+        recomputed = customer_360(updated).select("customer_id", *figures)
         stored = warehouse.read(CUSTOMER_360).withColumnsRenamed({name: f"old_{name}" for name in figures})
         differs = F.struct(*figures) != F.struct(*(F.col(f"old_{name}").alias(name) for name in figures))
         refreshed = materialize(stored.join(recomputed, "customer_id").where(differs))

@@ -12,7 +12,7 @@ from claimlens.functions.numbers import cents_ratio, or_zero, rounded_percent, r
 from claimlens.operators.joins import lookup
 from claimlens.operators.ordered import numbered, tile
 from claimlens.plans.links import policies_with_totals
-from claimlens.plans.views.customers import customer_claim_totals
+from claimlens.plans.views.totals import line_totals
 from claimlens.schema import APPROVED, REJECTED
 from claimlens.sources.tables import Tables
 
@@ -23,12 +23,13 @@ def risk_leaderboard(tables: Tables, fix_fanout: bool = False, ordered: bool = F
     Equal scores share a rank, and customers without a score tie for last. A claim's amount counts
     once per flag unless `fix_fanout` is set. With `ordered`, rows are sorted by rank.
     """
-    claimants = tables.customers.join(customer_claim_totals(tables, fix_fanout), "customer_id").select(
+    totals = line_totals(tables, "customer_id", with_flags=True, fix_fanout=fix_fanout)
+    claimants = tables.customers.join(totals.where(F.col("claimed").isNotNull()), "customer_id").select(
         "customer_id",
         "full_name",
         "city",
         "total_claims",
-        F.col("lifetime_claimed_eur").alias("total_claimed_eur"),
+        F.col("claimed").alias("total_claimed_eur"),
         "total_risk_score",
         F.col("highest_risk_score").alias("max_single_risk"),
     )

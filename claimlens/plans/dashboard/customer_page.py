@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from claimlens.functions.numbers import total
 from claimlens.plans.dashboard.filters import Slicers
-from claimlens.plans.links import only_customers
+from claimlens.plans.links import only_holders
 from claimlens.plans.views.customers import customer_360
 from claimlens.plans.views.queue import queue_rows
 from claimlens.sources.scratch import materialize
@@ -53,7 +53,7 @@ def customer_detail(tables: Tables, slicers: Slicers | None = None) -> DataFrame
     Their figures still cover all their policies and claims. The link is by id, so namesakes stay apart.
     """
     if slicers is not None:
-        tables = only_customers(tables, queue_rows(tables).where(slicers.condition()))
+        tables = only_holders(tables, queue_rows(tables).where(slicers.condition()))
     return customer_360(tables).select(
         "customer_id",
         "full_name",

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from claimlens.functions.measures import claim_totals, is_confirmed, is_false_positive
 from claimlens.functions.numbers import ColumnOrName, or_zero, total
-from claimlens.operators.joins import lookup
+from claimlens.operators.joins import lookup, sharing_keys
 from claimlens.sources.scratch import materialize
 from claimlens.sources.tables import Tables
 
@@ -33,12 +33,16 @@ def policies_with_holder(tables: Tables, *customer_columns: ColumnOrName, how: s
     return lookup(tables.policies, holders, "customer_id", how, spread_by="policy_id")
 
 
-def only_customers(tables: Tables, customer_ids: DataFrame) -> Tables:
-    """The tables with customers and policies cut down to the given ids, so that later joins carry fewer rows."""
-    chosen = materialize(customer_ids.select("customer_id").distinct())
+def only_holders(tables: Tables, chosen: DataFrame) -> Tables:
+    """The tables cut down to the policy holders that `chosen` names by `customer_id`, their policies and claims.
+
+    Their policies are written out, so that if they are few, the other tables are filtered without a shuffle.
+    """
+    policies = materialize(sharing_keys(tables.policies, chosen, "customer_id", spread_by="policy_id"))
     return tables.replace(
-        customers=tables.customers.join(chosen, "customer_id", "left_semi"),
-        policies=lookup(tables.policies, chosen, "customer_id", "left_semi", spread_by="policy_id"),
+        customers=tables.customers.join(policies.select("customer_id").distinct(), "customer_id", "left_semi"),
+        policies=policies,
+        claims=attach_policy(tables.claims, policies.select("policy_id"), "left_semi"),
     )
 
 

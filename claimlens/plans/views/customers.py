@@ -6,60 +6,32 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimlens.functions.bands import risk_tier
-from claimlens.functions.measures import is_suspected
-from claimlens.functions.numbers import or_zero, total
+from claimlens.functions.numbers import or_zero
 from claimlens.operators.joins import lookup
-from claimlens.plans.links import claims_with_policy, flags_per_claim
-from claimlens.plans.views.premiums import policy_totals, premium_total
+from claimlens.plans.views.totals import line_totals
 from claimlens.sources.tables import Tables
 
 
-def customer_claim_totals(tables: Tables, fix_fanout: bool = False) -> DataFrame:
-    """Claim and flag totals for each `customer_id` with claims, whether or not that customer is known.
-
-    A claim counts once per flag, and at least once; with `fix_fanout`, just once. Flags are reduced
-    to a weight per claim first, so no row is ever multiplied.
-    """
-    weight = F.lit(1) if fix_fanout else F.coalesce("flag_count", F.lit(1))
-    return (
-        claims_with_policy(tables, "customer_id", "premium_amount")
-        .join(flags_per_claim(tables.fraud_flags), "claim_id", "left")
-        .groupBy("customer_id")
-        .agg(
-            F.count_distinct("claim_id").alias("total_claims"),
-            total(F.col("claim_amount") * weight).alias("lifetime_claimed_eur"),
-            total(F.col("approved_amount") * weight).alias("lifetime_approved_eur"),
-            total(F.col("premium_amount") * weight).alias("premiums_over_claims"),
-            F.sum(F.when(is_suspected(), weight)).alias("fraud_flags_count"),
-            total("total_risk_score").alias("total_risk_score"),
-            F.max("highest_risk_score").alias("highest_risk_score"),
-        )
-    )
-
-
 def customer_360(tables: Tables, fix_fanout: bool = False) -> DataFrame:
     """Every customer's lifetime policies, claims, premiums, highest flag score and risk tier.
 
     Claim amounts repeat per flag and premiums per claim and flag, unless `fix_fanout` is set.
     `fraud_flags_count` counts suspected claims in the same way, whether flagged or not.
     """
-    return (
-        tables.customers.join(policy_totals(tables, "customer_id"), "customer_id", "left")
-        .join(customer_claim_totals(tables, fix_fanout), "customer_id", "left")
-        .select(
-            "customer_id",
-            "full_name",
-            "city",
-            "state",
-            or_zero("total_policies").alias("total_policies"),
-            or_zero("total_claims").alias("total_claims"),
-            "lifetime_claimed_eur",
-            "lifetime_approved_eur",
-            premium_total(fix_fanout).alias("lifetime_premiums_eur"),
-            "highest_risk_score",
-            or_zero("fraud_flags_count").alias("fraud_flags_count"),
-            risk_tier("highest_risk_score").alias("customer_risk_tier"),
-        )
+    totals = line_totals(tables, "customer_id", with_flags=True, fix_fanout=fix_fanout)
+    return tables.customers.join(totals, "customer_id", "left").select(
+        "customer_id",
+        "full_name",
+        "city",
+        "state",
+        or_zero("total_policies").alias("total_policies"),
+        or_zero("total_claims").alias("total_claims"),
+        F.col("claimed").alias("lifetime_claimed_eur"),
+        F.col("approved").alias("lifetime_approved_eur"),
+        F.col("premiums").alias("lifetime_premiums_eur"),
+        "highest_risk_score",
+        or_zero("suspected").alias("fraud_flags_count"),
+        risk_tier("highest_risk_score").alias("customer_risk_tier"),
     )
 
 

@@ -5,10 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimlens.functions.measures import is_suspected
-from claimlens.functions.numbers import or_zero, rounded_percent, total
-from claimlens.plans.links import claims_with_policy
-from claimlens.plans.views.premiums import policy_totals, premium_total
+from claimlens.functions.numbers import rounded_percent
+from claimlens.plans.views.totals import line_totals
 from claimlens.schema import ACTIVE
 from claimlens.sources.tables import Tables
 
@@ -19,29 +17,14 @@ def executive_dashboard(tables: Tables, fix_fanout: bool = False) -> DataFrame:
     A premium counts once per claim on its policy, and at least once; with `fix_fanout`, just once.
     """
     active = tables.replace(policies=tables.policies.where(F.col("status") == ACTIVE))
-    claimed = (
-        claims_with_policy(active, "policy_type", "premium_amount")
-        .groupBy("policy_type")
-        .agg(
-            F.count_distinct("claim_id").alias("total_claims"),
-            total("claim_amount").alias("total_claimed_eur"),
-            total("approved_amount").alias("total_payout_eur"),
-            F.count_if(is_suspected()).alias("fraud_cases"),
-            total("premium_amount").alias("premiums_over_claims"),
-        )
-    )
-    return (
-        policy_totals(active, "policy_type")
-        .join(claimed, "policy_type", "left")
-        .select(
-            "policy_type",
-            F.col("total_policies").alias("active_policies"),
-            or_zero("total_claims").alias("total_claims"),
-            "total_claimed_eur",
-            "total_payout_eur",
-            rounded_percent("total_payout_eur", "total_claimed_eur").alias("payout_ratio_pct"),
-            or_zero("fraud_cases").alias("fraud_cases"),
-            rounded_percent("fraud_cases", "total_claims").alias("fraud_rate_pct"),
-            premium_total(fix_fanout).alias("total_premiums_eur"),
-        )
+    return line_totals(active, "policy_type", with_flags=False, fix_fanout=fix_fanout).select(
+        "policy_type",
+        F.col("total_policies").alias("active_policies"),
+        "total_claims",
+        F.col("claimed").alias("total_claimed_eur"),
+        F.col("approved").alias("total_payout_eur"),
+        rounded_percent("approved", "claimed").alias("payout_ratio_pct"),
+        F.col("suspected").alias("fraud_cases"),
+        rounded_percent("suspected", "total_claims").alias("fraud_rate_pct"),
+        F.col("premiums").alias("total_premiums_eur"),
     )

@@ -30,7 +30,7 @@ def test_filters_reach_the_scans(plan):
 
 
 def test_a_visual_computes_only_the_part_of_the_customer_view_that_it_shows(plan):
-    assert not re.search("premium_amount|count.distinct", plan("tier_exposure"))
+    assert not re.search("premium_amount|count.distinct|Window", plan("tier_exposure"))
 
 
 def test_top_lists_are_cut_before_they_are_gathered(plan):

@@ -6,8 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimlens.functions.numbers import TOTAL, or_zero
+from claimlens.operators.frames import evaluate_once, union_all
 from claimlens.operators.joins import lookup
 from claimlens.plans.links import policies_with_totals
+from claimlens.sources.scratch import materialize
 from claimlens.sources.tables import Tables
 
 _LINE = ["customer_id", "policy_type"]
@@ -34,29 +36,44 @@ def _extend(chain: Column, term: Column) -> Column:
 def policy_renewal_chains(tables: Tables) -> DataFrame:
     """Every policy with its predecessor, the first term of its chain, and the claims along that chain.
 
-    A predecessor has the same customer and type and ends the day before; of several, the lowest id
-    counts. So of all a customer's policies of a type, only one per end date can ever be renewed. That
-    list is no longer than the calendar even for the largest fleet, and one fold in date order resolves
-    chains of any length in it, where repeated self-joins would shuffle all policies each time.
+    A predecessor has the same customer and type and ends the day before; of several, the lowest id counts.
     """
-    terms = policies_with_totals(tables)
-    lowest = F.struct(*(F.min_by(name, "policy_id").alias(name) for name in _TERM))
-    renewable = (
-        terms.where(F.col("start_date") <= F.col("end_date"))
-        .groupBy(*_LINE, F.date_add("end_date", 1).alias("renews_on"))
-        .agg(lowest.alias("term"))
-        .groupBy(_LINE)
-        .agg(F.sort_array(F.collect_list(F.struct("renews_on", "term"))).alias("by_date"))
-        .select(*_LINE, F.col("by_date.renews_on").alias("start_date"), F.col("by_date.term").alias("terms"))
+    terms = materialize(policies_with_totals(tables).select(*_LINE, *_TERM, "end_date"))
+    chains = _chains(_renewed(terms).join(terms.select(_TERM), "policy_id"))
+    continued = lookup(terms, chains, [*_LINE, "start_date"], "left", spread_by="policy_id")
+    return continued.select(_extend(F.col("chain"), F.struct(*_TERM)).alias("chain")).select("chain.*")
+
+
+def _renewed(terms: DataFrame) -> DataFrame:
+    """The policies that are some policy's predecessor: one per customer, type and day `renews_on` at most."""
+    starts = terms.select(*_LINE, F.col("start_date").alias("renews_on"), F.lit(True).alias("is_renewed"))
+    ends = terms.where(F.col("start_date") <= F.col("end_date")).select(
+        *_LINE, F.date_add("end_date", 1).alias("renews_on"), "policy_id"
     )
+    return (
+        union_all([starts, ends])
+        .groupBy(*_LINE, "renews_on")
+        .agg(F.when(F.bool_or("is_renewed"), F.min("policy_id")).alias("policy_id"))
+        .dropna()
+    )
+
+
+def _chains(renewed: DataFrame) -> DataFrame:
+    """The `chain` that a policy continues, by its customer, type and `start_date`.
+
+    With a renewed term per day at most, a customer's list is no longer than the calendar even for the
+    largest fleet. One fold in date order resolves chains of any length in it, where pointer jumping
+    would shuffle all of them again for each doubling of the longest.
+    """
 
     def add_term(chains: Column, term: Column) -> Column:
         predecessor = F.get(chains, F.array_position("start_date", term.start_date).cast("int") - 1)
         return F.concat(chains, F.array(_extend(predecessor, term)))
 
-    chains = renewable.withColumn("chain", F.aggregate("terms", F.array().cast(f"array<{_CHAIN}>"), add_term)).select(
-        *_LINE, F.inline(F.arrays_zip("start_date", "chain"))
+    return (
+        renewed.groupBy(_LINE)
+        .agg(F.sort_array(F.collect_list(F.struct("renews_on", *_TERM))).alias("terms"))
+        .transform(evaluate_once, {"start_date": F.col("terms.renews_on")})
+        .withColumn("chain", F.aggregate("terms", F.array().cast(f"array<{_CHAIN}>"), add_term))
+        .select(*_LINE, F.inline(F.arrays_zip("start_date", "chain")))
     )
-    link = [*_LINE, "start_date"]
-    continued = lookup(terms, chains, link, "left", spread_by="policy_id", probe=tables.policies)
-    return continued.select(_extend(F.col("chain"), F.struct(*_TERM)).alias("chain")).select("chain.*")

@@ -2,6 +2,7 @@
 
 from concurrent.futures import ThreadPoolExecutor
 
+import pyarrow as pa
 import pytest
 
 from claimlens.catalog import AREAS, area_queries
@@ -25,7 +26,7 @@ def runs(request, spark, sharded, data_dir, awkward_dir, empty_dir):
         "empty": (spark, empty_dir),
     }[request.param]
     selected = dict.fromkeys(
-        item.callspec.params["name"] for item in request.session.items if item.module is request.module
+        item.callspec.params["name"] for item in request.session.items if "runs" in item.fixturenames
     )
 
     def run(name):
@@ -40,3 +41,18 @@ def runs(request, spark, sharded, data_dir, awkward_dir, empty_dir):
 def test_query_matches_its_plain_sql(runs, name):
     folder, results = runs
     assert_same_table(results[name].result(), sql_table(plain_sql(name), folder))
+
+
+@pytest.mark.parametrize(
+    "other",
+    [
+        {"id": [1, 3], "x": [0.5, None]},
+        {"id": [1, 2], "x": [0.500001, None]},
+        {"id": [1, 2], "x": [0.5, 0.0]},
+        {"id": [1, 2, 2], "x": [0.5, None, None]},
+        {"id": [1.0, 2.0], "x": [0.5, None]},
+    ],
+)
+def test_the_comparison_notices_other_values_rows_and_types(other):
+    with pytest.raises(AssertionError):
+        assert_same_table(pa.table({"id": [2, 1], "x": [None, 0.5]}), pa.table(other))

@@ -18,6 +18,14 @@ def name_list(names: Names) -> list[str]:
     return [names] if isinstance(names, str) else list(names)
 
 
+def unused_name(stem: str, *frames: DataFrame) -> str:
+    """A name for a helper column that none of the frames has."""
+    taken = {name.lower() for frame in frames for name in frame.columns}
+    while stem in taken:
+        stem += "_"
+    return stem
+
+
 def key_columns(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """Those columns of `key` that `rows` has."""
     return rows.select([name for name in key if name in rows.columns])

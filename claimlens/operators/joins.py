@@ -44,14 +44,15 @@ def lookup(
     if not hot:
         return rows.join(table, keys, how)
 
-    salt = F.pmod(F.xxhash64(*name_list(spread_by)), hot.piece_count()).cast("int")
-    salted = rows.withColumns({"_salt": salt, "_matched": F.lit(True)})
-    repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), hot.piece_count() - 1)))
-    joined = salted.join(repeated, [*keys, "_salt"], how)
+    salt, matched = unused_name("_salt", rows, table), unused_name("_matched", rows, table)
+    spread = F.pmod(F.xxhash64(*name_list(spread_by)), hot.piece_count()).cast("int")
+    salted = rows.withColumns({salt: spread, matched: F.lit(True)})
+    repeated = table.withColumn(salt, F.explode(F.sequence(F.lit(0), hot.piece_count() - 1)))
+    joined = salted.join(repeated, [*keys, salt], how)
     if how == "right":
         # An unmatched repeat of a hot key only stands for a salt that drew no rows.
-        joined = joined.where(F.col("_matched").isNotNull() | ~hot.is_hot())
-    return joined.drop("_salt", "_matched")
+        joined = joined.where(F.col(matched).isNotNull() | ~hot.is_hot())
+    return joined.drop(salt, matched)
 
 
 def sharing_keys(rows: DataFrame, others: DataFrame, on: Names, *, spread_by: Names) -> DataFrame:

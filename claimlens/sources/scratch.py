@@ -28,7 +28,8 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def _application_folder(spark: SparkSession) -> str:
+def application_folder(spark: SparkSession) -> str:
+    """A folder in shared storage that lasts as long as the application."""
     parent = shared_folder(spark)
     if parent not in _application_folders:
         _application_folders[parent] = TemporaryFolder(spark, parent).path
@@ -37,7 +38,7 @@ def _application_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession) -> str:
     """An unused path in shared storage. It lasts to the end of the `scratch_scope`, or else of the application."""
-    return f"{_scope_folder.get() or _application_folder(spark)}/{uuid.uuid4().hex}"
+    return f"{_scope_folder.get() or application_folder(spark)}/{uuid.uuid4().hex}"
 
 
 @contextmanager

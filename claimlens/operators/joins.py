@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimlens.operators.frames import Names, key_columns, name_list
+from claimlens.operators.frames import Names, key_columns, name_list, unused_name
 from claimlens.operators.skew import broadcast_limit, estimated_bytes, find_hot_keys, fits_broadcast
 
 # Keys that take less space than this are too few for their balance to be worth a look.

@@ -1,24 +1,30 @@
 """Connected components and shortest distances on graphs of any size.
 
-Spark deals the edges into blocks of bounded size and joins up what spans them. Within a block numpy
-follows paths to their end, so the number of Spark jobs doesn't grow with the length of a chain.
+Spark deals the edges into blocks of bounded size and joins up what spans them. Within a block paths
+are followed to their end, so the number of Spark jobs doesn't grow with the length of a chain.
 """
 
 from __future__ import annotations
 
+import heapq
 import math
+from collections import deque
+from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimlens.operators.frames import union_all
 from claimlens.operators.joins import lookup
+from claimlens.operators.ordered import numbered
 from claimlens.sources.scratch import materialize
+from claimlens.sources.shipping import ship_library
 
-# A block of this many edges takes a Python worker well under a second and 100 MB.
+# A block of this many edges takes a Python worker about a second and 100 MB.
 EDGES_PER_BLOCK = 250_000
+_BLOCK_PER_OVERLAP = 32
 
 
 def connected_components(edges: DataFrame, edges_per_block: int = EDGES_PER_BLOCK) -> DataFrame:
@@ -28,6 +34,15 @@ def connected_components(edges: DataFrame, edges_per_block: int = EDGES_PER_BLOC
     lowest-ranked node that it reaches within some block, under a fresh random ranking. The graph
     shrinks geometrically until one block holds what is left, and the moves are then followed back.
     """
+
+    def finish(rest: DataFrame) -> DataFrame:
+        return _contract_blocks(rest, 1, seed=0).select("node", F.col("root").alias("component"))
+
+    return _label_by_contraction(edges, edges_per_block, finish)
+
+
+def _label_by_contraction(edges: DataFrame, edges_per_block: int, finish: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Contract the graph to one block, have `finish` give its nodes a `component`, and hand that down."""
     moves: list[DataFrame] = []
     while (blocks := math.ceil(edges.count() / edges_per_block)) > 1:
         stars = materialize(_contract_blocks(edges, blocks, seed=len(moves)))
@@ -37,7 +52,7 @@ def connected_components(edges: DataFrame, edges_per_block: int = EDGES_PER_BLOC
         edges = materialize(moved.where(F.col("node") != F.col("root")).select(ends).distinct())
         moves.append(move)
 
-    labels = materialize(_contract_blocks(edges, 1, seed=len(moves)).select("node", F.col("root").alias("component")))
+    labels = materialize(finish(edges))
     for move in reversed(moves):
         labels = materialize(_follow(move, "component", labels, spread_by="node"))
     return labels
@@ -77,68 +92,82 @@ def _contract_blocks(edges: DataFrame, blocks: int, seed: int) -> DataFrame:
 def nearest_seeds(edges: DataFrame, seeds: DataFrame, edges_per_block: int = EDGES_PER_BLOCK) -> DataFrame:
     """For every `node` that is a seed or can reach one: the fewest `hops`, and the lowest `label` at that distance.
 
-    `seeds` has a bigint `label` for each of its nodes. Components that fit a block are searched inside
-    one; larger ones take a Spark join per hop.
+    `seeds` has a bigint `label` for each of its nodes. The edges are written once, in blocks of neighbours. Blocks
+    tell each other only of improvements at the nodes that they share, and only a block that hears of one is searched
+    again. So a path costs a Spark step per block border that it crosses, not per hop.
+    """
+    edges = _in_local_blocks(edges, edges_per_block)
+    members = materialize(edges.select("block", F.explode(F.array("a", "b")).alias("node")).distinct())
+    borders = materialize(members.groupBy("node").count().where(F.col("count") > 1).select("node"))
+    known = seeds = materialize(seeds.select("node", "label", F.lit(0).cast("bigint").alias("hops")))
+    nearest = F.min(F.struct("hops", "label", "is_news")).alias("nearest")
+
+    def best(old: DataFrame, new: DataFrame) -> DataFrame:
+        both = union_all([old.withColumn("is_news", F.lit(False)), new.withColumn("is_news", F.lit(True))])
+        return both.groupBy("node").agg(nearest).select("node", "nearest.label", "nearest.hops", "nearest.is_news")
+
+    def blocks_of(nodes: DataFrame) -> set[int]:
+        return {block for (block,) in members.join(nodes, "node").select("block").distinct().collect()}
+
+    active = blocks_of(borders) & blocks_of(seeds)
+    while active:
+        is_active = F.col("block").isin(sorted(active))
+        found = _search_blocks(edges.where(is_active), members.where(is_active).join(known, "node"))
+        known = materialize(best(known, found.join(borders, "node")))
+        active = blocks_of(known.where("is_news"))
+    return best(seeds, _search_blocks(edges, members.join(known, "node"))).drop("is_news")
+
+
+def _adjacency(block: pd.DataFrame) -> tuple[np.ndarray, Callable[[int], list[int]]]:
+    """A block's sorted nodes, and a function from a node's position to those of its neighbours."""
+    nodes, starts = np.unique(np.concatenate([block["a"], block["b"]]), return_inverse=True)
+    ends = np.roll(starts, len(block))[np.argsort(starts)].tolist()
+    offsets = np.append(0, np.bincount(starts).cumsum()).tolist()
+    return nodes, lambda node: ends[offsets[node] : offsets[node + 1]]
+
+
+def _in_local_blocks(edges: DataFrame, edges_per_block: int) -> DataFrame:
+    """Add `block`. The contracted graph is walked breadth first, and the edges are cut up in that order.
+
+    The order is only roughly that of a path, so each block reaches a little into the next. Otherwise a path would
+    cross their border many times.
     """
-    components = connected_components(edges, edges_per_block)
-    directed = edges.select(F.inline(F.array(_arc("a", "b"), _arc("b", "a"))))
-    arcs = materialize(lookup(directed, components.join(seeds, "node", "left"), "node", spread_by="neighbour"))
-    sizes = arcs.groupBy("component").agg(F.count("*").alias("size"), F.count("label").alias("seeds"))
-    seeded = sizes.where(F.col("seeds") > 0)
-    all_arcs, largest = seeded.agg(F.sum("size"), F.max("size")).first()
-    is_large = F.col("size") > edges_per_block
-
-    def arcs_of(chosen: DataFrame) -> DataFrame:
-        return lookup(arcs, chosen.select("component"), "component", "left_semi", spread_by=["node", "neighbour"])
-
-    found = [
-        seeds.withColumn("hops", F.lit(0).cast("bigint")),
-        _search_in_blocks(arcs_of(seeded.where(~is_large)), math.ceil((all_arcs or 1) / edges_per_block)),
-    ]
-    if (largest or 0) > edges_per_block:
-        found += _search_hop_by_hop(arcs_of(seeded.where(is_large)))
-    return union_all(found)
-
-
-def _arc(start: str, end: str) -> Column:
-    return F.struct(F.col(start).alias("node"), F.col(end).alias("neighbour"))
-
-
-def _search_in_blocks(arcs: DataFrame, blocks: int) -> DataFrame:
-    """The nodes other than seeds, for whole components that each have a seed."""
-
-    def search(block: pd.DataFrame) -> pd.DataFrame:
-        nodes, positions = np.unique(np.concatenate([block["node"], block["neighbour"]]), return_inverse=True)
-        start, end = np.split(positions, 2)
-        hops, label = np.full(len(nodes), -1), np.full(len(nodes), np.iinfo("int64").max)
-        is_seed = block["is_seed"].to_numpy()
-        hops[start[is_seed]], label[start[is_seed]] = 0, block["label"][is_seed]
-        distance = 0
-        while (leads_on := hops[end] < 0).any():
-            start, end = start[leads_on], end[leads_on]
-            taken = hops[start] == distance
-            distance += 1
-            np.minimum.at(label, end[taken], label[start[taken]])
-            hops[end[taken]] = distance
-        return pd.DataFrame({"node": nodes, "label": label, "hops": hops})[hops > 0]
-
-    # With nulls in it, the label would reach pandas as a float and lose digits.
-    dealt = arcs.withColumns(
-        {"is_seed": F.col("label").isNotNull(), "_block": F.pmod(F.xxhash64("component"), F.lit(blocks))}
-    ).fillna(0, "label")
-    return dealt.groupBy("_block").applyInPandas(search, "node bigint, label bigint, hops bigint")
-
-
-def _search_hop_by_hop(arcs: DataFrame) -> list[DataFrame]:
-    """The nodes other than seeds, a frame per distance. Arcs into reached nodes are dropped along the way."""
-    frontier = materialize(arcs.select("node", "label").dropna().distinct())
-    levels = []
-    while not frontier.isEmpty():
-        reached = frontier.select(F.col("node").alias("neighbour"))
-        arcs = materialize(
-            lookup(arcs.select("node", "neighbour"), reached, "neighbour", "left_anti", spread_by="node")
-        )
-        steps = lookup(arcs, frontier, "node", spread_by="neighbour")
-        frontier = materialize(steps.groupBy(F.col("neighbour").alias("node")).agg(F.min("label").alias("label")))
-        levels.append(frontier.withColumn("hops", F.lit(len(levels) + 1).cast("bigint")))
-    return levels
+
+    def walk(block: pd.DataFrame) -> pd.DataFrame:
+        nodes, neighbours = _adjacency(block)
+        visited, waiting, unstarted = {}, deque(), list(range(len(nodes)))
+        while waiting or unstarted:
+            if (node := waiting.popleft() if waiting else unstarted.pop()) not in visited:
+                visited[node] = None
+                waiting += neighbours(node)
+        return pd.DataFrame({"node": nodes[list(visited)], "component": np.arange(len(nodes))})
+
+    def finish(rest: DataFrame) -> DataFrame:
+        return rest.withColumn("block", F.lit(0)).groupBy("block").applyInPandas(walk, "node bigint, component bigint")
+
+    ship_library(edges.sparkSession)
+    places = _label_by_contraction(edges, edges_per_block, finish).toDF("a", "place")
+    in_order = numbered(lookup(edges, places, "a", spread_by="b"), ["place", "a", "b"]).rows
+    reaches = (0, edges_per_block // _BLOCK_PER_OVERLAP)
+    blocks = F.array_distinct(F.array(*(F.expr(f"(position - 1 - {back}) div {edges_per_block}") for back in reaches)))
+    return materialize(in_order.select("a", "b", F.explode(blocks).alias("block")))
+
+
+def _search_blocks(edges: DataFrame, known: DataFrame) -> DataFrame:
+    """For each block, the best (`hops`, `label`) of every node that its `known` nodes lead to."""
+
+    def search(block: pd.DataFrame, starts: pd.DataFrame) -> pd.DataFrame:
+        nodes, neighbours = _adjacency(block)
+        frontier = sorted(zip(starts["hops"], starts["label"], nodes.searchsorted(starts["node"]).tolist()))
+        settled = {}
+        while frontier:
+            hops, label, node = heapq.heappop(frontier)
+            if node not in settled:
+                settled[node] = (nodes[node], label, hops)
+                for neighbour in neighbours(node):
+                    if neighbour not in settled:
+                        heapq.heappush(frontier, (hops + 1, label, neighbour))
+        return pd.DataFrame(settled.values(), columns=["node", "label", "hops"], dtype="int64")
+
+    paired = edges.groupBy("block").cogroup(known.select("block", "node", "label", "hops").groupBy("block"))
+    return paired.applyInPandas(search, "node bigint, label bigint, hops bigint")

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from claimlens.llm.bpe.arrays import by_case, concatenate_runs
 from claimlens.llm.bpe.transducer import Transducer, compile_lexicon
 from claimlens.llm.bpe.vocabulary import Vocabulary
-from claimlens.llm.workers import bounded, ship_file, ship_library
+from claimlens.llm.workers import bounded
+from claimlens.sources.shipping import ship_file, ship_library
 
 LEXICON_WORDS = 500_000
 LEXICON_WORD_BYTES = 48

@@ -19,10 +19,11 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from claimlens.errors import DataQualityError
 from claimlens.llm.columns import or_empty
 from claimlens.llm.warc.records import Record, header, labelled_digest, parse_digest, read_records, write_member
-from claimlens.llm.workers import BATCH_BYTES, bounded, ship_library
+from claimlens.llm.workers import BATCH_BYTES, bounded
 from claimlens.operators.joins import lookup
 from claimlens.sources.files import Folder
 from claimlens.sources.scratch import materialize
+from claimlens.sources.shipping import ship_library
 
 ARCHIVE_BYTES = 1 << 28
 MIN_REVISIT_BYTES = 1000

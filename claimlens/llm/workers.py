@@ -1,56 +1,17 @@
-"""What Python tasks need: the library's code, files to map into memory, and batches of bounded size."""
+"""Bounding what a Python task holds at a time."""
 
 from __future__ import annotations
 
-import io
-import uuid
-import zipfile
 from collections.abc import Iterable, Iterator
-from pathlib import Path
 from typing import TypeVar
 
 import pyarrow as pa
-from pyspark.sql import SparkSession
-
-from claimlens.sources.files import Folder
-from claimlens.sources.scratch import application_folder
 
 Batch = TypeVar("Batch", pa.Array, pa.RecordBatch)
 
 # Working memory is some twenty times the text in hand.
 BATCH_BYTES = 4 << 20
 
-_supplied_applications: set[str] = set()
-
-
-def _publish(spark: SparkSession, name: str, content: bytes) -> str:
-    """Executors that join late fetch every added file, so these must last as long as the application."""
-    folder = Folder(spark, application_folder(spark))
-    folder.create_bytes(name, content)
-    return f"{folder.uri()}/{name}"
-
-
-def ship_file(spark: SparkSession, suffix: str, content: bytes) -> str:
-    """Have Spark put a file on every executor, and return the name under which `SparkFiles` finds it."""
-    name = f"{uuid.uuid4().hex}{suffix}"
-    spark.sparkContext.addFile(_publish(spark, name, content))
-    return name
-
-
-def ship_library(spark: SparkSession) -> None:
-    """Make the library importable in Python tasks, whether or not it is installed on the executors."""
-    context = spark.sparkContext
-    package = Path(__file__).parents[1]
-    # A library that runs from an archive was shipped by spark-submit.
-    if context.applicationId in _supplied_applications or not package.is_dir():
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED, strict_timestamps=False) as archive:
-        for source in package.rglob("*.py"):
-            archive.write(source, source.relative_to(package.parent))
-    context.addPyFile(_publish(spark, f"{package.name}-{uuid.uuid4().hex}.zip", content.getvalue()))
-    _supplied_applications.add(context.applicationId)
-
 
 def bounded(batches: Iterable[Batch], limit: int = BATCH_BYTES) -> Iterator[Batch]:
     """The same rows in the same order, in batches of at most `limit` bytes or of a single row."""

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -55,9 +56,29 @@ class HotKeys:
         return result
 
 
+@dataclass(frozen=True)
+class _Probe:
+    """Equal for the same columns of the same plan. Column ids are new whenever a table is opened."""
+
+    plan: int
+    column_ids: str
+    partitions: int
+    keys: DataFrame = field(compare=False)
+
+
 def find_hot_keys(keys: DataFrame) -> HotKeys:
-    """The keys that would fill half a shuffle partition: at most two per partition. All columns form the key."""
+    """The keys that would fill half a shuffle partition: at most two per partition. All columns form the key.
+
+    The steps of a query that ask about the same key of the same opened table share one answer.
+    """
     partitions = int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    plan = keys._jdf.queryExecution().optimizedPlan()
+    return _sample_keys(_Probe(plan.semanticHash(), plan.output().toString(), partitions, keys))
+
+
+@lru_cache(maxsize=64)
+def _sample_keys(probe: _Probe) -> HotKeys:
+    keys, partitions = probe.keys, probe.partitions
     share = max(_PROBE_BYTES / max(estimated_bytes(keys), _PROBE_BYTES), _MIN_PROBE_SHARE)
     counts = keys.select(F.xxhash64(*keys.columns).alias("hash")).sample(share, seed=0).groupBy("hash").count()
     filled = F.try_divide(F.col("count") * partitions, counts.agg(F.sum("count")).scalar())

@@ -15,6 +15,7 @@ from claimlens.operators.joins import lookup
 from claimlens.operators.ordered import count_before, scan_groups, sum_before
 from claimlens.plans.links import attach_policy, claims_with_policy
 from claimlens.schema import CLAIMS
+from claimlens.sources.scratch import materialize
 from claimlens.sources.tables import Tables
 
 _POLICY_DAY = ["policy_id", "claim_date"]
@@ -89,7 +90,7 @@ def amount_spikes(tables: Tables, factor: int = 3) -> DataFrame:
 def claim_bursts(tables: Tables, max_gap_days: int = 60, min_claims: int = 3) -> DataFrame:
     """Runs of a customer's claims, over all their policies, with no gap above `max_gap_days`."""
     customer_day = ["customer_id", "claim_date"]
-    filings = (
+    filings = materialize(
         claims_with_policy(tables, "customer_id")
         .groupBy(*customer_day, "policy_id")
         .agg(
@@ -111,7 +112,7 @@ def claim_bursts(tables: Tables, max_gap_days: int = 60, min_claims: int = 3) ->
     )
     # Distinct policies don't add up over days, so they are counted from the filings once bursts are known.
     return (
-        filings.join(burst_days, customer_day)
+        lookup(filings, burst_days, customer_day, spread_by="policy_id")
         .groupBy("customer_id", "first_date")
         .agg(
             F.max("claim_date").alias("last_date"),

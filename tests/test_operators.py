@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from claimlens.catalog import all_queries
 from claimlens.operators import ordered
 from claimlens.operators.graph import connected_components, nearest_seeds
 from claimlens.operators.joins import lookup
@@ -157,3 +158,28 @@ def test_nearest_seeds_are_right_for_any_block_size(spark, graph, edges_per_bloc
     frame = spark.createDataFrame(pa.table({"node": list(seeds), "label": list(seeds.values())}))
     found = sorted_values(nearest_seeds(edges, frame, edges_per_block), "node", "label", "hops")
     assert found == sorted((node, *rest) for node, rest in breadth_first(neighbours, seeds).items())
+
+
+def test_a_long_chain_is_searched_across_blocks_in_a_few_steps(spark):
+    links, scramble = 100_000, lambda place: F.xxhash64(place.cast("bigint"))
+    edges = spark.range(links).select(scramble(F.col("id")).alias("a"), scramble(F.col("id") + 1).alias("b"))
+    seeds = spark.sql(f"VALUES (0, 9L), ({links}, 3L)").select(scramble(F.col("col1")), "col2").toDF("node", "label")
+    spark.sparkContext.setJobGroup("chain", "")
+    found = nearest_seeds(edges, seeds, edges_per_block=30_000)
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup("chain")
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    # The middle node is equally far from both seeds, and takes the lower label.
+    expected = spark.range(links + 1).selectExpr(
+        "xxhash64(id) AS node", f"if(2 * id < {links}, 9L, 3L) AS label", f"least(id, {links} - id) AS hops"
+    )
+    assert_same_rows(found, expected)
+    assert len(jobs) < 300
+
+
+@pytest.mark.parametrize("name", ["claim_velocity", "risk_gauge"])
+def test_a_query_probes_each_key_of_a_table_once(sharded, awkward_dir, monkeypatch, name):
+    frame_type, probed = type(sharded.range(1)), []
+    sample = frame_type.sample
+    monkeypatch.setattr(frame_type, "sample", lambda keys, *args, **more: probed.append(keys) or sample(keys, *args, **more))
+    all_queries()[name](sharded, awkward_dir)
+    assert probed and len({keys.semanticHash() for keys in probed}) == len(probed)

@@ -53,14 +53,28 @@ def broken_text_rule(field: Field, text: Column, value: Column) -> Column:
     return F.when(text.isNotNull() & value.isNull(), unreadable).otherwise(broken_rule(field, value))
 
 
+def _whole_object(text: Column) -> Column:
+    """Spark overlooks whatever follows a JSON value, so the object is read as the first of a list of two.
+
+    The second is keyed by the text's own digest, which the text can't contain in order to end the list early.
+    """
+    seal = F.sha2(text, 256)
+    listed = F.concat(F.lit("["), text, F.lit(',{"'), seal, F.lit('":null}]'))
+
+    def first_if_sealed(elements: Column) -> Column:
+        return F.when((F.size(elements) == 2) & F.map_contains_key(F.get(elements, 1), seal), elements[0])
+
+    # As a lambda's argument, the list is parsed once for all its uses.
+    return F.transform(F.array(F.from_json(listed, "array<map<string,string>>", _STRICT_JSON)), first_if_sealed)[0]
+
+
 def json_members(payload: Column, names: Sequence[str]) -> Column:
     """A JSON object as a map to its values' text, or null if `payload` is anything but one JSON object.
 
-    Spark would respell a bare number by way of a double, so those under `names` are quoted first.
-    It would also overlook text after the object, unless the object is read as an element of a list.
+    Spark would respell a bare number by way of a double. Where `names` have such values, they are
+    therefore taken from a second reading, in which they are quoted.
     """
     bare_number = rf'("(?:{"|".join(names)})"\s*:\s*)({_JSON_NUMBER})(?=\s*[,}}])'
-    quoted = F.when(payload.rlike(r":\s*[-0-9]"), F.regexp_replace(payload, bare_number, '$1"$2"')).otherwise(payload)
-    parsed = F.from_json(F.concat(F.lit("["), quoted, F.lit(",null]")), "array<map<string,string>>", _STRICT_JSON)
-    # As a lambda's argument, the list is parsed once for both its uses.
-    return F.transform(F.array(parsed), lambda elements: F.when(F.size(elements) == 2, elements[0]))[0]
+    members, quoted = _whole_object(payload), _whole_object(F.regexp_replace(payload, bare_number, '$1"$2"'))
+    exact = F.map_zip_with(members, quoted, lambda _, text, same: F.when(text.rlike(r"\A[\[{]"), text).otherwise(same))
+    return F.when(payload.rlike(r":\s*[-0-9]"), exact).otherwise(members)

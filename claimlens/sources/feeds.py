@@ -56,6 +56,11 @@ def parse_submissions(submissions: DataFrame) -> DataFrame:
     return _typed(objects, "submission_id", _SUBMISSION_IDS, texts, envelope=("payload", members.isNotNull()))
 
 
+def violations(rules: Mapping[str, Column]) -> Column:
+    """The (`column_name`, `rule`) pairs of those columns whose broken rule isn't null."""
+    return F.filter(F.array(*(_violation(*rule) for rule in rules.items())), lambda each: each.rule.isNotNull())
+
+
 def parse_outcome() -> Column:
     """`malformed` or `invalid` for a parsed row with violations, otherwise null."""
     first = F.get("violations", 0)
@@ -98,7 +103,6 @@ def _typed(
 
     rules = {field.name: broken_rule(field, F.col(field.name)) for field in ids}
     rules |= {field.name: broken_text_rule(field, F.col(f"{field.name}_text"), F.col(field.name)) for field in texts}
-    broken = F.filter(F.array(*(_violation(*rule) for rule in rules.items())), lambda each: each.rule.isNotNull())
-    violations = F.when(F.col("readable"), broken).otherwise(F.array(_violation(envelope_name, F.lit(MALFORMED))))
-    judged = evaluate_once(typed, {"violations": violations})
+    unreadable = F.array(_violation(envelope_name, F.lit(MALFORMED)))
+    judged = evaluate_once(typed, {"violations": F.when(F.col("readable"), violations(rules)).otherwise(unreadable)})
     return judged.select(*kept, *(field.name for field in texts), "violations")

@@ -78,6 +78,11 @@ def test_bare_json_values_count_as_their_exact_text(book):
     assert amounts == [Decimal("12345678.91"), 7, None, None, None]
 
 
+def test_nested_values_keep_their_text(book):
+    cases = {'{"status":5}': {"status": 5}, '[{"claim_amount":1.5}]': [{"claim_amount": 1.5}], '{"status": 5}': '{"status": 5}'}
+    assert parse_member(book, "description", cases.values()) == [(text, "") for text in cases]
+
+
 def test_anything_but_one_json_object_is_malformed(book):
     whole = submission(0, 1)["payload"]
     payloads = [
@@ -91,6 +96,7 @@ def test_anything_but_one_json_object_is_malformed(book):
         whole + "]",
         f"{whole},{whole}",
         "{'a': 1}",
+        *(start + rest for start in (whole, '{"status": 1}') for rest in (",null]", ",{}]", ",null] junk", ',{"a":[0')),
     ]
     messages = [submission(number, None) | {"payload": payload} for number, payload in enumerate(payloads)]
     parsed = parse_submissions(book(claim_submissions=messages).claim_submissions)

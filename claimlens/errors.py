@@ -11,3 +11,7 @@ class DataQualityError(ValueError):
 
 class ConcurrentCommitError(RuntimeError):
     """Another writer changed the warehouse after this one had read it."""
+
+
+class MissingTableError(ValueError):
+    """A report needs a table that a warehouse neither holds nor has a source for."""

@@ -5,55 +5,120 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimlens.errors import SchemaMismatchError
+from claimlens.functions.column_rules import broken_text_rule, typed_value
 from claimlens.functions.text import email_key
-from claimlens.jobs.admission import admit_claims
-from claimlens.jobs.load import judge_rows
-from claimlens.jobs.rows import apply_defaults, assign_keys
-from claimlens.operators.frames import require_none
-from claimlens.schema import CLAIMS, CUSTOMERS, Table
+from claimlens.jobs.admission import admission_outcome, with_policy_status
+from claimlens.jobs.inserts import InsertFeed, refusal_reason, settle, with_new_keys
+from claimlens.jobs.rows import apply_defaults, unseen
+from claimlens.operators.frames import require_none, union_all
+from claimlens.operators.joins import lookup, mark_listed
+from claimlens.operators.ordered import numbered
+from claimlens.schema import CLAIMS, CUSTOMERS, FOREIGN_KEYS, INSERT_ENVELOPE, Table
+from claimlens.sources.feeds import parse_outcome, violations
 from claimlens.sources.scratch import materialize
 from claimlens.sources.warehouse import Warehouse
 
 
-def append_rows(
-    warehouse: Warehouse, table: Table, rows: DataFrame, now: datetime, order_by: Sequence[str] = ()
-) -> DataFrame:
-    """Append `rows`, which may name any subset of a stored table's columns, and return them as stored.
+def typed_feed(table: Table) -> InsertFeed:
+    """Where the outcomes and the refused rows of typed inserts into `table` are kept."""
+    return InsertFeed(Table(f"new_{table.name}", ("insert_id",)), table, "inserted", tuple(table.columns))
 
-    Omitted columns take their defaults. An omitted key is generated in the order of `order_by`, by default
-    that of the rows' values. One row that breaks a column rule, a key, the uniqueness of emails or the
-    admission rule for claims raises DataQualityError, and then none is inserted.
-    """
-    if unknown := sorted(set(rows.columns) - set(table.columns)):
+
+def _converted(table: Table, messages: DataFrame, now: datetime) -> DataFrame:
+    """All the table's columns in their types, the `violations`, and the `message` with its values as JSON."""
+    if unknown := sorted(set(messages.columns) - {*table.columns, *(field.name for field in INSERT_ENVELOPE)}):
         raise SchemaMismatchError(f"{table.name} has no column {', '.join(unknown)}")
-    stored = warehouse.read(table)
-    if table != CLAIMS and table.id_column not in rows.columns:
-        rows = assign_keys(rows, stored, table.id_column, order_by or rows.columns)
-    else:
-        rows = materialize(rows)
-    rows = apply_defaults(rows, table, now).select(*(F.col(field.name).cast(field.type) for field in table.fields))
-
-    judged = judge_rows(table, rows, warehouse.tables)
-    require_none(judged.where(F.col("reason").isNotNull()).select(*table.key, "reason"), "A row breaks a constraint")
-    require_none(_taken(rows.select(*table.key), stored.select(*table.key)), "A key is taken")
-    if table == CUSTOMERS:
-        email = email_key("email").alias("email")
-        require_none(_taken(rows.select(email).dropna(), stored.select(email)), "An email is taken")
+    message = F.struct("insert_id", F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("values"))
+    rows = apply_defaults(messages.withColumn("message", message), table, now)
+    values, rules = {}, {}
+    for field in table.fields:
+        given = F.col(field.name)
+        values[field.name] = typed_value(field, given.cast("string")) if field.domain else given.try_cast(field.type)
+        rules[field.name] = broken_text_rule(field, given.cast("string"), values[field.name])
+    if _generates_keys(table, messages):
+        del rules[table.id_column]
+    return rows.withColumns({**values, "violations": violations(rules)})
+
+
+def _generates_keys(table: Table, messages: DataFrame) -> bool:
+    return table != CLAIMS and table.id_column not in messages.columns
+
+
+def _refuse(rows: DataFrame, refusal: Column, reason: str | None = None) -> DataFrame:
+    """Apply a further test to the rows that have passed so far. Without a `reason`, the refusal's usual one is given."""
+    fails_now = F.col("refusal").isNull() & refusal.isNotNull()
+    given = F.when(fails_now, reason).otherwise(F.col("reason"))
+    return rows.withColumns({"refusal": F.coalesce("refusal", refusal), "reason": given})
+
+
+def _reason() -> Column:
+    return F.coalesce("reason", refusal_reason())
+
+
+def _refuse_duplicates(rows: DataFrame, stored: DataFrame, unique: Column, reason: str) -> DataFrame:
+    """Refuse the rows whose non-null `unique` value a stored row has, or an unrefused row with a lower id."""
+    rows = materialize(rows.withColumn("unique", unique))
+    rivals = rows.where(F.col("refusal").isNull()).select("unique", "insert_id")
+    holders = (
+        union_all([rivals, stored.select(unique.alias("unique"))])
+        .groupBy("unique")
+        .agg(F.bool_or(F.col("insert_id").isNull()).alias("is_stored"), F.min("insert_id").alias("first_insert"))
+        .dropna()
+    )
+    is_taken = F.col("is_stored") | (F.col("first_insert") < F.col("insert_id"))
+    marked = lookup(rows, holders, "unique", "left", spread_by="insert_id")
+    return _refuse(marked, F.when(is_taken, "duplicate"), reason).drop(*holders.columns)
+
+
+def _judge(warehouse: Warehouse, table: Table, messages: DataFrame, now: datetime) -> DataFrame:
+    """The distinct messages as complete rows, each with the first `refusal` that applies, or null."""
+    tables = warehouse.tables
+    converted = materialize(_converted(table, messages, now))
+    rows = converted.withColumns({"refusal": parse_outcome(), "reason": F.lit(None).cast("string")})
     if table == CLAIMS:
-        refused = admit_claims(rows, warehouse.tables.policies).where(~F.col("accepted"))
-        require_none(refused.select(*table.key, "reject_reason"), "A claim is refused")
+        rows = with_policy_status(rows, tables.policies, spread_by="insert_id", probe=converted)
+        rows = _refuse(rows, F.when(F.col("policy").isNotNull(), admission_outcome()))
+    for key in (key for key in FOREIGN_KEYS if key.child == table and key.enforced):
+        parents = tables[key.parent].select(F.col(key.parent.id_column).alias(key.column))
+        rows = mark_listed(rows, parents, "is_known", spread_by="insert_id", probe=converted)
+        orphan = F.when(F.col(key.column).isNotNull() & ~F.col("is_known"), "unknown_reference")
+        rows = _refuse(rows, orphan, f"{key.column}: not in {key.parent.name}").drop("is_known")
+    if not _generates_keys(table, messages):
+        rows = _refuse_duplicates(rows, tables[table], F.struct(*table.key), "The key is taken.")
+    if table == CUSTOMERS:
+        rows = _refuse_duplicates(rows, tables[table], email_key("email"), "The email is taken.")
+    return with_new_keys(warehouse, typed_feed(table), rows) if _generates_keys(table, messages) else materialize(rows)
 
-    with warehouse.transaction() as transaction:
-        transaction.append(table, rows)
-    return rows
+
+def append_messages(
+    warehouse: Warehouse, table: Table, messages: DataFrame, now: datetime, strict: bool = False
+) -> DataFrame:
+    """Insert rows that have an `insert_id` and any subset of a stored table's columns; return all outcomes so far.
+
+    Omitted columns take their defaults, and an omitted key is generated in the order of `insert_id`. Amounts are
+    rounded to cents, and domain values may be in any ASCII case. A row is quarantined if it breaks a column rule,
+    is a claim on an expired or cancelled policy, names a missing parent, or repeats a key or an email; with
+    `strict`, one such row fails the whole insert. A message that already has an outcome is skipped.
+    """
+    feed = typed_feed(table)
+    new = unseen(messages, warehouse.read(feed.outcomes), "insert_id")
+    return settle(warehouse, feed, _judge(warehouse, table, new, now), now, strict, _reason())
 
 
-def _taken(new: DataFrame, stored: DataFrame) -> DataFrame:
-    """The values in `new` that occur twice there, or in `stored` too."""
-    values = new.withColumn("is_new", F.lit(True)).unionByName(stored.withColumn("is_new", F.lit(False)))
-    counts = values.groupBy(new.columns).agg(F.count("*").alias("holders"), F.bool_or("is_new").alias("is_new"))
-    return counts.where(F.col("is_new") & (F.col("holders") > 1)).select(new.columns)
+def append_rows(
+    warehouse: Warehouse, table: Table, rows: DataFrame, now: datetime, order_by: Sequence[str] = ()
+) -> DataFrame:
+    """Like a strict `append_messages` for rows without a message id. Returns them as stored.
+
+    An omitted key is generated in the order of `order_by`, by default that of the rows' values.
+    """
+    judged = _judge(warehouse, table, numbered(rows, order_by or rows.columns, "insert_id").rows, now)
+    refused = judged.where(F.col("refusal").isNotNull())
+    require_none(refused.select("message.values", _reason().alias("reason")), "A row is refused")
+    with warehouse.transaction() as transaction:
+        transaction.append(table, judged)
+    return judged.select(table.columns)

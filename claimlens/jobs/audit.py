@@ -8,9 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimlens.functions.dates import timestamp
-from claimlens.jobs.rows import apply_defaults, assign_keys, from_first_of
+from claimlens.jobs.rows import apply_defaults, from_first_of, reserve_keys
 from claimlens.operators.joins import lookup
-from claimlens.operators.ordered import previous_row, scan_groups
+from claimlens.operators.ordered import numbered, previous_row, scan_groups
 from claimlens.schema import AUDIT_LOG, CLAIMS, Table, plain_fields
 from claimlens.sources.warehouse import Transaction
 
@@ -89,8 +89,9 @@ def status_changes(claims: DataFrame, changes: DataFrame) -> DataFrame:
 
 def log_status_changes(transaction: Transaction, updates: DataFrame, run_at: datetime | None) -> None:
     """Number the updates of `status_changes` in order of time and append them to the audit log."""
-    log = transaction.warehouse.read(AUDIT_LOG)
-    entries = as_audit_entries(assign_keys(updates, log, "log_id", ["changed_at", *AUDITED_CHANGES.key]))
+    in_order, count = numbered(updates, ["changed_at", *AUDITED_CHANGES.key])
+    log_id = F.col("position") + reserve_keys(transaction, AUDIT_LOG, count)
+    entries = as_audit_entries(in_order.withColumn("log_id", log_id))
     transaction.append(AUDIT_LOG, entries)
     transaction.append(AUDITED_CHANGES, entries.withColumn("run_at", timestamp(run_at)))
 

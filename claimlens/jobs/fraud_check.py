@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 from functools import partial
@@ -14,7 +15,7 @@ from claimlens.concurrency import concurrently
 from claimlens.functions.dates import timestamp
 from claimlens.functions.numbers import or_zero
 from claimlens.jobs.audit import as_audit_entries
-from claimlens.jobs.rows import apply_defaults, highest_key
+from claimlens.jobs.rows import apply_defaults, reserve_keys
 from claimlens.operators.frames import overwrite_columns
 from claimlens.operators.joins import lookup
 from claimlens.operators.ordered import numbered
@@ -66,15 +67,14 @@ class FraudCheck:
         return f"The fraud check was completed at {self.completed_at:%Y-%m-%d %H:%M:%S}"
 
 
-def new_fraud_flags(tables: Tables, flagged: DataFrame) -> DataFrame:
-    """Complete scored claims that have a `flagged_at` into a flag and an audit entry each, with new keys."""
-    positioned, last_flag, last_entry = concurrently(
-        flagged.sparkSession,
-        [
-            lambda: numbered(flagged.drop("description"), ["flagged_at", *CLAIMS.key]).rows,
-            partial(highest_key, tables.fraud_flags, "flag_id"),
-            partial(highest_key, tables.audit_log, "log_id"),
-        ],
+def new_fraud_flags(flagged: DataFrame, reserve: Callable[[Table, int], int]) -> DataFrame:
+    """Complete scored claims that have a `flagged_at` into a flag and an audit entry each.
+
+    `reserve` takes a table and a count, and gives the number after which that many keys are free.
+    """
+    positioned, count = numbered(flagged.drop("description"), ["flagged_at", *CLAIMS.key])
+    last_flag, last_entry = concurrently(
+        flagged.sparkSession, [partial(reserve, table, count) for table in (FRAUD_FLAGS, AUDIT_LOG)]
     )
     updates = positioned.withColumns(
         {
@@ -97,7 +97,7 @@ def mark_suspected(claims: DataFrame, flagged: DataFrame) -> DataFrame:
 
 def record_flags(transaction: Transaction, flagged: DataFrame) -> DataFrame:
     """Add the flags and audit entries for `flagged` to `transaction`, and return the rows of `new_fraud_flags`."""
-    flags = new_fraud_flags(transaction.warehouse.tables, flagged)
+    flags = new_fraud_flags(flagged, partial(reserve_keys, transaction))
     for table in (FRAUD_FLAGS, AUDIT_LOG, FLAGGED_CLAIMS):
         transaction.append(table, flags)
     return flags

@@ -88,7 +88,7 @@ def insert_customers(warehouse: Warehouse, signups: DataFrame, run_at: datetime,
     judged = lookup(parsed, holders, "email_key", "left", spread_by="signup_id").withColumn(
         "refusal", F.coalesce(parse_outcome(), F.when(is_taken, "email_taken"))
     )
-    return _settle(warehouse, SIGNUPS, _with_new_keys(warehouse, SIGNUPS, judged), run_at, strict)
+    return settle(warehouse, SIGNUPS, with_new_keys(warehouse, SIGNUPS, judged), run_at, strict)
 
 
 def insert_policies(warehouse: Warehouse, applications: DataFrame, run_at: datetime, strict: bool = False) -> DataFrame:
@@ -98,7 +98,7 @@ def insert_policies(warehouse: Warehouse, applications: DataFrame, run_at: datet
     judged = mark_listed(parsed, customers, "has_holder", spread_by="application_id", probe=applications).withColumn(
         "refusal", F.coalesce(parse_outcome(), F.when(~F.col("has_holder"), "unknown_customer"))
     )
-    return _settle(warehouse, APPLICATIONS, _with_new_keys(warehouse, APPLICATIONS, judged), run_at, strict)
+    return settle(warehouse, APPLICATIONS, with_new_keys(warehouse, APPLICATIONS, judged), run_at, strict)
 
 
 def take_in_claims(warehouse: Warehouse, submissions: DataFrame, run_at: datetime, strict: bool = False) -> DataFrame:
@@ -127,28 +127,35 @@ def take_in_claims(warehouse: Warehouse, submissions: DataFrame, run_at: datetim
     judged = screened.join(materialize(winners), "submission_id", "left").withColumn(
         "refusal", F.coalesce("refusal", F.when(F.col("holds_key").isNull(), "duplicate_key"))
     )
-    return _settle(warehouse, SUBMISSIONS, judged, run_at, strict)
+    return settle(warehouse, SUBMISSIONS, judged, run_at, strict)
 
 
 def _unseen(warehouse: Warehouse, target: InsertFeed, messages: DataFrame) -> DataFrame:
     return unseen(messages, warehouse.read(target.outcomes), target.feed.id_column)
 
 
-def _with_new_keys(warehouse: Warehouse, target: InsertFeed, judged: DataFrame) -> DataFrame:
+def with_new_keys(warehouse: Warehouse, target: InsertFeed, judged: DataFrame) -> DataFrame:
     """Refused messages are numbered last, so that the keys which are used have no gaps."""
     order = [F.col("refusal").isNotNull(), target.feed.id_column]
     return assign_keys(judged, warehouse.read(target.table), target.table.id_column, order)
 
 
-def _reason() -> Column:
+def refusal_reason() -> Column:
     fixed = (F.when(F.col("refusal") == refusal, text) for refusal, text in _REASONS.items())
     return F.coalesce(*fixed, violations_text())
 
 
-def _settle(warehouse: Warehouse, target: InsertFeed, judged: DataFrame, run_at: datetime, strict: bool) -> DataFrame:
+def settle(
+    warehouse: Warehouse,
+    target: InsertFeed,
+    judged: DataFrame,
+    run_at: datetime,
+    strict: bool,
+    reason: Column | None = None,
+) -> DataFrame:
     """Commit parsed messages by their `refusal`, which is null for those to insert."""
-    succeeds = F.col("refusal").isNull()
-    refused = judged.where(~succeeds).select("message.*", F.col("refusal").alias("outcome"), _reason().alias("reason"))
+    succeeds, reason = F.col("refusal").isNull(), refusal_reason() if reason is None else reason
+    refused = judged.where(~succeeds).select("message.*", F.col("refusal").alias("outcome"), reason.alias("reason"))
     if strict:
         require_none(refused.select(*target.feed.key, "reason"), f"A row of {target.feed.name} is refused")
     rows = apply_defaults(judged, target.table, run_at)

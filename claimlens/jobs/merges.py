@@ -18,6 +18,7 @@ from claimlens.jobs.audit import AUDITED_CHANGES, audit_changes
 from claimlens.jobs.rows import unseen
 from claimlens.operators.frames import overwrite_columns
 from claimlens.operators.joins import lookup, mark_listed, sharing_keys
+from claimlens.operators.pruning import near_keys
 from claimlens.schema import CLAIM_CHANGES, CLAIMS, FLAG_REVIEWS, FRAUD_FLAGS, Table
 from claimlens.sources.scratch import materialize
 from claimlens.sources.warehouse import Transaction, Warehouse
@@ -51,7 +52,7 @@ class UpdateFeed:
     def with_latest_of(self, history: DataFrame, messages: DataFrame, probe: DataFrame) -> DataFrame:
         """Add to `messages` their row's `latest` version in `history`. `probe` is a cheap frame with their ids."""
         row_id, message_id = self.table.id_column, self.feed.id_column
-        latest = self.latest(sharing_keys(history, probe, row_id, spread_by=message_id))
+        latest = self.latest(sharing_keys(near_keys(history, probe, row_id), probe, row_id, spread_by=message_id))
         return lookup(messages, latest, row_id, "left", spread_by=message_id, probe=probe)
 
 
@@ -80,8 +81,7 @@ def merge_feed(transaction: Transaction, target: UpdateFeed, messages: DataFrame
 
     effective = new.where(F.col("is_known") & ~F.col("is_superseded")).select(target.feed.columns)
     updates = target.latest(effective).select(row_id, *(f"latest.{name}" for name in target.columns))
-    touched = stored.join(updates, row_id, "left_semi")
-    transaction.rewrite(target.table, touched, lambda rows: overwrite_columns(rows, updates, row_id))
+    transaction.rewrite(target.table, updates, lambda rows: overwrite_columns(rows, updates, row_id))
     transaction.append(target.merged, new.where("is_known"))
     transaction.replace(target.unmatched, new.where(~F.col("is_known")))
     return Merge(effective, updates)

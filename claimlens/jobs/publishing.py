@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -14,14 +15,14 @@ from claimlens.plans.links import only_holders
 from claimlens.plans.views.customers import customer_360
 from claimlens.plans.views.executive import executive_dashboard
 from claimlens.plans.views.queue import investigation_queue
-from claimlens.schema import CLAIMS, CUSTOMERS, POLICIES, Table
+from claimlens.schema import CLAIMS, CUSTOMERS, FRAUD_FLAGS, POLICIES, Table
 from claimlens.sources.scratch import materialize
 from claimlens.sources.tables import Tables
 from claimlens.sources.warehouse import Warehouse
 
 EXECUTIVE_DASHBOARD = Table("executive_dashboard", ("policy_type",))
 INVESTIGATION_QUEUE = Table("investigation_queue", ("claim_id", "claim_date", "flag_id"))
-CUSTOMER_360 = Table("customer_360", ("customer_id",))
+CUSTOMER_360 = Table("customer_360", ("customer_id",), clustered_by="customer_id")
 
 # The published datasets, each with the column whose sum is its control total.
 _CONTROL_AMOUNTS = {
@@ -34,15 +35,26 @@ _CONTROL_AMOUNTS = {
 }
 
 
+def dashboard_datasets(tables: Tables, as_of: date) -> dict[Table, DataFrame]:
+    """The three views and three base tables that the dashboard reads."""
+    return {
+        EXECUTIVE_DASHBOARD: executive_dashboard(tables),
+        INVESTIGATION_QUEUE: investigation_queue(tables, as_of),
+        # A published view is only ever replaced whole, so it needs no order.
+        replace(CUSTOMER_360, clustered_by=None): customer_360(tables),
+        **{table: tables[table] for table in (CLAIMS, POLICIES, CUSTOMERS)},
+    }
+
+
 def publish_reporting(tables: Tables, target: str, as_of: date) -> Warehouse:
-    """Replace the three views and three base tables in `target` as one set, and make them queryable by name."""
+    """Replace the dashboard's datasets in `target` as one set, and make them queryable by name.
+
+    Later sessions get the names from `Warehouse.create_views`, `open_views` or the `sql` command.
+    """
     published = Warehouse(tables.claims.sparkSession, target)
     with published.transaction() as transaction:
-        transaction.replace(EXECUTIVE_DASHBOARD, executive_dashboard(tables))
-        transaction.replace(INVESTIGATION_QUEUE, investigation_queue(tables, as_of))
-        transaction.replace(CUSTOMER_360, customer_360(tables))
-        for table in (CLAIMS, POLICIES, CUSTOMERS):
-            transaction.replace(table, tables[table])
+        for table, rows in dashboard_datasets(tables, as_of).items():
+            transaction.replace(table, rows)
     published.create_views()
     return published
 
@@ -62,17 +74,18 @@ def store_customer_view(warehouse: Warehouse) -> None:
     """Rebuild the stored customer view in full."""
     with warehouse.transaction() as transaction:
         transaction.replace(CUSTOMER_360, customer_360(warehouse.tables))
-        transaction.mark(CUSTOMER_360.name, warehouse.version + 1)
+        transaction.mark_current(CUSTOMER_360)
 
 
 def refresh_customer_view(warehouse: Warehouse, changes: DataFrame) -> DataFrame:
     """Merge `changes` into claims and bring the stored customer view along, in one commit.
 
     A change can move only two of the view's figures, and these are recomputed only for the customers
-    whose claims it names. Returns the old and new figures of those for whom they differ. If the
-    view isn't stored yet, or another job has committed since, it is rebuilt first.
+    whose claims it names. Returns the old and new figures of those for whom they differ; only their
+    files are rewritten. If the view isn't stored yet, or another job has since changed a table that it
+    reads, it is rebuilt first.
     """
-    if warehouse.progress(CUSTOMER_360.name) != warehouse.version:
+    if warehouse.changed_since(warehouse.progress(CUSTOMER_360.name), CUSTOMERS, POLICIES, CLAIMS, FRAUD_FLAGS):
         store_customer_view(warehouse)
     tables, figures = warehouse.tables, ("lifetime_approved_eur", "fraud_flags_count")
     with warehouse.transaction() as transaction:
@@ -85,6 +98,6 @@ def refresh_customer_view(warehouse: Warehouse, changes: DataFrame) -> DataFrame
         differs = F.struct(*figures) != F.struct(*(F.col(f"old_{name}").alias(name) for name in figures))
         refreshed = materialize(stored.join(recomputed, "customer_id").where(differs))
         transaction.upsert(CUSTOMER_360, refreshed)
-        transaction.mark(CUSTOMER_360.name, warehouse.version + 1)
+        transaction.mark_current(CUSTOMER_360)
     both = (column for name in figures for column in (F.col(f"old_{name}"), F.col(name).alias(f"new_{name}")))
     return refreshed.select("customer_id", *both)

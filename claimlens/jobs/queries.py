@@ -6,16 +6,30 @@ The folder itself is never changed.
 
 from __future__ import annotations
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimlens.defaults import FEEDS_CLOSED_AT, FIRST_CHECK_AFTER_FEEDS, FIRST_CHECK_AFTER_SNAPSHOT, SNAPSHOT_DATE
 from claimlens.functions.dates import timestamp
-from claimlens.jobs import admission, cycle, deletes, fraud_check, inserts, load, merges, publishing
+from claimlens.jobs import (
+    admission,
+    appends,
+    cycle,
+    deletes,
+    exports,
+    fraud_check,
+    inserts,
+    load,
+    merges,
+    publishing,
+    upkeep,
+)
+from claimlens.jobs.rows import highest_key
+from claimlens.operators.frames import union_all
 from claimlens.plans.fraud.rules import DEFAULT_RULES, scoring_candidates
-from claimlens.schema import CLAIMS, FRAUD_FLAGS
+from claimlens.schema import CLAIMS, FRAUD_FLAGS, TYPED_FEEDS
 from claimlens.sources.scratch import scratch_path
 from claimlens.sources.warehouse import Warehouse, open_tables, trial_warehouse
 
@@ -84,7 +98,8 @@ def new_fraud_flags(spark: SparkSession, folder: str, run_at: datetime = FIRST_C
     """The rows that a fraud check would add to the flags."""
     tables = open_tables(spark, folder)
     flagged = DEFAULT_RULES.flag(scoring_candidates(tables)).withColumn("flagged_at", timestamp(run_at))
-    return fraud_check.new_fraud_flags(tables, flagged).select(FRAUD_FLAGS.columns)
+    flags = fraud_check.new_fraud_flags(flagged, lambda table, _: highest_key(tables[table], table.id_column))
+    return flags.select(FRAUD_FLAGS.columns)
 
 
 def mark_suspected(spark: SparkSession, folder: str) -> DataFrame:
@@ -132,3 +147,42 @@ def customer_360_refresh(spark: SparkSession, folder: str) -> DataFrame:
 def claims_cycle(spark: SparkSession, folder: str, run_at: datetime = FIRST_CHECK_AFTER_FEEDS) -> DataFrame:
     """Run intake, changes, fraud check and publishing in turn; report what became of every claim."""
     return cycle.cycle_report(cycle.run_cycle(spark, folder, scratch_path(spark), run_at), run_at)
+
+
+def append_rows(spark: SparkSession, folder: str, run_at: datetime = FEEDS_CLOSED_AT) -> DataFrame:
+    """Insert the four feeds of typed rows; report each row's outcome and the main values stored."""
+    warehouse, outcomes = trial_warehouse(spark, folder), []
+    for table, feed in TYPED_FEEDS.items():
+        own = appends.append_messages(warehouse, table, warehouse.read(feed), run_at)
+        outcomes.append(own.withColumns({"table_name": F.lit(table.name), "record_id": F.col(table.id_column)}))
+    return union_all(outcomes).select(
+        *("table_name", "insert_id", "outcome", "record_id", "full_name", "email", "specialization", "is_active"),
+        *("claim_id", "claim_date", "claim_amount", "approved_amount", "status", "risk_score", "review_outcome"),
+        *("created_at", "flagged_at"),
+    )
+
+
+def expire_policies(spark: SparkSession, folder: str, today: date = SNAPSHOT_DATE) -> DataFrame:
+    """Expire the policies whose term has ended; report all policies, and the claims filed after those ends."""
+    warehouse = trial_warehouse(spark, folder)
+    expired = upkeep.expire_policies(warehouse, today)
+    return upkeep.expiry_report(warehouse.tables, expired)
+
+
+def assign_adjusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Give the open claims without an active adjuster to specialists; report who gets which."""
+    return upkeep.assign_adjusters(trial_warehouse(spark, folder))
+
+
+def dashboard_csv_export(spark: SparkSession, folder: str, as_of: date = SNAPSHOT_DATE) -> DataFrame:
+    """Export the dashboard's datasets as CSV, and again a week later; report totals of every column read back."""
+    tables, target = open_tables(spark, folder), scratch_path(spark)
+    exports.export_dashboard(tables, target, as_of)
+    return exports.column_totals(exports.export_dashboard(tables, target, as_of + timedelta(weeks=1)))
+
+
+def ordered_report_pack(spark: SparkSession, folder: str, as_of: date = SNAPSHOT_DATE) -> DataFrame:
+    """Export the standing reports and the queue in reading order; report each row's place in the files."""
+    target = scratch_path(spark)
+    exports.export_report_pack(open_tables(spark, folder), target, as_of)
+    return exports.report_pack_index(spark, target)

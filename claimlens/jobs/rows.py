@@ -12,6 +12,7 @@ from claimlens.functions.dates import timestamp
 from claimlens.functions.numbers import ColumnOrName
 from claimlens.operators.ordered import numbered
 from claimlens.schema import Field, Table
+from claimlens.sources.warehouse import Transaction
 
 
 def apply_defaults(rows: DataFrame, table: Table, now: datetime | Column) -> DataFrame:
@@ -29,6 +30,15 @@ def highest_key(existing: DataFrame, key: str) -> int:
     return max(existing.agg(F.max(key)).first()[0] or 0, 0)
 
 
+def reserve_keys(transaction: Transaction, table: Table, count: int) -> int:
+    """The number after which `count` new keys follow. Their end is recorded, so the next search skips their files."""
+    marker, key = f"last_{table.id_column}", table.id_column
+    floor = transaction.warehouse.progress(marker) or 0
+    highest = max(highest_key(transaction.warehouse.read(table).where(F.col(key) > floor), key), floor)
+    transaction.mark(marker, highest + count)
+    return highest
+
+
 def assign_keys(rows: DataFrame, existing: DataFrame, key: str, order_by: Sequence[ColumnOrName]) -> DataFrame:
     """Give `rows` consecutive keys above all of `existing`, in the given order. Every later read sees the same keys."""
     return numbered(rows, order_by, key).rows.withColumn(key, F.col(key) + highest_key(existing, key))

@@ -1,4 +1,4 @@
-"""The insurer's six stored tables and six feeds: types, column rules, defaults and references."""
+"""The insurer's six stored tables and ten feeds: types, column rules, defaults and references."""
 
 from __future__ import annotations
 
@@ -8,7 +8,8 @@ from dataclasses import dataclass
 GENDERS = ("M", "F", "Other")
 POLICY_TYPES = ("Auto", "Home", "Health", "Life")
 POLICY_STATUSES = ("Active", "Expired", "Cancelled")
-SPECIALIZATIONS = (*POLICY_TYPES, "General")
+GENERAL = "General"
+SPECIALIZATIONS = (*POLICY_TYPES, GENERAL)
 CLAIM_TYPES = ("Theft", "Accident", "Medical", "Natural Disaster", "Fire", "Other")
 CLAIM_STATUSES = ("Pending", "Under Review", "Approved", "Rejected", "Fraud Suspected")
 REVIEW_OUTCOMES = ("Confirmed Fraud", "False Positive", "Under Review")
@@ -44,13 +45,17 @@ class Partitioning:
 
 @dataclass(frozen=True)
 class Table:
-    """A table's declaration. Tables that only hold a job's output may leave `fields` empty."""
+    """A table's declaration. Tables that only hold a job's output may leave `fields` empty.
+
+    A table that is `clustered_by` a column is written in ranges of it, so that a few values lie in few files and pages.
+    """
 
     name: str
     key: tuple[str, ...] = ()
     fields: tuple[Field, ...] = ()
     partitioning: Partitioning | None = None
     sorted_by: tuple[str, ...] = ()
+    clustered_by: str | None = None
 
     @property
     def columns(self) -> list[str]:
@@ -242,9 +247,29 @@ DELETE_REQUESTS = Table(
     ),
 )
 
+INSERT_ENVELOPE = plain_fields(insert_id="bigint", sent_at="timestamp_ntz")
+
+
+def _typed_feed(table: Table, *names: str) -> Table:
+    """A feed of new rows for `table` that have only the named columns, with amounts not yet rounded."""
+    types = {field.name: "decimal(16,3)" if "decimal" in field.type else field.type for field in table.pick(*names)}
+    return Table(f"new_{table.name}", ("insert_id",), INSERT_ENVELOPE + plain_fields(**types))
+
+
+# Tables come before those that they refer to, so a run in this order admits no reference to a row that it adds.
+TYPED_FEEDS = {
+    FRAUD_FLAGS: _typed_feed(FRAUD_FLAGS, "claim_id", "flag_reason", "risk_score", "reviewed_by"),
+    CLAIMS: _typed_feed(CLAIMS, *CLAIMS.columns[: CLAIMS.columns.index("approved_amount")], "claim_type", "status"),
+    ADJUSTERS: _typed_feed(ADJUSTERS, "full_name", "region", "specialization", "hire_date"),
+    CUSTOMERS: _typed_feed(CUSTOMERS, "full_name", "dob", "gender", "city", "state", "email"),
+}
+
 # Parents come before the tables that refer to them.
 STORED_TABLES = (CUSTOMERS, POLICIES, ADJUSTERS, CLAIMS, FRAUD_FLAGS, AUDIT_LOG)
-FEEDS = (CLAIM_SUBMISSIONS, CLAIM_CHANGES, CUSTOMER_SIGNUPS, POLICY_APPLICATIONS, FLAG_REVIEWS, DELETE_REQUESTS)
+FEEDS = (
+    *(CLAIM_SUBMISSIONS, CLAIM_CHANGES, CUSTOMER_SIGNUPS, POLICY_APPLICATIONS, FLAG_REVIEWS, DELETE_REQUESTS),
+    *TYPED_FEEDS.values(),
+)
 
 
 @dataclass(frozen=True)

@@ -32,6 +32,13 @@ class Folder:
         """The bytes in all files below the folder."""
         return self._fs.getContentSummary(self._path).getLength()
 
+    def move_to(self, path: str) -> None:
+        """Rename the folder. Raises FileExistsError if that name is taken."""
+        target = self._as_path(path)
+        self._fs.mkdirs(target.getParent())
+        if self._fs.exists(target) or not self._fs.rename(self._path, target):
+            raise FileExistsError(path)
+
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._as_path(self._path, name))
         try:

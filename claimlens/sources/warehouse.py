@@ -1,7 +1,7 @@
 """The jobs' target folder, in which several Parquet tables change together or not at all.
 
-Every write goes to a new subfolder, and a numbered commit file then lists the subfolders that make
-up each table::
+Every write goes to a new subfolder, and a numbered commit file then lists the subfolders and files
+that make up each table::
 
     <root>/claims/write=<id>/claim_year=2024/part-....parquet
     <root>/_commits/0000000007.json
@@ -13,18 +13,22 @@ deleted, so a reader keeps the version it opened for as long as it likes.
 from __future__ import annotations
 
 import json
+import re
 import uuid
 from collections.abc import Callable, Collection, Iterator
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
 from functools import partial
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from claimlens.concurrency import concurrently
-from claimlens.errors import ConcurrentCommitError
+from claimlens.errors import ConcurrentCommitError, MissingTableError
+from claimlens.operators.frames import union_all
+from claimlens.operators.pruning import near_keys
 from claimlens.schema import FEEDS, STORED_TABLES, Partitioning, Table
 from claimlens.sources.files import Folder
 from claimlens.sources.folders import read_table
@@ -32,12 +36,19 @@ from claimlens.sources.scratch import scratch_path
 from claimlens.sources.tables import Tables
 
 _COMMITS = "_commits"
+_FILE = "_file"
+# An update rewrites whole files, and a lookup reads whole pages.
+_ROWS_PER_FILE = 2_000_000
+_CLUSTERED_ROWS_PER_PAGE = 2_000
 
 
 def open_tables(spark: SparkSession, folder: str) -> Tables:
-    """The tables of an input folder, or the latest committed ones if the folder is a warehouse."""
+    """The tables of an input folder, or the latest committed ones if the folder is a warehouse.
+
+    Using a table that the warehouse neither holds nor inherits raises MissingTableError.
+    """
     if Folder(spark, f"{folder}/{_COMMITS}").exists():
-        return Warehouse(spark, folder).tables
+        return Warehouse(spark, folder).existing_tables
     return Tables(partial(read_table, spark, folder))
 
 
@@ -48,42 +59,67 @@ def trial_warehouse(spark: SparkSession, folder: str) -> Warehouse:
 
 @dataclass(frozen=True)
 class _Stored:
-    """A table's folders, relative to its own, with the Spark schema and the partitioning they were written under."""
+    """A table's paths, the Spark schema and layout they were written under, and the version that last changed it.
+
+    A path is a folder or file relative to the table's own folder, or the full URI of a file of the source.
+    """
 
-    folders: list[str]
+    paths: list[str]
     schema: dict
     partitioning: dict | None = None
+    clustered_by: str | None = None
+    version: int = 0
+
+    def layout(self, name: str) -> Table:
+        partitioning = self.partitioning and Partitioning(**self.partitioning)
+        return Table(name, partitioning=partitioning, clustered_by=self.clustered_by)
+
+
+def _is_borrowed(path: str) -> bool:
+    return not path.startswith("write=")
+
+
+def _plain_uri(encoded: str) -> str:
+    """A file's URI as Hadoop prints it, from the form in which Spark reports it."""
+    return re.sub(r"\A(\w+):///", r"\1:/", unquote(encoded))
 
 
 @dataclass(frozen=True)
 class _Commit:
-    """The content of a commit file. `progress` holds a marker per job."""
+    """The content of a commit file. `progress` holds a marker per job, and `source_version` set the source."""
 
     version: int = 0
     source: str | None = None
     tables: dict[str, _Stored] = field(default_factory=dict)
     progress: dict[str, str | int] = field(default_factory=dict)
+    source_version: int = 0
 
     @classmethod
     def from_json(cls, text: str) -> _Commit:
         content = json.loads(text)
+        for stored in content["tables"].values():
+            # Commit files of release 0.1 listed only folders, and no versions.
+            if "folders" in stored:
+                stored.update(paths=stored.pop("folders"), version=content["version"])
         return cls(**content | {"tables": {name: _Stored(**stored) for name, stored in content["tables"].items()}})
 
 
 @dataclass(frozen=True)
 class _Write:
-    """Rows to add to a table, and those of its present folders that they supersede."""
+    """Rows to add to a table, and the present folders or files that they supersede: all of them if None."""
 
     table: Table
     rows: DataFrame
-    supersedes: Collection[str] = ()
+    supersedes: Collection[str] | None = ()
+    changes_rows: bool = True
 
 
 class Warehouse:
     """A target folder as of its latest commit when opened, plus the commits made through this object.
 
     Stored tables and feeds that the folder doesn't hold are read from the `source` folder, which is
-    remembered. The first change to such a table writes it out whole; later ones write only what differs.
+    remembered. A change to such a table goes on listing the source's untouched files, so these must stay
+    in place. A warehouse that was filled by `load_database` has its own copy of everything.
     """
 
     def __init__(self, spark: SparkSession, root: str, source: str | None = None):
@@ -110,12 +146,25 @@ class Warehouse:
         """The stored tables and feeds as they are now, unaffected by later commits."""
         return Tables(partial(self._scan, self._commit))
 
+    @property
+    def existing_tables(self) -> Tables:
+        """Like `tables`, but one that is neither held nor inherited raises MissingTableError instead of being empty."""
+        return Tables(partial(self._scan, self._commit, required=True))
+
     def holds(self, table: Table) -> bool:
         return table.name in self._commit.tables
 
-    def folders(self, table: Table) -> set[str]:
-        """The subfolders that make up the table, relative to its own folder."""
-        return set(self._commit.tables[table.name].folders) if self.holds(table) else set()
+    def paths(self, table: Table) -> set[str]:
+        """The folders and files that make up the table: its own by relative path, the source's by URI."""
+        if self.inherits(table):
+            return set(map(_plain_uri, self._inherited[table].inputFiles()))
+        return set(self._commit.tables[table.name].paths) if self.holds(table) else set()
+
+    def changed_since(self, version: int | None, *tables: Table) -> bool:
+        """Whether a commit after `version` wrote to one of the tables or gave it another source. True for None."""
+        held, inherited_at = self._commit.tables, self._source_version()
+        changes = (held[table.name].version if self.holds(table) else inherited_at for table in tables)
+        return version is None or max(changes) > version
 
     def inherits(self, table: Table) -> bool:
         """Whether the table's rows still come from the source."""
@@ -135,36 +184,52 @@ class Warehouse:
             rows = rows.where(value.isin(partitions))
         return rows.drop(table.partitioning.column)
 
+    def files_holding(self, table: Table, keys: DataFrame) -> set[str]:
+        """The files with a row that agrees with one of `keys` in the key columns that those have, the first at least."""
+        if not (paths := self.paths(table)):
+            return set()
+        key = [name for name in table.key if name in keys.columns]
+        rows = near_keys(self.read_paths(table, paths, with_file=True), keys, table.id_column)
+        files = rows.join(keys.select(key), key, "left_semi").select(_FILE).distinct().collect()
+        own_folder = Folder(self.spark, f"{self.root}/{table.name}").uri()
+        return {_plain_uri(file).removeprefix(f"{own_folder}/") for (file,) in files}
+
+    def read_paths(self, table: Table, paths: Collection[str], with_file: bool = False) -> DataFrame:
+        """The rows in some of the table's `paths`."""
+        stored = self._commit.tables.get(table.name) or _Stored([], StructType.fromDDL(table.ddl).jsonValue())
+        rows = self._read_stored(table.name, replace(stored, paths=sorted(paths)), with_file)
+        return rows.drop(stored.partitioning["column"]) if stored.partitioning else rows
+
     def create_views(self) -> None:
-        """Make every table queryable by name in Spark SQL, all at the same version."""
-        for name in self.table_names:
-            self.read(Table(name)).createOrReplaceTempView(name)
+        """Make every table that the warehouse holds queryable by name in Spark SQL, all at the same version."""
+        for name, stored in self._commit.tables.items():
+            self.read(stored.layout(name)).createOrReplaceTempView(name)
 
     def compact(self, small_bytes: int = 128 << 20) -> None:
-        """Merge the folders below `small_bytes` that many small commits leave behind. Large ones aren't touched."""
+        """Merge the paths below `small_bytes` that many small commits leave behind. Large ones aren't touched."""
         with self.transaction() as transaction:
             for name, stored in self._commit.tables.items():
-                sizes = {folder: Folder(self.spark, f"{self.root}/{name}/{folder}").size() for folder in stored.folders}
-                small = {folder for folder, size in sizes.items() if size < small_bytes}
+                places = {path: path if _is_borrowed(path) else f"{self.root}/{name}/{path}" for path in stored.paths}
+                small = {path for path, place in places.items() if Folder(self.spark, place).size() < small_bytes}
                 if len(small) > 1:
-                    table = Table(name, partitioning=stored.partitioning and Partitioning(**stored.partitioning))
+                    table = stored.layout(name)
                     by = [table.partitioning.column] if table.partitioning else []
-                    rows = self._read_folders(name, replace(stored, folders=sorted(small))).hint("rebalance", *by)
-                    transaction.writes.append(_Write(table, rows, small))
+                    rows = self._read_stored(name, replace(stored, paths=sorted(small))).hint("rebalance", *by)
+                    transaction.writes.append(_Write(table, rows, small, changes_rows=False))
 
     def unused_folders(self) -> list[str]:
-        """The folders that this version doesn't read, for a retention policy to clear once readers have left."""
+        """The folders and files that this version doesn't read, for a retention policy to clear once readers left."""
 
         def unused_below(path: str, used: set[str]) -> Iterator[str]:
-            for child in (f"{path}/{name}" for name in Folder(self.spark, path).names() if "=" in name):
-                if any(folder.startswith(f"{child}/") for folder in used):
+            for child in self._data_below(path):
+                if any(entry.startswith(f"{child}/") for entry in used):
                     yield from unused_below(child, used)
                 elif child not in used:
                     yield child
 
-        tables = {f"{self.root}/{name}": stored.folders for name, stored in self._commit.tables.items()}
-        used = {f"{path}/{folder}" for path, folders in tables.items() for folder in folders}
-        return [folder for path in tables for folder in unused_below(path, used)]
+        tables = {f"{self.root}/{name}": stored.paths for name, stored in self._commit.tables.items()}
+        used = {f"{folder}/{path}" for folder, paths in tables.items() for path in paths}
+        return [path for folder in tables for path in unused_below(folder, used)]
 
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:
@@ -175,10 +240,15 @@ class Warehouse:
 
         tables = dict(self._commit.tables)
         for write, stored in zip(transaction.writes, written):
-            present = tables[write.table.name].folders if write.table.name in tables else []
-            kept = [folder for folder in present if folder not in write.supersedes]
-            tables[write.table.name] = replace(stored, folders=kept + stored.folders)
-        commit = _Commit(self.version + 1, self.source, tables, self._commit.progress | transaction.progress)
+            name = write.table.name
+            before = tables.get(name)
+            kept = []
+            if write.supersedes is not None:
+                kept = self._without(name, before.paths if before else self.paths(write.table), write.supersedes)
+            version = self.version + 1 if write.changes_rows else before.version
+            tables[name] = replace(stored, paths=kept + stored.paths, version=version)
+        progress = self._commit.progress | transaction.progress
+        commit = _Commit(self.version + 1, self.source, tables, progress, self._source_version())
         try:
             self._log.create_text(f"{commit.version:010d}.json", json.dumps(asdict(commit)))
         except FileExistsError as error:
@@ -186,35 +256,65 @@ class Warehouse:
         self._commit = commit
 
     def _in_source(self, table: Table) -> bool:
-        return self._inherited is not None and table in STORED_TABLES + FEEDS
+        return self._inherited is not None and any(table.name == known.name for known in STORED_TABLES + FEEDS)
+
+    def _source_version(self) -> int:
+        return self._commit.source_version if self.source == self._commit.source else self.version + 1
+
+    def _data_below(self, folder: str) -> list[str]:
+        return [f"{folder}/{name}" for name in Folder(self.spark, folder).names() if not name.startswith(("_", "."))]
 
-    def _scan(self, commit: _Commit, table: Table) -> DataFrame:
+    def _without(self, name: str, paths: Collection[str], superseded: Collection[str]) -> list[str]:
+        """The paths that stay. A folder that loses some of its files gives way to the others."""
+        thinned, prefix = {path.rpartition("/")[0] for path in superseded} & set(paths), f"{self.root}/{name}/"
+        files = {file.removeprefix(prefix) for folder in thinned for file in self._data_below(prefix + folder)}
+        return sorted({*paths, *files} - thinned - set(superseded))
+
+    def _scan(self, commit: _Commit, table: Table, required: bool = False) -> DataFrame:
         if stored := commit.tables.get(table.name):
-            return self._read_folders(table.name, stored)
+            return self._read_stored(table.name, stored)
         if self._in_source(table):
             return self._inherited[table]
+        if required:
+            raise MissingTableError(f"{self.root} has no table {table.name}")
         if not table.fields:
             raise KeyError(f"{self.root} has no table {table.name}")
         nulls = (f"CAST(NULL AS {column.type}) AS {column.name}" for column in table.fields)
         return self.spark.range(0).selectExpr(*nulls).limit(0)
 
-    def _read_folders(self, name: str, stored: _Stored) -> DataFrame:
-        reader = self.spark.read.schema(StructType.fromJson(stored.schema)).option("basePath", f"{self.root}/{name}")
-        return reader.parquet(*(f"{self.root}/{name}/{folder}" for folder in stored.folders)).drop("write")
+    def _read_stored(self, name: str, stored: _Stored, with_file: bool = False) -> DataFrame:
+        schema, partitioning = StructType.fromJson(stored.schema), stored.layout(name).partitioning
+        columns = [*schema.names, *([f"_metadata.file_path AS {_FILE}"] if with_file else [])]
+        borrowed = [path for path in stored.paths if _is_borrowed(path)]
+        own = [f"{self.root}/{name}/{path}" for path in stored.paths if not _is_borrowed(path)]
+        parts = []
+        if own or not borrowed:
+            reader = self.spark.read.schema(schema).option("basePath", f"{self.root}/{name}")
+            parts.append(reader.parquet(*own).selectExpr(*columns))
+        if borrowed:
+            rows = self.spark.read.schema(schema).parquet(*borrowed).selectExpr(*columns)
+            derived = {partitioning.column: F.expr(partitioning.expression)} if partitioning else {}
+            parts.append(rows.withColumns(derived))
+        return union_all(parts)
 
     def _write(self, write: _Write) -> _Stored:
         table, folder = write.table, f"write=w{uuid.uuid4().hex}"
         path = f"{self.root}/{table.name}/{folder}"
         rows = write.rows.select(table.columns) if table.fields else write.rows
-        if table.partitioning is None:
-            rows.write.parquet(path)
-            return _Stored([folder], rows.schema.jsonValue())
-        # Sorting within tasks, not shuffling by partition, keeps a large partition spread over all of them.
-        column = table.partitioning.column
-        rows = rows.withColumn(column, F.expr(table.partitioning.expression))
-        rows.sortWithinPartitions(column, *table.sorted_by).write.partitionBy(column).parquet(path)
-        folders = [f"{folder}/{name}" for name in Folder(self.spark, path).names() if name.startswith(f"{column}=")]
-        return _Stored(folders, rows.schema.jsonValue(), asdict(table.partitioning))
+        by, options = [], {"maxRecordsPerFile": _ROWS_PER_FILE}
+        if table.partitioning:
+            by = [table.partitioning.column]
+            rows = rows.withColumn(*by, F.expr(table.partitioning.expression))
+        if table.clustered_by:
+            rows = rows.orderBy(*by, table.clustered_by)
+            options["parquet.page.row.count.limit"] = _CLUSTERED_ROWS_PER_PAGE
+        elif by:
+            # Sorting within tasks, not shuffling by partition, keeps a large partition spread over all of them.
+            rows = rows.sortWithinPartitions(*by, *table.sorted_by)
+        rows.write.options(**options).partitionBy(by).parquet(path)
+        paths = [folder + child.removeprefix(path) for child in self._data_below(path)] if by else [folder]
+        partitioning = table.partitioning and asdict(table.partitioning)
+        return _Stored(paths, rows.schema.jsonValue(), partitioning, table.clustered_by)
 
 
 class Transaction:
@@ -229,38 +329,39 @@ class Transaction:
         """Record how far `job` has come, atomically with its output."""
         self.progress[job] = marker
 
+    def mark_current(self, derived: Table) -> None:
+        """Record that `derived` agrees with the tables as this transaction leaves them."""
+        self.mark(derived.name, self.warehouse.version + 1)
+
     def replace(self, table: Table, rows: DataFrame) -> None:
-        self.writes.append(_Write(table, rows, self.warehouse.folders(table)))
+        self.writes.append(_Write(table, rows, supersedes=None))
 
     def append(self, table: Table, rows: DataFrame) -> None:
-        if self.warehouse.inherits(table) and not any(write.table == table for write in self.writes):
-            self.replace(table, self.warehouse.read(table))
+        """Add `rows` as new files. No stored row is copied."""
         self.writes.append(_Write(table, rows))
 
     def replace_partitions(self, table: Table, rows: DataFrame, partitions: list[int]) -> None:
-        """Make `rows` the whole content of `partitions`, leaving the files of all others alone."""
-        if self.warehouse.inherits(table):
+        """Make `rows` the whole content of `partitions`, leaving the folders of all others alone."""
+        paths, names = self.warehouse.paths(table), {f"{table.partitioning.column}={value}" for value in partitions}
+        if borrowed := set(filter(_is_borrowed, paths)):
             in_others = ~F.expr(table.partitioning.expression).isin(partitions)
-            self.replace(table, self.warehouse.read(table).where(in_others))
-        endings = tuple(f"/{table.partitioning.column}={value}" for value in partitions)
-        superseded = {folder for folder in self.warehouse.folders(table) if folder.endswith(endings)}
-        self.writes.append(_Write(table, rows, superseded))
+            self.writes.append(_Write(table, self.warehouse.read_paths(table, borrowed).where(in_others), borrowed))
+        self.writes.append(_Write(table, rows, {path for path in paths - borrowed if path.split("/")[1] in names}))
 
     def rewrite(self, table: Table, touched: DataFrame, edit: Callable[[DataFrame], DataFrame]) -> None:
-        """Pass the stored rows through `edit`, but only in the partitions where `touched` has rows."""
-        if table.partitioning is None or not self.warehouse.holds(table):
-            self.replace(table, edit(self.warehouse.read(table)))
-        elif partitions := partitions_of(table, touched):
-            self.replace_partitions(table, edit(self.warehouse.read(table, partitions)), partitions)
+        """Pass the stored rows through `edit`, but only in the files that hold a key of `touched`."""
+        if files := self.warehouse.files_holding(table, touched):
+            self.writes.append(_Write(table, edit(self.warehouse.read_paths(table, files)), files))
 
     def upsert(self, table: Table, rows: DataFrame, scope: DataFrame | None = None) -> None:
         """Insert or replace `rows` by key. Stored rows whose key is in `scope` but not in `rows` are deleted."""
         scope, key = rows if scope is None else scope, list(table.key)
-
-        def edit(stored: DataFrame) -> DataFrame:
-            return stored.join(scope.select(key), key, "left_anti").unionByName(rows.select(stored.columns))
-
-        self.rewrite(table, scope, edit)
+        if files := self.warehouse.files_holding(table, scope):
+            others = self.warehouse.read_paths(table, files).join(scope.select(key), key, "left_anti")
+            rows = rows.select(self.warehouse.read(table).columns).unionByName(others)
+        elif self.warehouse.holds(table):
+            rows = rows.select(self.warehouse.read(table).columns)
+        self.writes.append(_Write(table, rows, files))
 
 
 def partitions_of(table: Table, rows: DataFrame) -> list[int]:

@@ -18,6 +18,7 @@ _ARROW_TYPES = {
     "date": pa.date32(),
     "timestamp_ntz": pa.timestamp("us"),
     **{f"decimal({precision},2)": pa.decimal128(precision, 2) for precision in (5, 10, 12)},
+    "decimal(16,3)": pa.decimal128(16, 3),
 }
 
 
@@ -30,14 +31,14 @@ def _typed(value, sql_type):
     return parse(value) if parse and isinstance(value, str) else value
 
 
-def write_rows(path, table, rows):
+def write_rows(path, table, rows, rows_per_group=None):
     """Write dicts as one Parquet file. Dates, times and amounts may be text; omitted columns are null."""
     columns = {
         field.name: pa.array([_typed(row.get(field.name), field.type) for row in rows], _ARROW_TYPES[field.type])
         for field in table.fields
     }
     Path(path).parent.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.table(columns), path)
+    pq.write_table(pa.table(columns), path, rows_per_group)
 
 
 def write_book(folder, **rows):
@@ -154,9 +155,9 @@ class _Dice(random.Random):
 
 
 def awkward_book(seed):
-    """Rows for all twelve tables, drawn from so few values that ties, nulls, orphans and hot keys abound."""
+    """Rows for all sixteen tables, drawn from so few values that ties, nulls, orphans and hot keys abound."""
     dice = _Dice(seed)
-    return {**_awkward_tables(dice), **_awkward_feeds(dice)}
+    return {**_awkward_tables(dice), **_awkward_feeds(dice), **_awkward_typed_feeds(dice)}
 
 
 def _awkward_tables(dice):
@@ -330,3 +331,33 @@ def _awkward_feeds(dice):
         ],
     }
     return {name: dice.redelivered(messages) for name, messages in feeds.items()}
+
+
+def _awkward_typed_feeds(dice):
+    makers = {
+        "new_customers": lambda: {
+            "full_name": dice.mostly("New Holder", None, "", "n" * 101),
+            "dob": dice.mostly("1990-02-03", None),
+            "gender": dice.mostly(dice.pick("F", "other"), None, "", " M"),
+            "email": dice.pick(dice.email(), f"New{dice.randrange(9)}@mail.example"),
+        },
+        "new_adjusters": lambda: {
+            "full_name": dice.mostly(" Padded ", None),
+            "specialization": dice.pick("Auto", "GENERAL", None, "Boat"),
+        },
+        "new_claims": lambda: claim(
+            dice.mostly(dice.skewed_id(30), None),
+            dice.mostly(dice.skewed_id(150), None),
+            dice.mostly(dice.pick(dice.day(), "2025-07-01"), None),
+            adjuster_id=dice.pick(None, dice.skewed_id(9)),
+            claim_amount=dice.mostly(dice.pick("1.005", "-1.005", "9999999999.994"), None, "9999999999.995"),
+            status=dice.status(),
+        ),
+        "new_fraud_flags": lambda: {
+            "claim_id": dice.mostly(dice.skewed_id(9999), None),
+            "flag_reason": dice.mostly("odd", "", "r" * 256),
+            "risk_score": dice.pick(None, "-0.005", "999.994", "999.995"),
+        },
+    }
+    envelopes = [{"insert_id": number, "sent_at": "2025-07-01"} for number in range(1, 91)]
+    return {name: dice.redelivered([make() | envelope for envelope in envelopes]) for name, make in makers.items()}

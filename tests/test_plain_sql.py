@@ -14,6 +14,8 @@ EXACT_QUERIES = {
     for area in AREAS
     if area not in ("plans.estimates", "models")
     for name, query in area_queries(area).items()
+    # These two report on the files that they write, which test_exports.py reads.
+    if name not in ("dashboard_csv_export", "ordered_report_pack")
 }
 
 

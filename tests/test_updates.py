@@ -16,7 +16,13 @@ from claimlens.jobs.merges import (
     merge_claim_changes,
     merge_flag_reviews,
 )
-from claimlens.jobs.publishing import CUSTOMER_360, publication_report, publish_reporting, refresh_customer_view
+from claimlens.jobs.publishing import (
+    CUSTOMER_360,
+    publication_report,
+    publish_reporting,
+    refresh_customer_view,
+    store_customer_view,
+)
 from claimlens.plans.views.customers import customer_360
 from claimlens.schema import AUDIT_LOG, CLAIMS
 from tests.books import change, claim, customer, policy, submission
@@ -103,6 +109,23 @@ def test_a_refreshed_customer_view_equals_a_rebuild(spark, awkward_dir, tmp_path
     assert_same_rows(warehouse.read(CUSTOMER_360), customer_360(warehouse.tables))
 
 
+def test_a_refresh_keeps_untouched_files_despite_unrelated_commits(warehouse_on, book, monkeypatch):
+    monkeypatch.setattr("claimlens.sources.warehouse._ROWS_PER_FILE", 10)
+    warehouse = warehouse_on(
+        customers=[customer(number) for number in range(40)],
+        policies=[policy(1)],
+        claims=[claim(1)],
+        claim_changes=[change(1, 1, "2025-07-02", "Approved", approved_amount=70)],
+    )
+    store_customer_view(warehouse)
+    before = set(warehouse.read(CUSTOMER_360).inputFiles())
+    with warehouse.transaction() as transaction:
+        transaction.append(AUDIT_LOG, book(audit_log=[{"log_id": 1}]).audit_log)
+    assert refresh_customer_view(warehouse, warehouse.tables.claim_changes).count() == 1
+    assert len(before) == 4 and len(before & set(warehouse.read(CUSTOMER_360).inputFiles())) == 3
+    assert_same_rows(warehouse.read(CUSTOMER_360), customer_360(warehouse.tables))
+
+
 def test_publishing_again_replaces_the_whole_set(spark, book, tmp_path, stop_before_commit):
     def with_claims(count):
         claims = [claim(number, status="Fraud Suspected") for number in range(count)]

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from claimlens import Warehouse, open_tables
 from claimlens.errors import ConcurrentCommitError
+from claimlens.jobs.fraud_check import mark_suspected
 from claimlens.jobs.load import write_claims_by_year
 from claimlens.schema import CLAIMS, CUSTOMERS, Table
 from claimlens.sources.scratch import materialize, scratch_scope, shared_folder
-from tests.books import claim, customer
+from tests.books import claim, customer, write_book
 from tests.compare import assert_same_rows, sorted_values
 
 THREE_YEARS = [claim(1, 1, "2022-12-31"), claim(2, 1, "2023-01-01"), claim(3, 1, "2024-05-05")]
@@ -98,14 +99,38 @@ def test_an_upsert_inserts_updates_and_deletes_within_touched_partitions(warehou
     assert files_of(warehouse, 2022) == untouched
 
 
+def test_an_append_copies_no_stored_row(spark, tmp_path, book):
+    source = write_book(tmp_path / "odd name %41", claims=THREE_YEARS)
+    warehouse = Warehouse(spark, tmp_path / "target", source)
+    with warehouse.transaction() as transaction:
+        transaction.append(CLAIMS, book(claims=[claim(4, 1, "2023-02-02")]).claims)
+    assert sorted_values(spark.read.parquet(f"{warehouse.root}/claims"), "claim_id") == [(4,)]
+    assert sorted_values(warehouse.read(CLAIMS, [2023]), "claim_id") == [(2,), (4,)]
+
+
+@pytest.mark.parametrize("inherited", [False, True])
+def test_an_update_rewrites_only_the_file_that_holds_its_row(spark, tmp_path, book, inherited):
+    warehouse = Warehouse(spark, tmp_path / "odd name %41")
+    write_claims_by_year(warehouse, book(claims=[claim(number) for number in range(9)]).claims.repartition(3))
+    if inherited:
+        warehouse = Warehouse(spark, tmp_path / "second", warehouse.root)
+    before, one = set(warehouse.read(CLAIMS).inputFiles()), book(claims=[claim(5)]).claims
+    for _ in range(2):
+        with warehouse.transaction() as transaction:
+            transaction.rewrite(CLAIMS, one, lambda rows: mark_suspected(rows, one))
+    assert len(before) == 3 and len(before & set(warehouse.read(CLAIMS).inputFiles())) == 2
+    statuses = [(number, "Fraud Suspected" if number == 5 else "Pending") for number in range(9)]
+    assert sorted_values(open_tables(spark, warehouse.root).claims, "claim_id", "status") == statuses
+
+
 def test_compaction_keeps_the_rows_and_reports_the_folders_left_over(warehouse_on, book):
     warehouse, claims = warehouse_on(), book(claims=THREE_YEARS).claims
     for number in (1, 2, 3):
         with warehouse.transaction() as transaction:
             transaction.append(CLAIMS, claims.where(F.col("claim_id") == number))
-    appended = warehouse.folders(CLAIMS)
+    appended = warehouse.paths(CLAIMS)
     warehouse.compact(small_bytes=1)
-    assert warehouse.folders(CLAIMS) == appended
+    assert warehouse.paths(CLAIMS) == appended
     warehouse.compact()
     assert_same_rows(warehouse.read(CLAIMS, [2022, 2023, 2024]), claims)
     written = {str(path) for path in Path(warehouse.root, "claims").iterdir()}

@@ -14,12 +14,15 @@ from claimlens.jobs.merges import CHANGES
 from claimlens.jobs.rows import unseen
 from claimlens.operators.frames import union_all
 from claimlens.operators.ordered import max_before, scan_groups
-from claimlens.schema import BY_CLAIM_YEAR, CLAIM_CHANGES, CLAIMS, FRAUD_SUSPECTED, Table, plain_fields
+from claimlens.operators.pruning import near_keys
+from claimlens.schema import CLAIM_CHANGES, CLAIMS, FRAUD_SUSPECTED, Table, plain_fields
 from claimlens.sources.scratch import materialize
 from claimlens.sources.warehouse import Transaction, Warehouse
 from claimlens.streaming.runner import start_stream
 
-_RECEIVED_CHANGES = replace(CLAIM_CHANGES, name="received_changes")
+# The audit's state: the ids seen, and of each batch the latest change per claim.
+_RECEIVED_CHANGES = Table("received_changes", fields=CLAIM_CHANGES.pick("change_id"), clustered_by="change_id")
+_LATEST_CHANGES = replace(CLAIM_CHANGES, name="latest_changes", clustered_by="claim_id")
 _NEW_VALUES = ("new_status", "new_approved_amount", "new_resolution_date")
 LATE_CHANGES = Table(
     "late_changes",
@@ -31,7 +34,7 @@ SUSPECTED_CLAIMS = Table(
     CLAIMS.key,
     CLAIMS.pick(*CLAIMS.key, "policy_id", "claim_amount")
     + plain_fields(stored_status="string", last_change_id="bigint", last_changed_at="timestamp_ntz"),
-    BY_CLAIM_YEAR,
+    clustered_by="claim_id",
 )
 
 
@@ -45,20 +48,21 @@ def stream_audit(
     """
 
     def audit(transaction: Transaction, batch: DataFrame) -> None:
-        received = warehouse.read(_RECEIVED_CHANGES)
-        new = unseen(batch, received, "change_id")
+        new = materialize(unseen(batch, near_keys(warehouse.read(_RECEIVED_CHANGES), batch, "change_id"), "change_id"))
         # The latest change to have arrived before is the last one applied, whether in this batch or an earlier one.
-        in_batch = scan_groups(new, "claim_id", ["change_id"], {"previous": max_before(CHANGES.version())}, probe=batch)
+        in_batch = scan_groups(new, "claim_id", ["change_id"], {"previous": max_before(CHANGES.version())})
         in_turn = (
-            CHANGES.with_latest_of(received, in_batch, probe=batch)
+            CHANGES.with_latest_of(warehouse.read(_LATEST_CHANGES), in_batch, probe=new)
             .withColumn("previous", F.greatest("previous", "latest"))
             .withColumn("is_late", F.coalesce(F.col("previous.changed_at") > F.col("changed_at"), F.lit(False)))
             .drop("latest")
         )
-        updates = materialize(with_old_and_new(in_turn, claims, batch).where(F.col("is_late") | changes_status()))
+        updates = with_old_and_new(in_turn, near_keys(claims, new, "claim_id"), probe=new)
+        updates = materialize(updates.where(F.col("is_late") | changes_status()))
         log_status_changes(transaction, updates.where(~F.col("is_late")), run_at=None)
         transaction.append(LATE_CHANGES, updates.where("is_late"))
         transaction.append(_RECEIVED_CHANGES, new)
+        transaction.append(_LATEST_CHANGES, CHANGES.latest(new).select("claim_id", "latest.*"))
 
     return start_stream(changes, warehouse, "audit", audit, every)
 
@@ -88,8 +92,9 @@ def stream_investigation_queue(
     def update_queue(transaction: Transaction, batch: DataFrame) -> None:
         # The aggregate's state is saved only once the batch has been read to its end, which a join may not do.
         latest = materialize(batch)
+        nearby = near_keys(claims, latest, "claim_id")
         changed = materialize(
-            claims.join(latest, "claim_id").select(
+            nearby.join(latest, "claim_id").select(
                 *shown,
                 F.col("latest.change_id").alias("last_change_id"),
                 F.col("latest.changed_at").alias("last_changed_at"),

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import replace
 from datetime import datetime
 from functools import partial
 
@@ -16,13 +17,22 @@ from claimlens.functions.numbers import TOTAL
 from claimlens.jobs.fraud_check import mark_suspected, record_flags
 from claimlens.operators.frames import union_all
 from claimlens.operators.joins import sharing_keys
-from claimlens.plans.fraud.rules import DEFAULT_RULES, FraudRules, scoring_candidates
+from claimlens.operators.pruning import near_keys
+from claimlens.plans.fraud.rules import DEFAULT_RULES, FraudRules, is_open
 from claimlens.plans.links import attach_policy
-from claimlens.schema import CLAIMS, Table, plain_fields
-from claimlens.sources.tables import Tables
+from claimlens.schema import CLAIMS, POLICIES, Table, plain_fields
+from claimlens.sources.scratch import materialize
 from claimlens.sources.warehouse import Transaction, Warehouse
 from claimlens.streaming.runner import start_stream
 
+_CLAIMS_BY_ID = replace(CLAIMS, clustered_by="claim_id")
+# The fraud check's state: each batch's claims per policy, and the open claims that a higher count would flag.
+_CLAIM_COUNTS = Table(
+    "claim_counts", fields=plain_fields(policy_id="bigint", claim_count="bigint"), clustered_by="policy_id"
+)
+_AT_RISK = Table(
+    "claims_at_risk", ("policy_id", *CLAIMS.key), CLAIMS.pick("policy_id", *CLAIMS.key), clustered_by="policy_id"
+)
 MONTHLY_KPIS = Table(
     "monthly_kpis",
     key=("month", "policy_type"),
@@ -49,17 +59,51 @@ def incremental_fraud_check(
 ) -> StreamingQuery:
     """Add arriving claims, which must be new, to the warehouse and run the fraud check on their policies.
 
-    A new claim can push a policy over the claim limit, so its earlier open claims are scored again too.
-    `clock` gives the time to stamp on a batch's flags and audit entries.
+    A new claim can push a policy over the claim limit, which may flag its earlier open claims too. A batch finds
+    those, and the policy's count, in two small tables instead of among all claims. The tables are rebuilt if another
+    job has changed claims or policies, or the rules differ. `clock` gives the time to stamp on a batch's flags.
     """
 
+    def terms_of(rows: DataFrame) -> DataFrame:
+        return near_keys(policies.select("policy_id", "coverage_amount", "start_date"), rows, "policy_id")
+
+    def counts_of(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("policy_id").agg(F.count("*").alias("claim_count"))
+
+    def at_risk(candidates: DataFrame) -> DataFrame:
+        return rules.flag(candidates.withColumn("claim_count", F.lit(rules.min_claims)))
+
+    def state(transaction: Transaction) -> tuple[DataFrame, DataFrame]:
+        stale = warehouse.changed_since(warehouse.progress(_CLAIM_COUNTS.name), CLAIMS, POLICIES)
+        if warehouse.paths(CLAIMS) and (stale or warehouse.progress(_AT_RISK.name) != repr(rules)):
+            stored = warehouse.read(CLAIMS)
+            with warehouse.transaction() as rebuild:
+                rebuild.replace(_CLAIM_COUNTS, counts_of(stored))
+                rebuild.replace(_AT_RISK, at_risk(attach_policy(stored.where(is_open()), terms_of(stored))))
+        transaction.mark_current(_CLAIM_COUNTS)
+        transaction.mark(_AT_RISK.name, repr(rules))
+        return warehouse.read(_CLAIM_COUNTS), warehouse.read(_AT_RISK)
+
     def check(transaction: Transaction, batch: DataFrame) -> None:
-        earlier = sharing_keys(warehouse.read(CLAIMS), batch, "policy_id", spread_by="claim_id")
-        history = union_all([batch, earlier.withColumn("is_earlier", F.lit(True))])
-        flagged = rules.flag(scoring_candidates(Tables.of(claims=history, policies=policies)))
-        flags = record_flags(transaction, flagged.withColumn("flagged_at", timestamp(clock())))
-        transaction.rewrite(CLAIMS, flags.where("is_earlier"), partial(mark_suspected, flagged=flags))
-        transaction.append(CLAIMS, mark_suspected(batch, flags))
+        counts, waiting = (
+            sharing_keys(near_keys(table, batch, "policy_id"), batch, "policy_id", spread_by=table.columns)
+            for table in state(transaction)
+        )
+        history = batch.withColumn("is_earlier", F.lit(False))
+        if warehouse.holds(_AT_RISK):
+            waiting = materialize(waiting.select(*CLAIMS.key))
+            earlier = near_keys(warehouse.read(CLAIMS), waiting, "claim_id").join(waiting, list(CLAIMS.key), "left_semi")
+            history = history.unionByName(earlier.withColumn("is_earlier", F.lit(True)))
+        totals = counts.unionByName(counts_of(batch)).groupBy("policy_id").agg(F.sum("claim_count").alias("claim_count"))
+        terms = terms_of(batch).join(totals, "policy_id")
+        candidates = materialize(attach_policy(history.where(is_open()).drop("description"), terms))
+
+        flags = record_flags(transaction, rules.flag(candidates).withColumn("flagged_at", timestamp(clock())))
+        transaction.rewrite(_CLAIMS_BY_ID, flags.where("is_earlier"), partial(mark_suspected, flagged=flags))
+        transaction.append(_CLAIMS_BY_ID, mark_suspected(batch, flags))
+        transaction.append(_CLAIM_COUNTS, counts_of(batch))
+        spared = candidates.where(~F.col("is_earlier")).join(flags, list(CLAIMS.key), "left_anti")
+        transaction.upsert(_AT_RISK, at_risk(spared), scope=flags.where("is_earlier"))
 
     return start_stream(claims, warehouse, "fraud_check", check, every)
 

@@ -13,6 +13,7 @@ from claimlens.jobs.rows import unseen
 from claimlens.operators.frames import union_all
 from claimlens.operators.joins import sharing_keys
 from claimlens.operators.ordered import min_before, scan_groups
+from claimlens.operators.pruning import near_keys
 from claimlens.schema import CLAIM_SUBMISSIONS, DECIDED_STATUSES, Partitioning, Table, plain_fields
 from claimlens.sources.scratch import materialize
 from claimlens.sources.warehouse import Transaction, Warehouse
@@ -44,8 +45,10 @@ VELOCITY_ALERTS = Table(
 
 _SUBMITTED = CLAIM_SUBMISSIONS.pick("submission_id", "claim_id", "sent_at")
 _DECIDED = plain_fields(change_id="bigint", decided_at="timestamp_ntz", decision="string")
-_DECISIONS = Table("decisions", fields=plain_fields(claim_id="bigint") + _DECIDED)
-FIRST_DECISIONS = Table("first_decisions", ("submission_id",), _SUBMITTED + _DECIDED, _by_month("sent_at"))
+_DECISIONS = Table("decisions", fields=plain_fields(claim_id="bigint") + _DECIDED, clustered_by="claim_id")
+FIRST_DECISIONS = Table(
+    "first_decisions", ("claim_id", "submission_id"), _SUBMITTED + _DECIDED, clustered_by="claim_id"
+)
 
 
 def admissions(warehouse: Warehouse) -> DataFrame:
@@ -137,9 +140,10 @@ def stream_first_decision(
     def match(transaction: Transaction, batch: DataFrame) -> None:
         new_submissions = batch.select(submission_columns).dropna()
         new_decisions = batch.select(_DECISIONS.columns).dropna()
-        listed = warehouse.read(FIRST_DECISIONS).select(submission_columns)
+        listed = near_keys(warehouse.read(FIRST_DECISIONS).select(submission_columns), new_decisions, "claim_id")
         reopened = sharing_keys(listed, new_decisions, "claim_id", spread_by="submission_id")
-        known = sharing_keys(warehouse.read(_DECISIONS), batch, "claim_id", spread_by="change_id")
+        nearby = near_keys(warehouse.read(_DECISIONS), batch, "claim_id")
+        known = sharing_keys(nearby, batch, "claim_id", spread_by="change_id")
         matches = first_decisions(
             new_submissions.unionByName(reopened).distinct(), new_decisions.unionByName(known).distinct(), within
         )

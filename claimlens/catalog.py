@@ -6,13 +6,12 @@ import importlib
 import inspect
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
+from typing import get_args, get_type_hints
 
 from pyspark.sql import DataFrame, SparkSession
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-_PARSERS = {int: int, date: date.fromisoformat, datetime: datetime.fromisoformat}
-
 AREAS = (
     "plans.analytics",
     "plans.views",
@@ -40,17 +39,31 @@ def all_queries() -> dict[str, Query]:
     return {name: query for area in AREAS for name, query in area_queries(area).items()}
 
 
-def parameters(query: Query) -> dict[str, int | date]:
+def _boolean(text: str) -> bool:
+    if text.lower() not in ("true", "false"):
+        raise ValueError(f"Expected true or false, not {text}")
+    return text.lower() == "true"
+
+
+_PARSERS = {bool: _boolean, int: int, float: float, str: str, date: date.fromisoformat, datetime: datetime.fromisoformat}
+
+
+def _parsers(query: Query) -> dict[str, Callable[[str], object]]:
+    hints, (_, _, *optional) = get_type_hints(query), inspect.signature(query).parameters
+    kinds = {name: (get_args(hints[name]) or [hints[name]])[0] for name in optional}
+    return {name: _PARSERS[kind] for name, kind in kinds.items() if kind in _PARSERS}
+
+
+def parameters(query: Query) -> dict[str, object]:
     """The query's optional parameters that can be given as text, with their defaults."""
-    declared = inspect.signature(query).parameters.values()
-    return {parameter.name: parameter.default for parameter in declared if type(parameter.default) in _PARSERS}
+    return {name: inspect.signature(query).parameters[name].default for name in _parsers(query)}
 
 
-def parse_arguments(query: Query, assignments: Sequence[str]) -> dict[str, int | date]:
+def parse_arguments(query: Query, assignments: Sequence[str]) -> dict[str, object]:
     """Keyword arguments for the query from `parameter=value` texts."""
-    defaults, arguments = parameters(query), {}
+    parsers, arguments = _parsers(query), {}
     for name, _, text in (assignment.partition("=") for assignment in assignments):
-        if name not in defaults:
+        if name not in parsers:
             raise ValueError(f"{query.__name__} has no parameter {name}")
-        arguments[name] = _PARSERS[type(defaults[name])](text)
+        arguments[name] = parsers[name](text)
     return arguments

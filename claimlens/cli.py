@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from claimlens import catalog, schema
 from claimlens.errors import ConcurrentCommitError
-from claimlens.jobs import cycle, deletes, fraud_check, inserts, load, merges, publishing
+from claimlens.jobs import appends, cycle, deletes, exports, fraud_check, inserts, load, merges, publishing, upkeep
 from claimlens.plans.analytics.periods import claims_summary
 from claimlens.plans.fraud.rules import FraudRules
-from claimlens.plans.views.temp_views import create_temp_views
+from claimlens.plans.views.temp_views import open_views
 from claimlens.session import build_session
 from claimlens.sources.folders import read_stream
 from claimlens.sources.warehouse import Warehouse, open_tables
@@ -23,6 +23,8 @@ from claimlens.streaming import changes, claims, submissions
 
 Handler = Callable[[SparkSession, argparse.Namespace], None]
 
+_STORED = {table.name: table for table in schema.STORED_TABLES}
+_EXPORTS = {"dashboard": exports.export_dashboard, "reports": exports.export_report_pack}
 _INSERTS = {
     "customers": (inserts.insert_customers, schema.CUSTOMER_SIGNUPS),
     "policies": (inserts.insert_policies, schema.POLICY_APPLICATIONS),
@@ -63,10 +65,15 @@ def _show_outcomes(outcomes: DataFrame) -> None:
     outcomes.groupBy("outcome").count().orderBy("outcome").show(truncate=False)
 
 
+def _defaults(query: catalog.Query) -> dict[str, object]:
+    """People read what the command line shows, so reports come in their order unless told otherwise."""
+    return {name: name == "ordered" or default for name, default in catalog.parameters(query).items()}
+
+
 def _report(spark: SparkSession, args: argparse.Namespace) -> None:
     """Show or save one of the reports that `list` names. The data folder is never changed."""
     query = catalog.all_queries()[args.name]
-    _deliver(query(spark, args.data, **catalog.parse_arguments(query, args.arguments)), args)
+    _deliver(query(spark, args.data, **_defaults(query) | catalog.parse_arguments(query, args.arguments)), args)
 
 
 def _summary(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -76,7 +83,7 @@ def _summary(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a Spark SQL query over the stored tables and the three reporting views."""
-    create_temp_views(open_tables(spark, args.data), args.as_of)
+    open_views(spark, args.data, args.as_of)
     _deliver(spark.sql(args.query), args)
 
 
@@ -91,6 +98,27 @@ def _insert(spark: SparkSession, args: argparse.Namespace) -> None:
     _show_outcomes(job(warehouse, warehouse.read(feed), args.at, args.strict))
 
 
+def _append(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Insert typed rows, which have an insert_id and some of the table's columns."""
+    rows = spark.read.parquet(args.rows)
+    _show_outcomes(appends.append_messages(_warehouse(spark, args), _STORED[args.table], rows, args.at, args.strict))
+
+
+def _expire_policies(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Expire the active policies whose term has ended."""
+    print(f"{upkeep.expire_policies(_warehouse(spark, args), args.at.date()).count()} policies expired.")
+
+
+def _assign_adjusters(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Give the open claims without an active adjuster to specialists."""
+    upkeep.assign_adjusters(_warehouse(spark, args)).groupBy("pool").count().orderBy("pool").show()
+
+
+def _export(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write the dashboard's datasets, or the standing reports in order, as plain files below TARGET/current."""
+    _EXPORTS[args.content](open_tables(spark, args.source), args.target, args.at.date(), args.format)
+
+
 def _apply_changes(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge the feed of changes into claims and audit them."""
     warehouse = _warehouse(spark, args)
@@ -192,6 +220,14 @@ def _parser() -> argparse.ArgumentParser:
 
     job("load", _load, "source", "strict")
     job("insert", _insert, "time", "strict").add_argument("table", choices=_INSERTS)
+    append = job("append", _append, "time", "strict")
+    append.add_argument("table", choices=_STORED)
+    append.add_argument("rows", help="a Parquet file or folder")
+    export = job("export", _export, "source", "time")
+    export.add_argument("content", choices=_EXPORTS)
+    export.add_argument("--format", choices=("parquet", "csv"), default="parquet")
+    job("expire-policies", _expire_policies, "time")
+    job("assign-adjusters", _assign_adjusters)
     job("apply-changes", _apply_changes, "time")
     job("apply-reviews", _apply_reviews)
     job("delete", _delete, "strict")
@@ -212,7 +248,7 @@ def _list_reports() -> None:
     for area in catalog.AREAS:
         print(area)
         for name, query in catalog.area_queries(area).items():
-            defaults = (f"[{parameter}={value}]" for parameter, value in catalog.parameters(query).items())
+            defaults = (f"[{parameter}={value}]" for parameter, value in _defaults(query).items())
             print(f"  {name:28}{query.__doc__}", *defaults)
 
 

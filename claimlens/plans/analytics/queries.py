@@ -16,14 +16,14 @@ PERIOD_REPORTS = {
 }
 
 
-def risk_leaderboard(spark: SparkSession, folder: str) -> DataFrame:
+def risk_leaderboard(spark: SparkSession, folder: str, fix_fanout: bool = False, ordered: bool = False) -> DataFrame:
     """Claiming customers ranked by summed flag score."""
-    return rankings.risk_leaderboard(open_tables(spark, folder))
+    return rankings.risk_leaderboard(open_tables(spark, folder), fix_fanout, ordered)
 
 
-def claim_velocity(spark: SparkSession, folder: str) -> DataFrame:
+def claim_velocity(spark: SparkSession, folder: str, ordered: bool = False) -> DataFrame:
     """The days between consecutive claims on each policy."""
-    return sequences.claim_velocity(open_tables(spark, folder))
+    return sequences.claim_velocity(open_tables(spark, folder), ordered)
 
 
 def monthly_trend(spark: SparkSession, folder: str) -> DataFrame:
@@ -31,9 +31,9 @@ def monthly_trend(spark: SparkSession, folder: str) -> DataFrame:
     return periods.monthly_trend(open_tables(spark, folder))
 
 
-def policy_risk_quartiles(spark: SparkSession, folder: str) -> DataFrame:
+def policy_risk_quartiles(spark: SparkSession, folder: str, ordered: bool = False) -> DataFrame:
     """Policies in quartiles by the share of their coverage that was claimed."""
-    return rankings.policy_risk_quartiles(open_tables(spark, folder))
+    return rankings.policy_risk_quartiles(open_tables(spark, folder), ordered)
 
 
 def adjuster_performance(spark: SparkSession, folder: str) -> DataFrame:
@@ -41,9 +41,9 @@ def adjuster_performance(spark: SparkSession, folder: str) -> DataFrame:
     return rankings.adjuster_performance(open_tables(spark, folder))
 
 
-def policy_claim_chains(spark: SparkSession, folder: str, max_depth: int = 3) -> DataFrame:
+def policy_claim_chains(spark: SparkSession, folder: str, max_depth: int = 3, ordered: bool = False) -> DataFrame:
     """The paths from active policies through their claims."""
-    return sequences.policy_claim_chains(open_tables(spark, folder), max_depth)
+    return sequences.policy_claim_chains(open_tables(spark, folder), max_depth, ordered)
 
 
 def claims_summary(spark: SparkSession, folder: str) -> DataFrame:

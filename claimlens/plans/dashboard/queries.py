@@ -74,9 +74,18 @@ def fraud_rate_by_type(spark: SparkSession, folder: str) -> DataFrame:
     return executive_page.fraud_rate_by_type(open_tables(spark, folder))
 
 
-def queue_worklist(spark: SparkSession, folder: str, as_of: date = SNAPSHOT_DATE) -> DataFrame:
-    """The colour-banded worklist under each saved slicer setting."""
-    return investigation_page.queue_worklists(open_tables(spark, folder), as_of, WORKLIST_PRESETS)
+def queue_worklist(
+    spark: SparkSession,
+    folder: str,
+    as_of: date = SNAPSHOT_DATE,
+    review_outcome: str | None = None,
+    policy_type: str | None = None,
+    min_score: float | None = None,
+) -> DataFrame:
+    """The colour-banded worklist under the given slicers, or without any, under each saved setting."""
+    chosen = Slicers(review_outcome, policy_type, min_score)
+    selections = WORKLIST_PRESETS if chosen == Slicers() else {"chosen": chosen}
+    return investigation_page.queue_worklists(open_tables(spark, folder), as_of, selections)
 
 
 def risk_gauge(spark: SparkSession, folder: str) -> DataFrame:

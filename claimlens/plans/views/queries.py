@@ -11,16 +11,18 @@ from claimlens.plans.views import customers, executive, queue
 from claimlens.sources.warehouse import open_tables
 
 
-def executive_dashboard(spark: SparkSession, folder: str) -> DataFrame:
+def executive_dashboard(spark: SparkSession, folder: str, fix_fanout: bool = False) -> DataFrame:
     """Claims, payouts, fraud and premiums per type of active policy."""
-    return executive.executive_dashboard(open_tables(spark, folder))
+    return executive.executive_dashboard(open_tables(spark, folder), fix_fanout=fix_fanout)
 
 
-def investigation_queue(spark: SparkSession, folder: str, as_of: date = SNAPSHOT_DATE) -> DataFrame:
+def investigation_queue(
+    spark: SparkSession, folder: str, as_of: date = SNAPSHOT_DATE, ordered: bool = False
+) -> DataFrame:
     """Suspected claims with their customer, policy, flags, adjuster and age."""
-    return queue.investigation_queue(open_tables(spark, folder), as_of)
+    return queue.investigation_queue(open_tables(spark, folder), as_of, ordered)
 
 
-def customer_360(spark: SparkSession, folder: str) -> DataFrame:
+def customer_360(spark: SparkSession, folder: str, fix_fanout: bool = False) -> DataFrame:
     """Lifetime totals and the risk tier of every customer."""
-    return customers.customer_360(open_tables(spark, folder))
+    return customers.customer_360(open_tables(spark, folder), fix_fanout=fix_fanout)

@@ -2,19 +2,36 @@
 
 from __future__ import annotations
 
+from contextlib import suppress
 from datetime import date
+from functools import partial
+from operator import itemgetter
 
+from pyspark.sql import SparkSession
+
+from claimlens.errors import MissingTableError
 from claimlens.plans.views.customers import customer_360
 from claimlens.plans.views.executive import executive_dashboard
 from claimlens.plans.views.queue import investigation_queue
 from claimlens.schema import STORED_TABLES
-from claimlens.sources.tables import Tables
+from claimlens.sources.warehouse import Warehouse, open_tables
+
 
+def open_views(spark: SparkSession, folder: str, as_of: date) -> None:
+    """Register a folder's tables and the three reporting views in the session. Nothing is stored.
 
-def create_temp_views(tables: Tables, as_of: date) -> None:
-    """Register the six stored tables and the three reporting views in the session. Nothing is stored."""
-    for table in STORED_TABLES:
-        tables[table].createOrReplaceTempView(table.name)
-    executive_dashboard(tables).createOrReplaceTempView("executive_dashboard")
-    investigation_queue(tables, as_of).createOrReplaceTempView("investigation_queue")
-    customer_360(tables).createOrReplaceTempView("customer_360")
+    What a warehouse holds, such as a published view, is read as it is. The other views are computed if the
+    tables that they need are there, and otherwise have no name.
+    """
+    tables, warehouse = open_tables(spark, folder), Warehouse(spark, folder)
+    datasets = {
+        **{table.name: itemgetter(table) for table in STORED_TABLES},
+        "executive_dashboard": executive_dashboard,
+        "investigation_queue": partial(investigation_queue, as_of=as_of),
+        "customer_360": customer_360,
+    }
+    for name in datasets.keys() - warehouse.table_names:
+        spark.catalog.dropTempView(name)
+        with suppress(MissingTableError):
+            datasets[name](tables).createTempView(name)
+    warehouse.create_views()

@@ -1,12 +1,16 @@
 """The command line, from loading to reporting."""
 
+from datetime import date
+
 import pytest
 
 from claimlens import open_tables
 from claimlens.catalog import all_queries
 from claimlens.cli import main
-from tests.books import change, claim, customer, policy, submission, write_book
-from tests.compare import sorted_values
+from claimlens.errors import MissingTableError
+from claimlens.jobs.publishing import dashboard_datasets
+from tests.books import adjuster, change, claim, customer, policy, submission, write_book
+from tests.compare import assert_same_rows, sorted_values
 
 
 @pytest.fixture
@@ -59,3 +63,45 @@ def test_refusals_end_with_a_message_and_a_failure_code(source, tmp_path, capsys
     assert main(["fraud-check", "--target", str(tmp_path / "mistyped")]) == 1
     errors = capsys.readouterr().err
     assert all(text in errors for text in ("Unknown policy.", "Invalid policy_type.", "no warehouse yet"))
+
+
+def test_a_later_session_reads_the_published_set_by_name(spark, source, awkward_dir, tmp_path, monkeypatch):
+    target = str(tmp_path / "published")
+    for folder, day in ((source, "2025-07-01"), (awkward_dir, "2025-07-08")):
+        assert main(["publish", "--source", folder, "--target", target, "--at", day]) == 0
+    monkeypatch.setattr("claimlens.cli.build_session", lambda master: spark.newSession())
+    for table, rows in dashboard_datasets(open_tables(spark, awkward_dir), date(2025, 7, 8)).items():
+        out = str(tmp_path / table.name)
+        assert main(["sql", f"SELECT * FROM {table.name}", "--data", target, "--out", out]) == 0
+        assert_same_rows(spark.read.parquet(out), rows)
+    with pytest.raises(MissingTableError, match="fraud_flags"):
+        all_queries()["customer_360"](spark, target)
+
+
+def test_reports_come_in_order_and_take_options_of_any_type(spark, awkward_dir, capsys):
+    def shown(*arguments):
+        assert main(["report", *arguments, "--data", awkward_dir]) == 0
+        lines = [line.split("|")[1:-1] for line in capsys.readouterr().out.splitlines() if line.startswith("|")]
+        return {name.strip(): [cell.strip() for cell in cells] for name, *cells in zip(*lines)}
+
+    ranks = list(map(int, shown("risk_leaderboard")["risk_rank"]))
+    assert ranks[0] == 1 and ranks == sorted(ranks) and ranks[-1] <= 20
+    worklist = shown("queue_worklist", "policy_type=Home", "min_score=64.5")
+    assert set(worklist["policy_type"]) == {"Home"} and min(map(float, worklist["risk_score"])) >= 64.5
+    for value, code in (("true", 1), ("False", 0), ("perhaps", 1)):
+        assert main(["report", "check_references", f"strict={value}", "--data", awkward_dir]) == code
+
+
+def test_a_typed_adjuster_is_inserted_once_and_takes_on_the_open_claims(spark, source, tmp_path):
+    feed = [adjuster(0, insert_id=1, specialization="general"), adjuster(0, insert_id=2, specialization="Boat")]
+    append = ["append", "adjusters", write_book(tmp_path / "feed", new_adjusters=feed) + "/new_adjusters.parquet"]
+    folders = ["--source", source, "--target", str(tmp_path / "warehouse")]
+    assert main([*append, "--strict", *folders]) == 1
+    for command in (append, append, ["assign-adjusters"], ["expire-policies", "--at", "2024-12-31"]):
+        assert main([*command, *folders]) == 0
+    tables = open_tables(spark, folders[-1])
+    assert sorted_values(tables.adjusters, "adjuster_id", "specialization", "is_active") == [(1, "General", True)]
+    assert sorted_values(tables.claims, "adjuster_id") == [(1,), (1,)]
+    assert sorted_values(tables.policies, "status") == [("Active",)]
+    assert main(["expire-policies", "--at", "2025-01-01", *folders]) == 0
+    assert sorted_values(open_tables(spark, folders[-1]).policies, "status") == [("Expired",)]

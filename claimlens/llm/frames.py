@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from claimlens.operators.frames import Names, unused_name
 from claimlens.operators.joins import lookup
 
+# As a hash table this many ids take about 200 MB.
+MAX_BROADCAST_IDS = 4_000_000
+
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{table}.parquet")
@@ -32,6 +35,14 @@ def attach(rows: DataFrame, table: DataFrame, on: str, *, spread_by: Names) -> D
     return lookup(keyed_rows, table.select(F.struct(on).alias(key), *added), key, "left", spread_by=spread_by).drop(key)
 
 
+def filter_by_ids(rows: DataFrame, ids: DataFrame, how: str, max_broadcast: int = MAX_BROADCAST_IDS) -> DataFrame:
+    """A `left_semi` or `left_anti` join of wide rows with a stored column of distinct integer ids.
+
+    The ids are counted, and broadcast if they are few enough, which spares the rows a shuffle.
+    """
+    return rows.join(F.broadcast(ids) if ids.count() <= max_broadcast else ids, ids.columns, how)
+
+
 def one_row_per_id(rows: DataFrame, key: str, prefer: str) -> DataFrame:
     """The rows with an id. Of those that share one, a row with the greatest `prefer` stays.
 

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimlens.llm.columns import or_empty
-from claimlens.llm.frames import one_row_per_id
+from claimlens.llm.frames import MAX_BROADCAST_IDS, filter_by_ids, one_row_per_id
 from claimlens.llm.jaccard.frequencies import shared_tokens
 from claimlens.llm.jaccard.signatures import signatures
 from claimlens.llm.jaccard.similarity import Similarity
@@ -44,6 +44,7 @@ class Limits:
     postings_per_task: int = 1 << 20
     documents_per_block: int = 512
     shingles_per_block: int = 1 << 18
+    broadcast_ids: int = MAX_BROADCAST_IDS
 
     def blocks(self) -> Column:
         """As an aggregate, the number of blocks that a group of documents fills."""
@@ -129,7 +130,8 @@ def _stray_tiles(members: DataFrame, large: DataFrame, labels: DataFrame, limits
 
 def _components(members: DataFrame, texts: DataFrame, similarity: Similarity, limits: Limits) -> DataFrame:
     """`node` and `component` for every document with a link."""
-    texts = materialize(texts.join(members.select("doc_id").distinct(), "doc_id", "left_semi"))
+    candidates = materialize(members.select("doc_id").distinct())
+    texts = materialize(filter_by_ids(texts, candidates, "left_semi", limits.broadcast_ids))
     large = materialize(members.groupBy("hub").agg(limits.blocks().alias("blocks")).where(F.col("blocks") > 1))
     labels = connected_components(materialize(verify_tiles(_home_tiles(members, large), texts, similarity)))
     if large.isEmpty():
@@ -178,4 +180,4 @@ def drop_near_duplicates(
     """One row, with all its columns, for each of the `near_duplicate_groups`: that with the smallest id."""
     docs = one_row_per_id(docs, "doc_id", prefer="text")
     copies = _groups(docs, similarity, limits).where(F.col("doc_id") != F.col("component_id"))
-    return docs.join(materialize(copies.select("doc_id")), "doc_id", "left_anti")
+    return filter_by_ids(docs, materialize(copies.select("doc_id")), "left_anti", limits.broadcast_ids)

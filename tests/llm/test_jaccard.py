@@ -12,7 +12,7 @@ from claimlens.llm.jaccard.signatures import prefix_signatures
 from tests.compare import sorted_values
 from tests.llm.samples import documents, prose, with_clashing_columns
 
-TINY_TASKS = Limits(postings_per_task=400, documents_per_block=8)
+TINY_TASKS = Limits(postings_per_task=400, documents_per_block=8, broadcast_ids=0)
 
 
 def brute_force(texts, width=5, percent=80):

@@ -134,7 +134,8 @@ class _Composer:
             columns = ["<table><tr>", *(f"<td>{column}</td>" for column in columns), "</tr></table>"]
         elif self._maybe(0.4):
             misleading = self._style != "bare" and "<h1>" in centre and self._maybe(0.4)
-            columns = [f'<div class="{self._random.choice(("has-sidebar", "content")) * misleading}">', *columns, "</div>"]
+            name = self._random.choice(("has-sidebar", "content")) * misleading
+            columns = [f'<div class="{name}">', *columns, "</div>"]
 
         logo = self._random.choice(("<div>{}</div>", "<h1>{}</h1>" if self._style != "bare" else "{}"))
         masthead = logo.format(self._link()) + self._note(10) * self._maybe(0.4) + self._links() * self._maybe(0.5)

@@ -45,7 +45,14 @@ def _boolean(text: str) -> bool:
     return text.lower() == "true"
 
 
-_PARSERS = {bool: _boolean, int: int, float: float, str: str, date: date.fromisoformat, datetime: datetime.fromisoformat}
+_PARSERS = {
+    bool: _boolean,
+    int: int,
+    float: float,
+    str: str,
+    date: date.fromisoformat,
+    datetime: datetime.fromisoformat,
+}
 
 
 def _parsers(query: Query) -> dict[str, Callable[[str], object]]:

@@ -49,7 +49,7 @@ def _generates_keys(table: Table, messages: DataFrame) -> bool:
 
 
 def _refuse(rows: DataFrame, refusal: Column, reason: str | None = None) -> DataFrame:
-    """Apply a further test to the rows that have passed so far. Without a `reason`, the refusal's usual one is given."""
+    """Apply a further test to the rows that have passed so far. `reason` defaults to the refusal's usual one."""
     fails_now = F.col("refusal").isNull() & refusal.isNotNull()
     given = F.when(fails_now, reason).otherwise(F.col("reason"))
     return rows.withColumns({"refusal": F.coalesce("refusal", refusal), "reason": given})

@@ -41,7 +41,9 @@ def connected_components(edges: DataFrame, edges_per_block: int = EDGES_PER_BLOC
     return _label_by_contraction(edges, edges_per_block, finish)
 
 
-def _label_by_contraction(edges: DataFrame, edges_per_block: int, finish: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def _label_by_contraction(
+    edges: DataFrame, edges_per_block: int, finish: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
     """Contract the graph to one block, have `finish` give its nodes a `component`, and hand that down."""
     moves: list[DataFrame] = []
     while (blocks := math.ceil(edges.count() / edges_per_block)) > 1:

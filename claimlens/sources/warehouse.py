@@ -185,7 +185,7 @@ class Warehouse:
         return rows.drop(table.partitioning.column)
 
     def files_holding(self, table: Table, keys: DataFrame) -> set[str]:
-        """The files with a row that agrees with one of `keys` in the key columns that those have, the first at least."""
+        """The files with a row that `keys` names. These have the table's first key column, and perhaps more."""
         if not (paths := self.paths(table)):
             return set()
         key = [name for name in table.key if name in keys.columns]

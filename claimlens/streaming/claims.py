@@ -92,16 +92,18 @@ def incremental_fraud_check(
         history = batch.withColumn("is_earlier", F.lit(False))
         if warehouse.holds(_AT_RISK):
             waiting = materialize(waiting.select(*CLAIMS.key))
-            earlier = near_keys(warehouse.read(CLAIMS), waiting, "claim_id").join(waiting, list(CLAIMS.key), "left_semi")
+            nearby = near_keys(warehouse.read(CLAIMS), waiting, "claim_id")
+            earlier = nearby.join(waiting, list(CLAIMS.key), "left_semi")
             history = history.unionByName(earlier.withColumn("is_earlier", F.lit(True)))
-        totals = counts.unionByName(counts_of(batch)).groupBy("policy_id").agg(F.sum("claim_count").alias("claim_count"))
+        arrivals = counts_of(batch)
+        totals = counts.unionByName(arrivals).groupBy("policy_id").agg(F.sum("claim_count").alias("claim_count"))
         terms = terms_of(batch).join(totals, "policy_id")
         candidates = materialize(attach_policy(history.where(is_open()).drop("description"), terms))
 
         flags = record_flags(transaction, rules.flag(candidates).withColumn("flagged_at", timestamp(clock())))
         transaction.rewrite(_CLAIMS_BY_ID, flags.where("is_earlier"), partial(mark_suspected, flagged=flags))
         transaction.append(_CLAIMS_BY_ID, mark_suspected(batch, flags))
-        transaction.append(_CLAIM_COUNTS, counts_of(batch))
+        transaction.append(_CLAIM_COUNTS, arrivals)
         spared = candidates.where(~F.col("is_earlier")).join(flags, list(CLAIMS.key), "left_anti")
         transaction.upsert(_AT_RISK, at_risk(spared), scope=flags.where("is_earlier"))
 

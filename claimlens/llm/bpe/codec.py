@@ -19,8 +19,11 @@ from claimlens.sources.shipping import ship_file, ship_library
 
 LEXICON_WORDS = 500_000
 LEXICON_WORD_BYTES = 48
-_CHUNKS_PER_BATCH = 1 << 17
-_PENDING_COUNTS = 1 << 20
+_CHUNKS_PER_BATCH = 1 << 15
+_PENDING_COUNTS = 1 << 19
+# A task that encodes and decodes has a Python worker for each.
+_TEXT_BYTES_PER_BATCH = 1 << 21
+_ID_BYTES_PER_BATCH = 1 << 20
 
 
 def _chunks(texts: pa.Array) -> pa.ListArray:
@@ -36,7 +39,7 @@ def _chunk_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         return stacked.group_by("values", use_threads=False).aggregate([("counts", "sum")])
 
     pending: list[pa.StructArray] = []
-    for batch in bounded(batches):
+    for batch in bounded(batches, _TEXT_BYTES_PER_BATCH):
         pending.append(_chunks(batch["text"]).flatten().value_counts())
         if sum(map(len, pending)) > _PENDING_COUNTS:
             yield total()
@@ -67,7 +70,7 @@ class Codec:
 
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for partial in _chunk_counts(batches):
-                for chunks in partial.to_batches(max_chunksize=_CHUNKS_PER_BATCH):
+                for chunks in bounded(partial.to_batches(max_chunksize=_CHUNKS_PER_BATCH)):
                     words = vocabulary.value.words(chunks["values"])
                     uses = chunks["counts_sum"].take(words.value_parent_indices())
                     yield pa.record_batch({"word": words.flatten(), "uses": uses})
@@ -96,7 +99,7 @@ class Codec:
                 known = pc.greater(translated.value_lengths(), 0)
                 return by_case(words, known, lambda _: translated.filter(known), vocabulary.value.merge)
 
-            for texts in bounded(batches):
+            for texts in bounded(batches, _TEXT_BYTES_PER_BATCH):
                 chunks = _chunks(texts)
                 distinct_chunks = chunks.flatten().dictionary_encode()
                 words = vocabulary.value.words(distinct_chunks.dictionary)
@@ -117,7 +120,7 @@ class Codec:
         @F.arrow_udf("string")
         def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             tokens = pa.array([*vocabulary.value.tokens, None], pa.string())
-            for lists in bounded(batches):
+            for lists in bounded(batches, _ID_BYTES_PER_BATCH):
                 numbers = lists.flatten().fill_null(-1).to_numpy()
                 spelled = tokens.take(np.where((numbers >= 0) & (numbers < len(tokens)), numbers, len(tokens) - 1))
                 offsets = np.append(0, lists.value_lengths().fill_null(0).to_numpy().cumsum())

@@ -13,11 +13,21 @@ Batch = TypeVar("Batch", pa.Array, pa.RecordBatch)
 BATCH_BYTES = 4 << 20
 
 
+def _halves(batch: Batch, limit: int) -> Iterator[Batch]:
+    if len(batch) > 1 and batch.nbytes > limit:
+        yield from _halves(batch.slice(0, len(batch) // 2), limit)
+        yield from _halves(batch.slice(len(batch) // 2), limit)
+    elif len(batch):
+        yield batch
+
+
 def bounded(batches: Iterable[Batch], limit: int = BATCH_BYTES) -> Iterator[Batch]:
-    """The same rows in the same order, in batches of at most `limit` bytes or of a single row."""
+    """The same rows in the same order, in batches of at most `limit` bytes or of a single row.
+
+    Freed memory is handed back after each. Arrow's and the C allocator would otherwise keep it, even when idle.
+    """
     for batch in batches:
-        if len(batch) > 1 and batch.nbytes > limit:
-            middle = len(batch) // 2
-            yield from bounded([batch.slice(0, middle), batch.slice(middle)], limit)
-        elif len(batch):
-            yield batch
+        for part in _halves(batch, limit):
+            yield part
+            pa.default_memory_pool().release_unused()
+            pa.system_memory_pool().release_unused()

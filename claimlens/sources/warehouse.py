@@ -306,7 +306,8 @@ class Warehouse:
             by = [table.partitioning.column]
             rows = rows.withColumn(*by, F.expr(table.partitioning.expression))
         if table.clustered_by:
-            rows = rows.orderBy(*by, table.clustered_by)
+            # The hash lets a hot value span several ranges.
+            rows = rows.orderBy(*by, table.clustered_by, F.xxhash64(*(table.key or rows.columns)))
             options["parquet.page.row.count.limit"] = _CLUSTERED_ROWS_PER_PAGE
         elif by:
             # Sorting within tasks, not shuffling by partition, keeps a large partition spread over all of them.

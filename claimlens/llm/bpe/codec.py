@@ -21,7 +21,6 @@ LEXICON_WORDS = 500_000
 LEXICON_WORD_BYTES = 48
 _CHUNKS_PER_BATCH = 1 << 15
 _PENDING_COUNTS = 1 << 19
-# A task that encodes and decodes has a Python worker for each.
 _TEXT_BYTES_PER_BATCH = 1 << 21
 _ID_BYTES_PER_BATCH = 1 << 20
 
@@ -48,6 +47,36 @@ def _chunk_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield total()
 
 
+def _encoded(batches: Iterator[pa.Array], vocabulary: Vocabulary, lexicon_file: str) -> Iterator[pa.ListArray]:
+    """Each distinct chunk of a batch is split once, and each distinct word translated or merged once."""
+    lexicon = Transducer(SparkFiles.get(lexicon_file))
+
+    def ids_of(words: pa.StringArray) -> pa.ListArray:
+        translated = lexicon.translate(words)
+        known = pc.greater(translated.value_lengths(), 0)
+        return by_case(words, known, lambda _: translated.filter(known), vocabulary.merge)
+
+    for texts in bounded(batches, _TEXT_BYTES_PER_BATCH):
+        chunks = _chunks(texts)
+        distinct_chunks = chunks.flatten().dictionary_encode()
+        words = vocabulary.words(distinct_chunks.dictionary)
+        distinct_words = words.flatten().dictionary_encode()
+        word_ids = ids_of(distinct_words.dictionary).take(distinct_words.indices)
+        chunk_ids = concatenate_runs(word_ids, words.offsets).take(distinct_chunks.indices)
+        yield concatenate_runs(chunk_ids, chunks.offsets)
+
+
+def _decoded(lists: pa.ListArray, vocabulary: Vocabulary) -> pa.StringArray:
+    tokens = pa.array([*vocabulary.tokens, None], pa.string())
+    numbers = lists.flatten().fill_null(-1).to_numpy()
+    spelled = tokens.take(np.where((numbers >= 0) & (numbers < len(tokens)), numbers, len(tokens) - 1))
+    offsets = np.append(0, lists.value_lengths().fill_null(0).to_numpy().cumsum())
+    if spelled.null_count:
+        offsets -= np.searchsorted(np.flatnonzero(spelled.is_null()), offsets)
+    grouped = pa.ListArray.from_arrays(offsets.astype(np.int32), spelled.drop_null(), mask=lists.is_null())
+    return pc.binary_join(grouped, " ")
+
+
 class Codec:
     """Gives the ids and texts that the tokenizers library does, without added special tokens, padding or truncation.
 
@@ -92,21 +121,7 @@ class Codec:
 
         @F.arrow_udf("array<int>")
         def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            lexicon = Transducer(SparkFiles.get(lexicon_file))
-
-            def ids_of(words: pa.StringArray) -> pa.ListArray:
-                translated = lexicon.translate(words)
-                known = pc.greater(translated.value_lengths(), 0)
-                return by_case(words, known, lambda _: translated.filter(known), vocabulary.value.merge)
-
-            for texts in bounded(batches, _TEXT_BYTES_PER_BATCH):
-                chunks = _chunks(texts)
-                distinct_chunks = chunks.flatten().dictionary_encode()
-                words = vocabulary.value.words(distinct_chunks.dictionary)
-                distinct_words = words.flatten().dictionary_encode()
-                word_ids = ids_of(distinct_words.dictionary).take(distinct_words.indices)
-                chunk_ids = concatenate_runs(word_ids, words.offsets).take(distinct_chunks.indices)
-                yield concatenate_runs(chunk_ids, chunks.offsets)
+            return _encoded(batches, vocabulary.value, lexicon_file)
 
         return encode(text)
 
@@ -119,14 +134,20 @@ class Codec:
 
         @F.arrow_udf("string")
         def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            tokens = pa.array([*vocabulary.value.tokens, None], pa.string())
-            for lists in bounded(batches, _ID_BYTES_PER_BATCH):
-                numbers = lists.flatten().fill_null(-1).to_numpy()
-                spelled = tokens.take(np.where((numbers >= 0) & (numbers < len(tokens)), numbers, len(tokens) - 1))
-                offsets = np.append(0, lists.value_lengths().fill_null(0).to_numpy().cumsum())
-                if spelled.null_count:
-                    offsets -= np.searchsorted(np.flatnonzero(spelled.is_null()), offsets)
-                grouped = pa.ListArray.from_arrays(offsets.astype(np.int32), spelled.drop_null(), mask=lists.is_null())
-                yield pc.binary_join(grouped, " ")
+            return (_decoded(lists, vocabulary.value) for lists in bounded(batches, _ID_BYTES_PER_BATCH))
 
         return decode(ids)
+
+    def round_trip(self, text: Column | str) -> Column:
+        """A struct of the `ids` that `encode` gives and the text `decoded` from them.
+
+        Keeping both from separate calls would take two Python workers per task; this takes one.
+        """
+        vocabulary, lexicon_file = self._vocabulary, self._lexicon_file
+
+        @F.arrow_udf("struct<ids:array<int>,decoded:string>")
+        def round_trip(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for ids in bounded(_encoded(batches, vocabulary.value, lexicon_file), _ID_BYTES_PER_BATCH):
+                yield pa.StructArray.from_arrays([ids, _decoded(ids, vocabulary.value)], ["ids", "decoded"])
+
+        return round_trip(text)

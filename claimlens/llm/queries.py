@@ -77,11 +77,11 @@ def token_digests(spark: SparkSession, folder: str, tokenizer_folder: str | None
     """Every document's number of tokens, and digests of its ids and of the text decoded from them."""
     docs = read(spark, folder, "documents")
     codec = Codec(default_vocabulary(tokenizer_folder), docs)
-    return docs.select("doc_id", codec.encode("text").alias("ids")).select(
+    return docs.select("doc_id", codec.round_trip("text").alias("tokens")).select(
         "doc_id",
-        F.size("ids").cast("bigint").alias("n_tokens"),
-        F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
-        F.sha2(codec.decode("ids"), 256).alias("decoded_sha256"),
+        F.size("tokens.ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.concat_ws(" ", F.col("tokens.ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2("tokens.decoded", 256).alias("decoded_sha256"),
     )
 
 

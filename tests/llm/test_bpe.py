@@ -63,7 +63,9 @@ def test_digests_of_the_sample_corpus(spark, library, sample_dir):
         ids = library.encode(text, add_special_tokens=False).ids
         spelled = " ".join(map(str, ids)), library.decode(ids, skip_special_tokens=False)
         expected.append((doc_id, len(ids), *(hashlib.sha256(text.encode()).hexdigest() for text in spelled)))
-    assert sorted_values(queries.token_digests(spark, sample_dir)) == expected
+    digests = queries.token_digests(spark, sample_dir)
+    assert sorted_values(digests) == expected
+    assert digests._jdf.queryExecution().sparkPlan().toString().count("round_trip(") == 1
 
 
 def test_a_codec_of_an_empty_corpus_decodes_odd_ids(spark):

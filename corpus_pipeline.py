@@ -40,9 +40,12 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's token `ids` (none for a null or blank text), their number, and a digest of what they decode to."""
     codec = Codec(default_vocabulary(), docs)
-    encoded = docs.select("doc_id", "lang", "source", codec.encode("text").alias("ids"))
-    return encoded.withColumns(
-        {"n_tokens": F.size("ids").cast("bigint"), "decoded_sha256": F.sha2(codec.decode("ids"), 256)}
+    carried = ["doc_id", "lang", "source"]
+    return docs.select(*carried, codec.round_trip("text").alias("tokens")).select(
+        *carried,
+        "tokens.ids",
+        F.size("tokens.ids").cast("bigint").alias("n_tokens"),
+        F.sha2("tokens.decoded", 256).alias("decoded_sha256"),
     )
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -53,28 +53,35 @@ def broken_text_rule(field: Field, text: Column, value: Column) -> Column:
     return F.when(text.isNotNull() & value.isNull(), unreadable).otherwise(broken_rule(field, value))
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`. As a lambda's argument, the value is computed once for all its uses."""
+    return F.transform(F.array(value), lambda bound: use(bound))[0]
+
+
 def _whole_object(text: Column) -> Column:
     """Spark overlooks whatever follows a JSON value, so the object is read as the first of a list of two.
 
     The second is keyed by the text's own digest, which the text can't contain in order to end the list early.
     """
-    seal = F.sha2(text, 256)
-    listed = F.concat(F.lit("["), text, F.lit(',{"'), seal, F.lit('":null}]'))
 
-    def first_if_sealed(elements: Column) -> Column:
-        return F.when((F.size(elements) == 2) & F.map_contains_key(F.get(elements, 1), seal), elements[0])
+    def read(seal: Column) -> Column:
+        def first_if_sealed(elements: Column) -> Column:
+            return F.when((F.size(elements) == 2) & F.map_contains_key(F.get(elements, 1), seal), elements[0])
+
+        listed = F.concat(F.lit("["), text, F.lit(',{"'), seal, F.lit('":null}]'))
+        return _once(F.from_json(listed, "array<map<string,string>>", _STRICT_JSON), first_if_sealed)
 
-    # As a lambda's argument, the list is parsed once for all its uses.
-    return F.transform(F.array(F.from_json(listed, "array<map<string,string>>", _STRICT_JSON)), first_if_sealed)[0]
+    return _once(F.sha2(text, 256), read)
 
 
 def json_members(payload: Column, names: Sequence[str]) -> Column:
     """A JSON object as a map to its values' text, or null if `payload` is anything but one JSON object.
 
-    Spark would respell a bare number by way of a double. Where `names` have such values, they are
-    therefore taken from a second reading, in which they are quoted.
+    Spark would respell a bare number by way of a double, so those of `names` are quoted before reading. That would
+    also alter nested values, which are therefore taken from a second reading of the payload as it came.
     """
     bare_number = rf'("(?:{"|".join(names)})"\s*:\s*)({_JSON_NUMBER})(?=\s*[,}}])'
-    members, quoted = _whole_object(payload), _whole_object(F.regexp_replace(payload, bare_number, '$1"$2"'))
-    exact = F.map_zip_with(members, quoted, lambda _, text, same: F.when(text.rlike(r"\A[\[{]"), text).otherwise(same))
-    return F.when(payload.rlike(r":\s*[-0-9]"), exact).otherwise(members)
+    members, quoted = _whole_object(payload), _once(F.regexp_replace(payload, bare_number, '$1"$2"'), _whole_object)
+    both = F.map_zip_with(members, quoted, lambda _, text, same: F.when(text.rlike(r"\A[\[{]"), text).otherwise(same))
+    has_number, has_nesting = payload.rlike(r":\s*[-0-9]"), payload.rlike(r":\s*[\[{]")
+    return F.when(~has_number, members).when(has_nesting, both).otherwise(quoted)

@@ -1,6 +1,8 @@
-"""An exact Jaccard self-join on word shingles, and the groups of near copies that it gives."""
+"""An exact Jaccard self-join on word shingles: its pairs, their number per document, and groups of near copies."""
 
-from claimlens.llm.jaccard.join import Limits, drop_near_duplicates, near_duplicate_groups
+from claimlens.llm.jaccard.candidates import Limits
+from claimlens.llm.jaccard.join import drop_near_duplicates, near_duplicate_groups
+from claimlens.llm.jaccard.pairs import count_links, similar_pairs
 from claimlens.llm.jaccard.similarity import Similarity
 
-__all__ = ["Limits", "Similarity", "drop_near_duplicates", "near_duplicate_groups"]
+__all__ = ["Limits", "Similarity", "count_links", "drop_near_duplicates", "near_duplicate_groups", "similar_pairs"]

@@ -1,110 +1,34 @@
-"""From texts to groups of near copies.
-
-1. Exact copies are collapsed to one representative.
-2. Shingles are counted over all documents, and the representatives get prefix signatures.
-3. Each signature elects a hub among its holders. The documents under one hub are a neighbourhood, which contains
-   every pair that shares one of its signatures. No pairs are listed.
-4. Neighbourhoods are verified in blocks of bounded size. The blocks of a large one overlap a little, which connects
-   a large family of near copies at a linear cost.
-5. What then lies outside a large neighbourhood's main component is verified against its other blocks too.
+"""From candidates to groups of near copies, verifying only as many links as it takes to connect them.
+
+Neighbourhoods are verified in blocks of bounded size. The blocks of a large one overlap a little, which connects a
+large family of near copies at a linear cost. What then lies outside such a neighbourhood's main component is verified
+against its other blocks too.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator
-from contextlib import contextmanager
-from dataclasses import dataclass
-
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimlens.llm.columns import or_empty
-from claimlens.llm.frames import MAX_BROADCAST_IDS, filter_by_ids, one_row_per_id
-from claimlens.llm.jaccard.frequencies import shared_tokens
-from claimlens.llm.jaccard.signatures import signatures
+from claimlens.llm.frames import filter_by_ids, one_row_per_id
+from claimlens.llm.jaccard.candidates import Candidates, Limits, deal, find_candidates, releasing_shuffles
 from claimlens.llm.jaccard.similarity import Similarity
-from claimlens.llm.jaccard.verification import verify_tiles
-from claimlens.llm.workers import bounded
+from claimlens.llm.jaccard.verification import verify_spanning
 from claimlens.operators.graph import connected_components
 from claimlens.operators.joins import lookup
 from claimlens.sources.scratch import materialize
-from claimlens.sources.shipping import ship_library
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 # One member in this many visits a second block of its neighbourhood.
 _VISITOR_ODDS = 8
 
 
-@dataclass(frozen=True)
-class Limits:
-    """How much one task holds at a time. Results don't depend on these."""
-
-    postings_per_task: int = 1 << 20
-    documents_per_block: int = 512
-    shingles_per_block: int = 1 << 18
-    broadcast_ids: int = MAX_BROADCAST_IDS
-
-    def blocks(self) -> Column:
-        """As an aggregate, the number of blocks that a group of documents fills."""
-        fill = F.greatest(F.count("*") / self.documents_per_block, F.sum("n_shingles") / self.shingles_per_block)
-        return F.ceil(fill)
-
-
-@contextmanager
-def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Every step ends in a stored table, so Spark may drop its shuffle files then, not at some garbage collection."""
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
-
-
-def _profiles(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each `doc_id` with the `digest` of its text and its `n_shingles`."""
-
-    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in bounded(batches):
-            sizes = [len(similarity.shingles(text)) for text in batch["text"].to_pylist()]
-            yield batch.drop_columns("text").append_column("n_shingles", pa.array(sizes, pa.int64()))
-
-    digested = texts.withColumn("digest", F.unhex(F.sha2("text", 256)))
-    return digested.mapInArrow(measure, "doc_id bigint, digest binary, n_shingles bigint")
-
-
-def _neighbourhoods(signed: DataFrame) -> DataFrame:
-    """A row per `hub` and member: `doc_id`, `n_shingles`, and its `signatures` that have this hub.
-
-    The hub is the holder with the most signatures, which in a family of near copies is the same for most of them.
-    A signature needs two holders, one of which can be the smaller of a pair.
-    """
-    entries = signed.select("*", F.size("signatures").alias("reach"), F.posexplode("signatures").alias("at", "key"))
-    hubs = (
-        entries.groupBy("key")
-        .agg(
-            F.max(F.struct("reach", "doc_id"))["doc_id"].alias("hub"),
-            ((F.count("*") > 1) & F.bool_or(F.col("at") < F.col("n_leading"))).alias("pairs"),
-        )
-        .where("pairs")
-    )
-    held = lookup(entries.select("key", "doc_id", "n_shingles"), hubs.select("key", "hub"), "key", spread_by="doc_id")
-    return held.groupBy("hub", "doc_id", "n_shingles").agg(F.collect_list("key").alias("signatures"))
-
-
-def _deal(blocks: Column | int, seed: int) -> Column:
-    return F.pmod(F.xxhash64("hub", "doc_id", F.lit(seed)), blocks)
-
-
 def _home_tiles(members: DataFrame, large: DataFrame) -> DataFrame:
     """Every member in one block of its neighbourhood, and a few in a second."""
     blocks = F.coalesce("blocks", F.lit(1))
-    visited = F.when(_deal(_VISITOR_ODDS, seed=1) == 0, _deal(blocks, seed=2))
+    visited = F.when(deal(_VISITOR_ODDS, seed=1) == 0, deal(blocks, seed=2))
     return (
         lookup(members, large, "hub", "left", spread_by="doc_id")
-        .withColumn("block", F.explode(F.array_distinct(F.array_compact(F.array(_deal(blocks, seed=0), visited)))))
+        .withColumn("block", F.explode(F.array_distinct(F.array_compact(F.array(deal(blocks, seed=0), visited)))))
         .withColumns({"other_block": F.lit(0), "component": F.col("doc_id")})
     )
 
@@ -122,43 +46,35 @@ def _stray_tiles(members: DataFrame, large: DataFrame, labels: DataFrame, limits
     stray_blocks = materialize(strays.groupBy("hub").agg(limits.blocks().alias("other_blocks")))
 
     def spread(rows: DataFrame, own: str, across: str, seed: int) -> DataFrame:
-        placed = lookup(rows, stray_blocks, "hub", spread_by="doc_id").withColumn(own, _deal(F.col(f"{own}s"), seed))
+        placed = lookup(rows, stray_blocks, "hub", spread_by="doc_id").withColumn(own, deal(F.col(f"{own}s"), seed))
         return placed.withColumn(across, F.explode(F.sequence(F.lit(0), F.col(f"{across}s") - 1)))
 
     return spread(labelled, "block", "other_block", seed=0).unionByName(spread(strays, "other_block", "block", seed=3))
 
 
-def _components(members: DataFrame, texts: DataFrame, similarity: Similarity, limits: Limits) -> DataFrame:
-    """`node` and `component` for every document with a link."""
-    candidates = materialize(members.select("doc_id").distinct())
-    texts = materialize(filter_by_ids(texts, candidates, "left_semi", limits.broadcast_ids))
-    large = materialize(members.groupBy("hub").agg(limits.blocks().alias("blocks")).where(F.col("blocks") > 1))
-    labels = connected_components(materialize(verify_tiles(_home_tiles(members, large), texts, similarity)))
-    if large.isEmpty():
+def _components(found: Candidates, similarity: Similarity, limits: Limits) -> DataFrame:
+    """`node` and `component` for every original with a link."""
+    near = verify_spanning(_home_tiles(found.members, found.large), found.texts, similarity)
+    labels = connected_components(materialize(near))
+    if found.large.isEmpty():
         return labels
-    further = verify_tiles(_stray_tiles(members, large, labels, limits), texts, similarity)
+    further = verify_spanning(_stray_tiles(found.members, found.large, labels, limits), found.texts, similarity)
     return connected_components(materialize(further.union(labels).distinct()))
 
 
-def _groups(docs: DataFrame, similarity: Similarity, limits: Limits) -> DataFrame:
-    spark = docs.sparkSession
-    ship_library(spark)
-    texts = docs.select(F.col("doc_id").cast("bigint"), or_empty("text").cast("binary").alias("text"))
-    with _releasing_shuffles(spark):
-        profiles = materialize(_profiles(texts, similarity))
-        worded = profiles.where(F.col("n_shingles") > 0)
-        originals = worded.groupBy("digest", "n_shingles").agg(F.min("doc_id").alias("doc_id"))
-
-        postings = profiles.agg(F.sum("n_shingles")).first()[0] or 0
-        buckets = max(math.ceil(postings / limits.postings_per_task), spark.sparkContext.defaultParallelism)
-        shared = shared_tokens(texts, similarity, buckets, limits.postings_per_task)
-        members = materialize(_neighbourhoods(materialize(signatures(originals, shared, similarity, buckets))))
-        labels = _components(members, texts, similarity, limits)
-
+def group_originals(found: Candidates, similarity: Similarity, limits: Limits) -> DataFrame:
+    """The `originals`, each with the `lowest` id in its group."""
+    labels = _components(found, similarity, limits)
     lowest = labels.groupBy("component").agg(F.min("node").alias("lowest"))
     linked = lookup(labels, lowest, "component", spread_by="node").select(F.col("node").alias("doc_id"), "lowest")
-    by_text = originals.join(linked, "doc_id", "left").select("digest", F.coalesce("lowest", "doc_id").alias("lowest"))
-    grouped = lookup(profiles, by_text, "digest", "left", spread_by="doc_id")
+    return found.originals.join(linked, "doc_id", "left").withColumn("lowest", F.coalesce("lowest", "doc_id"))
+
+
+def _groups(docs: DataFrame, similarity: Similarity, limits: Limits) -> DataFrame:
+    with releasing_shuffles(docs.sparkSession):
+        found = find_candidates(docs, similarity, limits)
+        by_text = group_originals(found, similarity, limits).select("digest", "lowest")
+    grouped = lookup(found.profiles, by_text, "digest", "left", spread_by="doc_id")
     return grouped.select("doc_id", "n_shingles", F.coalesce("lowest", "doc_id").alias("component_id"))
 
 

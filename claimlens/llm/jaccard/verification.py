@@ -1,10 +1,14 @@
-"""Comparing candidates on their real shingles, one bounded tile of documents at a time."""
+"""Comparing candidates on their real shingles, one bounded tile of documents at a time.
+
+Within a tile, sets of shingles and sets of documents are both held as the bits of an integer.
+"""
 
 from __future__ import annotations
 
 import itertools
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import partial
 from operator import itemgetter
 
 import numpy as np
@@ -26,13 +30,28 @@ def _bit_set(members: Iterable[int]) -> int:
     return int.from_bytes(np.packbits(bits, bitorder="little").tobytes(), "little")
 
 
+def _with_shingles(documents: Iterable[dict], similarity: Similarity) -> Iterator[tuple[dict, int, int, int]]:
+    """Each document with the bit that stands for it, its set of shingles, and their number."""
+    numbers: dict[bytes, int] = defaultdict(itertools.count().__next__)
+    for place, document in enumerate(documents):
+        shingles = similarity.shingles(document["text"])
+        yield document, 1 << place, _bit_set(map(numbers.__getitem__, shingles)), len(shingles)
+
+
+def _enter(holders: dict[int, int], keys: Iterable[int], bit: int) -> int:
+    """File a document under its keys, and return the earlier documents that hold any of them."""
+    met = 0
+    for key in keys:
+        met |= holders[key]
+        holders[key] |= bit
+    return met & ~bit
+
+
 def spanning_links(documents: Iterable[dict], similarity: Similarity) -> Iterator[tuple[int, int]]:
     """Verified links that connect what all links among the documents connect, given each one's known `component`.
 
-    A document is compared with the earlier ones that share a signature and aren't yet connected with it. Sets of
-    shingles and sets of documents are both held as the bits of an integer.
+    A document is compared with the earlier ones that share a signature and aren't yet connected with it.
     """
-    numbers: dict[bytes, int] = defaultdict(itertools.count().__next__)
     holders: dict[int, int] = defaultdict(int)
     members: dict[int, int] = defaultdict(int)
     merged_into: dict[int, int] = {}
@@ -43,15 +62,10 @@ def spanning_links(documents: Iterable[dict], similarity: Similarity) -> Iterato
             component = merged_into[component]
         return component
 
-    for place, document in enumerate(documents):
-        shingles = similarity.shingles(document["text"])
-        own, size = _bit_set(map(numbers.__getitem__, shingles)), len(shingles)
-        component, candidates, bit = root(document["component"]), 0, 1 << place
-        for signature in document["signatures"]:
-            candidates |= holders[signature]
-            holders[signature] |= bit
+    for document, bit, own, size in _with_shingles(documents, similarity):
+        component = root(document["component"])
         members[component] |= bit
-        candidates &= ~members[component]
+        candidates = _enter(holders, document["signatures"], bit) & ~members[component]
         while candidates:
             other = candidates.bit_length() - 1
             candidates ^= 1 << other
@@ -64,15 +78,54 @@ def spanning_links(documents: Iterable[dict], similarity: Similarity) -> Iterato
         earlier.append((document["doc_id"], component, own, size))
 
 
-def verify_tiles(placed: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Links (`a`, `b`) for each tile of `placed`, which has `TILE`, `doc_id`, `component` and `signatures`."""
+def all_links(documents: Iterable[dict], similarity: Similarity) -> Iterator[tuple[int, ...]]:
+    """Both ids, both numbers of `copies`, and the sizes of intersection and union, for the tile's own links.
+
+    Documents that share a `settled` signature or a `side` are compared in another tile.
+    """
+    holders: dict[int, int] = defaultdict(int)
+    sides: dict[int, int] = defaultdict(int)
+    earlier: list[tuple[int, int, int, int]] = []
+
+    for document, bit, own, size in _with_shingles(documents, similarity):
+        doc_id, copies = document["doc_id"], document["copies"]
+        elsewhere = _enter(holders, document["settled"], bit) | _enter(sides, [document["side"]], bit)
+        candidates = _enter(holders, document["signatures"], bit) & ~elsewhere
+        while candidates:
+            other = candidates.bit_length() - 1
+            candidates ^= 1 << other
+            other_id, other_copies, other_shingles, other_size = earlier[other]
+            common = (own & other_shingles).bit_count()
+            if similarity.links(common, size, other_size):
+                yield other_id, doc_id, other_copies, copies, common, size + other_size - common
+        earlier.append((doc_id, copies, own, size))
+
+
+def _per_tile(
+    documents: DataFrame, find: Callable[[Iterable[dict]], Iterable[tuple]], columns: Sequence[str]
+) -> DataFrame:
+    """What `find` yields for each tile's documents in the order of their ids. They are partitioned by tile."""
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in bounded(batches) for row in batch.to_pylist())
-        tiles = itertools.groupby(rows, key=itemgetter(*TILE))
-        links = (link for _, documents in tiles for link in spanning_links(documents, similarity))
+        links = (link for _, tile in itertools.groupby(rows, key=itemgetter(*TILE)) for link in find(tile))
         while some := list(itertools.islice(links, _LINKS_PER_BATCH)):
-            yield pa.record_batch([pa.array(ends, pa.int64()) for ends in zip(*some)], ["a", "b"])
+            yield pa.record_batch([pa.array(values, pa.int64()) for values in zip(*some)], columns)
+
+    schema = ", ".join(f"{name} bigint" for name in columns)
+    return documents.sortWithinPartitions(*TILE, "doc_id").mapInArrow(verify, schema)
 
+
+def verify_spanning(placed: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each tile's `spanning_links` as `a` and `b`. `placed` has `TILE`, `doc_id`, `component` and `signatures`."""
     documents = placed.select(*TILE, "doc_id", "component", "signatures").join(texts, "doc_id")
-    return documents.repartition(*TILE).sortWithinPartitions(*TILE, "doc_id").mapInArrow(verify, "a bigint, b bigint")
+    return _per_tile(documents.repartition(*TILE), partial(spanning_links, similarity=similarity), ["a", "b"])
+
+
+def verify_all(placed: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each tile's `all_links`. `placed` has `TILE`, `doc_id`, `copies`, `side`, `signatures` and `settled`."""
+    documents = placed.select(*TILE, "doc_id", "copies", "side", "signatures", "settled").join(texts, "doc_id")
+    # Near copies compress to almost nothing, so partitions merged by size would put most of the work in one task.
+    tasks = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    columns = ["a", "b", "a_copies", "b_copies", "n_common", "n_union"]
+    return _per_tile(documents.repartition(tasks, *TILE), partial(all_links, similarity=similarity), columns)

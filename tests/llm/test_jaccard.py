@@ -1,13 +1,21 @@
 import itertools
 import random
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from claimlens.llm import queries
 from claimlens.llm.frames import read
-from claimlens.llm.jaccard import Limits, Similarity, drop_near_duplicates, near_duplicate_groups
+from claimlens.llm.jaccard import (
+    Limits,
+    Similarity,
+    count_links,
+    drop_near_duplicates,
+    near_duplicate_groups,
+    similar_pairs,
+)
 from claimlens.llm.jaccard.signatures import prefix_signatures
 from tests.compare import sorted_values
 from tests.llm.samples import documents, prose, with_clashing_columns
@@ -15,13 +23,24 @@ from tests.llm.samples import documents, prose, with_clashing_columns
 TINY_TASKS = Limits(postings_per_task=400, documents_per_block=8, broadcast_ids=0)
 
 
-def brute_force(texts, width=5, percent=80):
+def shingle_sets(texts, width=5):
     sets = []
     for text in texts:
         words = re.findall(r"[^ \t-\r]+", re.sub("[A-Z]", lambda letter: letter[0].lower(), text or ""))
         starts = range(max(len(words) - width + 1, 1) if words else 0)
         sets.append({" ".join(words[start : start + width]) for start in starts})
-    component = list(range(len(texts)))
+    return sets
+
+
+def brute_force_links(texts):
+    """Every linked pair of positions, with the sizes of their intersection and union."""
+    pairs = itertools.combinations(enumerate(shingle_sets(texts)), 2)
+    sized = ((a, b, len(left & right), len(left | right)) for (a, left), (b, right) in pairs)
+    return [(a, b, common, union) for a, b, common, union in sized if common and 100 * common >= 80 * union]
+
+
+def brute_force(texts, width=5, percent=80):
+    sets, component = shingle_sets(texts, width), list(range(len(texts)))
     for (a, left), (b, right) in itertools.combinations(enumerate(sets), 2):
         if component[a] != component[b] and 100 * min(len(left), len(right)) >= percent * max(len(left), len(right), 1):
             if 100 * (common := len(left & right)) >= percent * (len(left) + len(right) - common):
@@ -58,6 +77,34 @@ def test_groups_equal_brute_force(sharded, limits):
     assert sorted_values(near_duplicate_groups(documents(sharded, texts), limits=limits)) == brute_force(texts)
 
 
+@pytest.mark.parametrize("limits", [Limits(), TINY_TASKS], ids=["whole", "tiled"])
+def test_every_pair_of_distinct_texts_is_listed_once(spark, limits):
+    texts = tangled_texts()
+    first = [texts.index(text) if own else place for place, (text, own) in enumerate(zip(texts, shingle_sets(texts)))]
+    expected = [(a, b, n, of, n / of) for a, b, n, of in brute_force_links(texts) if (first[a], first[b]) == (a, b)]
+    pairs, membership = similar_pairs(documents(spark, texts), limits=limits)
+    assert sorted_values(pairs) == expected
+    assert sorted_values(membership, "doc_id", "representative") == list(enumerate(first))
+
+
+def test_link_counts_equal_brute_force(spark):
+    texts = tangled_texts()
+    links = Counter(end for link in brute_force_links(texts) for end in link[:2])
+    counted = count_links(documents(spark, texts), limits=TINY_TASKS)
+    assert sorted_values(counted) == [(*row, links[row[0]]) for row in brute_force(texts)]
+
+
+def test_pairs_and_counts_of_odd_rows(spark):
+    long, words = prose(1, 50_000), prose(2, 104).split()
+    rows = [(-(2**63), long), (2**63 - 1, long + " more"), (None, "b"), (1, "a"), (1, "b"), (1, "b"), (2, "B")]
+    rows += [(3, " ".join(words)), (4, " ".join(words[:84])), (5, " ".join(words[21:])), (6, None), (7, ""), (8, "b")]
+    docs = with_clashing_columns(spark.createDataFrame(rows, "doc_id bigint, text string"), "copies", "n_links", "a")
+    pairs = [(-(2**63), 2**63 - 1, 49_996, 49_997), (1, 2, 1, 1), (3, 4, 80, 100)]
+    assert sorted_values(similar_pairs(docs).pairs.drop("jaccard")) == pairs
+    counts = {-(2**63): 1, 1: 2, 2: 2, 3: 1, 4: 1, 5: 0, 6: 0, 7: 0, 8: 2, 2**63 - 1: 1}
+    assert dict(sorted_values(count_links(docs), "doc_id", "n_links")) == counts
+
+
 def test_other_shingles_and_thresholds(spark):
     texts = tangled_texts()
     groups = near_duplicate_groups(documents(spark, texts), Similarity(words=2, percent=55))
@@ -79,8 +126,8 @@ def test_linked_sets_share_a_signature_however_their_differences_lie(percent):
         # The worst case has all the differences first.
         differing = chance.sample(tokens[: chance.choice([union, similarity.slack(union)])], similarity.slack(union))
         cut = chance.randint(0, len(differing))
-        sets = sorted(([t for t in tokens if t not in lacking] for lacking in (differing[:cut], differing[cut:])), key=len)
-        smaller, larger = (prefix_signatures(len(own), 0, own, similarity) for own in sets)
+        sets = ([t for t in tokens if t not in lacking] for lacking in (differing[:cut], differing[cut:]))
+        smaller, larger = (prefix_signatures(len(own), 0, own, similarity) for own in sorted(sets, key=len))
         assert any(leads and signature in larger for signature, leads in smaller.items())
 
 
@@ -95,12 +142,14 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     rows = [(-(2**63), long), (2**63 - 1, long + " more"), (None, "no id"), (1, "a"), (1, "b"), (1, "b"), (2, "B")]
     # Of 100 shingles, the first part has exactly 80 and the last part 79.
     rows += [(3, " ".join(words)), (4, " ".join(words[:84])), (5, " ".join(words[21:])), (6, None), (7, None)]
-    docs = with_clashing_columns(spark.createDataFrame(rows, "doc_id bigint, text string"), "component_id", "count", "row")
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    docs = with_clashing_columns(docs, "component_id", "count", "row")
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     assert [row[0] for row in sorted_values(kept, "doc_id")] == [-(2**63), 1, 3, 5, 6, 7]
     assert kept.where(F.col("doc_id") == 1).first()["text"] == "b"
 
 
-def test_an_empty_corpus_has_no_groups(spark):
-    assert near_duplicate_groups(documents(spark, [])).count() == 0
+def test_an_empty_corpus_has_no_groups_or_links(spark):
+    docs = documents(spark, [])
+    assert all(result.isEmpty() for result in (near_duplicate_groups(docs), count_links(docs), *similar_pairs(docs)))

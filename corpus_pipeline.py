@@ -1,10 +1,17 @@
 """From raw documents to token ids: filter, deduplicate, redact, mix and encode.
 
-Each stage takes a session, the documents that the stage before it kept, and the input folder.
+Each stage takes a session, the documents that the stage before it kept, and the input folder. As a job that keeps
+its results and resumes after a stop:
+
+    spark-submit corpus_pipeline.py INPUT TARGET
 """
 
 from __future__ import annotations
 
+import argparse
+import uuid
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +21,11 @@ from claimlens.llm.frames import read
 from claimlens.llm.jaccard import drop_near_duplicates
 from claimlens.llm.pii import redact_personal_data
 from claimlens.llm.queries import SOURCE_WEIGHTS, default_vocabulary
-from claimlens.sources.scratch import materialize
+from claimlens.session import build_session
+from claimlens.sources.files import Folder
+from claimlens.sources.scratch import materialize, scratch_scope
+
+_INPUT_NOTE = "input.txt"
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -64,3 +75,48 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def _reserve(spark: SparkSession, target: str, sf_dir: str) -> None:
+    """Note which input the target's results come from, and refuse a target that has another's."""
+    folder, source = Folder(spark, target), Folder(spark, sf_dir).uri()
+    names = folder.names()
+    if _INPUT_NOTE not in names:
+        if any(name in names for name, _ in STAGES):
+            raise ValueError(f"{target} has folders named like stages that this pipeline didn't write.")
+        folder.create_text(_INPUT_NOTE, source)
+    elif (earlier := folder.read_text(_INPUT_NOTE)) != source:
+        raise ValueError(f"{target} holds the results for {earlier}.")
+
+
+def run_into(spark: SparkSession, sf_dir: str, target: str) -> dict[str, DataFrame]:
+    """Like `run`, but keep each stage's result as plain Parquet in `<target>/<stage>`, and return them by name.
+
+    A result is put in place by a rename once it is whole, and a stage that has one is skipped. So running again
+    resumes after a stop, and changed input needs a new target. A stage's scratch tables are freed when it ends.
+    What a stopped stage wrote stays below `<target>/drafts`, where nothing reads it.
+    """
+    _reserve(spark, target, sf_dir)
+    docs, results = read(spark, sf_dir, "documents"), {}
+    for name, stage in STAGES:
+        result = Folder(spark, f"{target}/{name}")
+        if not result.exists():
+            draft = Folder(spark, f"{target}/drafts/{uuid.uuid4().hex}")
+            with scratch_scope(spark):
+                stage(spark, docs, sf_dir).write.parquet(draft.uri())
+            draft.move_to(result.uri())
+        docs = results[name] = spark.read.parquet(result.uri())
+    return results
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description="Filter, deduplicate, redact, mix and encode a corpus.")
+    parser.add_argument("input", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("target", help="the folder for the stages' results")
+    options = parser.parse_args(arguments)
+    for name, rows in run_into(build_session(), options.input, options.target).items():
+        print(f"{name}: {rows.count()} rows")
+
+
+if __name__ == "__main__":
+    main()

@@ -1,5 +1,6 @@
 """The documents here, and the address in one of them, are made up."""
 
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -41,3 +42,34 @@ def test_each_stage_acts_on_what_the_one_before_it_kept(spark, folder_of):
 def test_an_empty_corpus_runs_through(spark, folder_of):
     folder = folder_of(documents=documents(spark, []), labels=spark.createDataFrame([], LABELS))
     assert corpus_pipeline.run(spark, folder).count() == 0
+
+
+def test_a_stopped_run_resumes_at_its_unfinished_stage(spark, folder_of, tmp_path, monkeypatch, capsys):
+    started = []
+
+    def first(spark, docs, sf_dir):
+        started.append("first")
+        return materialize(docs.where("doc_id > 0"))
+
+    def second(spark, docs, sf_dir):
+        started.append("second")
+        return docs.where(F.raise_error("stopped").isNull() if len(started) == 2 else "doc_id < 2")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", first), ("second", second)])
+    folder, target = folder_of(documents=documents(spark, ["a", "b", "c"])), tmp_path / "target"
+    with pytest.raises(Exception, match="stopped"):
+        corpus_pipeline.run_into(spark, folder, str(target))
+    assert (target / "first").exists() and not (target / "second").exists()
+
+    corpus_pipeline.main([folder, str(target)])
+    assert started == ["first", "second", "second"]
+    assert capsys.readouterr().out == "first: 2 rows\nsecond: 1 rows\n"
+    assert values(spark.read.parquet(str(target / "second")), "text") == [("b",)]
+    with pytest.raises(ValueError, match="holds the results for"):
+        corpus_pipeline.run_into(spark, str(tmp_path / "other"), str(target))
+
+
+def test_foreign_folders_are_not_taken_for_results(spark, tmp_path):
+    (tmp_path / "target" / "token_ids").mkdir(parents=True)
+    with pytest.raises(ValueError, match="didn't write"):
+        corpus_pipeline.run_into(spark, str(tmp_path), str(tmp_path / "target"))

@@ -28,7 +28,9 @@ def test_replay_equals_a_sequential_fold_of_a_shuffled_log_with_redeliveries(sha
     events += chance.sample(events, 500) + [(0, 9999, 0, kind, "user", "ignored") for kind in (None, "typing")]
     chance.shuffle(events)
     messages = replay(with_clashing_columns(sharded.createDataFrame(events, EVENTS), "e", "live", "pieces"))
-    assert sorted_values(messages) == sorted((*key, roles[key], text) for key, text in texts.items() if text is not None)
+    assert sorted_values(messages) == sorted(
+        (*key, roles[key], text) for key, text in texts.items() if text is not None
+    )
 
 
 def test_null_keys_and_tied_sequence_numbers(spark):
@@ -47,7 +49,9 @@ def test_a_worked_conversation(spark):
     assert values(audit_rendering(rendered)) == [(1, 3, digests[0], 5, digests[1], len(formatted))]
 
 
-@pytest.mark.parametrize("template", [Template(), Template("<|im_start|>", "::", "<|im_end|>", ())], ids=["plain", "own"])
+@pytest.mark.parametrize(
+    "template", [Template(), Template("<|im_start|>", "::", "<|im_end|>", ())], ids=["plain", "own"]
+)
 def test_hostile_texts_and_roles_are_read_back_exactly(spark, template):
     chance = random.Random(2)
     pieces = [*template.controls, "\\", "<", "|", ">", "/s>", "\n", "$1", "a", "\U0001f600", "\N{BYTE ORDER MARK}", ":"]
@@ -66,7 +70,9 @@ def test_hostile_texts_and_roles_are_read_back_exactly(spark, template):
 
 
 def test_a_very_long_conversation_is_rendered_whole_or_in_parts(spark):
-    messages = spark.range(30_000).selectExpr("1 AS conv_id", "id DIV 2 AS turn", "'assistant' AS role", "'abc' AS text")
+    messages = spark.range(30_000).selectExpr(
+        "1 AS conv_id", "id DIV 2 AS turn", "'assistant' AS role", "'abc' AS text"
+    )
     assert values(audit_rendering(render(messages)), "n_turns", "loss_chars") == [(30_000, 90_000)]
     assert values(audit_rendering(render(messages, turns_per_part=5000)), "n_turns") == [(10_000,)] * 3
 

@@ -71,7 +71,9 @@ def test_seeds_teach_patterns_which_find_identifiers_which_teach_further_pattern
     texts = [f"Reach me at: user{number}@mail.example today" for number in range(200)]
     texts += [f"Reach me at: QX-{number:05} today" for number in range(20)]
     texts += [f"Their badge QX-{number:05} expired" for number in range(20)]
-    texts += ["Their badge ZZ9-SECOND expired", "unrelated QX-00001", "reach me at: 2024-01-15", "the part AB12345 broke"]
+    texts += [
+        "Their badge ZZ9-SECOND expired", "unrelated QX-00001", "reach me at: 2024-01-15", "the part AB12345 broke"
+    ]
     # Many copies of one seed are no evidence for a pattern.
     texts += ["the part one@mail.example broke"] * 50
     docs, first_hop = documents(sharded, texts), {f"QX-{number:05}" for number in range(20)}

@@ -33,7 +33,9 @@ def test_binomial_tails_and_bounds_are_exact(spark):
     cases = [(0, 1, 0.5), (0, 200, 0.05), (3, 19, 0.4), (7, 300, 0.05), (21, 60, 0.5), (430, 900, 0.5)]
     k, n = F.col("k"), F.col("n")
     frame = spark.createDataFrame(cases, "k bigint, n bigint, rate double")
-    for case, (tail, bound) in zip(cases, values(frame, lower_tail(k, n, F.col("rate")), upper_bound(k, n, F.lit(0.01)))):
+    for case, (tail, bound) in zip(
+        cases, values(frame, lower_tail(k, n, F.col("rate")), upper_bound(k, n, F.lit(0.01)))
+    ):
         assert tail == pytest.approx(exact_tail(*case), rel=1e-9)
         assert exact_tail(*case[:2], bound) == pytest.approx(0.01, rel=1e-6)
 

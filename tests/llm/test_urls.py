@@ -20,9 +20,15 @@ def fits(pattern, target):
 
 def test_verdicts_equal_plain_sql(spark, sample_dir, folder_of):
     urls = [None, "", "example.org/es/", "://", "http://org/", "http://EXAMPLE.Org/es/x", "http://example.org/ES/"]
-    urls += ["http://example.org", "http://example.org?x=/es/", "http://badexample.org/es/", "http://example.org:80/es/"]
-    urls += ["http://a.net/x.org/", "http://a.net?u=http://b.org/", "http://a.com/de", "http://a.com/de/#x", "a://\xc9.org/"]
-    urls += ["http://casino.com/fr/", "http://casinos.net/", "http://a.net/x.exe#y", "http://a.org/\n", "http://a.org\n/"]
+    urls += [
+        "http://example.org", "http://example.org?x=/es/", "http://badexample.org/es/", "http://example.org:80/es/"
+    ]
+    urls += [
+        "http://a.net/x.org/", "http://a.net?u=http://b.org/", "http://a.com/de", "http://a.com/de/#x", "a://\xc9.org/"
+    ]
+    urls += [
+        "http://casino.com/fr/", "http://casinos.net/", "http://a.net/x.exe#y", "http://a.org/\n", "http://a.org\n/"
+    ]
     urls += ["http://x.example.org/en/1" + "/a" * 100_000]
     urls += [url for (url,) in values(read(spark, sample_dir, "pages"), "url")]
     folder = folder_of(pages=spark.createDataFrame(enumerate(urls), PAGES))
@@ -36,8 +42,12 @@ def test_the_index_misses_no_rule_that_brute_force_applies(sharded):
         return "".join(chance.choices(pieces, k=chance.randint(2, most)))
 
     letters = ["ab", "a", "b", "c1", ".", "/", "-", "(", "+", "\\"]
-    patterns = {chance.choice(["", "||"]) + text([*letters, "*", "^"], 6) + chance.choice("|__")[:1] for _ in range(400)}
-    rules = [(chance.choice(["allow", "block"]), pattern.rstrip("_"), chance.randint(0, 1)) for pattern in sorted(patterns)]
+    patterns = {
+        chance.choice(["", "||"]) + text([*letters, "*", "^"], 6) + chance.choice("|__")[:1] for _ in range(400)
+    }
+    rules = [
+        (chance.choice(["allow", "block"]), pattern.rstrip("_"), chance.randint(0, 1)) for pattern in sorted(patterns)
+    ]
     targets = [text(letters, 10) for _ in range(400)] + ["a.b/c1"] * 200
     pages = sharded.createDataFrame([(number, f"x://{target}") for number, target in enumerate(targets)], PAGES)
     table = sharded.createDataFrame(rules * 2 + [("block", None, 9)], "verdict string, pattern string, priority int")
@@ -52,7 +62,9 @@ def test_the_index_misses_no_rule_that_brute_force_applies(sharded):
 
 def test_a_rule_is_filed_under_its_rarest_whole_token(spark):
     rules = rule_table(spark, [("block", "||shop.example.org/en/1"), ("block", "/ad*/img/"), ("block", "track")])
-    counts = spark.createDataFrame([("shop", 5), ("example", 90), ("org", 80), ("en", 70), ("img", 99)], ["token", "count"])
+    counts = spark.createDataFrame(
+        [("shop", 5), ("example", 90), ("org", 80), ("en", 70), ("img", 99)], ["token", "count"]
+    )
     assert sorted_values(index_rules(rules, counts), "token") == [("",), ("img",), ("shop",)]
 
 

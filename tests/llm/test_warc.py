@@ -79,7 +79,9 @@ def test_an_archive_cut_at_any_byte_is_noticed():
 
 def test_other_writers_archives_are_read_and_damage_fails_a_strict_read(spark, tmp_path):
     head = f"WARC/1.0\r\nwarc-type:\r\n resource\r\nWARC-Block-Digest: SHA-256:{hashlib.sha256(b'hi').hexdigest()}\r\n"
-    (tmp_path / "a.warc.gz").write_bytes(gzip.compress(f"{head}content-length: 2\r\n\r\nhi\r\n\r\n".encode()) + GOOD[:30])
+    (tmp_path / "a.warc.gz").write_bytes(
+        gzip.compress(f"{head}content-length: 2\r\n\r\nhi\r\n\r\n".encode()) + GOOD[:30]
+    )
     archives = list_archives(spark, str(tmp_path))
     assert values(read_archives(archives, strict=False), "record_type", "page_id", "payload", "error") == [
         ("resource", None, b"hi", None),

@@ -17,7 +17,9 @@ from claimlens.schema import CLAIMS
 from tests.books import claim, customer, policy
 from tests.compare import assert_same_rows, assert_same_table, sorted_values, sql_table, sql_values, values
 
-TEXTS = [None, "", " padded ", 'a "quote"', '"', '""', "back\\slash\\", '\\"', "a,b", "1\n2", "1\r\n2", "1\r2", "\n", "é😀"]
+TEXTS = [
+    None, "", " padded ", 'a "quote"', '"', '""', "back\\slash\\", '\\"', "a,b", "1\n2", "1\r\n2", "1\r2", "\n", "é😀"
+]
 ORDERS = {
     "risk_leaderboard": "risk_rank",
     "claim_velocity": "policy_id claim_date",
@@ -65,7 +67,9 @@ def test_the_trial_export_reports_its_second_date(spark, awkward_dir):
 def test_a_failed_export_leaves_the_current_one(spark, tmp_path):
     export({"numbers": spark.range(1)}, tmp_path, "csv")
     with pytest.raises(Exception, match="disk full"):
-        export({"numbers": spark.range(5), "broken": spark.range(1).where(F.raise_error("disk full").isNull())}, tmp_path, "csv")
+        export(
+            {"numbers": spark.range(5), "broken": spark.range(1).where(F.raise_error("disk full").isNull())}, tmp_path, "csv"
+        )
     assert list(csv_rows(tmp_path / "current" / "numbers")) == [{"id": "0"}]
 
 

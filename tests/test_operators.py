@@ -180,6 +180,8 @@ def test_a_long_chain_is_searched_across_blocks_in_a_few_steps(spark):
 def test_a_query_probes_each_key_of_a_table_once(sharded, awkward_dir, monkeypatch, name):
     frame_type, probed = type(sharded.range(1)), []
     sample = frame_type.sample
-    monkeypatch.setattr(frame_type, "sample", lambda keys, *args, **more: probed.append(keys) or sample(keys, *args, **more))
+    monkeypatch.setattr(
+        frame_type, "sample", lambda keys, *args, **more: probed.append(keys) or sample(keys, *args, **more)
+    )
     all_queries()[name](sharded, awkward_dir)
     assert probed and len({keys.semanticHash() for keys in probed}) == len(probed)

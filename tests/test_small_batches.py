@@ -31,7 +31,9 @@ def message(table, number, about):
     return {
         POLICIES: lambda: policy(number),
         CLAIMS: lambda: claim(number, about if about % 3 else 0, claim_amount=9000),
-        CLAIM_CHANGES: lambda: change(number, about, "2025-07-02", "Fraud Suspected" if number == about else "Approved"),
+        CLAIM_CHANGES: lambda: change(
+            number, about, "2025-07-02", "Fraud Suspected" if number == about else "Approved"
+        ),
         CLAIM_SUBMISSIONS: lambda: submission(number, about),
     }[table]()
 

@@ -53,7 +53,9 @@ def test_the_audit_trail_read_back(reports_on):
         ],
     )
     midnight = datetime(2025, 1, 1)
-    assert report("claim_status_history", "claim_id", "version", "log_id", "approved_amount", "valid_to", "is_current") == [
+    assert report(
+        "claim_status_history", "claim_id", "version", "log_id", "approved_amount", "valid_to", "is_current"
+    ) == [
         (1, 1, 5, 12.5, midnight, False),
         (1, 2, 1, None, midnight, False),
         (1, 3, 2, None, None, True),
@@ -114,7 +116,9 @@ def test_equal_dates_do_not_conflict(reports_on):
         claim(4, 1, "2024-12-30", incident_date="2025-01-02"),
         claim(5, 9, "2020-01-05", resolution_date="2020-01-01"),
     ]
-    assert reports_on(policies=[policy(1)], claims=claims)("claim_date_conflicts", "claim_id", "finding", "days_off") == [
+    assert reports_on(policies=[policy(1)], claims=claims)(
+        "claim_date_conflicts", "claim_id", "finding", "days_off"
+    ) == [
         (3, "incident_before_start", 1),
         (4, "filed_before_incident", 3),
         (4, "incident_after_end", 2),
@@ -126,7 +130,9 @@ def test_a_loss_is_paid_again_only_after_an_earlier_payment(reports_on):
     rows = [(9, 1, 1, 0), (2, 2, 2, 50), (3, 1, 2, 50), (4, 3, 3, 50)]
     claims = [claim(key, on, day(age), incident_date=day(0), approved_amount=paid) for key, on, age, paid in rows]
     report = reports_on(policies=[policy(1), policy(2), policy(3, 2)], claims=claims)
-    assert report("duplicate_filings") == [(2, day(2), 1, 100, 9, day(1), 3, False), (3, day(2), 1, 100, 9, day(1), 3, True)]
+    assert report("duplicate_filings") == [
+        (2, day(2), 1, 100, 9, day(1), 3, False), (3, day(2), 1, 100, 9, day(1), 3, True)
+    ]
 
 
 def test_a_pair_needs_three_decisions(reports_on):
@@ -155,14 +161,20 @@ def test_a_hotspot_needs_twenty_claims_but_all_count_for_the_state(reports_on):
 
 
 def test_the_backlog_has_quiet_days_and_closes_no_earlier_than_it_opens(reports_on):
-    claims = [claim(1, 1, day(0), resolution_date=day(2)), claim(2, 1, day(0), resolution_date=day(-5)), claim(3, 1, day(3))]
+    claims = [
+        claim(1, 1, day(0), resolution_date=day(2)), claim(2, 1, day(0), resolution_date=day(-5)), claim(3, 1, day(3))
+    ]
     backlog = [row[1:] for row in reports_on(claims=claims)("open_backlog_daily")]
     assert backlog == [(day(0), 2, 1, 1, 100), (day(1), 0, 0, 1, 100), (day(2), 0, 1, 0, 0), (day(3), 1, 0, 1, 100)]
 
 
 def test_censored_claims_are_at_risk_until_the_last_day_observed(reports_on):
-    dates = [("06-30", "07-01"), ("06-29", "07-02"), ("06-01", "06-04"), ("06-28", None), ("07-02", None), ("06-09", "06-08")]
-    claims = [claim(n, 1, f"2025-{filed}", resolution_date=end and f"2025-{end}") for n, (filed, end) in enumerate(dates)]
+    dates = [
+        ("06-30", "07-01"), ("06-29", "07-02"), ("06-01", "06-04"), ("06-28", None), ("07-02", None), ("06-09", "06-08")
+    ]
+    claims = [
+        claim(n, 1, f"2025-{filed}", resolution_date=end and f"2025-{end}") for n, (filed, end) in enumerate(dates)
+    ]
     survival = reports_on(claims=claims)("resolution_survival")
     assert survival == [("Theft", 1, 4, 1, approx(0.75)), ("Theft", 3, 2, 1, approx(0.375))]
 
@@ -214,7 +226,9 @@ def test_flags_judged_by_their_verdicts(reports_on):
 
 def test_premium_is_earned_by_the_day(reports_on):
     report = reports_on(
-        policies=[policy(1, start_date="2024-12-28", end_date="2025-01-06", premium_amount=1000), policy(2, end_date=day(-1))],
+        policies=[
+            policy(1, start_date="2024-12-28", end_date="2025-01-06", premium_amount=1000), policy(2, end_date=day(-1))
+        ],
         claims=[claim(1, status=FRAUD_SUSPECTED), claim(2, claim_amount=40), claim(3, 1, "2023-05-05")],
         fraud_flags=[flag(key, 2, review_outcome=CONFIRMED_FRAUD) for key in (1, 2)],
     )

@@ -18,7 +18,8 @@ from tests.books import claim, customer, policy
 from tests.compare import assert_same_rows, assert_same_table, sorted_values, sql_table, sql_values, values
 
 TEXTS = [
-    None, "", " padded ", 'a "quote"', '"', '""', "back\\slash\\", '\\"', "a,b", "1\n2", "1\r\n2", "1\r2", "\n", "é😀"
+    None, "", " padded ", 'a "quote"', '"', '""', "back\\slash\\", '\\"', "a,b",
+    "1\n2", "1\r\n2", "1\r2", "\n", "é😀"
 ]
 ORDERS = {
     "risk_leaderboard": "risk_rank",

@@ -80,7 +80,9 @@ def test_bare_json_values_count_as_their_exact_text(book):
 
 def test_nested_values_keep_their_text(book):
     cases = {
-        '{"status":5}': {"status": 5}, '[{"claim_amount":1.5}]': [{"claim_amount": 1.5}], '{"status": 5}': '{"status": 5}'
+        '{"status":5}': {"status": 5},
+        '[{"claim_amount":1.5}]': [{"claim_amount": 1.5}],
+        '{"status": 5}': '{"status": 5}',
     }
     assert parse_member(book, "description", cases.values()) == [(text, "") for text in cases]
 

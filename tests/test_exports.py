@@ -69,7 +69,9 @@ def test_a_failed_export_leaves_the_current_one(spark, tmp_path):
     export({"numbers": spark.range(1)}, tmp_path, "csv")
     with pytest.raises(Exception, match="disk full"):
         export(
-            {"numbers": spark.range(5), "broken": spark.range(1).where(F.raise_error("disk full").isNull())}, tmp_path, "csv"
+            {"numbers": spark.range(5), "broken": spark.range(1).where(F.raise_error("disk full").isNull())},
+            tmp_path,
+            "csv",
         )
     assert list(csv_rows(tmp_path / "current" / "numbers")) == [{"id": "0"}]
 

@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 
 from claimlens.llm import mixing, quality, search, urls
 from claimlens.llm.bpe import Codec, Vocabulary
+from claimlens.llm.decontamination import find_overlaps
 from claimlens.llm.extraction import extract_main_text, fit_extractor
 from claimlens.llm.frames import read
 from claimlens.llm.jaccard import near_duplicate_groups
 from claimlens.llm.pii import find_personal_data
 from claimlens.llm.pii.mentions import BASE_KINDS, IDENTIFIER
+from claimlens.llm.resampling import importance_weights, rank_draws
 from claimlens.llm.warc import read_archives, write_archives
 from claimlens.sources.scratch import materialize, scratch_path
 
@@ -124,3 +126,21 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     planned = mixing.plan_mix(docs, mixing.cyclic_weights(docs, SOURCE_WEIGHTS))
     taken = F.col("size") * F.col("copies")
     return planned.select("doc_id", "size", "source_size", "target", taken.alias("taken"), "source", "copies")
+
+
+def benchmark_overlaps(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of every document lie in ten-word passages of the benchmark, and a digest of their items."""
+    return find_overlaps(read(spark, folder, "documents"), read(spark, folder, "benchmark")).select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("bigint").alias("n_items"),
+        F.sha2(F.array_join(F.sort_array(F.col("items").cast("array<string>")), ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
+
+
+def importance_draws(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's likeness to the benchmark's wording, and its rank if it is in the tenth that is drawn."""
+    weighted = importance_weights(read(spark, folder, "documents"), read(spark, folder, "benchmark"))
+    return rank_draws(weighted).select("doc_id", "n_features", "weight", "score", "rank")

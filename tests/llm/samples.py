@@ -1,6 +1,7 @@
 """Small inputs that several tests share. All of their content is made up."""
 
 import random
+import re
 
 import duckdb
 
@@ -16,6 +17,12 @@ def prose(seed, words):
     return " ".join("".join(chance.choices("abcdefghijklmnopqrstuvwxyz", k=chance.randint(4, 8))) for _ in range(words))
 
 
+def plain_words(text):
+    """A text's words for comparisons with a benchmark, found by a regular expression."""
+    lowered = re.sub("[A-Z]", lambda letter: letter[0].lower(), text or "")
+    return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lowered)
+
+
 def documents(spark, texts):
     """A frame with the texts under their positions as ids."""
     rows = [(number, text, "en", "web", text and len(text) or 0) for number, text in enumerate(texts)]
@@ -27,8 +34,9 @@ def with_clashing_columns(frame, *names):
     return frame.selectExpr("*", *(f"'mine' AS `{name}`" for name in (*names, "_key", "_row", "_salt", "a.b")))
 
 
-def assert_matches_statement(frame, name, folder, table):
+def assert_matches_statement(frame, name, folder, *tables):
     with duckdb.connect() as connection:
-        connection.read_parquet(f"{folder}/{table}.parquet").create_view(table)
+        for table in tables:
+            connection.read_parquet(f"{folder}/{table}.parquet").create_view(table)
         expected = connection.sql(plain_sql(name)).to_arrow_table()
     assert_same_table(frame.select(expected.column_names).toArrow(), expected)

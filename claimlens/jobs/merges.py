@@ -17,8 +17,8 @@ from claimlens.functions.numbers import or_zero
 from claimlens.jobs.audit import AUDITED_CHANGES, audit_changes
 from claimlens.jobs.rows import unseen
 from claimlens.operators.frames import overwrite_columns
-from claimlens.operators.joins import lookup, mark_listed, sharing_keys
-from claimlens.operators.pruning import near_keys
+from claimlens.operators.joins import lookup, mark_listed
+from claimlens.operators.pruning import KeySet, near_keys
 from claimlens.schema import CLAIM_CHANGES, CLAIMS, FLAG_REVIEWS, FRAUD_FLAGS, Table
 from claimlens.sources.scratch import materialize
 from claimlens.sources.warehouse import Transaction, Warehouse
@@ -49,11 +49,11 @@ class UpdateFeed:
         """The `latest` version per id named. An aggregate, so a row that is edited endlessly is reduced in place."""
         return messages.groupBy(self.table.id_column).agg(F.max(self.version()).alias("latest"))
 
-    def with_latest_of(self, history: DataFrame, messages: DataFrame, probe: DataFrame) -> DataFrame:
-        """Add to `messages` their row's `latest` version in `history`. `probe` is a cheap frame with their ids."""
+    def with_latest_of(self, history: DataFrame, messages: DataFrame, ids: KeySet) -> DataFrame:
+        """Add to `messages` their row's `latest` version in `history`. `ids` has the rows that they name."""
         row_id, message_id = self.table.id_column, self.feed.id_column
-        latest = self.latest(sharing_keys(near_keys(history, probe, row_id), probe, row_id, spread_by=message_id))
-        return lookup(messages, latest, row_id, "left", spread_by=message_id, probe=probe)
+        latest = self.latest(ids.fetch(history, spread_by=message_id))
+        return lookup(messages, latest, row_id, "left", spread_by=message_id, probe=ids.wanted)
 
 
 CHANGES = UpdateFeed(CLAIM_CHANGES, CLAIMS, "changed_at", ("status", "approved_amount", "resolution_date"))
@@ -73,9 +73,10 @@ def merge_feed(transaction: Transaction, target: UpdateFeed, messages: DataFrame
     stored, merged = warehouse.read(target.table), warehouse.read(target.merged)
     offered = messages.unionByName(warehouse.read(target.unmatched))
 
-    new = unseen(offered, merged, message_id)
-    new = mark_listed(new, stored.select(row_id).distinct(), "is_known", spread_by=message_id, probe=offered)
-    new = target.with_latest_of(merged, new, probe=offered)
+    named = offered.select(row_id).distinct()
+    known = near_keys(stored.select(row_id), offered, row_id).join(named, row_id, "left_semi").distinct()
+    new = mark_listed(unseen(offered, merged, message_id), known, "is_known", spread_by=message_id, probe=offered)
+    new = target.with_latest_of(merged, new, KeySet(offered, row_id))
     is_superseded = F.coalesce(F.col("latest") > target.version(), F.lit(False))
     new = materialize(new.select(*target.feed.columns, "is_known", is_superseded.alias("is_superseded")))
 

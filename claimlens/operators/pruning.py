@@ -1,33 +1,110 @@
-"""Reading only the parts of a large table that a few keys can lie in."""
+"""Reading only the parts of a large table that some keys can lie in.
+
+Unlike a join, a condition that spells out the keys reaches the Parquet scan, which skips the files and pages that hold
+none of them. From a table that is stored in the order of the key, a batch then reads about a page per key, however
+scattered its keys are and however large the table is.
+"""
 
 from __future__ import annotations
 
+from functools import cached_property
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimlens.operators.skew import fits_broadcast
+from claimlens.operators.frames import Names
+from claimlens.operators.joins import sharing_keys
+from claimlens.operators.ordered import max_before, scan_groups
+from claimlens.operators.skew import estimated_bytes, fits_broadcast
+from claimlens.sources.scratch import materialize
 
-_RANGES = 128
+# Spark hands Parquet the values of a list up to this length, and of a longer one only the two extremes.
+_LIST_LENGTH = "spark.sql.parquet.pushdown.inFilterThreshold"
+# These bound what the driver holds and what Spark has to compile. Results don't depend on them.
+_MAX_KEYS = 1 << 15
+_MAX_LISTS = 512
+_MAX_RANGES = 256
+# About a page. Of a table with fewer bytes than this per key, hardly anything could be skipped.
+_BYTES_PER_KEY = 1 << 10
 
 
-def _any_of(conditions: list[str]) -> str:
-    if len(conditions) < 2:
-        return conditions[0] if conditions else "false"
-    return f"({_any_of(conditions[::2])} OR {_any_of(conditions[1::2])})"
+class _Term(NamedTuple):
+    lowest: int
+    condition: str
 
 
-def near_keys(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """The `rows` whose integer `key` lies in one of a few ranges that cover all the keys of `wanted`.
+def _between(key: str, first: int, last: int) -> _Term:
+    return _Term(first, f"({key} >= {first}L AND {key} <= {last}L)")
+
+
+def _among(key: str, values: list[int]) -> _Term:
+    if values[-1] - values[0] < len(values):
+        return _between(key, values[0], values[-1])
+    return _Term(values[0], f"{key} IN ({', '.join(f'{value}L' for value in values)})")
 
-    Unlike a join, the ranges reach the Parquet scan, which skips the files and pages outside them. The result
-    has every row with a wanted key, and perhaps others. A small table isn't worth narrowing.
+
+def _any_of(key: str, terms: list[_Term]) -> str:
+    """The ordered terms as a binary search, so that a row is tested against one of them."""
+    if len(terms) < 2:
+        return terms[0].condition if terms else "false"
+    lower, upper = terms[: len(terms) // 2], terms[len(terms) // 2 :]
+    pivot = upper[0].lowest
+    return f"({key} < {pivot}L AND {_any_of(key, lower)} OR {key} >= {pivot}L AND {_any_of(key, upper)})"
+
+
+class KeySet:
+    """The values of the integer `key` in `wanted`, to be looked up in any number of tables.
+
+    Up to 32,768 keys are spelled out one by one. More are covered by ranges that leave out the widest gaps between
+    them, and a join does the rest.
     """
-    if fits_broadcast(rows):
+
+    def __init__(self, wanted: DataFrame, key: str):
+        self.wanted, self.key = wanted, key
+        self._distinct = wanted.select(key).dropna().distinct()
+        self._list_length = max(int(wanted.sparkSession.conf.get(_LIST_LENGTH)), 1)
+
+    def near(self, rows: DataFrame) -> DataFrame:
+        """Every row with one of the keys, and perhaps others."""
+        if self._is_spelled_out_for(rows):
+            starts = range(0, len(self._values), self._list_length)
+            terms = [_among(self.key, self._values[start : start + self._list_length]) for start in starts]
+            return rows.where(_any_of(self.key, terms))
+        if estimated_bytes(rows) > _MAX_KEYS * _BYTES_PER_KEY:
+            return rows.where(_any_of(self.key, self._ranges))
         return rows
-    keys = wanted.select(key).dropna()
-    lowest, highest = keys.agg(F.min(key), F.max(key)).first()
-    if lowest is None:
-        return rows.limit(0)
-    stretch = F.floor(F.col(key) / float((highest - lowest) // _RANGES + 1))
-    ranges = keys.groupBy(stretch).agg(F.min(key), F.max(key)).collect()
-    return rows.where(_any_of([f"({key} >= {first} AND {key} <= {last})" for _, first, last in ranges]))
+
+    def fetch(self, rows: DataFrame, *, spread_by: Names) -> DataFrame:
+        """Exactly the rows with one of the keys. A key may be hot on both sides.
+
+        What a spelled-out condition finds is written out, so that later plans know its size and don't inherit it.
+        """
+        if self._is_spelled_out_for(rows):
+            return materialize(self.near(rows))
+        return sharing_keys(self.near(rows), self.wanted, self.key, spread_by=spread_by)
+
+    def _is_spelled_out_for(self, rows: DataFrame) -> bool:
+        pages = estimated_bytes(rows) // _BYTES_PER_KEY
+        return pages > 0 and self._values is not None and len(self._values) <= pages
+
+    @cached_property
+    def _values(self) -> list[int] | None:
+        """The keys in order, unless they are too many."""
+        most = min(_MAX_KEYS, _MAX_LISTS * self._list_length)
+        values = self._distinct.limit(most + 1).toArrow()[self.key].to_pylist()
+        return sorted(values) if len(values) <= most else None
+
+    @cached_property
+    def _ranges(self) -> list[_Term]:
+        key, keys = F.col(self.key), materialize(self._distinct.withColumn("_all", F.lit(0)))
+        steps = scan_groups(keys, "_all", [key], {"_previous": max_before(key)}).select("_previous", key).dropna()
+        width = key.cast("decimal(20,0)") - F.col("_previous")
+        gaps = steps.where(width > 1).orderBy(width.desc(), key).limit(_MAX_RANGES - 1).collect()
+        edges = sorted([*keys.agg(F.min(key), F.max(key)).first(), *(edge for gap in gaps for edge in gap)])
+        return [_between(self.key, first, last) for first, last in zip(edges[::2], edges[1::2])]
+
+
+def near_keys(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """`KeySet.near` for a single table. One that Spark would broadcast isn't worth a look at the keys."""
+    return rows if fits_broadcast(rows) else KeySet(wanted, key).near(rows)

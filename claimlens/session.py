@@ -22,6 +22,8 @@ SQL_SETTINGS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Sketches are grouped into a few hundred cells, which need no sort.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048",
+    # Lookups by key hand Parquet their keys in lists. Longer lists make far shorter plans.
+    "spark.sql.parquet.pushdown.inFilterThreshold": "256",
     # Streaming state never expires, so it belongs on disk and not on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -39,7 +39,7 @@ _COMMITS = "_commits"
 _FILE = "_file"
 # An update rewrites whole files, and a lookup reads whole pages.
 _ROWS_PER_FILE = 2_000_000
-_CLUSTERED_ROWS_PER_PAGE = 2_000
+_CLUSTERED_ROWS_PER_PAGE = 100
 
 
 def open_tables(spark: SparkSession, folder: str) -> Tables:
@@ -79,6 +79,10 @@ def _is_borrowed(path: str) -> bool:
     return not path.startswith("write=")
 
 
+def _write_of(path: str) -> str:
+    return path.partition("/")[0]
+
+
 def _plain_uri(encoded: str) -> str:
     """A file's URI as Hadoop prints it, from the form in which Spark reports it."""
     return re.sub(r"\A(\w+):///", r"\1:/", unquote(encoded))
@@ -160,6 +164,11 @@ class Warehouse:
             return set(map(_plain_uri, self._inherited[table].inputFiles()))
         return set(self._commit.tables[table.name].paths) if self.holds(table) else set()
 
+    def write_sizes(self, table: Table) -> dict[str, int]:
+        """The bytes of each write that the table still has files of."""
+        own = (path for path in self.paths(table) if not _is_borrowed(path))
+        return {write: Folder(self.spark, f"{self.root}/{table.name}/{write}").size() for write in {*map(_write_of, own)}}
+
     def changed_since(self, version: int | None, *tables: Table) -> bool:
         """Whether a commit after `version` wrote to one of the tables or gave it another source. True for None."""
         held, inherited_at = self._commit.tables, self._source_version()
@@ -189,7 +198,7 @@ class Warehouse:
         if not (paths := self.paths(table)):
             return set()
         key = [name for name in table.key if name in keys.columns]
-        rows = near_keys(self.read_paths(table, paths, with_file=True), keys, table.id_column)
+        rows = near_keys(self.read_paths(table, paths, with_file=True).select(*key, _FILE), keys, table.id_column)
         files = rows.join(keys.select(key), key, "left_semi").select(_FILE).distinct().collect()
         own_folder = Folder(self.spark, f"{self.root}/{table.name}").uri()
         return {_plain_uri(file).removeprefix(f"{own_folder}/") for (file,) in files}
@@ -354,6 +363,11 @@ class Transaction:
         if files := self.warehouse.files_holding(table, touched):
             self.writes.append(_Write(table, edit(self.warehouse.read_paths(table, files)), files))
 
+    def merge_writes(self, table: Table, writes: Collection[str], reduce: Callable[[DataFrame], DataFrame]) -> None:
+        """Make one write of several, passing their rows through `reduce`, which must keep what they mean."""
+        paths = {path for path in self.warehouse.paths(table) if _write_of(path) in writes}
+        self.writes.append(_Write(table, reduce(self.warehouse.read_paths(table, paths)), paths, changes_rows=False))
+
     def upsert(self, table: Table, rows: DataFrame, scope: DataFrame | None = None) -> None:
         """Insert or replace `rows` by key. Stored rows whose key is in `scope` but not in `rows` are deleted."""
         scope, key = rows if scope is None else scope, list(table.key)

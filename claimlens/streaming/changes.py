@@ -14,11 +14,12 @@ from claimlens.jobs.merges import CHANGES
 from claimlens.jobs.rows import unseen
 from claimlens.operators.frames import union_all
 from claimlens.operators.ordered import max_before, scan_groups
-from claimlens.operators.pruning import near_keys
+from claimlens.operators.pruning import KeySet
 from claimlens.schema import CLAIM_CHANGES, CLAIMS, FRAUD_SUSPECTED, Table, plain_fields
 from claimlens.sources.scratch import materialize
 from claimlens.sources.warehouse import Transaction, Warehouse
 from claimlens.streaming.runner import start_stream
+from claimlens.streaming.state import SortedCopy, State
 
 # The audit's state: the ids seen, and of each batch the latest change per claim.
 _RECEIVED_CHANGES = Table("received_changes", fields=CLAIM_CHANGES.pick("change_id"), clustered_by="change_id")
@@ -38,33 +39,41 @@ SUSPECTED_CLAIMS = Table(
 )
 
 
+def _latest_per_claim(changes: DataFrame) -> DataFrame:
+    return CHANGES.latest(changes).select("claim_id", "latest.*")
+
+
 def stream_audit(
     changes: DataFrame, claims: DataFrame, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
     """Audit changes of status as they arrive in `change_id` order, starting from the values in `claims`.
 
     An entry is never rewritten, so a change older than one already applied to its claim can't take
-    effect. It goes to LATE_CHANGES instead.
+    effect. It goes to LATE_CHANGES instead. A batch reads only its own claims' stored values and latest changes.
     """
+    stored = SortedCopy("audited_claims", claims.select(*CLAIMS.key, "status", "approved_amount"), "claim_id")
 
     def audit(transaction: Transaction, batch: DataFrame) -> None:
-        new = materialize(unseen(batch, near_keys(warehouse.read(_RECEIVED_CHANGES), batch, "change_id"), "change_id"))
+        received = KeySet(batch, "change_id").near(warehouse.read(_RECEIVED_CHANGES))
+        new = materialize(unseen(batch, received, "change_id"))
+        ids = KeySet(new, "claim_id")
         # The latest change to have arrived before is the last one applied, whether in this batch or an earlier one.
         in_batch = scan_groups(new, "claim_id", ["change_id"], {"previous": max_before(CHANGES.version())})
         in_turn = (
-            CHANGES.with_latest_of(warehouse.read(_LATEST_CHANGES), in_batch, probe=new)
+            CHANGES.with_latest_of(warehouse.read(_LATEST_CHANGES), in_batch, ids)
             .withColumn("previous", F.greatest("previous", "latest"))
             .withColumn("is_late", F.coalesce(F.col("previous.changed_at") > F.col("changed_at"), F.lit(False)))
             .drop("latest")
         )
-        updates = with_old_and_new(in_turn, near_keys(claims, new, "claim_id"), probe=new)
+        updates = with_old_and_new(in_turn, ids.fetch(stored.read(transaction), spread_by="claim_date"), probe=new)
         updates = materialize(updates.where(F.col("is_late") | changes_status()))
         log_status_changes(transaction, updates.where(~F.col("is_late")), run_at=None)
         transaction.append(LATE_CHANGES, updates.where("is_late"))
         transaction.append(_RECEIVED_CHANGES, new)
-        transaction.append(_LATEST_CHANGES, CHANGES.latest(new).select("claim_id", "latest.*"))
+        transaction.append(_LATEST_CHANGES, _latest_per_claim(new))
 
-    return start_stream(changes, warehouse, "audit", audit, every)
+    states = [State(_RECEIVED_CHANGES), State(_LATEST_CHANGES, _latest_per_claim)]
+    return start_stream(changes, warehouse, "audit", audit, every, states)
 
 
 def audit_outcomes(warehouse: Warehouse) -> DataFrame:
@@ -84,6 +93,7 @@ def stream_investigation_queue(
     A streaming aggregate remembers each claim's latest change, so an older one arriving late has no effect.
     """
     shown = [*CLAIMS.key, "policy_id", "claim_amount", F.col("status").alias("stored_status")]
+    stored = SortedCopy("queueable_claims", claims.select(shown), "claim_id")
     if not warehouse.holds(SUSPECTED_CLAIMS):
         with warehouse.transaction() as transaction:
             at_start = claims.where(is_suspected()).select(shown)
@@ -92,10 +102,10 @@ def stream_investigation_queue(
     def update_queue(transaction: Transaction, batch: DataFrame) -> None:
         # The aggregate's state is saved only once the batch has been read to its end, which a join may not do.
         latest = materialize(batch)
-        nearby = near_keys(claims, latest, "claim_id")
+        named = KeySet(latest, "claim_id").fetch(stored.read(transaction), spread_by="claim_date")
         changed = materialize(
-            nearby.join(latest, "claim_id").select(
-                *shown,
+            named.join(latest, "claim_id").select(
+                *named.columns,
                 F.col("latest.change_id").alias("last_change_id"),
                 F.col("latest.changed_at").alias("last_changed_at"),
                 (F.col("latest.status") == FRAUD_SUSPECTED).alias("belongs"),
@@ -103,4 +113,5 @@ def stream_investigation_queue(
         )
         transaction.upsert(SUSPECTED_CLAIMS, changed.where("belongs"), scope=changed)
 
-    return start_stream(CHANGES.latest(changes), warehouse, "investigation_queue", update_queue, every)
+    states = [State(SUSPECTED_CLAIMS)]
+    return start_stream(CHANGES.latest(changes), warehouse, "investigation_queue", update_queue, every, states)

@@ -16,23 +16,23 @@ from claimlens.functions.measures import claim_rates, claim_totals, merged_claim
 from claimlens.functions.numbers import TOTAL
 from claimlens.jobs.fraud_check import mark_suspected, record_flags
 from claimlens.operators.frames import union_all
-from claimlens.operators.joins import sharing_keys
-from claimlens.operators.pruning import near_keys
+from claimlens.operators.pruning import KeySet
 from claimlens.plans.fraud.rules import DEFAULT_RULES, FraudRules, is_open
 from claimlens.plans.links import attach_policy
 from claimlens.schema import CLAIMS, POLICIES, Table, plain_fields
 from claimlens.sources.scratch import materialize
 from claimlens.sources.warehouse import Transaction, Warehouse
 from claimlens.streaming.runner import start_stream
+from claimlens.streaming.state import SortedCopy, State
 
 _CLAIMS_BY_ID = replace(CLAIMS, clustered_by="claim_id")
 # The fraud check's state: each batch's claims per policy, and the open claims that a higher count would flag.
 _CLAIM_COUNTS = Table(
     "claim_counts", fields=plain_fields(policy_id="bigint", claim_count="bigint"), clustered_by="policy_id"
 )
-_AT_RISK = Table(
-    "claims_at_risk", ("policy_id", *CLAIMS.key), CLAIMS.pick("policy_id", *CLAIMS.key), clustered_by="policy_id"
-)
+_SCORED = CLAIMS.pick("policy_id", *CLAIMS.key, "claim_amount", "approved_amount", "status", "resolution_date")
+# A claim is entered with a `balance` of 1 and struck off with one of -1, so no entry is ever rewritten.
+_AT_RISK = Table("at_risk_entries", fields=_SCORED + plain_fields(balance="bigint"), clustered_by="policy_id")
 MONTHLY_KPIS = Table(
     "monthly_kpis",
     key=("month", "policy_type"),
@@ -49,6 +49,42 @@ MONTHLY_KPIS = Table(
 )
 
 
+def _counts_of(claims: DataFrame) -> DataFrame:
+    return claims.groupBy("policy_id").agg(F.count("*").alias("claim_count"))
+
+
+def _summed(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("policy_id").agg(F.sum("claim_count").alias("claim_count"))
+
+
+def _entries(claims: DataFrame, balance: int) -> DataFrame:
+    return claims.withColumn("balance", F.lit(balance).cast("bigint")).select(_AT_RISK.columns)
+
+
+def _netted(entries: DataFrame) -> DataFrame:
+    """The entries that no other one cancels."""
+    netted = entries.groupBy(*(field.name for field in _SCORED)).agg(F.sum("balance").alias("balance"))
+    return netted.where(F.col("balance") != 0)
+
+
+def _at_risk(candidates: DataFrame, rules: FraudRules) -> DataFrame:
+    """The open claims that are flagged as soon as their policy has enough claims."""
+    return rules.flag(candidates.withColumn("claim_count", F.lit(rules.min_claims)))
+
+
+def _keep_state_current(transaction: Transaction, terms: DataFrame, rules: FraudRules) -> None:
+    """Rebuild the fraud check's state from the stored claims if it no longer agrees with them or with the rules."""
+    warehouse = transaction.warehouse
+    stale = warehouse.changed_since(warehouse.progress(_CLAIM_COUNTS.name), CLAIMS, POLICIES)
+    if warehouse.paths(CLAIMS) and (stale or warehouse.progress(_AT_RISK.name) != repr(rules)):
+        stored = warehouse.read(CLAIMS)
+        with warehouse.transaction() as rebuild:
+            rebuild.replace(_CLAIM_COUNTS, _counts_of(stored))
+            rebuild.replace(_AT_RISK, _entries(_at_risk(attach_policy(stored.where(is_open()), terms), rules), 1))
+    transaction.mark_current(_CLAIM_COUNTS)
+    transaction.mark(_AT_RISK.name, repr(rules))
+
+
 def incremental_fraud_check(
     claims: DataFrame,
     policies: DataFrame,
@@ -59,55 +95,39 @@ def incremental_fraud_check(
 ) -> StreamingQuery:
     """Add arriving claims, which must be new, to the warehouse and run the fraud check on their policies.
 
-    A new claim can push a policy over the claim limit, which may flag its earlier open claims too. A batch finds
-    those, and the policy's count, in two small tables instead of among all claims. The tables are rebuilt if another
-    job has changed claims or policies, or the rules differ. `clock` gives the time to stamp on a batch's flags.
-    """
+    A new claim can push a policy over the claim limit, which may flag its earlier open claims too. A batch looks up
+    its own policies' terms, counts and claims at risk, and reads no other history. Claims at risk are stored in files
+    of their own, which are all that flagging one later rewrites.
 
-    def terms_of(rows: DataFrame) -> DataFrame:
-        return near_keys(policies.select("policy_id", "coverage_amount", "start_date"), rows, "policy_id")
-
-    def counts_of(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("policy_id").agg(F.count("*").alias("claim_count"))
-
-    def at_risk(candidates: DataFrame) -> DataFrame:
-        return rules.flag(candidates.withColumn("claim_count", F.lit(rules.min_claims)))
-
-    def state(transaction: Transaction) -> tuple[DataFrame, DataFrame]:
-        stale = warehouse.changed_since(warehouse.progress(_CLAIM_COUNTS.name), CLAIMS, POLICIES)
-        if warehouse.paths(CLAIMS) and (stale or warehouse.progress(_AT_RISK.name) != repr(rules)):
-            stored = warehouse.read(CLAIMS)
-            with warehouse.transaction() as rebuild:
-                rebuild.replace(_CLAIM_COUNTS, counts_of(stored))
-                rebuild.replace(_AT_RISK, at_risk(attach_policy(stored.where(is_open()), terms_of(stored))))
-        transaction.mark_current(_CLAIM_COUNTS)
-        transaction.mark(_AT_RISK.name, repr(rules))
-        return warehouse.read(_CLAIM_COUNTS), warehouse.read(_AT_RISK)
+    The state is rebuilt if another job has changed claims or policies, or the rules differ. `clock` gives the time
+    to stamp on a batch's flags.
+    """
+    all_terms = policies.select("policy_id", "coverage_amount", "start_date")
+    sorted_terms, key = SortedCopy("policy_terms", all_terms, "policy_id"), list(CLAIMS.key)
 
     def check(transaction: Transaction, batch: DataFrame) -> None:
-        counts, waiting = (
-            sharing_keys(near_keys(table, batch, "policy_id"), batch, "policy_id", spread_by=table.columns)
-            for table in state(transaction)
+        _keep_state_current(transaction, all_terms, rules)
+        ids, arrivals = KeySet(batch, "policy_id"), _counts_of(batch)
+        terms, counts, entries = (
+            ids.fetch(rows, spread_by=rows.columns)
+            for rows in (sorted_terms.read(transaction), warehouse.read(_CLAIM_COUNTS), warehouse.read(_AT_RISK))
         )
-        history = batch.withColumn("is_earlier", F.lit(False))
-        if warehouse.holds(_AT_RISK):
-            waiting = materialize(waiting.select(*CLAIMS.key))
-            nearby = near_keys(warehouse.read(CLAIMS), waiting, "claim_id")
-            earlier = nearby.join(waiting, list(CLAIMS.key), "left_semi")
-            history = history.unionByName(earlier.withColumn("is_earlier", F.lit(True)))
-        arrivals = counts_of(batch)
-        totals = counts.unionByName(arrivals).groupBy("policy_id").agg(F.sum("claim_count").alias("claim_count"))
-        terms = terms_of(batch).join(totals, "policy_id")
-        candidates = materialize(attach_policy(history.where(is_open()).drop("description"), terms))
+        arrived = _entries(batch.where(is_open()), 1).withColumn("is_earlier", F.lit(False))
+        open_claims = arrived.unionByName(_netted(entries).withColumn("is_earlier", F.lit(True)))
+        counted = terms.join(_summed(counts.unionByName(arrivals)), "policy_id")
+        candidates = materialize(attach_policy(open_claims, counted))
 
         flags = record_flags(transaction, rules.flag(candidates).withColumn("flagged_at", timestamp(clock())))
-        transaction.rewrite(_CLAIMS_BY_ID, flags.where("is_earlier"), partial(mark_suspected, flagged=flags))
-        transaction.append(_CLAIMS_BY_ID, mark_suspected(batch, flags))
+        overtaken = flags.where("is_earlier")
+        spared = _at_risk(candidates.where(~F.col("is_earlier")).join(flags, key, "left_anti"), rules)
+        transaction.rewrite(_CLAIMS_BY_ID, overtaken, partial(mark_suspected, flagged=flags))
+        transaction.append(_CLAIMS_BY_ID, mark_suspected(batch.join(spared, key, "left_anti"), flags))
+        transaction.append(_CLAIMS_BY_ID, batch.join(spared, key, "left_semi"))
         transaction.append(_CLAIM_COUNTS, arrivals)
-        spared = candidates.where(~F.col("is_earlier")).join(flags, list(CLAIMS.key), "left_anti")
-        transaction.upsert(_AT_RISK, at_risk(spared), scope=flags.where("is_earlier"))
+        transaction.append(_AT_RISK, _entries(spared, 1).union(_entries(overtaken, -1)))
 
-    return start_stream(claims, warehouse, "fraud_check", check, every)
+    states = [State(_CLAIM_COUNTS, _summed), State(_AT_RISK, _netted)]
+    return start_stream(claims, warehouse, "fraud_check", check, every, states)
 
 
 def stream_monthly_kpis(

@@ -2,24 +2,31 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from claimlens.sources.scratch import scratch_scope
 from claimlens.sources.warehouse import Transaction, Warehouse
+from claimlens.streaming.state import State, merge_small_writes
 
 BatchHandler = Callable[[Transaction, DataFrame], None]
 
 
 def start_stream(
-    stream: DataFrame, warehouse: Warehouse, job: str, handle: BatchHandler, every: str | None = None
+    stream: DataFrame,
+    warehouse: Warehouse,
+    job: str,
+    handle: BatchHandler,
+    every: str | None = None,
+    states: Sequence[State] = (),
 ) -> StreamingQuery:
     """Call `handle` for each micro-batch, inside a transaction that also records the batch's number.
 
     After a stop Spark replays its last batch; if that was committed already, it is skipped. Without
     `every` the query takes in what has arrived and ends. With an interval such as "5 minutes" it keeps going.
+    The writes that batches add to the `states` are merged as they pile up.
     """
 
     def commit_once(batch: DataFrame, batch_id: int) -> None:
@@ -30,6 +37,7 @@ def start_stream(
             # Spark's own state advances only if the batch is read through.
             batch.write.format("noop").mode("append").save()
             return
+        merge_small_writes(warehouse, states)
         with scratch_scope(warehouse.spark), warehouse.transaction() as transaction:
             handle(transaction, batch)
             transaction.mark(job, batch_id)

@@ -13,11 +13,12 @@ from claimlens.jobs.rows import unseen
 from claimlens.operators.frames import union_all
 from claimlens.operators.joins import sharing_keys
 from claimlens.operators.ordered import min_before, scan_groups
-from claimlens.operators.pruning import near_keys
+from claimlens.operators.pruning import KeySet
 from claimlens.schema import CLAIM_SUBMISSIONS, DECIDED_STATUSES, Partitioning, Table, plain_fields
 from claimlens.sources.scratch import materialize
 from claimlens.sources.warehouse import Transaction, Warehouse
 from claimlens.streaming.runner import start_stream
+from claimlens.streaming.state import State
 
 
 def _by_month(time_column: str) -> Partitioning:
@@ -130,6 +131,7 @@ def stream_first_decision(
     """Keep a row per submission with its first decision, whichever of the two arrives first.
 
     A submission is listed as undecided at once and corrected when a decision, or an earlier one, comes in.
+    A decision that corrects nothing rewrites nothing.
     """
     submission_columns = [field.name for field in _SUBMITTED]
     decided = changes.where(F.col("status").isin(*DECIDED_STATUSES)).select(
@@ -140,14 +142,12 @@ def stream_first_decision(
     def match(transaction: Transaction, batch: DataFrame) -> None:
         new_submissions = batch.select(submission_columns).dropna()
         new_decisions = batch.select(_DECISIONS.columns).dropna()
-        listed = near_keys(warehouse.read(FIRST_DECISIONS).select(submission_columns), new_decisions, "claim_id")
-        reopened = sharing_keys(listed, new_decisions, "claim_id", spread_by="submission_id")
-        nearby = near_keys(warehouse.read(_DECISIONS), batch, "claim_id")
-        known = sharing_keys(nearby, batch, "claim_id", spread_by="change_id")
-        matches = first_decisions(
-            new_submissions.unionByName(reopened).distinct(), new_decisions.unionByName(known).distinct(), within
-        )
-        transaction.upsert(FIRST_DECISIONS, materialize(matches))
+        listed = KeySet(new_decisions, "claim_id").fetch(warehouse.read(FIRST_DECISIONS), spread_by="submission_id")
+        known = KeySet(batch, "claim_id").fetch(warehouse.read(_DECISIONS), spread_by="change_id")
+        submitted = new_submissions.unionByName(listed.select(submission_columns)).distinct()
+        matches = first_decisions(submitted, new_decisions.unionByName(known).distinct(), within)
+        transaction.upsert(FIRST_DECISIONS, materialize(matches.subtract(listed.select(matches.columns))))
         transaction.append(_DECISIONS, new_decisions.distinct())
 
-    return start_stream(events, warehouse, "first_decision", match, every)
+    states = [State(FIRST_DECISIONS), State(_DECISIONS, lambda decisions: decisions.distinct())]
+    return start_stream(events, warehouse, "first_decision", match, every, states)

@@ -32,6 +32,7 @@ def sharded(spark):
     session.conf.set("spark.sql.shuffle.partitions", "4")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.sql.parquet.pushdown.inFilterThreshold", "256")
     session.conf.set("spark.sql.session.timeZone", "America/Santiago")
     return session
 

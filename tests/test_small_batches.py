@@ -1,12 +1,17 @@
 """A small batch of a stream reads about as much after a long history as after a short one."""
 
+import random
+from functools import partial
+
 import pytest
 
 from claimlens import Warehouse, open_tables
+from claimlens.jobs.fraud_check import FLAGGED_CLAIMS
 from claimlens.schema import CLAIM_CHANGES, CLAIM_SUBMISSIONS, CLAIMS, POLICIES
 from claimlens.sources.folders import read_stream
 from claimlens.streaming import changes, claims, submissions
 from tests.books import change, claim, policy, submission, write_rows
+from tests.compare import sorted_values
 
 JOBS = {
     "fraud_check": (claims.incremental_fraud_check, [CLAIMS], [POLICIES]),
@@ -26,6 +31,15 @@ def rows_scanned(spark, query):
     return sum(context.statusStore().lastStageAttempt(n).inputRecords() for n in stages if tracker.getStageInfo(n))
 
 
+def run_job(spark, name, folder):
+    job, streamed, fixed = JOBS[name]
+    inputs = [read_stream(spark, folder, table) for table in streamed]
+    inputs += [open_tables(spark, folder)[table] for table in fixed]
+    query = job(*inputs, Warehouse(spark, folder / "warehouse"))
+    query.awaitTermination()
+    return query
+
+
 def message(table, number, about):
     """A third of all claims are on policy 0, and the others on one of their own."""
     return {
@@ -41,16 +55,9 @@ def message(table, number, about):
 @pytest.mark.parametrize("name", JOBS)
 def test_a_batch_reads_no_more_when_history_grows_tenfold(sharded, tmp_path, monkeypatch, name):
     """Files and row groups have a fixed size, which is scaled down here along with the history."""
-    job, streamed, fixed = JOBS[name]
+    (_, streamed, fixed), run = JOBS[name], partial(run_job, sharded, name)
     monkeypatch.setattr("claimlens.sources.warehouse._ROWS_PER_FILE", ROWS_PER_FILE)
 
-    def run(folder):
-        inputs = [read_stream(sharded, folder, table) for table in streamed]
-        inputs += [open_tables(sharded, folder)[table] for table in fixed]
-        query = job(*inputs, Warehouse(sharded, folder / "warehouse"))
-        query.awaitTermination()
-        return query
-
     def rows_read_after(size):
         folder = tmp_path / str(size)
         for table in streamed + fixed:
@@ -64,3 +71,70 @@ def test_a_batch_reads_no_more_when_history_grows_tenfold(sharded, tmp_path, mon
 
     after_short, after_long = rows_read_after(SHORT), rows_read_after(LONG)
     assert 0 < after_long < 1.5 * after_short and after_long - after_short < (LONG - SHORT) / 2
+
+
+FAR_OFF_ID = 5_000_000_000
+
+
+def past_message(table, number):
+    """Each policy has two claims. One claim in 200 is high enough to be at risk, and has been made a suspect."""
+    is_rare = number % 200 == 0
+    return {
+        POLICIES: lambda: policy(number),
+        CLAIMS: lambda: claim(number, number - number % 2, claim_amount=9000 if is_rare else 100),
+        CLAIM_CHANGES: lambda: change(number, number, "2025-07-02", "Fraud Suspected" if is_rare else "Rejected"),
+        CLAIM_SUBMISSIONS: lambda: submission(number, number),
+    }[table]()
+
+
+def new_message(table, number, about):
+    return {
+        CLAIMS: lambda: claim(number, about),
+        CLAIM_CHANGES: lambda: change(number, about, "2025-07-09", "Approved"),
+        CLAIM_SUBMISSIONS: lambda: submission(number, about, sent_at="2025-07-08"),
+    }[table]()
+
+
+def assert_batch_took_effect(name, warehouse, size, ids):
+    rare = set(range(0, size, 200))
+    if name == "fraud_check":
+        suspected = warehouse.read(CLAIMS).where("status = 'Fraud Suspected'")
+        flagged = [(claim_id,) for claim_id in sorted(rare.intersection(ids))]
+        assert sorted_values(warehouse.read(FLAGGED_CLAIMS), "claim_id") == sorted_values(suspected, "claim_id") == flagged
+        assert flagged and warehouse.read(CLAIMS).count() == size + len(ids) + 1
+    elif name == "audit":
+        audited = changes.audit_outcomes(warehouse).where(f"change_id >= {size}")
+        expected = [(claim_id, "Fraud Suspected" if claim_id in rare else "Rejected") for claim_id in sorted(ids)]
+        assert sorted_values(audited, "claim_id", "old_status") == expected
+    elif name == "queue":
+        queue = sorted_values(warehouse.read(changes.SUSPECTED_CLAIMS), "claim_id")
+        assert queue == [(claim_id,) for claim_id in sorted(rare.difference(ids))]
+    else:
+        decided = warehouse.read(submissions.FIRST_DECISIONS)
+        assert decided.count() == decided.where("change_id = submission_id").count() == size + len(ids) + 1
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_a_thousand_scattered_keys_read_no_more_when_history_grows_tenfold(sharded, tmp_path, monkeypatch, name):
+    """The given tables are in no order, and one id is far from all others. Pages are scaled down with the history."""
+    _, streamed, fixed = JOBS[name]
+    monkeypatch.setattr("claimlens.sources.warehouse._CLUSTERED_ROWS_PER_PAGE", 4)
+    monkeypatch.setattr("claimlens.operators.pruning._BYTES_PER_KEY", 40)
+
+    def rows_read_after(size):
+        folder, chance = tmp_path / str(size), random.Random(size)
+        for table in streamed + fixed:
+            history = [past_message(table, number) for number in chance.sample(range(size), size)]
+            write_rows(folder / f"{table.name}.parquet" / "history.parquet", table, history)
+        run_job(sharded, name, folder)
+        ids = [0, *chance.sample(range(1, size), 999)]
+        for table in streamed:
+            batch = [new_message(table, size + place, about) for place, about in enumerate([*ids, FAR_OFF_ID])]
+            write_rows(folder / f"{table.name}.parquet" / "batch.parquet", table, batch)
+        scanned = rows_scanned(sharded, run_job(sharded, name, folder))
+        assert_batch_took_effect(name, Warehouse(sharded, folder / "warehouse"), size, ids)
+        return scanned
+
+    after_short, after_long = rows_read_after(12_000), rows_read_after(120_000)
+    print(f"{name}: {after_short} rows read after the short history, {after_long} after the long one")
+    assert 0 < after_long < 1.2 * after_short

@@ -21,6 +21,13 @@ from tests.compare import assert_matches_sql, sql_table, values
 BATCHES = 3
 
 
+@pytest.fixture(autouse=True)
+def as_with_long_histories(monkeypatch):
+    """Have even these few rows looked up key by key, and the state merged before the last batch."""
+    monkeypatch.setattr("claimlens.operators.pruning._BYTES_PER_KEY", 1)
+    monkeypatch.setattr("claimlens.streaming.state._MIN_MERGED_WRITES", 2)
+
+
 @pytest.fixture
 def tables(spark, awkward_dir):
     return open_tables(spark, awkward_dir)

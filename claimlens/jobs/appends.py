@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 
 from claimlens.errors import SchemaMismatchError
 from claimlens.functions.column_rules import broken_text_rule, typed_value
-from claimlens.functions.text import email_key
+from claimlens.functions.text import folded, without_accents
 from claimlens.jobs.admission import admission_outcome, with_policy_status
 from claimlens.jobs.inserts import InsertFeed, refusal_reason, settle, with_new_keys
 from claimlens.jobs.rows import apply_defaults, unseen
 from claimlens.operators.frames import require_none, union_all
-from claimlens.operators.joins import lookup, mark_listed
+from claimlens.operators.joins import lookup, mark_listed, sharing_keys
 from claimlens.operators.ordered import numbered
+from claimlens.operators.pruning import near_keys
 from claimlens.schema import CLAIMS, CUSTOMERS, FOREIGN_KEYS, INSERT_ENVELOPE, Table
 from claimlens.sources.feeds import parse_outcome, violations
 from claimlens.sources.scratch import materialize
@@ -59,12 +60,16 @@ def _reason() -> Column:
     return F.coalesce("reason", refusal_reason())
 
 
-def _refuse_duplicates(rows: DataFrame, stored: DataFrame, unique: Column, reason: str) -> DataFrame:
-    """Refuse the rows whose non-null `unique` value a stored row has, or an unrefused row with a lower id."""
+def _refuse_duplicates(rows: DataFrame, table: Table, stored: DataFrame, unique: Column, reason: str) -> DataFrame:
+    """Refuse the rows whose non-null `unique` value a stored row has, or an unrefused row with a lower id.
+
+    Stored rows are cut down to the offered values first, so a small insert doesn't shuffle the table.
+    """
     rows = materialize(rows.withColumn("unique", unique))
     rivals = rows.where(F.col("refusal").isNull()).select("unique", "insert_id")
+    taken = sharing_keys(stored.select(unique.alias("unique"), *table.key), rivals, "unique", spread_by=table.key)
     holders = (
-        union_all([rivals, stored.select(unique.alias("unique"))])
+        union_all([rivals, taken.select("unique")])
         .groupBy("unique")
         .agg(F.bool_or(F.col("insert_id").isNull()).alias("is_stored"), F.min("insert_id").alias("first_insert"))
         .dropna()
@@ -88,9 +93,11 @@ def _judge(warehouse: Warehouse, table: Table, messages: DataFrame, now: datetim
         orphan = F.when(F.col(key.column).isNotNull() & ~F.col("is_known"), "unknown_reference")
         rows = _refuse(rows, orphan, f"{key.column}: not in {key.parent.name}").drop("is_known")
     if not _generates_keys(table, messages):
-        rows = _refuse_duplicates(rows, tables[table], F.struct(*table.key), "The key is taken.")
+        nearby = near_keys(tables[table].select(*table.key), converted, table.id_column)
+        rows = _refuse_duplicates(rows, table, nearby, F.struct(*table.key), "The key is taken.")
     if table == CUSTOMERS:
-        rows = _refuse_duplicates(rows, tables[table], email_key("email"), "The email is taken.")
+        # In a typed row empty text is a value, so a blank email is taken like any other.
+        rows = _refuse_duplicates(rows, table, tables[table], without_accents(folded("email")), "The email is taken.")
     return with_new_keys(warehouse, typed_feed(table), rows) if _generates_keys(table, messages) else materialize(rows)
 
 
@@ -102,7 +109,8 @@ def append_messages(
     Omitted columns take their defaults, and an omitted key is generated in the order of `insert_id`. Amounts are
     rounded to cents, and domain values may be in any ASCII case. A row is quarantined if it breaks a column rule,
     is a claim on an expired or cancelled policy, names a missing parent, or repeats a key or an email; with
-    `strict`, one such row fails the whole insert. A message that already has an outcome is skipped.
+    `strict`, one such row fails the whole insert. Emails compare regardless of padding, case and accents; blank
+    ones repeat each other, and null ones don't. A message that already has an outcome is skipped.
     """
     feed = typed_feed(table)
     new = unseen(messages, warehouse.read(feed.outcomes), "insert_id")

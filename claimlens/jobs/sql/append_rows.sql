@@ -1,6 +1,6 @@
 WITH offered AS (
     SELECT 'customers' AS table_name, insert_id, full_name, email, TIMESTAMP '2025-10-01' AS created_at,
-           nullif(strip_accents(lower(trim(email, ' '))), '') AS identity,
+           strip_accents(lower(trim(email, ' '))) AS identity,
            full_name IS NULL OR dob IS NULL OR length(full_name) > 100 OR length(city) > 80 OR length(state) > 50
            OR length(email) > 120 OR lower(gender) NOT IN ('m', 'f', 'other') AS invalid,
            (SELECT max(customer_id) FROM customers) AS last_key

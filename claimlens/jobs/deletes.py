@@ -2,29 +2,35 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from claimlens.concurrency import concurrently
 from claimlens.operators.frames import require_none, union_all
-from claimlens.schema import FOREIGN_KEYS, ForeignKey
+from claimlens.operators.joins import sharing_keys
+from claimlens.operators.pruning import near_keys
+from claimlens.schema import FOREIGN_KEYS, ForeignKey, Table
 from claimlens.sources.scratch import materialize
 from claimlens.sources.tables import Tables
-from claimlens.sources.warehouse import Warehouse
+from claimlens.sources.warehouse import Transaction, Warehouse
 
 _PROTECTING_KEYS = [key for key in FOREIGN_KEYS if key.enforced]
 
 
 def _outcomes(tables: Tables, requests: DataFrame, key: ForeignKey) -> DataFrame:
-    def ids(rows: DataFrame, column: str) -> DataFrame:
-        return rows.select(F.col(column).alias("record_id")).dropna()
+    """Both tables are cut down to the requested ids before anything is counted, so few requests shuffle few rows."""
+    named = requests.select(F.col(key.parent.id_column).alias("record_id")).dropna().distinct()
+
+    def holders(table: Table, column: str) -> DataFrame:
+        rows = tables[table].select(F.col(column).alias("record_id"), F.col(table.id_column).alias("holder"))
+        return sharing_keys(near_keys(rows, named, "record_id"), named, "record_id", spread_by="holder")
 
-    stored = ids(tables[key.parent], key.parent.id_column).withColumn("is_stored", F.lit(True))
-    referring = ids(tables[key.child], key.column).groupBy("record_id").agg(F.count("*").alias("referring_rows"))
-    outcome = F.when(F.col("is_stored").isNull(), "not_found").when(F.col("referring_rows") > 0, "blocked")
+    referring = holders(key.child, key.column).groupBy("record_id").agg(F.count("*").alias("referring_rows"))
+    outcome = F.when(F.col("holder").isNull(), "not_found").when(F.col("referring_rows") > 0, "blocked")
     return (
-        ids(requests, key.parent.id_column)
-        .distinct()
-        .join(stored, "record_id", "left")
+        named.join(holders(key.parent, key.parent.id_column), "record_id", "left")
         .join(referring, "record_id", "left")
         .fillna(0, "referring_rows")
         .select(
@@ -36,19 +42,22 @@ def _outcomes(tables: Tables, requests: DataFrame, key: ForeignKey) -> DataFrame
     )
 
 
+def _delete(transaction: Transaction, table: Table, outcomes: DataFrame) -> None:
+    deleted = outcomes.where((F.col("table_name") == table.name) & (F.col("outcome") == "deleted"))
+    ids = deleted.select(F.col("record_id").alias(table.id_column))
+    transaction.rewrite(table, ids, lambda rows: rows.join(ids, table.id_column, "left_anti"))
+
+
 def restrict_delete(warehouse: Warehouse, requests: DataFrame, strict: bool = False) -> DataFrame:
     """Delete the unreferenced rows that `requests` name, and return the outcome for each row named.
 
-    All requests are judged against the tables as they were, and nothing cascades. With `strict`, a
-    blocked request raises DataQualityError and nothing is deleted.
+    All requests are judged against the tables as they were, and nothing cascades. Only the files that hold a deleted
+    row are rewritten. With `strict`, a blocked request raises DataQualityError and nothing is deleted.
     """
     tables = warehouse.tables
     outcomes = materialize(union_all(_outcomes(tables, requests, key) for key in _PROTECTING_KEYS))
     if strict:
         require_none(outcomes.where(F.col("outcome") == "blocked"), "A row to delete is still referenced")
     with warehouse.transaction() as transaction:
-        for table in (key.parent for key in _PROTECTING_KEYS):
-            deleted = outcomes.where((F.col("table_name") == table.name) & (F.col("outcome") == "deleted"))
-            ids = deleted.select(F.col("record_id").alias(table.id_column))
-            transaction.replace(table, tables[table].join(ids, table.id_column, "left_anti"))
+        concurrently(warehouse.spark, [partial(_delete, transaction, key.parent, outcomes) for key in _PROTECTING_KEYS])
     return outcomes

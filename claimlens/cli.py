@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from claimlens import catalog, schema
 from claimlens.errors import ConcurrentCommitError
 from claimlens.jobs import appends, cycle, deletes, exports, fraud_check, inserts, load, merges, publishing, upkeep
+from claimlens.jobs.duplicates import merge_duplicate_customers
 from claimlens.plans.analytics.periods import claims_summary
 from claimlens.plans.fraud.rules import FraudRules
 from claimlens.plans.views.temp_views import open_views
@@ -114,6 +115,12 @@ def _assign_adjusters(spark: SparkSession, args: argparse.Namespace) -> None:
     upkeep.assign_adjusters(_warehouse(spark, args)).groupBy("pool").count().orderBy("pool").show()
 
 
+def _merge_customers(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge the customers who share a name and a date of birth, and move their policies."""
+    merged = merge_duplicate_customers(_warehouse(spark, args)).where("customer_id <> survivor_id")
+    print(f"{merged.count()} customers merged into others.")
+
+
 def _export(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write the dashboard's datasets, or the standing reports in order, as plain files below TARGET/current."""
     _EXPORTS[args.content](open_tables(spark, args.source), args.target, args.at.date(), args.format)
@@ -228,6 +235,7 @@ def _parser() -> argparse.ArgumentParser:
     export.add_argument("--format", choices=("parquet", "csv"), default="parquet")
     job("expire-policies", _expire_policies, "time")
     job("assign-adjusters", _assign_adjusters)
+    job("merge-customers", _merge_customers)
     job("apply-changes", _apply_changes, "time")
     job("apply-reviews", _apply_reviews)
     job("delete", _delete, "strict")

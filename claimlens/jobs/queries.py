@@ -18,6 +18,7 @@ from claimlens.jobs import (
     appends,
     cycle,
     deletes,
+    duplicates,
     exports,
     fraud_check,
     inserts,
@@ -174,6 +175,13 @@ def assign_adjusters(spark: SparkSession, folder: str) -> DataFrame:
     return upkeep.assign_adjusters(trial_warehouse(spark, folder))
 
 
+def merge_duplicate_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge the customers who are one person; report each one's survivor, policies and contact details."""
+    warehouse = trial_warehouse(spark, folder)
+    before, merged = warehouse.tables, duplicates.merge_duplicate_customers(warehouse)
+    return duplicates.merger_report(before, warehouse.tables, merged)
+
+
 def dashboard_csv_export(spark: SparkSession, folder: str, as_of: date = SNAPSHOT_DATE) -> DataFrame:
     """Export the dashboard's datasets as CSV, and again a week later; report totals of every column read back."""
     tables, target = open_tables(spark, folder), scratch_path(spark)

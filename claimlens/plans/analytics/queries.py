@@ -6,7 +6,8 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimlens.plans.analytics import periods, premiums, rankings, sequences
+from claimlens.defaults import SNAPSHOT_DATE
+from claimlens.plans.analytics import periods, premiums, rankings, reserves, sequences
 from claimlens.sources.warehouse import open_tables
 
 # The standard editions of the period report.
@@ -59,3 +60,8 @@ def customer_loss_ratio(spark: SparkSession, folder: str) -> DataFrame:
 def fraud_share_of_premium(spark: SparkSession, folder: str) -> DataFrame:
     """Fraud as a share of the premium earned, per policy type and year."""
     return premiums.fraud_share_of_premium(open_tables(spark, folder))
+
+
+def loss_reserves(spark: SparkSession, folder: str, valued_on: date = SNAPSHOT_DATE) -> DataFrame:
+    """Each policy type's payouts by quarter of the incident and age, projected to what they will still cost."""
+    return reserves.loss_reserves(open_tables(spark, folder), valued_on)

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
-from claimlens.plans.fraud import flags, rules, tuning
+from claimlens.defaults import HOLDOUT_START
+from claimlens.plans.fraud import flags, mining, rules, tuning
 from claimlens.plans.fraud.rules import DEFAULT_RULES, FraudRules
 from claimlens.sources.warehouse import open_tables
 
@@ -30,6 +33,13 @@ def rule_what_if(spark: SparkSession, folder: str) -> DataFrame:
     return tuning.rule_what_if(open_tables(spark, folder))
 
 
+def fraud_rule_mining(
+    spark: SparkSession, folder: str, holdout_start: date = HOLDOUT_START, min_support_pct: float = 0.5
+) -> DataFrame:
+    """The combinations of conditions that predict confirmed fraud better than their parts, tested on later claims."""
+    return mining.mine_rules(open_tables(spark, folder), holdout_start, min_support_pct)
+
+
 def tier_migration(spark: SparkSession, folder: str) -> DataFrame:
     """The moves between risk tiers that a fraud check would cause."""
     return tuning.tier_migration(open_tables(spark, folder))

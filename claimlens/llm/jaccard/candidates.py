@@ -51,9 +51,9 @@ class Candidates(NamedTuple):
 
     profiles    every document's `doc_id`, `n_shingles` and the `digest` of its text
     originals   the same for the lowest id of each text that has words, with its number of `copies`, itself included
-    members     the originals in each `hub`'s neighbourhood, with their `signatures` that have this hub
+    members     the originals in each `hub`'s neighbourhood, with their `signatures` under it and the `reach` of these
     texts       the members' `doc_id` and `text`
-    large       the hubs whose neighbourhoods fill several `blocks`
+    large       the hubs whose neighbourhoods fill several `blocks`, with the `centre`: the member with most to spare
     """
 
     profiles: DataFrame
@@ -86,23 +86,33 @@ def _profiles(texts: DataFrame, similarity: Similarity) -> DataFrame:
     return digested.mapInArrow(measure, "doc_id bigint, digest binary, n_shingles bigint")
 
 
+def leads() -> Column:
+    """Whether a document can be the smaller one of a pair. Two that can't, such as fillings of one form, never link."""
+    return F.col("reach") >= F.col("n_shingles")
+
+
 def _neighbourhoods(signed: DataFrame) -> DataFrame:
-    """A row per `hub` and member: `doc_id`, `n_shingles`, and its `signatures` that have this hub.
+    """A row per `hub` and member: `doc_id`, `n_shingles`, its `signatures` that have this hub, and their best `reach`.
 
     The hub is the holder with the most signatures, which in a family of near copies is the same for most of them.
-    A signature needs two holders, one of which can be the smaller of a pair.
+    A signature needs two holders, and counts only for those that reach the smallest one that leads.
     """
-    entries = signed.select("*", F.size("signatures").alias("reach"), F.posexplode("signatures").alias("at", "key"))
+    zipped = F.arrays_zip(F.col("signatures").alias("key"), F.col("reaches").alias("reach"))
+    entries = signed.select("doc_id", "n_shingles", F.size("signatures").alias("n_signatures"), F.inline(zipped))
     hubs = (
         entries.groupBy("key")
         .agg(
-            F.max(F.struct("reach", "doc_id"))["doc_id"].alias("hub"),
-            ((F.count("*") > 1) & F.bool_or(F.col("at") < F.col("n_leading"))).alias("pairs"),
+            F.max(F.struct("n_signatures", "doc_id"))["doc_id"].alias("hub"),
+            F.when(F.count("*") > 1, F.min(F.when(leads(), F.col("n_shingles")))).alias("smallest"),
         )
-        .where("pairs")
+        .dropna()
+    )
+    held = lookup(entries.drop("n_signatures"), hubs, "key", spread_by="doc_id")
+    return (
+        held.where(F.col("reach") >= F.col("smallest"))
+        .groupBy("hub", "doc_id", "n_shingles")
+        .agg(F.collect_list("key").alias("signatures"), F.max("reach").alias("reach"))
     )
-    held = lookup(entries.select("key", "doc_id", "n_shingles"), hubs.select("key", "hub"), "key", spread_by="doc_id")
-    return held.groupBy("hub", "doc_id", "n_shingles").agg(F.collect_list("key").alias("signatures"))
 
 
 def deal(blocks: Column | int, seed: int) -> Column:
@@ -126,5 +136,6 @@ def find_candidates(docs: DataFrame, similarity: Similarity, limits: Limits) ->
 
     member_ids = materialize(members.select("doc_id").distinct())
     member_texts = materialize(filter_by_ids(texts, member_ids, "left_semi", limits.broadcast_ids))
-    large = materialize(members.groupBy("hub").agg(limits.blocks().alias("blocks")).where(F.col("blocks") > 1))
+    centre = F.max(F.struct(F.col("reach") - F.col("n_shingles"), "doc_id"))["doc_id"].alias("centre")
+    large = materialize(members.groupBy("hub").agg(limits.blocks().alias("blocks"), centre).where(F.col("blocks") > 1))
     return Candidates(profiles, originals, members, member_texts, large)

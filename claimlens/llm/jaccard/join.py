@@ -1,8 +1,8 @@
 """From candidates to groups of near copies, verifying only as many links as it takes to connect them.
 
-Neighbourhoods are verified in blocks of bounded size. The blocks of a large one overlap a little, which connects a
-large family of near copies at a linear cost. What then lies outside such a neighbourhood's main component is verified
-against its other blocks too.
+Neighbourhoods are verified in blocks of bounded size. The blocks of a large one overlap a little and all hold its hub
+and its centre, which connects a family of near copies, or a template with its variants, at a linear cost. What then
+lies outside such a neighbourhood's main component is verified against those members that sizes still allow.
 """
 
 from __future__ import annotations
@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimlens.llm.frames import filter_by_ids, one_row_per_id
-from claimlens.llm.jaccard.candidates import Candidates, Limits, deal, find_candidates, releasing_shuffles
+from claimlens.llm.jaccard.candidates import Candidates, Limits, deal, find_candidates, leads, releasing_shuffles
 from claimlens.llm.jaccard.similarity import Similarity
 from claimlens.llm.jaccard.verification import verify_spanning
+from claimlens.operators.frames import union_all
 from claimlens.operators.graph import connected_components
 from claimlens.operators.joins import lookup
 from claimlens.sources.scratch import materialize
@@ -23,42 +24,72 @@ _VISITOR_ODDS = 8
 
 
 def _home_tiles(members: DataFrame, large: DataFrame) -> DataFrame:
-    """Every member in one block of its neighbourhood, and a few in a second."""
+    """Every member in one block of its neighbourhood, a few in a second, and the hub and the centre first in all."""
     blocks = F.coalesce("blocks", F.lit(1))
+    is_anchor = (F.col("doc_id") == F.col("hub")) | F.col("doc_id").eqNullSafe(F.col("centre"))
     visited = F.when(deal(_VISITOR_ODDS, seed=1) == 0, deal(blocks, seed=2))
+    dealt = F.array_distinct(F.array_compact(F.array(deal(blocks, seed=0), visited)))
     return (
         lookup(members, large, "hub", "left", spread_by="doc_id")
-        .withColumn("block", F.explode(F.array_distinct(F.array_compact(F.array(deal(blocks, seed=0), visited)))))
+        .withColumn("block", F.explode(F.when(is_anchor, F.sequence(F.lit(0), blocks - 1)).otherwise(dealt)))
+        .withColumn("rank", F.when(is_anchor, 0).otherwise(F.col("n_shingles")))
+        .withColumns({"filed": is_anchor | leads(), "probes": F.lit(True)})
         .withColumns({"other_block": F.lit(0), "component": F.col("doc_id")})
     )
 
 
-def _stray_tiles(members: DataFrame, large: DataFrame, labels: DataFrame, limits: Limits) -> DataFrame:
-    """In large neighbourhoods, each block of the members outside the main component with each block of all."""
+def _with_strays(members: DataFrame, large: DataFrame, labels: DataFrame) -> DataFrame:
+    """The members of large neighbourhoods with their `component`, and whether it `is_stray`: not the largest there."""
     labelled = materialize(
-        lookup(members, large, "hub", spread_by="doc_id")
+        lookup(members, large.select("hub"), "hub", "left_semi", spread_by="doc_id")
         .join(labels.withColumnRenamed("node", "doc_id"), "doc_id", "left")
         .withColumn("component", F.coalesce("component", "doc_id"))
     )
     sizes = labelled.groupBy("hub", "component").count()
-    main = sizes.groupBy("hub").agg(F.max(F.struct("count", "component"))["component"].alias("component"))
-    strays = materialize(lookup(labelled, main, ["hub", "component"], "left_anti", spread_by="doc_id"))
-    stray_blocks = materialize(strays.groupBy("hub").agg(limits.blocks().alias("other_blocks")))
+    main = sizes.groupBy("hub").agg(
+        F.when(F.count("*") > 1, F.max(F.struct("count", "component"))["component"]).alias("main")
+    )
+    divided = lookup(labelled, main.dropna(), "hub", spread_by="doc_id")
+    return materialize(divided.withColumn("is_stray", F.col("component") != F.col("main")))
+
 
-    def spread(rows: DataFrame, own: str, across: str, seed: int) -> DataFrame:
-        placed = lookup(rows, stray_blocks, "hub", spread_by="doc_id").withColumn(own, deal(F.col(f"{own}s"), seed))
-        return placed.withColumn(across, F.explode(F.sequence(F.lit(0), F.col(f"{across}s") - 1)))
+def _stray_tiles(members: DataFrame, limits: Limits) -> DataFrame:
+    """Tiles for the pairs with a stray, in which the smaller document is `filed` and the larger one `probes`.
+
+    A neighbourhood has two heats: strays that lead against all members, and other leaders against the strays. Each
+    side is cut down to those that the other can reach before their blocks are paired.
+    """
+    is_stray, filed, size, heat = F.col("is_stray"), F.col("filed"), F.col("n_shingles"), ["hub", "heat"]
+    sides = {(0, True): is_stray & leads(), (0, False): F.lit(True), (1, True): ~is_stray & leads(), (1, False): is_stray}
+    entrants = union_all(
+        members.where(takes_part).withColumns({"heat": F.lit(number), "filed": F.lit(is_filed)})
+        for (number, is_filed), takes_part in sides.items()
+    )
+    ceiling = F.least(size, "reach")
+    bounds = entrants.groupBy(heat).agg(
+        F.min(F.when(filed, size)).alias("smallest"), F.max(F.when(~filed, ceiling)).alias("largest")
+    )
+    has_rival = F.when(filed, size <= F.col("largest")).otherwise(ceiling >= F.col("smallest"))
+    rivals = materialize(lookup(entrants, bounds, heat, spread_by="doc_id", probe=members).where(has_rival))
+    counts = rivals.groupBy(*heat, "filed").agg(limits.blocks().alias("n"))
+    blocks = counts.groupBy(heat).agg(F.map_from_entries(F.collect_list(F.struct("filed", "n"))).alias("blocks"))
 
-    return spread(labelled, "block", "other_block", seed=0).unionByName(spread(strays, "other_block", "block", seed=3))
+    own, across = deal(F.col("blocks")[filed], seed=0), F.col("across")
+    return (
+        lookup(rivals, blocks, heat, spread_by="doc_id")
+        .withColumn("across", F.explode(F.sequence(F.lit(0), F.col("blocks")[~filed] - 1)))
+        .withColumn("block", F.when(filed, own).otherwise(across) * 2 + F.col("heat"))
+        .withColumns({"other_block": F.when(filed, across).otherwise(own), "rank": size, "probes": ~filed})
+    )
 
 
 def _components(found: Candidates, similarity: Similarity, limits: Limits) -> DataFrame:
     """`node` and `component` for every original with a link."""
     near = verify_spanning(_home_tiles(found.members, found.large), found.texts, similarity)
     labels = connected_components(materialize(near))
-    if found.large.isEmpty():
+    if found.large.isEmpty() or (divided := _with_strays(found.members, found.large, labels)).isEmpty():
         return labels
-    further = verify_spanning(_stray_tiles(found.members, found.large, labels, limits), found.texts, similarity)
+    further = verify_spanning(_stray_tiles(divided, limits), found.texts, similarity)
     return connected_components(materialize(further.union(labels).distinct()))
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimlens.llm.frames import one_row_per_id
-from claimlens.llm.jaccard.candidates import Candidates, Limits, deal, find_candidates, releasing_shuffles
+from claimlens.llm.jaccard.candidates import Candidates, Limits, deal, find_candidates, leads, releasing_shuffles
 from claimlens.llm.jaccard.join import group_originals
 from claimlens.llm.jaccard.similarity import Similarity
 from claimlens.llm.jaccard.verification import verify_all
@@ -31,16 +31,28 @@ class Join(NamedTuple):
     membership: DataFrame
 
 
-def _links(found: Candidates, similarity: Similarity) -> DataFrame:
-    """Every link between originals, exactly once: under the lowest hub where they meet, in their two blocks' tile."""
+def _links(found: Candidates, similarity: Similarity, limits: Limits) -> DataFrame:
+    """Every link between originals, exactly once: under the lowest hub where they meet, in their two blocks' tile.
+
+    Documents that lead under no hub can't link with each other. Their blocks come last and meet only the others.
+    """
     lower_hubs = Window.partitionBy("doc_id").orderBy("hub").rowsBetween(Window.unboundedPreceding, -1)
-    blocks, home, partner = F.coalesce("blocks", F.lit(1)), F.col("home"), F.col("partner")
-    placed = (
-        lookup(found.members, found.large, "hub", "left", spread_by="doc_id")
-        .join(found.originals.select("doc_id", "copies"), "doc_id")
+    members = materialize(
+        found.members.join(found.originals.select("doc_id", "copies"), "doc_id")
         .withColumn("settled", F.flatten(F.collect_list("signatures").over(lower_hubs)))
-        .withColumn("home", deal(blocks, seed=0))
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), blocks - 1)))
+        .withColumn("is_leader", F.bool_or(leads()).over(Window.partitionBy("doc_id")))
+    )
+    is_leader, leading, blocks, home, partner = map(F.col, ("is_leader", "leading", "blocks", "home", "partner"))
+    counts = (
+        members.groupBy("hub", "is_leader")
+        .agg(limits.blocks().alias("n"))
+        .groupBy("hub")
+        .agg(F.sum(F.when(is_leader, F.col("n"))).alias("leading"), F.sum("n").alias("blocks"))
+    )
+    placed = (
+        lookup(members, counts, "hub", spread_by="doc_id")
+        .withColumn("home", F.when(is_leader, deal(leading, 0)).otherwise(leading + deal(blocks - leading, 0)))
+        .withColumn("partner", F.explode(F.sequence(F.lit(0), F.when(is_leader, blocks).otherwise(leading) - 1)))
         .withColumns({"block": F.least(home, partner), "other_block": F.greatest(home, partner)})
         .withColumn("side", F.when(home == partner, F.col("doc_id")).otherwise(home))
     )
@@ -61,7 +73,7 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity(), limits
     by_text = found.originals.select("digest", F.col("doc_id").alias("representative"))
     members = lookup(found.profiles, by_text, "digest", "left", spread_by="doc_id")
     return Join(
-        _links(found, similarity).select("a", "b", "n_common", "n_union", jaccard),
+        _links(found, similarity, limits).select("a", "b", "n_common", "n_union", jaccard),
         members.select("doc_id", "n_shingles", F.coalesce("representative", "doc_id").alias("representative")),
     )
 
@@ -77,7 +89,7 @@ def count_links(docs: DataFrame, similarity: Similarity = Similarity(), limits:
     with releasing_shuffles(docs.sparkSession):
         found = find_candidates(docs, similarity, limits)
         grouped = group_originals(found, similarity, limits)
-        reached = _links(found, similarity).select(F.inline(F.array(*ends)))
+        reached = _links(found, similarity, limits).select(F.inline(F.array(*ends)))
         near = materialize(reached.groupBy("doc_id").agg(F.sum("n").alias("n_near")))
     n_links = F.col("copies") - 1 + F.coalesce("n_near", F.lit(0))
     by_text = grouped.join(near, "doc_id", "left").select("digest", "lowest", n_links.alias("n_links"))

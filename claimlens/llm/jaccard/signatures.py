@@ -34,29 +34,30 @@ SHINGLES_PER_CELL = 8
 def prefix_signatures(size: int, private: int, tokens: Iterable[tuple[int, int]], similarity: Similarity) -> dict:
     """A document's signatures, from its shared (grade, token) pairs in order and its number of `private` shingles.
 
-    A pair of documents meets at the size level of the smaller one, which needs only a shorter prefix. A signature
-    maps to whether it lies in that prefix, and so can lead to a larger partner.
+    A pair of documents meets at the size level of the smaller one. A signature maps to its reach: how large a partner
+    can be if it shares no earlier signature, and so has suffered all the losses up to this one.
     """
     found, own_level = {}, size.bit_length() - 1
     levels = range(similarity.smallest_partner(size).bit_length() - 1, own_level + 1)
     for level, ordered in zip(levels, itertools.tee(tokens, len(levels))):
-        cells_per_class = (1 << level) // SHINGLES_PER_CELL
-        slack, leading_slack = similarity.slack(size), similarity.slack_as_smaller(size) if level == own_level else -1
+        cells_per_class, slack = (1 << level) // SHINGLES_PER_CELL, similarity.slack(size)
+        ceiling = similarity.largest_partner(size, 0) if level == own_level else (2 << level) - 1
         cells, losses = defaultdict(list), private
         for grade, token in ordered:
             if losses > slack:
                 break
             arity = 1 + (grade >= PAIR_GRADE) + (grade >= TRIPLE_GRADE) if cells_per_class else 1
             cell, spelled = cells[arity, token % cells_per_class] if arity > 1 else [], token.to_bytes(8, "little")
+            reach = min(similarity.largest_partner(size, losses), ceiling)
             for others in itertools.combinations(cell, arity - 1):
-                found[xxh3_64_intdigest(b"".join((*others, spelled)), level) >> 1] = losses <= leading_slack
+                found.setdefault(xxh3_64_intdigest(b"".join((*others, spelled)), level) >> 1, reach)
             cell.append(spelled)
             losses += len(cell) >= arity
     return found
 
 
 def signatures(sizes: DataFrame, shared: DataFrame, similarity: Similarity, shards: int) -> DataFrame:
-    """`doc_id`, `n_shingles` and `signatures`, the first `n_leading` from the shorter prefix, where there are any.
+    """`doc_id`, `n_shingles`, `signatures` and their `reaches`, for the documents that have any.
 
     `sizes` lists the documents to sign with their `n_shingles`, and `shared` is the result of `shared_tokens`.
     """
@@ -73,16 +74,16 @@ def signatures(sizes: DataFrame, shared: DataFrame, similarity: Similarity, shar
         starts, ends = np.searchsorted(ids, wanted, "left"), np.searchsorted(ids, wanted, "right")
         private = size - (ends - starts)
         possible = np.flatnonzero(private <= similarity.slack(size))
-        lists, leading = [], []
+        keys, reaches = [], []
         for row in possible:
             own = slice(starts[row], ends[row])
             distinct = dict.fromkeys(zip(grades[own].tolist(), tokens[own].tolist()))
             found = prefix_signatures(int(size[row]), int(private[row]), distinct, similarity)
-            lists.append(np.array(sorted(found, key=found.get, reverse=True), np.int64))
-            leading.append(sum(found.values()))
-        signed = {"signatures": pa.array(lists, pa.list_(pa.int64())), "n_leading": pa.array(leading, pa.int64())}
+            keys.append(np.fromiter(found, np.int64))
+            reaches.append(np.fromiter(found.values(), np.int64))
+        signed = {"signatures": pa.array(keys, pa.list_(pa.int64())), "reaches": pa.array(reaches, pa.list_(pa.int64()))}
         return pa.table({"doc_id": wanted[possible], "n_shingles": size[possible], **signed})
 
     dealt = sizes.select(shard_of(F.col("doc_id"), shards).alias("shard"), "doc_id", "n_shingles")
-    result = "doc_id bigint, n_shingles bigint, signatures array<bigint>, n_leading bigint"
+    result = "doc_id bigint, n_shingles bigint, signatures array<bigint>, reaches array<bigint>"
     return dealt.groupBy("shard").cogroup(shared.groupBy("shard")).applyInArrow(sign, result)

@@ -32,6 +32,6 @@ class Similarity:
         """How many of a set's shingles a partner can lack."""
         return size - self.smallest_partner(size)
 
-    def slack_as_smaller(self, size: int) -> int:
-        """How many of a set's shingles a partner of at least its size can lack."""
-        return size * (100 - self.percent) // (100 + self.percent)
+    def largest_partner(self, size: int, lacking: int) -> int:
+        """The size of the largest set that can link with a set while lacking that many of its shingles."""
+        return (100 + self.percent) * (size - lacking) // self.percent - size

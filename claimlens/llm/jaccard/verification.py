@@ -6,6 +6,7 @@ Within a tile, sets of shingles and sets of documents are both held as the bits
 from __future__ import annotations
 
 import itertools
+from bisect import bisect_right
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
@@ -50,12 +51,14 @@ def _enter(holders: dict[int, int], keys: Iterable[int], bit: int) -> int:
 def spanning_links(documents: Iterable[dict], similarity: Similarity) -> Iterator[tuple[int, int]]:
     """Verified links that connect what all links among the documents connect, given each one's known `component`.
 
-    A document is compared with the earlier ones that share a signature and aren't yet connected with it.
+    They come in the order of `rank`, which is at most their size. One that `probes` is compared with the earlier ones
+    that are `filed`, share a signature, rank within its `reach` and aren't yet connected with it, lowest first.
     """
     holders: dict[int, int] = defaultdict(int)
     members: dict[int, int] = defaultdict(int)
     merged_into: dict[int, int] = {}
     earlier: list[tuple[int, int, int, int]] = []
+    ranks: list[int] = []
 
     def root(component: int) -> int:
         while component in merged_into:
@@ -65,9 +68,11 @@ def spanning_links(documents: Iterable[dict], similarity: Similarity) -> Iterato
     for document, bit, own, size in _with_shingles(documents, similarity):
         component = root(document["component"])
         members[component] |= bit
-        candidates = _enter(holders, document["signatures"], bit) & ~members[component]
+        within_reach = (1 << bisect_right(ranks, document["reach"])) - 1 if document["probes"] else 0
+        met = _enter(holders, document["signatures"], bit if document["filed"] else 0)
+        candidates = met & within_reach & ~members[component]
         while candidates:
-            other = candidates.bit_length() - 1
+            other = (candidates & -candidates).bit_length() - 1
             candidates ^= 1 << other
             other_id, other_component, other_shingles, other_size = earlier[other]
             if similarity.links((own & other_shingles).bit_count(), size, other_size):
@@ -76,6 +81,7 @@ def spanning_links(documents: Iterable[dict], similarity: Similarity) -> Iterato
                 members[joined] |= members.pop(component)
                 component, candidates = joined, candidates & ~members[joined]
         earlier.append((document["doc_id"], component, own, size))
+        ranks.append(document["rank"])
 
 
 def all_links(documents: Iterable[dict], similarity: Similarity) -> Iterator[tuple[int, ...]]:
@@ -102,9 +108,9 @@ def all_links(documents: Iterable[dict], similarity: Similarity) -> Iterator[tup
 
 
 def _per_tile(
-    documents: DataFrame, find: Callable[[Iterable[dict]], Iterable[tuple]], columns: Sequence[str]
+    documents: DataFrame, find: Callable[[Iterable[dict]], Iterable[tuple]], order: Sequence[str], columns: Sequence[str]
 ) -> DataFrame:
-    """What `find` yields for each tile's documents in the order of their ids. They are partitioned by tile."""
+    """What `find` yields for each tile's documents in the given order. They are partitioned by tile."""
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in bounded(batches) for row in batch.to_pylist())
@@ -113,13 +119,14 @@ def _per_tile(
             yield pa.record_batch([pa.array(values, pa.int64()) for values in zip(*some)], columns)
 
     schema = ", ".join(f"{name} bigint" for name in columns)
-    return documents.sortWithinPartitions(*TILE, "doc_id").mapInArrow(verify, schema)
+    return documents.sortWithinPartitions(*TILE, *order).mapInArrow(verify, schema)
 
 
 def verify_spanning(placed: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each tile's `spanning_links` as `a` and `b`. `placed` has `TILE`, `doc_id`, `component` and `signatures`."""
-    documents = placed.select(*TILE, "doc_id", "component", "signatures").join(texts, "doc_id")
-    return _per_tile(documents.repartition(*TILE), partial(spanning_links, similarity=similarity), ["a", "b"])
+    """Each tile's `spanning_links` as `a` and `b`. `placed` has `TILE` and all that it reads but the text."""
+    read = ["doc_id", "component", "signatures", "rank", "reach", "filed", "probes"]
+    documents = placed.select(*TILE, *read).join(texts, "doc_id").repartition(*TILE)
+    return _per_tile(documents, partial(spanning_links, similarity=similarity), ["rank", "doc_id"], ["a", "b"])
 
 
 def verify_all(placed: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -128,4 +135,4 @@ def verify_all(placed: DataFrame, texts: DataFrame, similarity: Similarity) -> D
     # Near copies compress to almost nothing, so partitions merged by size would put most of the work in one task.
     tasks = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     columns = ["a", "b", "a_copies", "b_copies", "n_common", "n_union"]
-    return _per_tile(documents.repartition(tasks, *TILE), partial(all_links, similarity=similarity), columns)
+    return _per_tile(documents.repartition(tasks, *TILE), partial(all_links, similarity=similarity), ["doc_id"], columns)

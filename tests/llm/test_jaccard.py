@@ -105,6 +105,46 @@ def test_pairs_and_counts_of_odd_rows(spark):
     assert dict(sorted_values(count_links(docs), "doc_id", "n_links")) == counts
 
 
+def template_families(variants):
+    """Originals with variants that mostly link with them alone: filled in, filled in pairwise alike, and reworded."""
+    chance, texts = random.Random(2), [prose(seed, 100) for seed in range(4)]
+    for number in range(variants):
+        reworded = texts[3].split()
+        for place in chance.sample(range(4, 96, 5), 2):
+            reworded[place] = f"{number}-{place}"
+        texts += [f"{texts[0]} {prose(f'a{number}', 18)}", f"{texts[1]} {prose(f'b{number}', 8 + number % 32)}"]
+        texts += [f"{texts[2]} {prose(f'c{number // 2}', 17)} {number}", " ".join(reworded)]
+    chance.shuffle(texts)
+    return texts
+
+
+def counting(spark):
+    """A similarity that counts the pairs which it is asked about, and that count."""
+    comparisons = spark.sparkContext.accumulator(0)
+
+    class Counting(Similarity):
+        def links(self, *sizes):
+            comparisons.add(1)
+            return Similarity.links(self, *sizes)
+
+    return Counting(), comparisons
+
+
+def test_variants_of_templates_take_a_few_comparisons_each(spark):
+    texts, (similarity, comparisons) = template_families(400), counting(spark)
+    groups = near_duplicate_groups(documents(spark, texts), similarity, Limits(documents_per_block=64))
+    assert sorted_values(groups) == brute_force(texts)
+    assert len(texts) / 2 < comparisons.value < 4 * len(texts)
+
+
+def test_fillings_of_one_form_are_not_compared_with_each_other_when_listing_pairs(spark):
+    texts = [prose(0, 100), *(f"{prose(0, 100)} {prose(number, 18)}" for number in range(1, 500))]
+    similarity, comparisons = counting(spark)
+    pairs, _ = similar_pairs(documents(spark, texts), similarity, Limits(documents_per_block=64))
+    assert sorted_values(pairs, "a", "b") == [(0, number) for number in range(1, 500)]
+    assert comparisons.value == 499
+
+
 def test_other_shingles_and_thresholds(spark):
     texts = tangled_texts()
     groups = near_duplicate_groups(documents(spark, texts), Similarity(words=2, percent=55))
@@ -127,8 +167,8 @@ def test_linked_sets_share_a_signature_however_their_differences_lie(percent):
         differing = chance.sample(tokens[: chance.choice([union, similarity.slack(union)])], similarity.slack(union))
         cut = chance.randint(0, len(differing))
         sets = ([t for t in tokens if t not in lacking] for lacking in (differing[:cut], differing[cut:]))
-        smaller, larger = (prefix_signatures(len(own), 0, own, similarity) for own in sorted(sets, key=len))
-        assert any(leads and signature in larger for signature, leads in smaller.items())
+        (size, reaches), (other_size, others) = ((len(s), prefix_signatures(len(s), 0, s, similarity)) for s in sets)
+        assert any(reach >= other_size and others.get(key, 0) >= size for key, reach in reaches.items())
 
 
 def test_signatures_are_linear_in_a_document_and_absent_from_an_original_one():

@@ -31,7 +31,7 @@ MANIFEST = "manifest.parquet"
 
 # The name that the WARC 1.1 standard gives to revisits with an unchanged payload.
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_RECORD_ID = re.compile(r"<urn:claimlens:page:(-?[0-9]{1,19}):[0-9a-f]+>")
+_RECORD_ID = re.compile(r"<urn:claimlens:page:(-?[0-9]{1,19}):[0-9a-f]+(?::[0-9]+)?>")
 _RECORDS_PER_BATCH = 2000
 _RECORDS = pa.schema(
     {
@@ -55,6 +55,19 @@ def _record_id(page_id: Column) -> Column:
     return F.format_string("<urn:claimlens:page:%s:%s>", page_id, "digest")
 
 
+def _with_unique_ids(records: DataFrame, repeated: DataFrame) -> DataFrame:
+    """Of the records that share one of the `repeated` ids, one keeps it and the others get a serial number added."""
+    twins = lookup(records, repeated, "record_id", "left_semi", spread_by="url")
+    twins = materialize(twins.withColumn("serial", F.monotonically_increasing_id()))
+    firsts = twins.groupBy("record_id").agg(F.min("serial").alias("first"))
+    ending = F.when(F.col("serial") == F.col("first"), ">").otherwise(F.format_string(":%d>", "serial"))
+    told_apart = lookup(twins, firsts, "record_id", spread_by="serial").withColumn(
+        "record_id", F.replace("record_id", F.lit(">"), ending)
+    )
+    others = lookup(records, repeated, "record_id", "left_anti", spread_by="url")
+    return others.unionByName(told_apart.select(records.columns))
+
+
 def _plan_records(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
     """Each page's `payload`, `digest`, `url` and `record_id`, and for a revisit the record that it `refers_to`."""
     payloads = pages.select("page_id", "url", or_empty("html").cast("binary").alias("payload"))
@@ -69,9 +82,10 @@ def _plan_records(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
     joined = lookup(payloads, responses, "digest", "left", spread_by=["page_id", "url"], probe=digests)
     revisits = F.col("response").isNotNull() & ~F.col("page_id").eqNullSafe(F.col("response"))
     refers_to = F.when(revisits, _record_id(F.col("response")))
-    return joined.select(
-        "payload", "digest", "url", _record_id(F.col("page_id")).alias("record_id"), refers_to.alias("refers_to")
-    )
+    record_id = _record_id(F.col("page_id")).alias("record_id")
+    records = joined.select("payload", "digest", "url", record_id, refers_to.alias("refers_to"))
+    repeated = materialize(digests.groupBy("page_id", "digest").count().where(F.col("count") > 1).select(record_id))
+    return records if repeated.isEmpty() else _with_unique_ids(records, repeated)
 
 
 def _member(page: dict, date: str) -> bytes:
@@ -110,8 +124,9 @@ def write_archives(
     lists those of the attempts that counted. So a lost executor or a speculative task never repeats a record.
 
     Null html is an empty payload, a null or empty URL becomes `about:blank`, and spaces and control characters in
-    a URL are percent-encoded. A null id ranks lowest, rows tied for the greatest id are all responses, and further
-    columns are ignored. Raises FileExistsError if the folder already has a manifest.
+    a URL, which may have any length, are percent-encoded. A null id ranks lowest, rows tied for the greatest id are
+    all responses, and even repeated rows get record ids of their own. Further columns are ignored, and an empty table
+    gives no archives. Raises FileExistsError if the folder already has a manifest.
     """
     spark = pages.sparkSession
     ship_library(spark)

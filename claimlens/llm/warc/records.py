@@ -13,8 +13,8 @@ from claimlens.errors import DataQualityError
 
 BLANK_LINE = b"\r\n\r\n"
 CHUNK_BYTES = 1 << 16
-MAX_HEADER_BYTES = 1 << 24
 
+_VERSION_START = b"WARC/1."
 _GZIP_MAGIC = b"\x1f\x8b\x08"
 _GZIP_FRAMING = 16 + zlib.MAX_WBITS
 _COMPRESSION_LEVEL = 5
@@ -100,15 +100,22 @@ def _parse_fields(head: bytes) -> dict[str, str]:
     return {name.strip().lower(): value.strip(" \t") for name, _, value in pairs}
 
 
-def _read_framed(members: _Members) -> tuple[dict[str, str], bytes]:
-    """A member's header fields and block. Nothing is inflated far beyond the declared length."""
+def _read_through_header(members: _Members) -> bytearray:
+    """A member's start, with its whole header however long. What doesn't begin like a record isn't read further."""
     content = bytearray()
-    while BLANK_LINE not in content and len(content) < MAX_HEADER_BYTES and (piece := members.inflate()):
+    while _VERSION_START.startswith(content[: len(_VERSION_START)]) and (piece := members.inflate()):
         content += piece
-    head, separator, content = content.partition(BLANK_LINE)
+        if BLANK_LINE in content[-len(piece) - len(BLANK_LINE) :]:
+            break
+    return content
+
+
+def _read_framed(members: _Members) -> tuple[dict[str, str], bytes]:
+    """A member's header fields and block. Nothing is inflated far beyond the declared length."""
+    head, separator, content = _read_through_header(members).partition(BLANK_LINE)
     fields = _parse_fields(head)
     declared = fields.get("content-length", "")
-    if not (head.startswith(b"WARC/1.") and separator and declared.isdecimal() and len(declared) < 20):
+    if not (head.startswith(_VERSION_START) and separator and declared.isdecimal() and len(declared) < 20):
         raise DataQualityError("no WARC header with a content length")
     length = int(declared)
     while len(content) <= length + len(BLANK_LINE) and (piece := members.inflate()):

@@ -1,8 +1,10 @@
 """The pages here are made up, and some archives are corrupted on purpose."""
 
+import base64
 import gzip
 import hashlib
 import io
+from email.parser import BytesHeaderParser
 
 import pytest
 
@@ -46,6 +48,48 @@ def test_pages_survive_a_round_trip_through_several_archives(spark, tmp_path):
         write_archives(pages, str(folder))
 
 
+def plainly_read(archive):
+    """An archive's header fields and payloads by the standard library alone, which inflates the whole file."""
+    rest = gzip.decompress(archive.read_bytes())
+    while rest:
+        head, rest = rest.split(b"\r\n\r\n", 1)
+        version, lines = head.split(b"\r\n", 1)
+        fields = BytesHeaderParser().parsebytes(lines)
+        length = int(fields["Content-Length"])
+        block, closing, rest = rest[:length], rest[length : length + 4], rest[length + 4 :]
+        assert (version, closing, fields["WARC-Block-Digest"]) == (b"WARC/1.1", b"\r\n\r\n", sha1_label(block))
+        yield fields, block.split(b"\r\n\r\n", 1)[1]
+
+
+def sha1_label(content):
+    return f"sha1:{base64.b32encode(hashlib.sha1(content).digest()).decode()}"
+
+
+def test_an_independent_reader_finds_every_page_under_an_id_of_its_own(sharded, tmp_path):
+    long = prose(1, 400)
+    pages = [(1, long), (2, long), (2, long), (None, long), (None, long), (3, "\xe9"), (3, "\xe9"), (4, None)]
+    rows = [(key, f"http://a.example/{key}", html) for key, html in pages]
+    archives = write_archives(sharded.createDataFrame(rows, PAGES), str(tmp_path))
+    records = {own[0]["WARC-Record-ID"]: own for file in tmp_path.glob("*.warc.gz") for own in plainly_read(file)}
+
+    found = []
+    for fields, payload in records.values():
+        if fields["WARC-Type"] == "revisit":
+            original, payload = records[fields["WARC-Refers-To"]]
+            assert (original["WARC-Type"], original["WARC-Target-URI"]) == ("response", "http://a.example/2")
+        assert fields["WARC-Payload-Digest"] == sha1_label(payload)
+        found.append((fields["WARC-Target-URI"], payload.decode()))
+    assert sorted(found) == sorted((url, html or "") for _, url, html in rows)
+    referrals = sorted_values(read_archives(archives), "page_id", "refers_to")
+    assert referrals == [(None, 2), (None, 2), (1, 2), *((key, None) for key in (2, 2, 3, 3, 4))]
+
+
+def test_a_header_of_any_length_is_read_back():
+    url = "http://a.example/" + "x" * (20 << 20)
+    long, following = read_records(io.BytesIO(write_member({"WARC-Target-URI": url}, b"body") + GOOD))
+    assert (long.fields["warc-target-uri"], long.payload, following.payload) == (url, b"body", b"payload")
+
+
 def test_no_pages_give_no_records(spark, tmp_path):
     assert read_archives(write_archives(spark.createDataFrame([], PAGES), str(tmp_path))).count() == 0
 

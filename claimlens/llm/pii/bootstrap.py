@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import itertools
 from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from claimlens.llm.pii.patterns import with_ordinary_uses
 from claimlens.operators.joins import lookup
 from claimlens.sources.scratch import materialize
 
@@ -23,39 +25,53 @@ class Learned(NamedTuple):
 class Bootstrap:
     """Alternating scoring of the graph that links each pattern to the distinct instances seen in it.
 
-    A pattern's confidence is the mean confidence of its instances, counting unaccepted ones and `prior`
-    imagined ones as 0, so neither a few lucky seeds nor many copies of one make it trusted. An instance has the
-    confidence of its best trusted pattern, and a seed has 1. Confidence thus falls with each step away from the
-    seeds, which stops drift.
+    A pattern's confidence is the mean confidence of its instances, counting unaccepted ones and `prior` imagined
+    ones as 0, so neither a few lucky seeds nor many copies of one make it trusted. That is scaled by its specificity,
+    the share of its occurrences in the corpus that hold an instance and not an ordinary word, so `the _` earns nothing.
+
+    An instance has the confidence of its best trusted pattern, and a seed has 1. Confidence thus falls with each step
+    away from the seeds, which stops drift. Unless `max_iterations` is given, it runs until nothing new is accepted.
     """
 
     min_confidence: float = 0.6
     prior: float = 2.0
-    max_iterations: int = 4
+    max_iterations: int | None = None
 
     def __post_init__(self) -> None:
-        if self.max_iterations < 1:
+        if self.max_iterations is not None and self.max_iterations < 1:
             raise ValueError("Bootstrapping takes at least one iteration.")
 
+    def graph(self, occurrences: DataFrame, texts: DataFrame) -> DataFrame:
+        """The distinct `occurrences` (`pattern`, `instance`), each with its pattern's `specificity` in the `texts`.
+
+        Patterns that wouldn't be trusted even if all their instances were seeds are left out.
+        """
+        edges = materialize(occurrences.groupBy("pattern", "instance").count())
+        at_best = (F.count("*") / (F.count("*") + self.prior)).alias("at_best")
+        patterns = edges.groupBy("pattern").agg(at_best, F.sum("count").alias("mentions"))
+        counted = with_ordinary_uses(materialize(patterns.where(F.col("at_best") >= self.min_confidence)), texts)
+        specificity = F.col("mentions") / (F.col("mentions") + F.col("ordinary_uses"))
+        hopeful = counted.where(F.col("at_best") * specificity >= self.min_confidence)
+        hopeful = materialize(hopeful.select("pattern", specificity.alias("specificity")))
+        return materialize(lookup(edges.drop("count"), hopeful, "pattern", spread_by="instance"))
+
     def learn(self, edges: DataFrame, seeds: DataFrame) -> Learned:
-        """Iterate over `edges` (`pattern`, `instance`) from `seeds` (`instance`) until nothing new is accepted."""
-        edges = materialize(edges.select("pattern", "instance").distinct())
+        """Score the stored edges of a `graph` in turns, starting from `seeds` (`instance`)."""
         accepted = seeds = materialize(seeds.select("instance", F.lit(1.0).alias("confidence")).distinct())
         size = accepted.count()
         # Summed as decimals, a confidence doesn't depend on the order of rows.
         evidence = F.sum(F.col("confidence").cast("decimal(10,9)")).cast("double")
-        for _ in range(self.max_iterations):
+        for iteration in itertools.count(1):
             trusted = materialize(
                 lookup(edges, accepted, "instance", "left", spread_by="pattern")
                 .groupBy("pattern")
-                .agg((evidence / (F.count("*") + self.prior)).alias("confidence"))
+                .agg((evidence / (F.count("*") + self.prior) * F.max("specificity")).alias("confidence"))
                 .where(F.col("confidence") >= self.min_confidence)
             )
-            extracted = lookup(edges, trusted, "pattern", spread_by="instance").drop("pattern")
+            extracted = lookup(edges, trusted, "pattern", spread_by="instance").select(seeds.columns)
             accepted = materialize(
                 extracted.unionByName(seeds).groupBy("instance").agg(F.max("confidence").alias("confidence"))
             )
             size, previous_size = accepted.count(), size
-            if size == previous_size:
-                break
-        return Learned(trusted, accepted)
+            if size == previous_size or iteration == self.max_iterations:
+                return Learned(trusted, accepted)

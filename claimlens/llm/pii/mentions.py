@@ -10,14 +10,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from claimlens.llm.columns import let, matches, running
+from claimlens.llm.pii.patterns import TELLTALE, patterns_around
 
 IDENTIFIER = "identifier"
-# No text without a digit or an at sign has a mention.
-TELLTALE = r"\A[^0-9@]*+[0-9@]"
 
-_CONTEXT_CHARS = 48
-_GAP = r"[^\p{L}\n]{0,4}"
-_CONTEXT_WORD = r"(?<!\p{L})\p{L}++"
+_KEY_RUN, _KEY_CHANGES, _KEY_VARIETY = "[A-Za-z0-9]{24,}+", 3, 12
 # Dates, spans of years and decimals look like identifiers but name nobody.
 _ORDINARY_FIGURE = r"^(?:\d{4}[-/]\d\d[-/]\d\d|\d\d?[./-]\d\d?[./-]\d{4}|(?:19|20)\d\d-(?:19|20)\d\d|\d+\.\d+)$"
 
@@ -68,16 +65,11 @@ DETECTORS = (
 BASE_KINDS = tuple(detector.kind for detector in DETECTORS if detector.kind != IDENTIFIER)
 
 
-def _patterns(before: Column, after: Column) -> Column:
-    """The lexical patterns that a mention fills, such as `number: _`, `policy number: _` and `number: _ was`."""
-    left, right = F.lower(F.right(before, F.lit(_CONTEXT_CHARS))), F.lower(F.left(after, F.lit(_CONTEXT_CHARS)))
-    one_word = F.regexp_substr(left, F.lit(rf"{_CONTEXT_WORD}{_GAP}\z"))
-    two_words = F.regexp_substr(left, F.lit(rf"(?:{_CONTEXT_WORD}{_GAP}){{2}}\z"))
-    next_word = F.regexp_substr(right, F.lit(rf"^{_GAP}{_CONTEXT_WORD}"))
-    slot = F.lit("_")
-    return F.array_compact(
-        F.array(F.concat(one_word, slot), F.concat(two_words, slot), F.concat(one_word, slot, next_word))
-    )
+def _looks_random(token: Column) -> Column:
+    """Whether a token has the form of a generated key: a long, varied run in which digits and letters keep changing."""
+    run = F.regexp_substr(token, F.lit(_KEY_RUN))
+    changes, variety = F.regexp_count(run, F.lit("[0-9][A-Za-z]")), F.size(F.array_distinct(F.split(run, "")))
+    return run.isNotNull() & (changes >= _KEY_CHANGES) & (variety >= _KEY_VARIETY)
 
 
 def _detected(text: Column, rank: int, detector: Detector) -> Column:
@@ -91,7 +83,8 @@ def _detected(text: Column, rank: int, detector: Detector) -> Column:
                 ends[place + 1].alias("end"),
                 F.lit(detector.kind).alias("kind"),
                 F.md5(found[place]).alias("instance"),
-                _patterns(gaps[place], gaps[place + 1]).alias("patterns"),
+                patterns_around(gaps[place], gaps[place + 1]).alias("patterns"),
+                (_looks_random(found[place]) if detector.kind == IDENTIFIER else F.lit(True)).alias("is_seed"),
             )
 
         steps = F.transform(found, lambda match, place: F.length(gaps[place]) + F.length(match))
@@ -129,8 +122,8 @@ def mentions(text: Column) -> Column:
     """An array of the text's validated matches, and of the identifier-like tokens that overlap none of them.
 
     Each has `start` and `end` in code points, its `kind` and that kind's `rank`, a digest of its text as
-    `instance`, and its `patterns`. Matches are leftmost and don't overlap within a kind; one that fails its
-    check is dropped without trying a part of it.
+    `instance`, its `patterns`, and whether its form alone makes it a seed. Matches are leftmost and don't overlap
+    within a kind; one that fails its check is dropped without trying a part of it.
     """
     found = F.concat(*(_detected(text, rank, detector) for rank, detector in enumerate(DETECTORS)))
     return F.when(text.rlike(TELLTALE), _without_covered_candidates(found)).otherwise(F.array())

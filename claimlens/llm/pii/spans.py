@@ -7,41 +7,56 @@ from pyspark.sql import functions as F
 
 from claimlens.llm.columns import let, or_empty, running, substrings
 from claimlens.llm.pii.bootstrap import Bootstrap
-from claimlens.llm.pii.mentions import IDENTIFIER, TELLTALE, mentions
+from claimlens.llm.pii.mentions import IDENTIFIER, mentions
+from claimlens.llm.pii.patterns import TELLTALE
 from claimlens.operators.frames import unused_name
 from claimlens.operators.joins import lookup
 from claimlens.sources.scratch import materialize
 
 
-def find_personal_data(
-    docs: DataFrame, seeds: DataFrame | None = None, bootstrap: Bootstrap = Bootstrap(), output: str = "spans"
-) -> DataFrame:
-    """Add `output`, an array of (`kind`, `start`, `end`) in code points, ordered by start and then kind.
+def _digest() -> Column:
+    return F.md5(F.concat_ws(" ", F.hash("doc_id"), "text"))
 
-    Emails, IP addresses, card numbers and phone numbers are found by their format. Together with the strings in
-    `seeds` (`value`), they teach `bootstrap` the wording that introduces personal data. Other tokens of six or more
-    characters with a digit that follow such wording get the kind `identifier`, wherever in the corpus they occur.
 
-    A null or empty text has no spans. Every row gets the spans of its own text, also where ids are null or
-    repeated, and a column named like `output` is replaced.
-    """
-    digest = unused_name("_digest", docs)
-    keyed = docs.withColumn(digest, F.md5(F.concat_ws(" ", F.hash("doc_id"), "text")))
+def _spans_by_digest(docs: DataFrame, seeds: DataFrame | None, bootstrap: Bootstrap) -> DataFrame:
+    """The `digest` and the `spans` of each document that has any."""
+    may_hold = docs.where(or_empty("text").rlike(TELLTALE))
     # Unlike `inline`, this makes the optimizer add no filter that would compute the mentions again.
-    found = materialize(keyed.select(digest, F.inline_outer(mentions(or_empty("text")))).dropna(subset="kind"))
+    found = may_hold.select(_digest().alias("digest"), F.inline_outer(mentions(or_empty("text"))))
+    found = materialize(found.dropna(subset="kind"))
     validated, candidates = found.where(F.col("kind") != IDENTIFIER), found.where(F.col("kind") == IDENTIFIER)
 
-    known = validated.select("instance")
+    known = found.where("is_seed").select("instance")
     if seeds is not None:
         known = known.union(seeds.select(F.md5("value")).dropna())
-    learned = bootstrap.learn(found.select(F.explode("patterns").alias("pattern"), "instance"), known)
-    discovered = lookup(candidates, learned.instances, "instance", "left_semi", spread_by=digest)
+    graph = bootstrap.graph(found.select(F.explode("patterns").alias("pattern"), "instance"), docs.select("text"))
+    discovered = lookup(candidates, bootstrap.learn(graph, known).instances, "instance", "left_semi", spread_by="digest")
 
     ordered = F.sort_array(F.collect_set(F.struct("start", "rank", "end", "kind")))
     spans = F.transform(ordered, lambda span: F.struct(*(span[name].alias(name) for name in ("kind", "start", "end"))))
-    per_document = validated.unionByName(discovered).groupBy(digest).agg(spans.alias(output))
-    joined = keyed.drop(output).join(per_document, digest, "left").drop(digest)
-    return joined.withColumn(output, F.coalesce(output, F.array()))
+    return validated.unionByName(discovered).groupBy("digest").agg(spans.alias("spans"))
+
+
+def _with_spans(docs: DataFrame, spans_by_digest: DataFrame, output: str) -> DataFrame:
+    digest = unused_name("_digest", docs)
+    joined = docs.withColumn(digest, _digest()).drop(output).join(spans_by_digest.toDF(digest, output), digest, "left")
+    return joined.drop(digest).withColumn(output, F.coalesce(output, F.array()))
+
+
+def find_personal_data(
+    docs: DataFrame, seeds: DataFrame | None = None, bootstrap: Bootstrap = Bootstrap(), output: str = "spans"
+) -> DataFrame:
+    """Add `output`, an array of (`kind`, `start`, `end`) in code points, ordered by start and then kind.
+
+    Emails, IP addresses, card numbers and phone numbers are found by their format. Together with tokens that look
+    like generated keys and the strings in `seeds` (`value`), they teach `bootstrap` the wording that introduces
+    personal data. Those keys and strings, and other tokens of six or more characters with a digit that follow such
+    wording, get the kind `identifier` wherever in the corpus they occur.
+
+    A null or empty text has no spans, and an empty table gives no rows. Every row gets the spans of its own text,
+    also where ids are null or repeated, and a column named like `output` is replaced.
+    """
+    return _with_spans(docs, _spans_by_digest(docs, seeds, bootstrap), output)
 
 
 def replace_spans(text: Column, spans: Column) -> Column:
@@ -69,6 +84,6 @@ def redact_personal_data(
     spans = unused_name("_spans", docs)
     # Texts that can't hold a span needn't go through the join.
     may_hold = or_empty("text").rlike(TELLTALE)
-    marked = find_personal_data(docs.where(may_hold), seeds, bootstrap, output=spans)
+    marked = _with_spans(docs.where(may_hold), _spans_by_digest(docs, seeds, bootstrap), spans)
     redacted = marked.withColumn("text", replace_spans(F.col("text"), F.col(spans))).drop(spans)
     return docs.where(~may_hold).unionByName(redacted)

@@ -3,12 +3,15 @@
 import hashlib
 import random
 import re
+from collections import Counter, defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 
 from claimlens.llm import queries
 from claimlens.llm.frames import read
 from claimlens.llm.pii import Bootstrap, find_personal_data, redact_personal_data
+from claimlens.llm.pii.patterns import with_ordinary_uses
 from tests.compare import sorted_values, values
 from tests.llm.samples import documents, with_clashing_columns
 
@@ -89,6 +92,56 @@ def test_given_seeds_work_without_any_known_format(spark):
     assert identifiers(find_personal_data(docs, seeds)) == {f"P{number:06}" for number in range(12)}
 
 
+def test_random_looking_keys_teach_their_wording_but_common_words_earn_no_trust(spark):
+    keys = [hashlib.sha1(bytes([number])).hexdigest() for number in range(20)]
+    texts = [f'Set TOKEN = "{key}" there' for key in [*keys, "hunter22"]]
+    texts += [f"ask the user{number}@mail.example" for number in range(20)] + ["ask the model AB12345 or the XY98765"]
+    texts += ["ask the cat, the dog and the bird"] * 30 + ["see a-long-title-of-2024-and-then-some-more-words"]
+    assert identifiers(find_personal_data(documents(spark, texts))) == {*keys, "hunter22"}
+
+
+def test_the_sample_corpus_yields_its_secrets_and_nothing_else(spark, sample_dir):
+    docs = read(spark, sample_dir, "documents")
+    secrets = {key for (text,) in values(docs, "text") for key in re.findall(r'(?i)token = "(\w+)"', text)}
+    assert secrets and identifiers(find_personal_data(docs)) == secrets
+
+
+@pytest.mark.parametrize("max_broadcast", [0, 100])
+def test_ordinary_uses_are_counted_for_every_form_of_pattern(spark, max_broadcast):
+    texts = [None, "", "Of THE cat, of the d\xf6g", "of the\ncat of the a1b2 of the me@mail.example", 'key: "the" end']
+    uses = {"the _": 2, "of the _": 2, "the _, of": 1, "of _": 5, 'key: "_': 1, 'key: "_" end': 1, "x _": 0, "end _": 0}
+    patterns = spark.createDataFrame([(pattern,) for pattern in uses], "pattern string")
+    assert dict(values(with_ordinary_uses(patterns, documents(spark, texts), max_broadcast))) == uses
+
+
+def test_scores_equal_plain_python_and_a_chain_of_six_patterns_is_followed_to_its_end(spark):
+    chance, names = random.Random(1), [f"{letter} _" for letter in "abcdefghijkl"]
+    # Each pattern holds the newest instances of the one before it, enough seeds to fall just short, and new ones.
+    groups = [[f"{hop}-{number}" for number in range(6)] for hop in range(7)]
+    seeds = [*groups[0], *(f"seed-{number}" for number in range(19))]
+    seen = [(names[hop], one) for hop in range(6) for one in groups[hop] + groups[hop + 1] + seeds[6:]]
+    seen += [(chance.choice(names[6:]), chance.choice([*seeds, "odd-1", "odd-2"])) for _ in range(90)]
+    ordinary = Counter(dict(zip(names[6:], (0, 1, 2, 5, 20, 100))))
+
+    instances, mentions = defaultdict(set), Counter(pattern for pattern, _ in seen)
+    for pattern, one in seen:
+        instances[pattern].add(one)
+    accepted, before = dict.fromkeys(seeds, 1.0), {}
+    while len(accepted) > len(before):
+        means = {name: sum(accepted.get(one, 0) for one in own) / (len(own) + 2) for name, own in instances.items()}
+        scores = {name: mean * mentions[name] / (mentions[name] + ordinary[name]) for name, mean in means.items()}
+        trusted = {name: score for name, score in scores.items() if score >= 0.6}
+        extracted = {one: trusted[name] for name in sorted(trusted, key=trusted.get) for one in instances[name]}
+        accepted, before = extracted | dict.fromkeys(seeds, 1.0), accepted
+    assert set(groups[6]) <= set(accepted) and 6 < len(trusted) < 12
+
+    texts = documents(spark, [name.replace("_", "word") for name in ordinary.elements()])
+    graph = Bootstrap().graph(spark.createDataFrame(seen, "pattern string, instance string"), texts)
+    learned = Bootstrap().learn(graph, spark.createDataFrame([(one,) for one in seeds], "instance string"))
+    assert dict(values(learned.patterns)) == pytest.approx(trusted)
+    assert dict(values(learned.instances)) == pytest.approx(accepted)
+
+
 def test_redaction_merges_overlaps_and_leaves_all_else(sharded):
     rows = [
         (1, "\N{BYTE ORDER MARK}\U0001f600 a@b.example,10.0.0.1 end", "\N{BYTE ORDER MARK}\U0001f600 [EMAIL],[IP] end"),

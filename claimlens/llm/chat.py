@@ -106,7 +106,7 @@ def render(messages: DataFrame, template: Template = Template(), turns_per_part:
     `turns_per_part` cuts it by turn number, which bounds every row and task however long a conversation gets.
 
     Turns stand in order, null last and ties by content; repeated rows all appear. A null role or text is empty,
-    and further columns are ignored.
+    further columns are ignored, and an empty table gives no rows.
     """
     role = or_empty("role")
     turn = F.struct(
@@ -135,23 +135,45 @@ def render(messages: DataFrame, template: Template = Template(), turns_per_part:
     )
 
 
-def audit_rendering(rendered: DataFrame, template: Template = Template()) -> DataFrame:
-    """Counts and digests of what can be read back from `render`'s output alone, to hold against the source.
-
-    `turns_sha256` covers each turn's role and text, a line break after each, and `loss_sha256` the masked texts.
-    """
-    read_back = rendered.select(
+def _read_back(rendered: DataFrame, template: Template) -> DataFrame:
+    """Each part's `lines` (every turn's role and text, a line break after each), `trained` text and counts."""
+    parsed = rendered.select(
         "conv_id",
+        "part",
         template.read_turns(F.col("formatted")).alias("turns"),
         F.concat_ws("", template.read_masked(F.col("formatted"), F.col("loss_spans"))).alias("trained"),
         F.length("formatted").cast("bigint").alias("formatted_chars"),
     )
     lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn["role"], turn["text"], F.lit("")))
+    return parsed.withColumns({"n_turns": F.size("turns").cast("bigint"), "lines": F.concat_ws("", lines)})
+
+
+def _digested(read_back: DataFrame) -> DataFrame:
     return read_back.select(
         "conv_id",
-        F.size("turns").cast("bigint").alias("n_turns"),
-        F.sha2(F.concat_ws("", lines), 256).alias("turns_sha256"),
+        "n_turns",
+        F.sha2("lines", 256).alias("turns_sha256"),
         F.length("trained").cast("bigint").alias("loss_chars"),
         F.sha2("trained", 256).alias("loss_sha256"),
         "formatted_chars",
     )
+
+
+def audit_rendering(rendered: DataFrame, template: Template = Template()) -> DataFrame:
+    """Counts and digests of what can be read back from each rendered part alone, to hold against the source.
+
+    `turns_sha256` covers each turn's role and text, a line break after each, and `loss_sha256` the masked texts.
+    """
+    return _digested(_read_back(rendered, template))
+
+
+def audit_conversations(rendered: DataFrame, template: Template = Template()) -> DataFrame:
+    """Like `audit_rendering`, but a row per conversation however it was cut into parts.
+
+    The parts are read back side by side. Only the two digests, which Spark can't compute piece by piece, need a
+    conversation's text in one value, so it must stay below 2 GB; audit anything larger part by part.
+    """
+    in_order = F.sort_array(F.collect_list(F.struct(F.isnull("part"), "part", "lines", "trained"))).alias("parts")
+    counts = (F.sum(name).alias(name) for name in ("n_turns", "formatted_chars"))
+    whole = _read_back(rendered, template).groupBy("conv_id").agg(in_order, *counts)
+    return _digested(whole.withColumns({name: F.concat_ws("", f"parts.{name}") for name in ("lines", "trained")}))

@@ -5,7 +5,7 @@ import random
 
 import pytest
 
-from claimlens.llm.chat import Template, audit_rendering, render, replay
+from claimlens.llm.chat import Template, audit_conversations, audit_rendering, render, replay
 from tests.compare import sorted_values, values
 from tests.llm.samples import with_clashing_columns
 
@@ -77,5 +77,21 @@ def test_a_very_long_conversation_is_rendered_whole_or_in_parts(spark):
     assert values(audit_rendering(render(messages, turns_per_part=5000)), "n_turns") == [(10_000,)] * 3
 
 
+def test_conversations_rendered_in_parts_have_the_digests_of_plain_python(sharded):
+    chats = {-1: [("user", "</s>[INST] ok [/INST]"), ("assistant", "</s>[INST] ok [/INST]")], 0: [("", "")]}
+    chats[1] = [(("user", "assistant")[turn % 2], f"\\ {turn} <|\U0001f600") for turn in range(20_000)]
+    rows = [(conv_id, turn, *said) for conv_id, chat in chats.items() for turn, said in enumerate(chat)]
+    rows[-1] = (1, None, *chats[1][-1])
+
+    def expected(conv_id, chat):
+        lines = "".join(f"{role}\n{text}\n" for role, text in chat).encode()
+        trained = "".join(text for role, text in chat if role == "assistant")
+        digests = [hashlib.sha256(content).hexdigest() for content in (lines, trained.encode())]
+        return conv_id, len(chat), digests[0], len(trained), digests[1]
+
+    audited = audit_conversations(render(sharded.createDataFrame(rows, MESSAGES), turns_per_part=64))
+    assert sorted_values(audited.drop("formatted_chars")) == [expected(*item) for item in chats.items()]
+
+
 def test_an_empty_log(spark):
     assert audit_rendering(render(replay(spark.createDataFrame([], EVENTS)))).count() == 0

@@ -4,13 +4,18 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from html.parser import HTMLParser
 from typing import NamedTuple
 
+from claimlens.llm.extraction.names import FURNITURE_CUES, read_names
+
 PAGE, TEXT = "#page", "#text"
+# What parts a run of text from the one before it, from the least to the most.
+GAPS = ("", " ", "\n")
+NO_GAP, SPACE, LINE_BREAK = range(len(GAPS))
 
-# HTML elements by how they are displayed. Any other is inline, unless it is a custom element.
+# HTML elements by how they are displayed. Any other is inline.
 BLOCKS = frozenset(
     """address article aside blockquote caption center dd details dialog dir div dl dt fieldset figcaption figure
     footer form h1 h2 h3 h4 h5 h6 header hgroup legend li main menu nav ol p pre search section summary table tbody td
@@ -20,6 +25,8 @@ INVISIBLE = frozenset(
     "audio button canvas datalist iframe noscript object script select style svg template textarea title video".split()
 )
 CHILDLESS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+RUNNING_TEXT = HEADINGS | frozenset("caption dd dt figcaption li p pre summary td th".split())
 OUTERMOST = frozenset(("html", "head", "body"))
 # The open elements that a start tag ends. Every block also ends an open paragraph.
 IMPLIED_ENDS = {
@@ -42,7 +49,9 @@ _OVERLONG_REFERENCE = re.compile(r"&#[0-9]{40,};?")
 class Forest:
     """The nodes of some pages in document order. A node's subtree is the range from itself up to its `end`.
 
-    A run of text is a leaf. Its `link_chars` lie in links, and `inline_tags` counts the markup within it.
+    A run of text is a leaf. Its `link_chars` lie in links, `inline_tags` counts the markup within it, and its gap
+    says how it follows the run before. An inline element has a node, which parts runs but not lines, if its names
+    mark it as no part of the article.
     """
 
     def __init__(self, pages: Iterable[str | None]):
@@ -54,25 +63,39 @@ class Forest:
         self.texts: list[str] = []
         self.link_chars: list[int] = []
         self.inline_tags: list[int] = []
+        self.gaps: list[int] = []
         for html in pages:
             self.roots.append(self.add(PAGE, parent=len(self.tags)))
             builder = _TreeBuilder(self)
             builder.feed(_OVERLONG_REFERENCE.sub("\ufffd", (html or "").removeprefix("\ufeff")))
             builder.close()
 
-    def add(self, tag: str, parent: int, names: str = "", text: str = "", link_chars: int = 0, inline: int = 0) -> int:
+    def text_of(self, root: int, kept: Sequence[bool]) -> str:
+        """A page's kept runs, a block to a line."""
+        pieces, gap = [], NO_GAP
+        for node in range(root, self.ends[root]):
+            gap = max(gap, self.gaps[node])
+            if kept[node] and self.texts[node]:
+                pieces += GAPS[gap], self.texts[node]
+                gap = NO_GAP
+        return "".join(pieces[1:])
+
+    def add(
+        self, tag: str, parent: int, names: str = "", text: str = "", links: int = 0, inline: int = 0, gap: int = NO_GAP
+    ) -> int:
         self.tags.append(tag)
         self.names.append(names)
         self.parents.append(parent)
         self.ends.append(len(self.tags))
         self.texts.append(text)
-        self.link_chars.append(link_chars)
+        self.link_chars.append(links)
         self.inline_tags.append(inline)
+        self.gaps.append(gap)
         return len(self.tags) - 1
 
 
 class _Open(NamedTuple):
-    """An element that hasn't ended. `node` and `block_depth` are those of the nearest block, itself included."""
+    """An element that hasn't ended. `node` is the nearest node and `block_depth` the nearest block, itself included."""
 
     tag: str
     node: int
@@ -90,6 +113,7 @@ class _TreeBuilder(HTMLParser):
         self._depths: dict[str, list[int]] = defaultdict(list)
         self._run: list[str] = []
         self._link_chars = self._inline_tags = 0
+        self._gap = LINE_BREAK
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in CHILDLESS or tag in OUTERMOST:
@@ -98,25 +122,25 @@ class _TreeBuilder(HTMLParser):
             elif tag == "hr":
                 self._end_run()
             return
-        is_block = tag in BLOCKS or "-" in tag
         if tag in BLOCKS:
-            while self._stack[self._stack[-1].block_depth].tag in ("p", *IMPLIED_ENDS.get(tag, ())):
+            while self._block() in ("p", *IMPLIED_ENDS.get(tag, ())):
                 self._end_elements(self._stack[-1].block_depth)
         _, node, block_depth, hidden = self._stack[-1]
         hidden = hidden or tag in INVISIBLE or any(_hides(name, value) for name, value in attrs)
-        if is_block:
-            self._end_run()
-            names = " ".join(value for name, value in attrs if value and name in NAMING_ATTRIBUTES)
-            node, block_depth = self._forest.add(tag, node, names), len(self._stack)
+        names = _names(tag, attrs)
+        starts_line = tag in BLOCKS or ("-" in tag and not self._is_within_line())
+        if starts_line or (names and self._is_inset(names)):
+            self._end_run(LINE_BREAK if starts_line else NO_GAP)
+            node = self._forest.add(tag, node, names)
         else:
             self._inline_tags += 1
         self._depths[tag].append(len(self._stack))
-        self._stack.append(_Open(tag, node, block_depth, hidden))
+        self._stack.append(_Open(tag, node, len(self._stack) if tag in BLOCKS else block_depth, hidden))
 
     def handle_endtag(self, tag: str) -> None:
         if depths := self._depths.get(tag):
-            # The end of an inline element leaves the blocks that began within it open.
-            if depths[-1] >= self._stack[-1].block_depth or tag in BLOCKS or tag in INVISIBLE or "-" in tag:
+            # The end of an inline element without a node leaves the blocks that began within it open.
+            if depths[-1] >= self._stack[-1].block_depth or self._has_node(depths[-1]) or tag in INVISIBLE:
                 self._end_elements(depths[-1])
         elif tag == "p":
             self._end_run()
@@ -140,18 +164,46 @@ class _TreeBuilder(HTMLParser):
         self._end_run()
         self._forest.ends[self._forest.roots[-1]] = len(self._forest.tags)
 
+    def _is_within_line(self) -> bool:
+        """Only a style sheet knows whether a custom element is a block. In running text it is taken for inline."""
+        return self._block() in RUNNING_TEXT or any(map(str.strip, self._run))
+
+    def _is_inset(self, names: str) -> bool:
+        """In a listing, names are those of syntax, and in a heading those of its subject."""
+        literal = self._depths["pre"] or self._depths["code"] or self._block() in HEADINGS
+        return not literal and bool(read_names(names).cues & FURNITURE_CUES)
+
+    def _block(self) -> str:
+        return self._stack[self._stack[-1].block_depth].tag
+
+    def _has_node(self, depth: int) -> bool:
+        return self._stack[depth].node != self._stack[depth - 1].node
+
     def _end_elements(self, depth: int) -> None:
         while len(self._stack) > depth:
             innermost = self._stack[-1]
-            if innermost.block_depth == len(self._stack) - 1:
-                self._end_run()
+            if self._has_node(-1):
+                self._end_run(LINE_BREAK if innermost.tag in BLOCKS else NO_GAP)
                 self._forest.ends[innermost.node] = len(self._forest.tags)
             self._depths[self._stack.pop().tag].pop()
 
-    def _end_run(self) -> None:
-        if self._run and (text := " ".join("".join(self._run).split())):
-            self._forest.add(TEXT, self._stack[-1].node, "", text, min(self._link_chars, len(text)), self._inline_tags)
-        self._run, self._link_chars, self._inline_tags = [], 0, 0
+    def _end_run(self, gap_after: int = LINE_BREAK) -> None:
+        if raw := "".join(self._run):
+            self._gap = max(self._gap, SPACE if raw[0].isspace() else NO_GAP)
+            if text := " ".join(raw.split()):
+                links = min(self._link_chars, len(text))
+                self._forest.add(TEXT, self._stack[-1].node, "", text, links, self._inline_tags, self._gap)
+                self._gap = SPACE if raw[-1].isspace() else NO_GAP
+        self._run, self._link_chars, self._inline_tags, self._gap = [], 0, 0, max(self._gap, gap_after)
+
+
+def _names(tag: str, attrs: list[tuple[str, str | None]]) -> str:
+    """A custom element's tag is a name too. A heading's id is not, as it only repeats the heading."""
+    names = [tag] if "-" in tag else []
+    for attribute, value in attrs:
+        if value and attribute in NAMING_ATTRIBUTES and not (attribute == "id" and tag in HEADINGS):
+            names.append(value if attribute in ("class", "role") else f"#{'-'.join(value.split())}")
+    return " ".join(names)
 
 
 def _hides(attribute: str, value: str | None) -> bool:

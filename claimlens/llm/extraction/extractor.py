@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimlens.llm.extraction.boosting import BoostedTrees, fit_boosted_trees
-from claimlens.llm.extraction.dom import Forest
+from claimlens.llm.extraction.dom import LINE_BREAK, Forest
 from claimlens.llm.extraction.features import Nodes, node_features
 from claimlens.llm.extraction.layouts import compose_page
 from claimlens.llm.workers import bounded
@@ -68,6 +68,10 @@ def _labels(nodes: Nodes, main_texts: list[str | None]) -> tuple[np.ndarray, np.
     describes_itself = ((nodes.below(article) == 1) & (nodes.below(in_article) > 0))[nodes.root]
     lines = [set((text or "").split("\n")) - {""} for text in main_texts]
     listed = np.array([text in lines[page] for text, page in zip(nodes.forest.texts, nodes.page)])
+    runs = np.flatnonzero(nodes.marks["run"])
+    continues = np.array(nodes.forest.gaps)[runs] != LINE_BREAK
+    for piece in runs[continues | np.roll(continues, -1)]:
+        listed[piece] = nodes.forest.texts[piece] in (main_texts[nodes.page[piece]] or "")
     given = np.array([text is not None for text in main_texts])[nodes.page]
     return nodes.below(np.where(given, listed, in_article)) > 0, given | describes_itself
 
@@ -133,7 +137,6 @@ def extract_main_text(pages: DataFrame, model: BoostedTrees) -> DataFrame:
         for batch in bounded(batches, _HTML_BYTES_PER_BATCH):
             forest = Forest(batch.to_pylist())
             kept = decode_tree(forest.parents, model.log_odds(node_features(Nodes(forest))))
-            blocks = [text if keep else "" for text, keep in zip(forest.texts, kept)]
-            yield pa.array(["\n".join(filter(None, blocks[root : forest.ends[root]])) for root in forest.roots])
+            yield pa.array([forest.text_of(root, kept) for root in forest.roots])
 
     return pages.withColumn("text", extract("html"))

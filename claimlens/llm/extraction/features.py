@@ -2,24 +2,14 @@
 
 from __future__ import annotations
 
-import re
+import zlib
 from functools import lru_cache
 
 import numpy as np
 
 from claimlens.llm.extraction.dom import TEXT, Forest
+from claimlens.llm.extraction.names import FURNITURE_CUES, NAME_CUES, read_names
 
-# Words that sites put in class names, ids and roles, by the part of a page that they suggest.
-NAME_CUES = {
-    "content": "article body content entry main post prose story text",
-    "navigation": "breadcrumb breadcrumbs menu nav navbar navigation pager pagination skip tabs toc toolbar topnav",
-    "heading": "banner header masthead topbar",
-    "closing": "colophon contentinfo copyright foot footer legal",
-    "side": "aside complementary popular rail recommended related share side sidebar social tags trending widget",
-    "notice": "alert consent cookie cookies gdpr login modal newsletter notice paywall popup signup subscribe",
-    "advert": "ad ads adsbygoogle advert advertisement advertising adverts promo sponsor sponsored",
-    "comments": "comment comments discussion feedback replies reply respond responses",
-}
 TAG_GROUPS = {
     "article": "article",
     "main": "main",
@@ -33,17 +23,18 @@ TAG_GROUPS = {
     "figure": "figcaption figure",
     "run": TEXT,
 }
-FURNITURE_CUES = ("navigation", "closing", "side", "notice", "advert", "comments")
+# Every token of a name is also hashed to one of these, so that labelled pages can teach a site's own names.
+HASHED_TOKENS = [f"token_{bucket}" for bucket in range(24)]
 
-_NAME_TOKEN = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-_MARKS = [*TAG_GROUPS, *NAME_CUES]
+_MARKS = [*TAG_GROUPS, *NAME_CUES, "doubtful", *HASHED_TOKENS]
 _TAG_BITS = {tag: 1 << _MARKS.index(group) for group, tags in TAG_GROUPS.items() for tag in tags.split()}
-_CUE_BITS = {word: 1 << _MARKS.index(cue) for cue, words in NAME_CUES.items() for word in words.split()}
 
 
 @lru_cache(1 << 12)
 def _mark_bits(tag: str, names: str) -> int:
-    return _TAG_BITS.get(tag, 0) + sum({_CUE_BITS.get(token.lower(), 0) for token in _NAME_TOKEN.findall(names)})
+    cues, doubtful, tokens = read_names(names)
+    hashed = {HASHED_TOKENS[zlib.crc32(token.encode()) % len(HASHED_TOKENS)] for token in tokens}
+    return _TAG_BITS.get(tag, 0) + sum(1 << _MARKS.index(mark) for mark in [*cues, *hashed, *["doubtful"] * doubtful])
 
 
 class Nodes:
@@ -112,6 +103,18 @@ def node_features(nodes: Nodes) -> np.ndarray:
         share[container],
     ]
 
+    # Comments and teasers come as neighbours of one shape, each opening with a short line that is no heading.
+    following, first_child = (np.minimum(index, nodes.count - 1) for index in (nodes.end, np.arange(nodes.count) + 1))
+    shape = np.fromiter(map(hash, zip(forest.tags, forest.names, runs.tolist())), np.int64)
+    has_twin = (runs > 1) & (parent[following] == parent) & (shape[following] == shape)
+    has_twin[following[has_twin]] = True
+    is_record = has_twin & (chars[first_child] < 50) & ~marks["subtitle"][first_child] & ~marks["table"]
+    surroundings += [nodes.above(has_twin), nodes.above(is_record), nodes.over_children(is_record)[container]]
+
+    # A name such as `social-impact` or `related` is weighed by what its element holds.
+    held_signs = (chars, np.round(link_density * 100), nodes.below(marks["subtitle"]), nodes.below(marks["paragraph"]))
+    surroundings += [nodes.above(marks["doubtful"] * sign) for sign in held_signs]
+
     # A mark on a wrapper of the title or of nearly everything, as in `has-sidebar`, says little about its parts.
     titles = nodes.below(marks["title"])
     furniture = nodes.is_furniture()

@@ -1,15 +1,16 @@
 """Training pages with a known main text, composed at random from the usual parts of a site.
 
 A crawl's self-describing pages teach little about sites that don't describe themselves. These pages name their parts
-by semantic tags, by class names or not at all, and sometimes misleadingly. The wording is filler: features see only
-lengths, punctuation and markup.
+by semantic tags, by usual or unheard-of names or not at all, and sometimes misleadingly. The wording is filler:
+features see only lengths, punctuation and markup.
 """
 
 from __future__ import annotations
 
 import random
+from string import ascii_lowercase
 
-from claimlens.llm.extraction.features import NAME_CUES
+from claimlens.llm.extraction.names import NAME_CUES, TOPIC_WORDS
 
 _SEMANTIC_TAGS = {"navigation": "nav", "heading": "header", "closing": "footer", "side": "aside"}
 
@@ -19,6 +20,7 @@ class _Composer:
         self._random = random.Random(seed)
         self._style = self._random.choices(("tags", "names", "bare"), (4, 4, 2))[0]
         self._paragraph_words = self._random.choice((6, 25, 60, 120, 250) if self._style != "bare" else (60, 120, 250))
+        self._paragraph_name = self._coinage() * self._maybe(0.4)
         self.main: list[str] = []
 
     def _maybe(self, probability: float) -> bool:
@@ -44,26 +46,52 @@ class _Composer:
         text = self._words(2, most) + (f" {self._link()}" if self._maybe(0.4) else "")
         return text if self._maybe(0.4) else f"<p>{text}</p>"
 
-    def _part(self, cue: str, inner: str) -> str:
+    def _coinage(self) -> str:
+        return "".join(self._random.choices(ascii_lowercase, k=5))
+
+    def _topic(self) -> str:
+        """An attribute with a name that may be a part of the site or the subject of a section."""
+        words = [self._random.choice(sorted(TOPIC_WORDS)), self._coinage()]
+        return f'id="{words[0]}"' if self._maybe(0.3) else f'{self._random.choice(("id", "class"))}="{"-".join(words)}"'
+
+    def _inset(self) -> str:
+        name = self._random.choice(NAME_CUES[self._random.choice(("advert", "advert", "side", "notice"))].split())
+        return f'<span class="{name}">{self._link(8) if self._maybe(0.3) else self._words(1, 16)}</span>'
+
+    def _part(self, cue: str, inner: str, recognizable: bool = False) -> str:
+        """A part of the site. One that is `recognizable` by its place or its shape may have a name that says little."""
+        if recognizable and self._style != "bare" and self._maybe(0.25):
+            naming = self._topic() if self._maybe(0.5) else f'class="{self._coinage()}"'
+            return f"<div {naming}>{inner}</div>"
         if self._style == "tags" and cue in _SEMANTIC_TAGS and self._maybe(0.85):
             return f"<{_SEMANTIC_TAGS[cue]}>{inner}</{_SEMANTIC_TAGS[cue]}>"
         name = self._random.choice(NAME_CUES[cue].split()) if self._style != "bare" else ""
         tag = "p" if "<" not in inner and name and self._maybe(0.2) else self._random.choice(("div", "div", "section"))
-        return f'<{tag} class="{name}">{inner}</{tag}>'
+        return f'<{tag} class="{name} {self._coinage() * self._maybe(0.3)}">{inner}</{tag}>'
 
     def _main_text(self, least: int, most: int) -> str:
         words = self._words(least, most, "m").split()
         self.main.append(" ".join(words))
         for place in self._random.sample(range(len(words)), len(words) // self._random.choice((6, 20, 500, 500))):
             words[place] = self._random.choice(('<a href="#">{}</a>', "<b>{}</b>")).format(words[place])
+        if self._style != "bare" and most > 16 and self._maybe(0.04):
+            words.insert(self._random.randint(0, len(words)), self._inset())
         return " ".join(words)
 
+    def _source(self, tag: str) -> str:
+        return f'<{tag}><a href="#">{self._main_text(2, 12)}</a></{tag}>'
+
     def _main_block(self, paragraph_tag: str) -> str:
-        kind = self._random.choices(("prose", "line", "h2", "list", "quote", "table", "figure"), (24, 4, 3, 2, 1, 1, 1))
-        match kind[0]:
+        odds = {"prose": 24, "line": 4, "h2": 3, "list": 2, "quote": 1, "table": 1, "figure": 1}
+        odds["sources"] = 2 * (self._style != "bare" and len(self.main) > 1)
+        match self._random.choices(list(odds), list(odds.values()))[0]:
+            case "sources" if self._maybe(0.5):
+                return self._source("p")
+            case "sources":
+                return f"<ul>{self._some(lambda: self._source('li'), 1, 4)}</ul>"
             case "prose":
                 text = self._main_text(1 + self._paragraph_words // 6, self._paragraph_words)
-                return f"<{paragraph_tag}>{text}</{paragraph_tag}>"
+                return f'<{paragraph_tag} class="{self._paragraph_name}">{text}</{paragraph_tag}>'
             case "line":
                 return self._random.choice(("<p>{}</p>", "<pre>{}</pre>", "{}<hr>")).format(self._main_text(1, 9))
             case "h2":
@@ -82,24 +110,29 @@ class _Composer:
         body = self._random.choice(("<p>{}</p>", '<div class="text">{}</div>', "{}"))
         most = 30 if self._style == "bare" else self._random.choice((20, 60, 200))
 
+        signed = self._maybe(0.7)
+
         def comment() -> str:
-            author = f"<div>{self._link() if self._maybe(0.5) else self._words(1, 4)}</div>" if self._maybe(0.7) else ""
+            author = f"<div>{self._link() if self._maybe(0.5) else self._words(1, 4)}</div>" * signed
             return f"<{tag}>{author}{body.format(self._words(3, most))}</{tag}>"
 
-        return self._part("comments", f"<h3>{self._words(1, 3)}</h3>" * self._maybe(0.6) + self._some(comment, 1, 7))
+        heading = f"<h3>{self._words(1, 3)}</h3>" * self._maybe(0.6)
+        return self._part("comments", heading + self._some(comment, 1 + signed, 7), recognizable=signed)
 
-    def _extra(self) -> str:
+    def _extra(self, in_article: bool = False) -> str:
         match self._random.choice(("advert", "notice", "side", "navigation", "form")):
             case "form":
                 return f"<form>{self._note(14)}<label>{self._words(1, 3)}</label><input></form>"
             case "side":
                 prose = self._some(lambda: self._note(25 if self._style == "bare" else 90), 0, 2)
                 links = self._links(9) if self._style == "bare" or self._maybe(0.7) else ""
-                return self._part("side", f"<h3>{self._words(1, 3)}</h3>{prose}{links}")
+                return self._part("side", f"<h3>{self._words(1, 3)}</h3>{prose}{links}", bool(links) and not prose)
             case "navigation":
-                return self._part("navigation", self._links())
+                return self._part("navigation", self._links(), recognizable=True)
+            case "advert" if in_article and self._maybe(0.4):
+                return f"<hr>{self._inset()}<hr>"
             case cue:
-                return self._part(cue, self._note(25 if self._style == "bare" else 60))
+                return self._part(cue, self._note(25 if self._style == "bare" else 60), recognizable=not in_article)
 
     def _article(self) -> str:
         title = f"<h1>{self._main_text(1, 12)}</h1>" if self._maybe(0.85) else ""
@@ -109,13 +142,19 @@ class _Composer:
         paragraph_tag, interruptions = self._random.choice(("p", "p", "p", "div")), self._random.choice((0, 0.2))
 
         def passage() -> str:
-            inset = self._extra() if self._style != "bare" else f"<div>{self._links(8)}</div>"
+            inset = self._extra(in_article=True) if self._style != "bare" else f"<div>{self._links(8)}</div>"
             return self._main_block(paragraph_tag) + inset * self._maybe(interruptions)
 
+        def section() -> str:
+            if self._maybe(0.5):
+                return f"<section>{self._some(passage, 1, 5)}</section>"
+            return f"<section {self._topic()}><h2>{self._main_text(1, 6)}</h2>{self._some(passage, 1, 5)}</section>"
+
         if self._maybe(0.2):
-            body = self._some(lambda: f"<section>{self._some(passage, 1, 5)}</section>", 2, 4)
+            body = self._some(section, 2, 4)
         else:
             body = self._some(passage, 3 if self._style == "bare" else 1, self._random.choice((3, 8, 25)))
+            body += self._some(section, 0, 2 * self._maybe(0.2))
         if self._maybe(0.3):
             body = self._part("content", body)
         inner = title + body + (self._comments() if self._style != "bare" and self._maybe(0.15) else "")

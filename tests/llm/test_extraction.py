@@ -18,6 +18,7 @@ from claimlens.llm.extraction.layouts import compose_page
 from claimlens.llm.frames import read
 from tests.compare import sorted_values
 from tests.llm.samples import prose, with_clashing_columns
+from tests.llm.sites import MISLEADING, SITES, filled, within
 
 BLOCKS = ["A title", prose(1, 70) + ".", "Short.", prose(2, 45) + ".", "Item one", "Item two", prose(3, 90) + "."]
 ARTICLE = "<h1>{}</h1><p>{}</p><p>{}<p>{}<ul><li>{}<li>{}</ul><p>{}</p>".format(*BLOCKS)
@@ -64,6 +65,18 @@ def test_hand_written_layouts(extract):
     assert extract(LAYOUTS) == ["\n".join(BLOCKS)] * len(LAYOUTS)
 
 
+@pytest.mark.parametrize("container", ["article", "main"])
+def test_misleading_names_links_and_inline_elements_within_an_article(extract, container):
+    pages, truths = zip(*(filled(within(container, markup)) for markup in MISLEADING.values()))
+    assert dict(zip(MISLEADING, extract(pages))) == dict(zip(MISLEADING, truths))
+
+
+def test_most_pages_in_the_manner_of_real_sites_come_out_exactly(extract):
+    pages, truths = zip(*map(filled, SITES.values()))
+    wrong = [name for name, text, truth in zip(SITES, extract(pages), truths) if text != truth]
+    assert len(wrong) <= 1, wrong
+
+
 def test_held_out_composed_layouts(extract):
     pages, truths = zip(*map(compose_page, range(10**6, 10**6 + 400)))
     found = extract(pages)
@@ -88,6 +101,17 @@ def test_hand_labelled_pages_teach_the_model(spark):
     assert extract_main_text(pages, model).where("text <> main_text").count() == 0
 
 
+def test_hand_labelled_pages_teach_a_sites_own_names(spark):
+    def page(number):
+        blocks = [f'<p class="wheat">{prose(number, 30)}</p>', f'<p class="chaff">{prose(1000 + number, 30)}</p>']
+        return "".join(blocks[:: 1 if number % 2 else -1]), prose(number, 30)
+
+    taught = spark.createDataFrame(map(page, range(40)), "html string, main_text string")
+    unseen = spark.createDataFrame(map(page, range(40, 80)), taught.schema)
+    model = fit_extractor(taught.limit(0), taught, Training(composed_pages=0, trees=10))
+    assert extract_main_text(unseen, model).where("text <> main_text").count() == 0
+
+
 @pytest.mark.parametrize(
     "page, blocks",
     [
@@ -104,8 +128,24 @@ def test_blocks_of_text(page, blocks):
     assert list(filter(None, Forest([page]).texts)) == blocks
 
 
+@pytest.mark.parametrize(
+    "page, text",
+    [
+        ("<div><x-y>a</x-y> b <x-y>c</x-y>d</div>e", "a b cd\ne"),
+        ("<x-title>a</x-title><x-body>b<p>c</x-body>d", "a\nb\nc\nd"),
+        ('<p>a<i class="ad">b</i> <i class="ad">c</i>d<p><i class="ad">e<p>f', "ab cd\ne\nf"),
+    ],
+)
+def test_inline_nodes_do_not_break_lines(page, text):
+    forest = Forest([page])
+    assert forest.text_of(0, [True] * len(forest.tags)) == text
+
+
+PIECES = "<p> </p> <div> </div> <li> <td> <tr> <a> </a> <svg> </svg> <x-y/> <x-ad> </x-ad> <! < & a".split()
+
+
 @settings(deadline=None)
-@given(st.lists(st.sampled_from("<p> </p> <div> </div> <li> <td> <tr> <a> </a> <svg> </svg> <x-y/> <! < & a".split())))
+@given(st.lists(st.sampled_from(PIECES)))
 def test_any_markup_gives_a_proper_tree(pieces):
     forest = Forest(["".join(pieces)] * 2)
     for node, parent in enumerate(forest.parents):

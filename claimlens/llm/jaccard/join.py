@@ -60,10 +60,11 @@ def _stray_tiles(members: DataFrame, limits: Limits) -> DataFrame:
     side is cut down to those that the other can reach before their blocks are paired.
     """
     is_stray, filed, size, heat = F.col("is_stray"), F.col("filed"), F.col("n_shingles"), ["hub", "heat"]
-    sides = {(0, True): is_stray & leads(), (0, False): F.lit(True), (1, True): ~is_stray & leads(), (1, False): is_stray}
+    heats = [(is_stray & leads(), F.lit(True)), (~is_stray & leads(), is_stray)]
     entrants = union_all(
-        members.where(takes_part).withColumns({"heat": F.lit(number), "filed": F.lit(is_filed)})
-        for (number, is_filed), takes_part in sides.items()
+        members.where(side).withColumns({"heat": F.lit(number), "filed": F.lit(is_filed)})
+        for number, sides in enumerate(heats)
+        for side, is_filed in zip(sides, (True, False))
     )
     ceiling = F.least(size, "reach")
     bounds = entrants.groupBy(heat).agg(

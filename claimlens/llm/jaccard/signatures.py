@@ -81,7 +81,8 @@ def signatures(sizes: DataFrame, shared: DataFrame, similarity: Similarity, shar
             found = prefix_signatures(int(size[row]), int(private[row]), distinct, similarity)
             keys.append(np.fromiter(found, np.int64))
             reaches.append(np.fromiter(found.values(), np.int64))
-        signed = {"signatures": pa.array(keys, pa.list_(pa.int64())), "reaches": pa.array(reaches, pa.list_(pa.int64()))}
+        lists = pa.list_(pa.int64())
+        signed = {"signatures": pa.array(keys, lists), "reaches": pa.array(reaches, lists)}
         return pa.table({"doc_id": wanted[possible], "n_shingles": size[possible], **signed})
 
     dealt = sizes.select(shard_of(F.col("doc_id"), shards).alias("shard"), "doc_id", "n_shingles")

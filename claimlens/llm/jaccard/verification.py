@@ -108,7 +108,10 @@ def all_links(documents: Iterable[dict], similarity: Similarity) -> Iterator[tup
 
 
 def _per_tile(
-    documents: DataFrame, find: Callable[[Iterable[dict]], Iterable[tuple]], order: Sequence[str], columns: Sequence[str]
+    documents: DataFrame,
+    find: Callable[[Iterable[dict]], Iterable[tuple]],
+    order: Sequence[str],
+    columns: Sequence[str],
 ) -> DataFrame:
     """What `find` yields for each tile's documents in the given order. They are partitioned by tile."""
 
@@ -135,4 +138,5 @@ def verify_all(placed: DataFrame, texts: DataFrame, similarity: Similarity) -> D
     # Near copies compress to almost nothing, so partitions merged by size would put most of the work in one task.
     tasks = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     columns = ["a", "b", "a_copies", "b_copies", "n_common", "n_union"]
-    return _per_tile(documents.repartition(tasks, *TILE), partial(all_links, similarity=similarity), ["doc_id"], columns)
+    find = partial(all_links, similarity=similarity)
+    return _per_tile(documents.repartition(tasks, *TILE), find, ["doc_id"], columns)

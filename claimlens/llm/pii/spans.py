@@ -30,7 +30,8 @@ def _spans_by_digest(docs: DataFrame, seeds: DataFrame | None, bootstrap: Bootst
     if seeds is not None:
         known = known.union(seeds.select(F.md5("value")).dropna())
     graph = bootstrap.graph(found.select(F.explode("patterns").alias("pattern"), "instance"), docs.select("text"))
-    discovered = lookup(candidates, bootstrap.learn(graph, known).instances, "instance", "left_semi", spread_by="digest")
+    learned = bootstrap.learn(graph, known)
+    discovered = lookup(candidates, learned.instances, "instance", "left_semi", spread_by="digest")
 
     ordered = F.sort_array(F.collect_set(F.struct("start", "rank", "end", "kind")))
     spans = F.transform(ordered, lambda span: F.struct(*(span[name].alias(name) for name in ("kind", "start", "end"))))

@@ -63,7 +63,8 @@ def radix_ranks(
     named = {f"key_{number}": key.cast("bigint") for number, key in enumerate(keys)}
     values = (key.alias(label) for label, key in named.items())
     # The first places have gaps, which is all the same to a pass.
-    placed = materialize(rows.select(F.struct("*").alias("row"), *values, F.monotonically_increasing_id().alias("place")))
+    place = F.monotonically_increasing_id().alias("place")
+    placed = materialize(rows.select(F.struct("*").alias("row"), *values, place))
 
     extents = (F.struct(F.min(label), F.max(label), F.bool_or(F.isnull(label))) for label in named)
     size, *ranges = placed.agg(F.count("*"), *extents).first()

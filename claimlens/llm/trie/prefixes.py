@@ -51,11 +51,10 @@ def _visits(turns: DataFrame, size: Callable[[Column], Column]) -> DataFrame:
 
     counts = {"earlier": count_before(), "n_turns": group_size()}
     numbered = scan_groups(hashed, "conv_id", [F.asc_nulls_first("turn"), "said"], counts)
-    placed = numbered.withColumn("placed", F.sha2(F.concat("said", F.col("earlier").cast("string").cast("binary")), 256))
-    limbs = {
-        f"limb_{number}": F.conv(F.substring("placed", number * _HEX_PER_LIMB + 1, _HEX_PER_LIMB), 16, 10).cast("bigint")
-        for number in range(_LIMBS)
-    }
+    place = F.col("earlier").cast("string").cast("binary")
+    placed = numbered.withColumn("placed", F.sha2(F.concat("said", place), 256))
+    pieces = (F.substring("placed", number * _HEX_PER_LIMB + 1, _HEX_PER_LIMB) for number in range(_LIMBS))
+    limbs = {f"limb_{number}": F.conv(piece, 16, 10).cast("bigint") for number, piece in enumerate(pieces)}
     split = placed.withColumns(limbs).select("conv_id", "size", *counts, *limbs)
     sums = {f"{name}_before": sum_before(F.col(name)) for name in limbs}
     depth = F.col("earlier") + 1

@@ -41,7 +41,8 @@ def tangled():
         quote = words[chance.randint(0, 3) : chance.randint(8, 30)]
         if quote and number % 3 == 0:
             quote[chance.randrange(len(quote))] = "changed"
-        texts.append(f"{prose(100 + number, number % 4)} {chance.choice(' _-').join(quote).upper()}. " * (1 + number % 2))
+        shouted = chance.choice(" _-").join(quote).upper()
+        texts.append(f"{prose(100 + number, number % 4)} {shouted}. " * (1 + number % 2))
     texts += [" ".join(chance.choices("ab", k=60)) for _ in range(100)] + [items[25]] * 300
     return texts, items
 

@@ -1,7 +1,12 @@
+import re
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from claimlens.llm import queries
+from claimlens.llm.frames import read
 from claimlens.llm.mixing import Recipe, cyclic_weights, mix_sources, plan_mix
 from tests.compare import sorted_values, values
 from tests.llm.samples import documents, with_clashing_columns
@@ -38,6 +43,23 @@ def test_targets_are_reshared_until_none_is_above_and_the_mix_comes_near_them(sh
     assert mix.where("taken > 2 * size OR abs(copies - target / source_size) >= 1").count() == 0
 
 
+def test_every_document_of_the_sample_corpus_is_taken_as_in_plain_python(spark, sample_dir):
+    rows = sorted_values(read(spark, sample_dir, "documents"), "doc_id", "source", "text")
+    docs, totals = [(key, source, len(re.findall(r"[^ \t-\r]+", text))) for key, source, text in rows], Counter()
+    for _, source, size in docs:
+        totals[source] += size
+    targets = reshared(totals, {source: (5, 2, 1)[place % 3] for place, source in enumerate(sorted(totals))})
+    # Spark hashes its arguments in turn, starting from a seed of 42; the first is the recipe's 32-bit seed of 0.
+    seed = xxh64_intdigest(bytes(4), 42)
+
+    def expected(doc_id, source, size):
+        whole, fraction = divmod(targets[source] / totals[source], 1)
+        copies = whole + (xxh64_intdigest(str(doc_id).encode(), seed) / 2**64 < fraction)
+        return doc_id, size, totals[source], pytest.approx(targets[source]), size * copies, source, copies
+
+    assert sorted_values(queries.source_mix(spark, sample_dir)) == [expected(*document) for document in docs]
+
+
 def test_the_draw_depends_on_the_seed_but_not_on_the_order_of_rows(spark):
     docs, weights = documents(spark, ["w"] * 400), spark.createDataFrame([("web", 1)], WEIGHTS)
     drawn = sorted_values(mix_sources(docs, weights))

@@ -1,4 +1,4 @@
-"""The documents here, and the address in one of them, are made up."""
+"""The documents here, and the address and the key among them, are made up."""
 
 import pytest
 from pyspark.sql import functions as F
@@ -39,6 +39,25 @@ def test_each_stage_acts_on_what_the_one_before_it_kept(spark, folder_of):
     assert encoded.where((F.size("ids") != F.col("n_tokens")) | (F.col("n_tokens") < 80)).count() == 0
 
 
+def test_a_very_long_text_and_clashing_columns_pass_every_stage(spark, folder_of):
+    key, long = "0a1b2c3d4e5f6a7b8c9d0e1f2a3b4c5d", prose(1, 150_000)
+    texts = [f'{long} token = "{key}"', f"{long} and more", None, "", prose(2, 30)]
+    docs = with_clashing_columns(documents(spark, texts), "tokens", "digest", "words", "copies", "n_words")
+    folder = folder_of(documents=docs, labels=spark.createDataFrame([], LABELS))
+
+    stages = dict(corpus_pipeline.STAGES)
+    encode, kept = stages.pop("token_ids"), read(spark, folder, "documents")
+    for stage in stages.values():
+        kept = materialize(stage(spark, kept, folder))
+    assert kept.dtypes == docs.dtypes
+    assert set(values(kept, "text", "words")) == {(f'{long} token = "[IDENTIFIER]"', "mine"), (texts[4], "mine")}
+
+    encoded = materialize(encode(spark, docs, folder))
+    assert encoded.columns == ["doc_id", "lang", "source", "ids", "n_tokens", "decoded_sha256"]
+    sizes = dict(values(encoded, "doc_id", "n_tokens"))
+    assert sizes[0] > 150_000 and sizes[2] == sizes[3] == 0
+
+
 def test_an_empty_corpus_runs_through(spark, folder_of):
     folder = folder_of(documents=documents(spark, []), labels=spark.createDataFrame([], LABELS))
     assert corpus_pipeline.run(spark, folder).count() == 0

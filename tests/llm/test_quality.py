@@ -1,5 +1,7 @@
 import math
 import random
+import re
+from collections import Counter
 from fractions import Fraction
 
 import pytest
@@ -46,7 +48,17 @@ def test_a_tail_of_a_billion_trials_is_close_to_the_normal_one(spark):
     assert tail == pytest.approx(0.02275, rel=1e-3)
 
 
-def test_counts_equal_plain_sql_on_odd_and_random_texts(spark, folder_of):
+def brute_force_counts(text):
+    word = r"[^ \t-\r]+"
+    words, lines = re.findall(word, text), [line for line in text.split("\n") if re.search(word, line)]
+    windows = [tuple(words[start : start + 5]) for start in range(len(words) - 4)]
+    seen = Counter(windows)
+    repeats = len({start + place for start, window in enumerate(windows) if seen[window] > 1 for place in range(5)})
+    counts = len(words), sum(map(len, words)), len(re.findall("[#*$%&|<>]", text)), len(lines) - len(set(lines))
+    return *counts, repeats, len(words) < 10 or 100 * repeats > 20 * len(words)
+
+
+def test_counts_equal_plain_sql_and_python_on_odd_and_random_texts(spark, folder_of):
     chance = random.Random(1)
     pieces = ["a", "b", "A", "#", "\U0001f600", " ", " ", " ", "\n", "\t", "\r\n", "\x0b", "\xa0"]
     texts = [None, "", " \n\n ", "a a a a a", "a a a a a a", "x\n\nx\n \n \nx ", prose(1, 30_000) * 2, "b " * 20_000]
@@ -55,6 +67,8 @@ def test_counts_equal_plain_sql_on_odd_and_random_texts(spark, folder_of):
     folder = folder_of(documents=documents(spark, texts), labels=spark.createDataFrame([], LABELS))
     result = queries.document_quality(spark, folder)
     assert_matches_statement(result, "document_counts", folder, "documents")
+    counted = sorted_values(result.drop("kept", "rules"))
+    assert counted == [(number, *brute_force_counts(text or "")) for number, text in enumerate(texts)]
     assert all(kept != failed for kept, failed in values(result, "kept", "base_failed"))
 
 

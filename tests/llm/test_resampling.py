@@ -60,7 +60,8 @@ def test_longer_runs_odd_texts_and_tied_scores(sharded):
 def test_rows_without_an_id_are_not_drawn_and_repeated_ones_are_ranked_in_turn(spark):
     docs = spark.createDataFrame([(None, "a"), (1, "a"), (1, "a")], "doc_id bigint, text string")
     ranked = rank_draws(importance_weights(docs, documents(spark, [])), Draw(percent=100, min_words=0))
-    assert sorted_values(ranked, "doc_id", F.isnull("score"), "rank") == [(None, True, None), (1, False, 1), (1, False, 2)]
+    outcomes = sorted_values(ranked, "doc_id", F.isnull("score"), "rank")
+    assert outcomes == [(None, True, None), (1, False, 1), (1, False, 2)]
 
 
 def test_the_sample_leans_towards_the_target_and_keeps_all_columns(spark):

@@ -18,7 +18,19 @@ def fits(pattern, target):
     return re.search(start + body + end, target, re.DOTALL)
 
 
-def test_verdicts_equal_plain_sql(spark, sample_dir, folder_of):
+def brute_force_verdict(url):
+    """A URL's host, path, site rule and verdict, from trying every rule."""
+    host, path, query = re.match("([^/?#]*)([^?#]*)([^#]*)", (url or "").partition("://")[2]).groups()
+    host = re.sub("[A-Z]", lambda letter: letter[0].lower(), host)
+    for verdict, rule in sorted(queries.SITE_RULES, key=lambda entry: -len(entry[1])):
+        domain, _, start = rule.partition("/")
+        if f".{host}".endswith(f".{domain}") and path.startswith(f"/{start}"):
+            return host, path, rule, verdict
+    blocked = any(fits(pattern, host + path + query) for pattern in queries.BLOCKED_PATTERNS)
+    return host, path, None, "block" if blocked else "allow"
+
+
+def test_verdicts_equal_plain_sql_and_python(spark, sample_dir, folder_of):
     urls = [None, "", "example.org/es/", "://", "http://org/", "http://EXAMPLE.Org/es/x", "http://example.org/ES/"]
     urls += [
         "http://example.org", "http://example.org?x=/es/", "http://badexample.org/es/", "http://example.org:80/es/"
@@ -32,7 +44,9 @@ def test_verdicts_equal_plain_sql(spark, sample_dir, folder_of):
     urls += ["http://x.example.org/en/1" + "/a" * 100_000]
     urls += [url for (url,) in values(read(spark, sample_dir, "pages"), "url")]
     folder = folder_of(pages=spark.createDataFrame(enumerate(urls), PAGES))
-    assert_matches_statement(queries.url_verdicts(spark, folder), "url_verdicts", folder, "pages")
+    verdicts = queries.url_verdicts(spark, folder)
+    assert_matches_statement(verdicts, "url_verdicts", folder, "pages")
+    assert sorted_values(verdicts) == [(number, *brute_force_verdict(url)) for number, url in enumerate(urls)]
 
 
 def test_the_index_misses_no_rule_that_brute_force_applies(sharded):

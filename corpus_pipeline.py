@@ -29,27 +29,47 @@ _INPUT_NOTE = "input.txt"
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that pass the base rules and the calibrated cutoffs. Null and empty texts don't."""
+    """The documents that pass the base rules and the calibrated cutoffs, each judged on its whole text.
+
+    Null and empty texts go, and repeated rows share a verdict. Extra columns stay whatever their names, and an empty
+    table stays empty.
+    """
     return quality.keep_good(docs, read(spark, sf_dir, "labels"))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near copies, once. Blank texts stay; rows without id go."""
+    """The document with the smallest id of each group of near copies, once. Whole texts are compared.
+
+    Null and blank texts stay, and rows without an id go. Extra columns stay whatever their names, and an empty table
+    stays empty.
+    """
     return drop_near_duplicates(docs)
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every row, with placeholders for personal data and `n_chars` counted anew. A null text stays null."""
+    """Every row, with placeholders for personal data and keys in its whole text, and `n_chars` counted anew.
+
+    A null text stays null, and repeated rows stay repeated. Extra columns stay whatever their names, and an empty
+    table stays empty.
+    """
     return redact_personal_data(docs).withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row zero to two times, unchanged, so that the sources reach their weights. Null is a source too."""
+    """Each row zero to two times, unchanged however long, so that the sources reach their weights.
+
+    Null is a source too, a null text has no size, and repeated rows share a draw. Extra columns stay whatever their
+    names, and an empty table stays empty.
+    """
     return mixing.mix_sources(docs, mixing.cyclic_weights(docs, SOURCE_WEIGHTS))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's token `ids` (none for a null or blank text), their number, and a digest of what they decode to."""
+    """The token `ids` of each row's whole text, their number, and a digest of what they decode to.
+
+    A null or blank text has no ids, and repeated rows stay repeated. Of the other columns only `doc_id`, `lang` and
+    `source` are carried along, and an empty table stays empty.
+    """
     codec = Codec(default_vocabulary(), docs)
     carried = ["doc_id", "lang", "source"]
     return docs.select(*carried, codec.round_trip("text").alias("tokens")).select(

@@ -104,7 +104,7 @@ def column_totals(datasets: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def export_report_pack(tables: Tables, target: str, as_of: date, file_format: str = "parquet") -> None:
-    """Export the six standing reports and the queue. Read in the order of their names, the files are sorted."""
+    """Export the six standing reports and the queue. Read by rising part number, the files are sorted."""
     reports = {
         "risk_leaderboard": partial(rankings.risk_leaderboard, ordered=True),
         "claim_velocity": partial(sequences.claim_velocity, ordered=True),
@@ -131,7 +131,9 @@ def report_pack_index(spark: SparkSession, target: str) -> DataFrame:
         for report, columns in _PACK_INDEX.items()
     )
     file = ["report", "file_name"]
-    rows_before = F.sum("count").over(Window.partitionBy("report").orderBy("file_name")) - F.col("count")
+    # Part numbers outgrow their five digits, so a longer name is a later one.
+    by_part = Window.partitionBy("report").orderBy(F.length("file_name"), "file_name")
+    rows_before = F.sum("count").over(by_part) - F.col("count")
     starts = rows.groupBy(file).count().select(*file, (rows_before + 1).alias("start"))
     position = F.col("start") + F.col("row_index")
     return lookup(rows, starts, file, spread_by="row_index").select("report", position.alias("position"), *types)

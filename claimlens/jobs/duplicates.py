@@ -46,7 +46,7 @@ def merge_duplicate_customers(warehouse: Warehouse) -> DataFrame:
     duplicates = materialize(find_duplicates(tables.customers))
     survives = F.col("customer_id") == F.col("survivor_id")
     removed = duplicates.where(~survives).select("customer_id", "survivor_id")
-    passed_on = lookup(tables.policies.select("policy_id", "customer_id"), removed, "customer_id", spread_by="policy_id")
+    passed_on = lookup(tables.policies, removed, "customer_id", spread_by="policy_id")
     moves = materialize(passed_on.select("policy_id", F.col("survivor_id").alias("customer_id")))
 
     def merge(customers: DataFrame) -> DataFrame:

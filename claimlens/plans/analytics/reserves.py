@@ -41,7 +41,8 @@ def development_triangles(tables: Tables, valued_on: date) -> DataFrame:
         .withColumn("last_age", _quarters_between("origin", last_day))
         .withColumn("oldest_age", oldest_age)
         .withColumn("age", F.explode(F.sequence(F.lit(0), "oldest_age")))
-        .withColumns({"observed": F.col("age") <= F.col("last_age"), "paid_then": or_zero(F.col("by_age")[F.col("age")])})
+        .withColumn("observed", F.col("age") <= F.col("last_age"))
+        .withColumn("paid_then", or_zero(F.col("by_age")[F.col("age")]))
         .withColumn("paid_eur", F.when(F.col("observed"), F.sum("paid_then").over(so_far)).cast(TOTAL))
         .drop("by_age", "oldest_age")
     )

@@ -166,8 +166,8 @@ class Warehouse:
 
     def write_sizes(self, table: Table) -> dict[str, int]:
         """The bytes of each write that the table still has files of."""
-        own = (path for path in self.paths(table) if not _is_borrowed(path))
-        return {write: Folder(self.spark, f"{self.root}/{table.name}/{write}").size() for write in {*map(_write_of, own)}}
+        writes = {_write_of(path) for path in self.paths(table) if not _is_borrowed(path)}
+        return {write: Folder(self.spark, f"{self.root}/{table.name}/{write}").size() for write in writes}
 
     def changed_since(self, version: int | None, *tables: Table) -> bool:
         """Whether a commit after `version` wrote to one of the tables or gave it another source. True for None."""

@@ -42,14 +42,14 @@ def test_blank_emails_of_typed_rows_collide_and_null_ones_do_not(spark, warehous
 
 def test_a_delete_rewrites_only_the_file_that_holds_the_row(sharded, tmp_path, monkeypatch):
     monkeypatch.setattr("claimlens.sources.warehouse._ROWS_PER_FILE", 10)
-    requests = [{"request_id": 1, "customer_id": 1, "policy_id": 99, "adjuster_id": 1}, {"request_id": 2, "customer_id": 25}]
+    in_vain = {"request_id": 1, "customer_id": 1, "policy_id": 99, "adjuster_id": 1}
     source = write_book(
         tmp_path / "source",
         customers=[customer(number) for number in range(40)],
         policies=[policy(1)],
         adjusters=[adjuster(1)],
         claims=[claim(1, adjuster_id=1)],
-        delete_requests=requests,
+        delete_requests=[in_vain, {"request_id": 2, "customer_id": 25}],
     )
     warehouse = Warehouse(sharded, tmp_path / "warehouse", source)
     with warehouse.transaction() as transaction:

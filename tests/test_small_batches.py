@@ -100,7 +100,7 @@ def assert_batch_took_effect(name, warehouse, size, ids):
     if name == "fraud_check":
         suspected = warehouse.read(CLAIMS).where("status = 'Fraud Suspected'")
         flagged = [(claim_id,) for claim_id in sorted(rare.intersection(ids))]
-        assert sorted_values(warehouse.read(FLAGGED_CLAIMS), "claim_id") == sorted_values(suspected, "claim_id") == flagged
+        assert all(sorted_values(rows, "claim_id") == flagged for rows in (warehouse.read(FLAGGED_CLAIMS), suspected))
         assert flagged and warehouse.read(CLAIMS).count() == size + len(ids) + 1
     elif name == "audit":
         audited = changes.audit_outcomes(warehouse).where(f"change_id >= {size}")

@@ -39,6 +39,11 @@ class Limits:
     documents_per_block: int = 512
     shingles_per_block: int = 1 << 18
     broadcast_ids: int = MAX_BROADCAST_IDS
+    fan_out: int = 4096
+
+    def __post_init__(self) -> None:
+        if self.fan_out < 2:
+            raise ValueError("A batch must be split at least two ways.")
 
     def blocks(self) -> Column:
         """As an aggregate, the number of blocks that a group of documents fills."""
@@ -131,7 +136,7 @@ def find_candidates(docs: DataFrame, similarity: Similarity, limits: Limits) ->
 
     postings = profiles.agg(F.sum("n_shingles")).first()[0] or 0
     buckets = max(math.ceil(postings / limits.postings_per_task), spark.sparkContext.defaultParallelism)
-    shared = shared_tokens(texts, similarity, buckets, limits.postings_per_task)
+    shared = shared_tokens(texts, similarity, buckets, limits.postings_per_task, limits.fan_out)
     members = materialize(_neighbourhoods(materialize(signatures(originals, shared, similarity, buckets))))
 
     member_ids = materialize(members.select("doc_id").distinct())

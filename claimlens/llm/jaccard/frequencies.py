@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
+from claimlens.llm.jaccard.routing import Router, unpack
 from claimlens.llm.jaccard.similarity import Similarity
 from claimlens.llm.workers import bounded
 
@@ -34,27 +35,6 @@ def shard_of(doc_id: Ids, shards: int) -> Ids:
     return (doc_id % _PRIME + _PRIME) * _MULTIPLIER % _PRIME % shards
 
 
-def _pack_ids(ids: np.ndarray) -> bytes:
-    """Differences of neighbouring ids, byte plane by byte plane: mostly zeros, which shuffle compression removes."""
-    return np.diff(ids, prepend=0).astype("<i8").view(np.uint8).reshape(-1, 8).T.tobytes()
-
-
-def unpack_ids(packs: pa.ChunkedArray) -> list[np.ndarray]:
-    planes = (np.frombuffer(pack, np.uint8).reshape(8, -1) for pack in packs.to_pylist())
-    return [np.ascontiguousarray(plane.T).view("<i8").cumsum() for plane in planes]
-
-
-def unpack(packs: pa.ChunkedArray, kind: str) -> np.ndarray:
-    return np.frombuffer(b"".join(packs.to_pylist()), kind)
-
-
-def _runs(keys: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
-    """The distinct keys, and for each the positions that hold it, in their order."""
-    order = np.argsort(keys.astype(np.min_scalar_type(keys.max(initial=0))), kind="stable")
-    starts = np.flatnonzero(np.diff(keys[order], prepend=-1))
-    return keys[order[starts]], np.split(order, starts)[1:]
-
-
 def _hashes(text: bytes, similarity: Similarity) -> np.ndarray:
     return np.fromiter(map(xxh3_64_intdigest, similarity.shingles(text)), np.uint64).view(np.int64)
 
@@ -72,46 +52,43 @@ def _hot_shingles(texts: DataFrame, similarity: Similarity, least_documents: int
     return seen.orderBy(F.desc("count"), "hash").limit(MAX_HOT_SHINGLES).toArrow()["hash"].to_numpy()
 
 
-def shared_tokens(texts: DataFrame, similarity: Similarity, buckets: int, postings_per_task: int) -> DataFrame:
-    """For each `bucket` of tokens and `shard` of documents: packed `ids`, `fingerprints` and `grades`.
+def shared_tokens(
+    texts: DataFrame, similarity: Similarity, buckets: int, postings_per_task: int, fan_out: int
+) -> DataFrame:
+    """For each `shard` of documents: packed `ids`, and their tokens' `buckets`, `fingerprints` and `grades`.
 
     There are as many shards as buckets. Two shingles with one token count as sharing it, even within a document,
-    so a shingle that isn't reported is certain to be in no other document. The postings of hot shingles are salted
-    by document instead of meeting in one task.
+    so a shingle that isn't reported is certain to be in no other document. Hot shingles have one further bucket to
+    themselves, whose postings are salted by shard instead of meeting in one task.
     """
     hot = texts.sparkSession.sparkContext.broadcast(_hot_shingles(texts, similarity, max(postings_per_task // 8, 1)))
+    outward = Router(("ids", "fingerprints"), 2 * buckets, fan_out)
+    homeward = Router(("ids", "buckets", "fingerprints", "grades"), buckets, fan_out)
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded(batches):
             per_document = [_hashes(text, similarity) for text in batch["text"].to_pylist()]
             ids = np.repeat(batch["doc_id"].to_numpy(), list(map(len, per_document)))
             hashes = np.concatenate(per_document)
-            salts = np.where(np.isin(hashes, hot.value), shard_of(ids, buckets) + 1, 0)
-            cells, runs = _runs(salts * buckets + (hashes >> 32) % buckets)
-            packs = {
-                "ids": pa.array([_pack_ids(ids[run]) for run in runs], pa.binary()),
-                "fingerprints": pa.array([hashes[run].astype("<u4").tobytes() for run in runs], pa.binary()),
-            }
-            yield pa.record_batch({"bucket": cells % buckets, "salt": cells // buckets, **packs})
+            counters = np.where(np.isin(hashes, hot.value), buckets + shard_of(ids, buckets), (hashes >> 32) % buckets)
+            yield outward.send(counters, {"ids": ids, "fingerprints": hashes})
 
     def count(key: tuple[pa.Scalar, ...], packs: pa.Table) -> pa.Table:
-        bucket, salt = key
-        ids, fingerprints = np.concatenate(unpack_ids(packs["ids"])), unpack(packs["fingerprints"], "<u4")
-        if salt.as_py():
+        bucket, ids, fingerprints = min(key[0].as_py(), buckets), unpack(packs, "ids"), unpack(packs, "fingerprints")
+        if bucket == buckets:
             grades = np.full(len(ids), TOP_GRADE, np.uint8)
         else:
             _, token, documents = np.unique(fingerprints, return_inverse=True, return_counts=True)
             grades = np.ceil(np.log2(documents)).astype(np.uint8)[token]
         shared = np.flatnonzero(grades)
-        shards, runs = _runs(shard_of(ids[shared], buckets))
-        runs = [shared[run] for run in runs]
         replies = {
-            "ids": pa.array([_pack_ids(ids[run]) for run in runs], pa.binary()),
-            "fingerprints": pa.array([fingerprints[run].tobytes() for run in runs], pa.binary()),
-            "grades": pa.array([grades[run].tobytes() for run in runs], pa.binary()),
+            "ids": ids[shared],
+            "buckets": np.full(len(shared), bucket, np.uint32),
+            "fingerprints": fingerprints[shared],
+            "grades": grades[shared],
         }
-        return pa.table({"shard": shards, "bucket": pa.repeat(bucket, len(runs)), **replies})
+        return pa.Table.from_batches([homeward.send(shard_of(replies["ids"], buckets), replies)])
 
-    postings = texts.mapInArrow(post, "bucket bigint, salt bigint, ids binary, fingerprints binary")
-    replies = "shard bigint, bucket bigint, ids binary, fingerprints binary, grades binary"
-    return postings.groupBy("bucket", "salt").applyInArrow(count, replies)
+    postings = outward.deliver(texts.mapInArrow(post, outward.schema))
+    counted = postings.groupBy("route").applyInArrow(count, homeward.schema)
+    return homeward.deliver(counted).select(F.col("route").alias("shard"), *homeward.fields)

@@ -21,7 +21,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from claimlens.llm.jaccard.frequencies import shard_of, unpack, unpack_ids
+from claimlens.llm.jaccard.frequencies import shard_of
+from claimlens.llm.jaccard.routing import unpack
 from claimlens.llm.jaccard.similarity import Similarity
 
 # Tokens in up to 16 documents are indexed singly, in up to 1,024 in pairs, and beyond that in triples.
@@ -63,10 +64,8 @@ def signatures(sizes: DataFrame, shared: DataFrame, similarity: Similarity, shar
     """
 
     def sign(documents: pa.Table, packs: pa.Table) -> pa.Table:
-        id_packs = unpack_ids(packs["ids"])
-        ids = np.concatenate([np.zeros(0, np.int64), *id_packs])
-        buckets = np.repeat(packs["bucket"].to_numpy(), list(map(len, id_packs)))
-        tokens, grades = buckets << 32 | unpack(packs["fingerprints"], "<u4"), unpack(packs["grades"], "u1")
+        ids, grades = unpack(packs, "ids"), unpack(packs, "grades")
+        tokens = unpack(packs, "buckets").astype(np.int64) << 32 | unpack(packs, "fingerprints")
         order = np.lexsort((tokens, grades, ids))
         ids, tokens, grades = ids[order], tokens[order], grades[order]
 

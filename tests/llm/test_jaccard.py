@@ -16,11 +16,13 @@ from claimlens.llm.jaccard import (
     near_duplicate_groups,
     similar_pairs,
 )
+from claimlens.llm.jaccard.routing import Router, unpack
 from claimlens.llm.jaccard.signatures import prefix_signatures
+from claimlens.sources.shipping import ship_library
 from tests.compare import sorted_values
 from tests.llm.samples import documents, prose, with_clashing_columns
 
-TINY_TASKS = Limits(postings_per_task=400, documents_per_block=8, broadcast_ids=0)
+TINY_TASKS = Limits(postings_per_task=400, documents_per_block=8, broadcast_ids=0, fan_out=8)
 
 
 def shingle_sets(texts, width=5):
@@ -145,6 +147,21 @@ def test_fillings_of_one_form_are_not_compared_with_each_other_when_listing_pair
     assert comparisons.value == 499
 
 
+def test_postings_reach_their_destinations_in_full_packs_however_many_there_are(spark):
+    ship_library(spark)
+    router = Router(("ids",), size=1000, fan_out=10)
+
+    def send(batches):
+        for ids in (batch["id"].to_numpy() for batch in batches):
+            yield router.send(ids % 1000, {"ids": ids})
+
+    sent = spark.range(-8000, 8000, numPartitions=16).mapInArrow(send, router.schema)
+    packs = router.deliver(sent).toArrow()
+    arrived = [(key, pack["route"][0].as_py()) for pack in packs.to_batches(1) for key in unpack(pack, "ids")]
+    assert sorted(arrived) == [(key, key % 1000) for key in range(-8000, 8000)]
+    assert (sent.count(), len(packs)) == (160, 1000)
+
+
 def test_other_shingles_and_thresholds(spark):
     texts = tangled_texts()
     groups = near_duplicate_groups(documents(spark, texts), Similarity(words=2, percent=55))

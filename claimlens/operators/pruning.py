@@ -92,7 +92,7 @@ class KeySet:
     def _values(self) -> list[int] | None:
         """The keys in order, unless they are too many."""
         most = min(_MAX_KEYS, _MAX_LISTS * self._list_length)
-        values = self._distinct.limit(most + 1).toArrow()[self.key].to_pylist()
+        values = [value for (value,) in self._distinct.take(most + 1)]
         return sorted(values) if len(values) <= most else None
 
     @cached_property

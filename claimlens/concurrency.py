@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterator, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
 from typing import TypeVar
 
@@ -13,13 +14,23 @@ from pyspark.sql import SparkSession
 T = TypeVar("T")
 
 
+@contextmanager
+def background(spark: SparkSession, threads: int = 16) -> Iterator[Callable[[Callable[[], T]], Future[T]]]:
+    """Gives a function that starts an action and returns at once. Leaving the block waits for all that were started.
+
+    They keep the caller's job group and scratch scope.
+    """
+    with ThreadPoolExecutor(threads) as pool:
+        yield lambda action: pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
+
+
 def concurrently(spark: SparkSession, actions: Sequence[Callable[[], T]]) -> list[T]:
     """Run the actions at once, so that one's tail doesn't leave the cluster idle, and return their results.
 
-    They keep the caller's job group and scratch scope. An error in one is raised after all have ended.
+    An error in one is raised after all have ended.
     """
     if len(actions) < 2:
         return [action() for action in actions]
-    with ThreadPoolExecutor(len(actions)) as pool:
-        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
+    with background(spark, len(actions)) as start:
+        futures = [start(action) for action in actions]
     return [future.result() for future in futures]

@@ -80,6 +80,8 @@ def load_database(spark: SparkSession, source: str, target: str, strict: bool =
             loaded[table.name] = judged.where(F.col("outcome").isNull())
             transaction.replace(table, loaded[table.name])
             transaction.replace(quarantine_of(table), refused)
+            if not strict:
+                transaction.write_ahead()
     return warehouse
 
 

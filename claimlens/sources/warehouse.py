@@ -15,7 +15,8 @@ from __future__ import annotations
 import json
 import re
 import uuid
-from collections.abc import Callable, Collection, Iterator
+from collections.abc import Callable, Collection, Iterator, Sequence
+from concurrent.futures import Future
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
 from functools import partial
@@ -25,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from claimlens.concurrency import concurrently
+from claimlens.concurrency import background, concurrently
 from claimlens.errors import ConcurrentCommitError, MissingTableError
 from claimlens.operators.frames import union_all
 from claimlens.operators.pruning import near_keys
@@ -193,13 +194,25 @@ class Warehouse:
             rows = rows.where(value.isin(partitions))
         return rows.drop(table.partitioning.column)
 
+    def locate(self, table: Table, keys: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+        """Every row whose id is in `keys`, and perhaps others, with a further column for its file.
+
+        Rows that keep this column spare `rewrite` and `upsert` their own search, until the next commit.
+        """
+        if paths := self.paths(table):
+            rows = self.read_paths(table, paths, with_file=True)
+        else:
+            rows = self.read(table).withColumn(_FILE, F.lit(""))
+        return near_keys(rows.select(*columns, _FILE) if columns else rows, keys, table.id_column)
+
     def files_holding(self, table: Table, keys: DataFrame) -> set[str]:
         """The files with a row that `keys` names. These have the table's first key column, and perhaps more."""
-        if not (paths := self.paths(table)):
-            return set()
-        key = [name for name in table.key if name in keys.columns]
-        rows = near_keys(self.read_paths(table, paths, with_file=True).select(*key, _FILE), keys, table.id_column)
-        files = rows.join(keys.select(key), key, "left_semi").select(_FILE).distinct().collect()
+        if _FILE not in keys.columns:
+            if not self.paths(table):
+                return set()
+            key = [name for name in table.key if name in keys.columns]
+            keys = self.locate(table, keys, key).join(keys.select(key), key, "left_semi")
+        files = keys.select(_FILE).distinct().collect()
         own_folder = Folder(self.spark, f"{self.root}/{table.name}").uri()
         return {_plain_uri(file).removeprefix(f"{own_folder}/") for (file,) in files}
 
@@ -243,9 +256,11 @@ class Warehouse:
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:
         """Collect changes; on leaving the block without an error, write them side by side and commit once."""
-        transaction = Transaction(self)
-        yield transaction
-        written = concurrently(self.spark, [partial(self._write, write) for write in transaction.writes])
+        with background(self.spark) as start:
+            transaction = Transaction(self, lambda write: start(partial(self._write, write)))
+            yield transaction
+            last = concurrently(self.spark, [partial(self._write, write) for write in transaction.unstarted])
+        written = [future.result() for future in transaction.started] + last
 
         tables = dict(self._commit.tables)
         for write, stored in zip(transaction.writes, written):
@@ -330,10 +345,20 @@ class Warehouse:
 class Transaction:
     """Changes that become visible together. Each applies to the table as it was before the transaction."""
 
-    def __init__(self, warehouse: Warehouse):
+    def __init__(self, warehouse: Warehouse, start: Callable[[_Write], Future[_Stored]]):
         self.warehouse = warehouse
         self.writes: list[_Write] = []
+        self.started: list[Future[_Stored]] = []
         self.progress: dict[str, str | int] = {}
+        self._start = start
+
+    @property
+    def unstarted(self) -> list[_Write]:
+        return self.writes[len(self.started) :]
+
+    def write_ahead(self) -> None:
+        """Start writing the changes so far while the job works out further ones. They still show only on commit."""
+        self.started += [self._start(write) for write in self.unstarted]
 
     def mark(self, job: str, marker: str | int) -> None:
         """Record how far `job` has come, atomically with its output."""

@@ -34,6 +34,36 @@ def test_a_failed_write_leaves_every_table_as_it_was(spark, warehouse_on):
     assert (reopened.version, reopened.read(CUSTOMERS).count(), reopened.read(CLAIMS).count()) == (0, 1, 3)
 
 
+@pytest.mark.parametrize("failing", ["write", "job"])
+def test_what_is_written_ahead_shows_only_on_commit(spark, warehouse_on, failing):
+    warehouse = warehouse_on(customers=[customer(1)], claims=THREE_YEARS)
+    is_sound = F.assert_true(F.col("claim_id") < (3 if failing == "write" else 4), "write failed").isNull()
+    with pytest.raises(Exception, match=f"{failing} failed"), warehouse.transaction() as transaction:
+        transaction.replace(CUSTOMERS, warehouse.read(CUSTOMERS).limit(0))
+        transaction.append(CLAIMS, warehouse.read(CLAIMS).where(is_sound))
+        transaction.write_ahead()
+        if failing == "job":
+            raise RuntimeError("job failed")
+    reopened = Warehouse(spark, warehouse.root, warehouse.source)
+    assert [write.done() for write in transaction.started] == [True, True]
+    assert (reopened.version, reopened.read(CUSTOMERS).count(), reopened.read(CLAIMS).count()) == (0, 1, 3)
+
+
+def test_located_rows_name_their_files_without_another_search(warehouse_on, monkeypatch):
+    warehouse = warehouse_on(claims=THREE_YEARS)
+    write_claims_by_year(warehouse, warehouse.read(CLAIMS))
+    wanted = warehouse.read(CLAIMS).where("claim_id = 2").select("claim_id")
+    searched = warehouse.files_holding(CLAIMS, wanted)
+    found = materialize(warehouse.locate(CLAIMS, wanted).join(wanted, "claim_id"))
+    monkeypatch.delattr(Warehouse, "read_paths")
+    assert len(searched) == 1 and warehouse.files_holding(CLAIMS, found) == searched
+
+
+def test_nothing_is_located_in_a_table_that_was_never_written(spark, tmp_path):
+    warehouse, wanted = Warehouse(spark, tmp_path), spark.range(3).toDF("claim_id")
+    assert warehouse.files_holding(CLAIMS, warehouse.locate(CLAIMS, wanted, ["claim_id"])) == set()
+
+
 def test_a_reader_keeps_the_version_it_opened(warehouse_on):
     warehouse = warehouse_on(claims=THREE_YEARS)
     write_claims_by_year(warehouse, warehouse.read(CLAIMS))

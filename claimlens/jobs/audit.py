@@ -96,9 +96,8 @@ def log_status_changes(transaction: Transaction, updates: DataFrame, run_at: dat
     transaction.append(AUDITED_CHANGES, entries.withColumn("run_at", timestamp(run_at)))
 
 
-def audit_changes(transaction: Transaction, changes: DataFrame, run_at: datetime) -> None:
-    """Log what the distinct `changes` do to the warehouse's claims, except where that is logged already."""
-    warehouse = transaction.warehouse
-    logged = from_first_of(warehouse.read(AUDITED_CHANGES), changes, "change_id")
-    updates = status_changes(warehouse.read(CLAIMS), changes).join(logged, list(AUDITED_CHANGES.key), "left_anti")
+def audit_changes(transaction: Transaction, claims: DataFrame, changes: DataFrame, run_at: datetime) -> None:
+    """Log what the distinct `changes` do to `claims`, except where that is logged already."""
+    logged = from_first_of(transaction.warehouse.read(AUDITED_CHANGES), changes, "change_id")
+    updates = status_changes(claims, changes).join(logged, list(AUDITED_CHANGES.key), "left_anti")
     log_status_changes(transaction, updates, run_at)

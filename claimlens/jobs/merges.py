@@ -18,7 +18,7 @@ from claimlens.jobs.audit import AUDITED_CHANGES, audit_changes
 from claimlens.jobs.rows import unseen
 from claimlens.operators.frames import overwrite_columns
 from claimlens.operators.joins import lookup, mark_listed
-from claimlens.operators.pruning import KeySet, near_keys
+from claimlens.operators.pruning import KeySet
 from claimlens.schema import CLAIM_CHANGES, CLAIMS, FLAG_REVIEWS, FRAUD_FLAGS, Table
 from claimlens.sources.scratch import materialize
 from claimlens.sources.warehouse import Transaction, Warehouse
@@ -26,12 +26,16 @@ from claimlens.sources.warehouse import Transaction, Warehouse
 
 @dataclass(frozen=True)
 class UpdateFeed:
-    """A feed whose messages, sent at `time`, set `columns` on the rows of `table` with the id they name."""
+    """A feed whose messages, sent at `time`, set `columns` on the rows of `table` with the id they name.
+
+    The steps that follow a merge also need the `carried` columns of these rows.
+    """
 
     feed: Table
     table: Table
     time: str
     columns: tuple[str, ...]
+    carried: tuple[str, ...] = ()
 
     @property
     def merged(self) -> Table:
@@ -56,36 +60,46 @@ class UpdateFeed:
         return lookup(messages, latest, row_id, "left", spread_by=message_id, probe=ids.wanted)
 
 
-CHANGES = UpdateFeed(CLAIM_CHANGES, CLAIMS, "changed_at", ("status", "approved_amount", "resolution_date"))
+CHANGES = UpdateFeed(
+    CLAIM_CHANGES, CLAIMS, "changed_at", ("status", "approved_amount", "resolution_date"), carried=("policy_id",)
+)
 REVIEWS = UpdateFeed(FLAG_REVIEWS, FRAUD_FLAGS, "reviewed_at", ("review_outcome", "reviewed_by"))
 
 
 class Merge(NamedTuple):
-    """The new messages that no earlier run has superseded, and the values per id that they lead to."""
+    """The new messages that no earlier run has superseded, and the stored rows that they edit.
+
+    `edits` has each row's key, its old and `carried` values, and the new ones in the struct `latest`.
+    """
 
     effective: DataFrame
-    updates: DataFrame
+    edits: DataFrame
 
 
 def merge_feed(transaction: Transaction, target: UpdateFeed, messages: DataFrame) -> Merge:
-    """Add to `transaction` the merged table, the messages merged and those set aside."""
-    warehouse, row_id, message_id = transaction.warehouse, target.table.id_column, target.feed.id_column
-    stored, merged = warehouse.read(target.table), warehouse.read(target.merged)
+    """Add to `transaction` the merged table, the messages merged and those set aside.
+
+    The table is searched once, for the ids that new messages name. All later steps start from the rows found.
+    """
+    warehouse, table = transaction.warehouse, target.table
+    row_id, message_id, merged = table.id_column, target.feed.id_column, warehouse.read(target.merged)
     offered = messages.unionByName(warehouse.read(target.unmatched))
+    new = target.with_latest_of(merged, unseen(offered, merged, message_id), KeySet(offered, row_id))
+    is_effective = ~F.coalesce(F.col("latest") > target.version(), F.lit(False))
+    new = materialize(new.select(*target.feed.columns, is_effective.alias("is_effective")))
 
-    named = offered.select(row_id).distinct()
-    known = near_keys(stored.select(row_id), offered, row_id).join(named, row_id, "left_semi").distinct()
-    new = mark_listed(unseen(offered, merged, message_id), known, "is_known", spread_by=message_id, probe=offered)
-    new = target.with_latest_of(merged, new, KeySet(offered, row_id))
-    is_superseded = F.coalesce(F.col("latest") > target.version(), F.lit(False))
-    new = materialize(new.select(*target.feed.columns, "is_known", is_superseded.alias("is_superseded")))
+    named = new.groupBy(row_id).agg(F.max(F.when(F.col("is_effective"), target.version())).alias("latest"))
+    stored = warehouse.locate(table, new, [*table.key, *target.carried, *target.columns])
+    found = materialize(stored.join(named, row_id))
+    edits = found.where(F.col("latest").isNotNull())
+    updates = edits.select(row_id, *(f"latest.{name}" for name in target.columns)).distinct()
+    transaction.rewrite(table, edits, lambda rows: overwrite_columns(rows, updates, row_id))
 
-    effective = new.where(F.col("is_known") & ~F.col("is_superseded")).select(target.feed.columns)
-    updates = target.latest(effective).select(row_id, *(f"latest.{name}" for name in target.columns))
-    transaction.rewrite(target.table, updates, lambda rows: overwrite_columns(rows, updates, row_id))
-    transaction.append(target.merged, new.where("is_known"))
-    transaction.replace(target.unmatched, new.where(~F.col("is_known")))
-    return Merge(effective, updates)
+    marked = mark_listed(new, found.select(row_id).distinct(), "is_known", spread_by=message_id, probe=new)
+    transaction.append(target.merged, marked.where("is_known"))
+    transaction.replace(target.unmatched, marked.where(~F.col("is_known")))
+    transaction.write_ahead()
+    return Merge(new.where("is_effective").select(target.feed.columns), edits)
 
 
 def merge_claim_changes(warehouse: Warehouse, changes: DataFrame) -> DataFrame:
@@ -105,13 +119,15 @@ def merge_claim_changes(warehouse: Warehouse, changes: DataFrame) -> DataFrame:
 def apply_claim_changes(warehouse: Warehouse, changes: DataFrame, run_at: datetime) -> None:
     """Merge `changes` into claims and audit every change of status on the way, in one commit."""
     with warehouse.transaction() as transaction:
-        audit_changes(transaction, merge_feed(transaction, CHANGES, changes).effective, run_at)
+        merge = merge_feed(transaction, CHANGES, changes)
+        audit_changes(transaction, merge.edits, merge.effective, run_at)
 
 
 def audit_status_changes(warehouse: Warehouse, changes: DataFrame, run_at: datetime) -> DataFrame:
     """Audit the `changes` that aren't merged yet, without merging them, and return all changes logged so far."""
+    unmerged = unseen(changes, warehouse.read(CHANGES.merged), "change_id")
     with warehouse.transaction() as transaction:
-        audit_changes(transaction, unseen(changes, warehouse.read(CHANGES.merged), "change_id"), run_at)
+        audit_changes(transaction, warehouse.read(CLAIMS), unmerged, run_at)
     return warehouse.read(AUDITED_CHANGES).drop("run_at")
 
 

@@ -5,17 +5,19 @@ from __future__ import annotations
 from dataclasses import replace
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimlens.functions.numbers import total
+from claimlens.functions.numbers import TOTAL, or_zero, total
 from claimlens.jobs.merges import CHANGES, merge_feed
-from claimlens.operators.frames import labels, overwrite_columns, union_all
-from claimlens.plans.links import only_holders
+from claimlens.operators.frames import labels, union_all
+from claimlens.operators.joins import lookup
+from claimlens.operators.pruning import near_keys
+from claimlens.plans.links import attach_policy
 from claimlens.plans.views.customers import customer_360
 from claimlens.plans.views.executive import executive_dashboard
 from claimlens.plans.views.queue import investigation_queue
-from claimlens.schema import CLAIMS, CUSTOMERS, FRAUD_FLAGS, POLICIES, Table
+from claimlens.schema import CLAIMS, CUSTOMERS, FRAUD_FLAGS, FRAUD_SUSPECTED, POLICIES, Table
 from claimlens.sources.scratch import materialize
 from claimlens.sources.tables import Tables
 from claimlens.sources.warehouse import Warehouse
@@ -77,27 +79,69 @@ def store_customer_view(warehouse: Warehouse) -> None:
         transaction.mark_current(CUSTOMER_360)
 
 
+def _moves(tables: Tables, edits: DataFrame) -> DataFrame:
+    """Per customer, the approved amounts that the edits have `withdrawn` and `granted`, and the `suspects_added`.
+
+    As in the view, a claim counts once per flag and at least once, and a sum without amounts is null.
+    """
+    holders = near_keys(tables.policies.select("policy_id", "customer_id"), edits, "policy_id")
+    flags = near_keys(tables.fraud_flags.select("claim_id"), edits, "claim_id").groupBy("claim_id").count()
+    lines = F.coalesce("count", F.lit(1))
+
+    def suspects(status: str) -> Column:
+        return F.when(F.col(status) == FRAUD_SUSPECTED, lines).otherwise(0)
+
+    return (
+        attach_policy(edits, holders)
+        .join(flags, "claim_id", "left")
+        .groupBy("customer_id")
+        .agg(
+            total(F.col("approved_amount") * lines).alias("withdrawn"),
+            total(F.col("latest.approved_amount") * lines).alias("granted"),
+            F.sum(suspects("latest.status") - suspects("status")).alias("suspects_added"),
+        )
+    )
+
+
+def _with_other_amounts(tables: Tables, customers: DataFrame, edits: DataFrame) -> DataFrame:
+    """Those of the distinct `customers` who have an approved amount on a claim that isn't edited."""
+    holders = tables.policies.select("policy_id", "customer_id")
+    theirs = lookup(holders, customers.select("customer_id"), "customer_id", "left_semi", spread_by="policy_id")
+    theirs = materialize(theirs)
+    amounts = tables.claims.where(F.col("approved_amount").isNotNull()).select("claim_id", "policy_id")
+    others = attach_policy(near_keys(amounts, theirs, "policy_id"), theirs).join(edits, "claim_id", "left_anti")
+    return others.select("customer_id").distinct()
+
+
 def refresh_customer_view(warehouse: Warehouse, changes: DataFrame) -> DataFrame:
     """Merge `changes` into claims and bring the stored customer view along, in one commit.
 
-    A change can move only two of the view's figures, and these are recomputed only for the customers
-    whose claims it names. Returns the old and new figures of those for whom they differ; only their
-    files are rewritten. If the view isn't stored yet, or another job has since changed a table that it
-    reads, it is rebuilt first.
+    A change can move only two of the view's figures. Both are sums, so the edited claims' old values are taken
+    off and their new ones added; a fleet's other claims aren't summed again. Only where that leaves 0 and adds
+    nothing are a customer's other claims looked at, to tell a sum of 0 from none.
+
+    Returns the old and new figures of the customers for whom they differ; only their files are rewritten. If the
+    view isn't stored yet, or another job has since changed a table that it reads, it is rebuilt first.
     """
     if warehouse.changed_since(warehouse.progress(CUSTOMER_360.name), CUSTOMERS, POLICIES, CLAIMS, FRAUD_FLAGS):
         store_customer_view(warehouse)
-    tables, figures = warehouse.tables, ("lifetime_approved_eur", "fraud_flags_count")
+    approved, granted = F.col("old_lifetime_approved_eur"), F.col("granted")
+    rest = approved - or_zero("withdrawn")
+    in_doubt = F.coalesce(granted.isNull() & (approved == F.col("withdrawn")), F.lit(False))
+    new_approved = F.coalesce(or_zero(rest) + granted, F.when(~in_doubt | F.col("has_others"), rest))
+    figures = {
+        "lifetime_approved_eur": new_approved.cast(TOTAL),
+        "fraud_flags_count": F.col("old_fraud_flags_count") + F.col("suspects_added"),
+    }
+    tables, old_names = warehouse.tables, {name: f"old_{name}" for name in figures}
     with warehouse.transaction() as transaction:
-        updates = merge_feed(transaction, CHANGES, changes).updates
-        changed_policies = tables.claims.join(updates, "claim_id", "left_semi").select("policy_id").distinct()
-        affected = only_holders(tables, tables.policies.join(changed_policies, "policy_id"))
-        updated = affected.replace(claims=overwrite_columns(affected.claims, updates, "claim_id"))
-        recomputed = customer_360(updated).select("customer_id", *figures)
-        stored = warehouse.read(CUSTOMER_360).withColumnsRenamed({name: f"old_{name}" for name in figures})
-        differs = F.struct(*figures) != F.struct(*(F.col(f"old_{name}").alias(name) for name in figures))
-        refreshed = materialize(stored.join(recomputed, "customer_id").where(differs))
+        edits = merge_feed(transaction, CHANGES, changes).edits
+        moves = materialize(_moves(tables, edits))
+        moved = warehouse.locate(CUSTOMER_360, moves).withColumnsRenamed(old_names).join(moves, "customer_id")
+        with_others = _with_other_amounts(tables, moved.where(in_doubt), edits).withColumn("has_others", F.lit(True))
+        differs = F.struct(*figures) != F.struct(*(F.col(old).alias(name) for name, old in old_names.items()))
+        refreshed = materialize(moved.join(with_others, "customer_id", "left").withColumns(figures).where(differs))
         transaction.upsert(CUSTOMER_360, refreshed)
         transaction.mark_current(CUSTOMER_360)
-    both = (column for name in figures for column in (F.col(f"old_{name}"), F.col(name).alias(f"new_{name}")))
+    both = (column for name, old in old_names.items() for column in (F.col(old), F.col(name).alias(f"new_{name}")))
     return refreshed.select("customer_id", *both)

@@ -126,6 +126,63 @@ def test_a_refresh_keeps_untouched_files_despite_unrelated_commits(warehouse_on,
     assert_same_rows(warehouse.read(CUSTOMER_360), customer_360(warehouse.tables))
 
 
+def test_a_refresh_tells_a_sum_of_zero_from_no_amounts(warehouse_on):
+    # Per customer: the amount that is edited, what it becomes, and the amounts of the other claims.
+    cases = {
+        1: (5, None, []),
+        2: (5, None, [None]),
+        3: (5, None, [0]),
+        4: (5, None, [7, -7]),
+        5: (5, None, [7]),
+        6: (None, 0, [None]),
+        7: (None, None, [0]),
+        8: (0, None, [0]),
+        9: (0, None, []),
+    }
+    warehouse = warehouse_on(
+        customers=[customer(holder) for holder in cases],
+        policies=[policy(holder + offset, holder) for holder in cases for offset in (0, 100)],
+        claims=[claim(holder, holder, approved_amount=old) for holder, (old, _, _) in cases.items()]
+        + [
+            claim(100 * holder + place, 100 + holder, approved_amount=amount)
+            for holder, (_, _, others) in cases.items()
+            for place, amount in enumerate(others)
+        ],
+        claim_changes=[
+            change(holder, holder, "2025-07-02", "Pending", approved_amount=new)
+            for holder, (_, new, _) in cases.items()
+        ],
+    )
+    moved = refresh_customer_view(warehouse, warehouse.tables.claim_changes)
+    assert sorted_values(moved, "customer_id", "old_lifetime_approved_eur", "new_lifetime_approved_eur") == [
+        (1, 5, None),
+        (2, 5, None),
+        (3, 5, 0),
+        (4, 5, 0),
+        (5, 12, 7),
+        (6, None, 0),
+        (9, 0, None),
+    ]
+    assert_same_rows(warehouse.read(CUSTOMER_360), customer_360(warehouse.tables))
+
+
+def test_a_refresh_counts_an_edit_once_per_flag_and_row_of_its_id(warehouse_on):
+    warehouse = warehouse_on(
+        customers=[customer(1), customer(2)],
+        policies=[policy(1, 1), policy(2, 2), policy(3, 99)],
+        claims=[
+            claim(1, 1, approved_amount=10),
+            claim(1, 2, "2024-07-01", status="Fraud Suspected"),
+            claim(1, 3, "2024-08-01"),
+            claim(2, 1, approved_amount=1),
+        ],
+        fraud_flags=[{"flag_id": number, "claim_id": 1} for number in range(3)],
+        claim_changes=[change(1, 1, "2025-07-02", "Fraud Suspected", approved_amount=4)],
+    )
+    moved = refresh_customer_view(warehouse, warehouse.tables.claim_changes)
+    assert sorted_values(moved) == [(1, 31, 13, 0, 3), (2, 0, 12, 3, 3)]
+
+
 def test_publishing_again_replaces_the_whole_set(spark, book, tmp_path, stop_before_commit):
     def with_claims(count):
         claims = [claim(number, status="Fraud Suspected") for number in range(count)]

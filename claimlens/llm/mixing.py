@@ -72,6 +72,15 @@ def _copies(rate: Column, seed: int) -> Column:
     return (F.floor(rate) + (draw < rate - F.floor(rate)).cast("int")).cast("int")
 
 
+def stored_sizes(docs: DataFrame) -> DataFrame:
+    """Each row's `doc_id`, `source` and `size` in words, written out, so that plans needn't read the texts again.
+
+    A null text has size 0. Only a row without an id keeps its `text`, by which it draws.
+    """
+    text = F.when(F.col("doc_id").isNull(), F.col("text"))
+    return materialize(docs.select("doc_id", "source", word_count("text").alias("size"), text.alias("text")))
+
+
 def plan_mix(docs: DataFrame, weights: DataFrame, recipe: Recipe = Recipe(), size: Column | None = None) -> DataFrame:
     """Add each document's `size`, its source's `source_size`, `target` and `rate`, and the `copies` to take of it.
 

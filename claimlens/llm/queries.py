@@ -122,8 +122,8 @@ def duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words the mix takes of every document, beside its source's size and target."""
-    docs = read(spark, folder, "documents")
-    planned = mixing.plan_mix(docs, mixing.cyclic_weights(docs, SOURCE_WEIGHTS))
+    sizes = mixing.stored_sizes(read(spark, folder, "documents"))
+    planned = mixing.plan_mix(sizes, mixing.cyclic_weights(sizes, SOURCE_WEIGHTS), size=F.col("size"))
     taken = F.col("size") * F.col("copies")
     return planned.select("doc_id", "size", "source_size", "target", taken.alias("taken"), "source", "copies")
 

@@ -7,7 +7,7 @@ from xxhash import xxh64_intdigest
 
 from claimlens.llm import queries
 from claimlens.llm.frames import read
-from claimlens.llm.mixing import Recipe, cyclic_weights, mix_sources, plan_mix
+from claimlens.llm.mixing import Recipe, cyclic_weights, mix_sources, plan_mix, stored_sizes
 from tests.compare import sorted_values, values
 from tests.llm.samples import documents, with_clashing_columns
 
@@ -77,6 +77,14 @@ def test_odd_rows_and_weights(spark):
     assert sorted_values(mixed.groupBy("doc_id", "size").count()) == [(None, "mine", 3), (1, "mine", 3), (2, "mine", 6)]
 
 
+def test_stored_sizes_give_the_same_plan_as_the_texts(spark):
+    rows = [(None, "a", "w " * count) for count in range(40)] + [(1, None, None), (2, None, "w w"), (2, None, "w w")]
+    docs, columns = spark.createDataFrame(rows, DOCS), ("doc_id", "source", "size", "target", "copies")
+    weights = cyclic_weights(docs, [1])
+    from_sizes = plan_mix(stored_sizes(docs), weights, size=F.col("size"))
+    assert sorted_values(from_sizes, *columns) == sorted_values(plan_mix(docs, weights), *columns)
+
+
 def test_sizes_may_be_given_and_a_corpus_may_be_empty(spark):
     docs, none = documents(spark, ["abcd"]), documents(spark, [])
     assert values(plan_mix(docs, cyclic_weights(docs, [1]), size=F.col("n_chars")), "target") == [(6.0,)]

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from claimlens.llm.columns import ascii_lower, matches, or_empty
 from claimlens.llm.frames import attach
 from claimlens.operators.frames import unused_name
-from claimlens.operators.joins import lookup
+from claimlens.operators.joins import lookup, sharing_keys
 from claimlens.sources.scratch import materialize
 
 _URL = r"://([^/?#]*)([^?#]*)([^#]*)"
@@ -49,10 +49,20 @@ def _regex(pattern: Column) -> Column:
     return F.concat_ws("", F.lit("(?s)"), start, body, end)
 
 
+def _whole_tokens() -> Column:
+    return matches(F.col("pattern"), _WHOLE_TOKEN)
+
+
+def count_rule_tokens(rules: DataFrame, probes: DataFrame, spread_by: str) -> DataFrame:
+    """The `count` of `probes` for each `token` that a rule could be filed under. No other token is counted."""
+    usable = materialize(rules.select(F.explode(_whole_tokens()).alias("token")))
+    return sharing_keys(probes, usable, "token", spread_by=spread_by).groupBy("token").count()
+
+
 def index_rules(rules: DataFrame, token_counts: DataFrame) -> DataFrame:
     """Each distinct complete rule with its `regex`, under its rarest `token` by `token_counts` (`token`, `count`)."""
     rule = ["pattern", "verdict", "priority"]
-    choices = rules.select(*rule).dropna().withColumn("token", F.explode_outer(matches(F.col("pattern"), _WHOLE_TOKEN)))
+    choices = rules.select(*rule).dropna().withColumn("token", F.explode_outer(_whole_tokens()))
     counted = lookup(choices.fillna(_ANY_URL, "token"), token_counts, "token", "left", spread_by="pattern")
     rarity = F.struct(F.coalesce("count", F.lit(0)), -F.length("token"), "token")
     rarest = counted.groupBy(rule).agg(F.min_by("token", rarity).alias("token"))
@@ -74,7 +84,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
 
     tokens = F.array_append(F.array_distinct(matches(F.col(target), _TOKEN)), _ANY_URL)
     probes = parsed.select(target, F.explode(tokens).alias("token"))
-    index = materialize(index_rules(rules, probes.groupBy("token").count()))
+    index = materialize(index_rules(rules, count_rule_tokens(rules, probes, spread_by=target)))
     fitting = lookup(probes, index, "token", spread_by=target).where(F.regexp_like(target, "regex"))
 
     strength = F.struct("priority", F.length("pattern"), F.col("verdict") == "block", "pattern", "verdict")

@@ -3,7 +3,7 @@ import re
 
 from claimlens.llm import queries
 from claimlens.llm.frames import read
-from claimlens.llm.urls import index_rules, judge_urls, rule_table
+from claimlens.llm.urls import count_rule_tokens, index_rules, judge_urls, rule_table
 from tests.compare import sorted_values, values
 from tests.llm.samples import assert_matches_statement, with_clashing_columns
 
@@ -82,6 +82,13 @@ def test_a_rule_is_filed_under_its_rarest_whole_token(spark):
     assert sorted_values(index_rules(rules, counts), "token") == [("",), ("img",), ("shop",)]
 
 
+def test_only_the_rules_own_tokens_are_counted(sharded):
+    rules = rule_table(sharded, [("block", "||shop.example/a*"), ("allow", "/shop/")])
+    tokens = ["shop"] * 200 + ["example", "a", "other"]
+    probes = sharded.createDataFrame(enumerate(tokens), "page_id bigint, token string")
+    assert sorted_values(count_rule_tokens(rules, probes, "page_id")) == [("example", 1), ("shop", 200)]
+
+
 def test_no_rules_or_no_pages(spark):
     pages = spark.createDataFrame([(None, "http://a.example/")] * 2, PAGES)
     assert values(judge_urls(pages, rule_table(spark, [])), "verdict") == [("allow",)] * 2

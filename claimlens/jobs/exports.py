@@ -48,9 +48,22 @@ _PACK_INDEX = {
 }
 
 
+def finish_export(spark: SparkSession, target: str) -> None:
+    """Put in place an export that was whole, but stopped just after it had set the earlier one aside.
+
+    Every export starts with this, so readers needn't wait for all of it to be written, or for it to succeed.
+    """
+    current = Folder(spark, f"{target}/{CURRENT}")
+    if not current.exists():
+        drafts, superseded = (set(Folder(spark, f"{target}/{name}").names()) for name in ("drafts", "superseded"))
+        if stopped := drafts & superseded:
+            Folder(spark, f"{target}/drafts/{min(stopped)}").move_to(current.uri())
+
+
 def export(datasets: Mapping[str, DataFrame], target: str, file_format: str) -> dict[str, DataFrame]:
     """Make `datasets` the current export in `target`, as `csv` or `parquet`, and return them as read back."""
     spark, run = next(iter(datasets.values())).sparkSession, uuid.uuid4().hex
+    finish_export(spark, target)
     options = _CSV if file_format == "csv" else {}
     draft, current = f"{target}/drafts/{run}", Folder(spark, f"{target}/{CURRENT}")
     concurrently(

@@ -14,6 +14,7 @@ from claimlens.catalog import all_queries
 from claimlens.jobs.exports import column_totals, export, export_dashboard, export_report_pack, report_pack_index
 from claimlens.plain_sql import plain_sql
 from claimlens.schema import CLAIMS
+from claimlens.sources.files import Folder
 from tests.books import claim, customer, policy
 from tests.compare import assert_same_rows, assert_same_table, sorted_values, sql_table, sql_values, values
 
@@ -76,6 +77,24 @@ def test_a_failed_export_leaves_the_current_one(spark, tmp_path):
     assert list(csv_rows(tmp_path / "current" / "numbers")) == [{"id": "0"}]
 
 
+def test_an_export_stopped_between_its_renames_is_finished_even_by_one_that_fails(spark, tmp_path, monkeypatch):
+    export({"numbers": spark.range(1)}, tmp_path, "csv")
+    move_to = Folder.move_to
+
+    def move_or_stop(folder, path):
+        if path.endswith("/current"):
+            raise InterruptedError
+        move_to(folder, path)
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Folder, "move_to", move_or_stop)
+        export({"numbers": spark.range(7, 8)}, tmp_path, "csv")
+    assert not (tmp_path / "current").exists()
+    with pytest.raises(Exception, match="disk full"):
+        export({"numbers": spark.range(1).where(F.raise_error("disk full").isNull())}, tmp_path, "csv")
+    assert list(csv_rows(tmp_path / "current" / "numbers")) == [{"id": "7"}]
+
+
 def test_the_packs_files_hold_each_report_whole_and_in_order(sharded, awkward_dir, tmp_path):
     export_report_pack(open_tables(sharded, awkward_dir), tmp_path, date(2025, 7, 1))
     index = sorted_values(report_pack_index(sharded, tmp_path))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from claimlens.llm.bpe.arrays import by_case, concatenate_runs
 from claimlens.llm.bpe.transducer import Transducer, compile_lexicon
 from claimlens.llm.bpe.vocabulary import Vocabulary
+from claimlens.llm.sessions import in_small_batches
 from claimlens.llm.workers import bounded
 from claimlens.sources.shipping import ship_file, ship_library
 
@@ -108,7 +109,7 @@ class Codec:
         def merge(words: pa.Array) -> pa.Array:
             return vocabulary.value.merge(words)
 
-        partials = docs.select("text").mapInArrow(count, "word string, uses bigint")
+        partials = in_small_batches(docs.select("text")).mapInArrow(count, "word string, uses bigint")
         counts = partials.groupBy("word").agg(F.sum("uses").alias("uses"))
         least_uses = F.greatest(counts.agg(F.sum("uses")).scalar() / lexicon_words, F.lit(2))
         # Inside a CASE the length can't be pushed below the count, whose one shuffle then also serves the total.

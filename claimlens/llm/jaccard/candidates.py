@@ -10,12 +10,11 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimlens.llm.columns import or_empty
@@ -23,6 +22,7 @@ from claimlens.llm.frames import MAX_BROADCAST_IDS, filter_by_ids
 from claimlens.llm.jaccard.frequencies import shared_tokens
 from claimlens.llm.jaccard.signatures import signatures
 from claimlens.llm.jaccard.similarity import Similarity
+from claimlens.llm.sessions import SMALL_BATCHES, under_settings
 from claimlens.llm.workers import bounded
 from claimlens.operators.joins import lookup
 from claimlens.sources.scratch import materialize
@@ -52,7 +52,7 @@ class Limits:
 
 
 class Candidates(NamedTuple):
-    """What verification starts from.
+    """What verification starts from, in a session of the join's own. Results are handed back to the caller's.
 
     profiles    every document's `doc_id`, `n_shingles` and the `digest` of its text
     originals   the same for the lowest id of each text that has words, with its number of `copies`, itself included
@@ -68,15 +68,9 @@ class Candidates(NamedTuple):
     large: DataFrame
 
 
-@contextmanager
-def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+def _under_own_settings(docs: DataFrame) -> DataFrame:
     """Every step ends in a stored table, so Spark may drop its shuffle files then, not at some garbage collection."""
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+    return under_settings(docs, {**SMALL_BATCHES, _SHUFFLE_CLEANUP: "true"})
 
 
 def _profiles(texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -127,6 +121,7 @@ def deal(blocks: Column | int, seed: int) -> Column:
 
 def find_candidates(docs: DataFrame, similarity: Similarity, limits: Limits) -> Candidates:
     """The candidates among `docs`, which has one row per `doc_id`, and its `text`."""
+    docs = _under_own_settings(docs)
     spark = docs.sparkSession
     ship_library(spark)
     texts = docs.select(F.col("doc_id").cast("bigint"), or_empty("text").cast("binary").alias("text"))

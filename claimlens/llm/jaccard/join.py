@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimlens.llm.frames import filter_by_ids, one_row_per_id
-from claimlens.llm.jaccard.candidates import Candidates, Limits, deal, find_candidates, leads, releasing_shuffles
+from claimlens.llm.jaccard.candidates import Candidates, Limits, deal, find_candidates, leads
 from claimlens.llm.jaccard.similarity import Similarity
 from claimlens.llm.jaccard.verification import verify_spanning
+from claimlens.llm.sessions import in_session
 from claimlens.operators.frames import union_all
 from claimlens.operators.graph import connected_components
 from claimlens.operators.joins import lookup
@@ -103,10 +104,9 @@ def group_originals(found: Candidates, similarity: Similarity, limits: Limits) -
 
 
 def _groups(docs: DataFrame, similarity: Similarity, limits: Limits) -> DataFrame:
-    with releasing_shuffles(docs.sparkSession):
-        found = find_candidates(docs, similarity, limits)
-        by_text = group_originals(found, similarity, limits).select("digest", "lowest")
-    grouped = lookup(found.profiles, by_text, "digest", "left", spread_by="doc_id")
+    found = find_candidates(docs, similarity, limits)
+    by_text = group_originals(found, similarity, limits).select("digest", "lowest")
+    grouped = in_session(lookup(found.profiles, by_text, "digest", "left", spread_by="doc_id"), docs.sparkSession)
     return grouped.select("doc_id", "n_shingles", F.coalesce("lowest", "doc_id").alias("component_id"))
 
 

@@ -12,10 +12,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimlens.llm.frames import one_row_per_id
-from claimlens.llm.jaccard.candidates import Candidates, Limits, deal, find_candidates, leads, releasing_shuffles
+from claimlens.llm.jaccard.candidates import Candidates, Limits, deal, find_candidates, leads
 from claimlens.llm.jaccard.join import group_originals
 from claimlens.llm.jaccard.similarity import Similarity
 from claimlens.llm.jaccard.verification import verify_all
+from claimlens.llm.sessions import in_session
 from claimlens.operators.joins import lookup
 from claimlens.sources.scratch import materialize
 
@@ -67,13 +68,12 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity(), limits
     and further columns are ignored.
     """
     docs = one_row_per_id(docs.select("doc_id", "text"), "doc_id", prefer="text")
-    with releasing_shuffles(docs.sparkSession):
-        found = find_candidates(docs, similarity, limits)
+    spark, found = docs.sparkSession, find_candidates(docs, similarity, limits)
     jaccard = (F.col("n_common") / F.col("n_union")).alias("jaccard")
     by_text = found.originals.select("digest", F.col("doc_id").alias("representative"))
-    members = lookup(found.profiles, by_text, "digest", "left", spread_by="doc_id")
+    members = in_session(lookup(found.profiles, by_text, "digest", "left", spread_by="doc_id"), spark)
     return Join(
-        _links(found, similarity, limits).select("a", "b", "n_common", "n_union", jaccard),
+        in_session(_links(found, similarity, limits), spark).select("a", "b", "n_common", "n_union", jaccard),
         members.select("doc_id", "n_shingles", F.coalesce("representative", "doc_id").alias("representative")),
     )
 
@@ -86,14 +86,13 @@ def count_links(docs: DataFrame, similarity: Similarity = Similarity(), limits:
     """
     docs = one_row_per_id(docs.select("doc_id", "text"), "doc_id", prefer="text")
     ends = [F.struct(F.col(own).alias("doc_id"), F.col(f"{far}_copies").alias("n")) for own, far in ("ab", "ba")]
-    with releasing_shuffles(docs.sparkSession):
-        found = find_candidates(docs, similarity, limits)
-        grouped = group_originals(found, similarity, limits)
-        reached = _links(found, similarity, limits).select(F.inline(F.array(*ends)))
-        near = materialize(reached.groupBy("doc_id").agg(F.sum("n").alias("n_near")))
+    found = find_candidates(docs, similarity, limits)
+    grouped = group_originals(found, similarity, limits)
+    reached = _links(found, similarity, limits).select(F.inline(F.array(*ends)))
+    near = materialize(reached.groupBy("doc_id").agg(F.sum("n").alias("n_near")))
     n_links = F.col("copies") - 1 + F.coalesce("n_near", F.lit(0))
     by_text = grouped.join(near, "doc_id", "left").select("digest", "lowest", n_links.alias("n_links"))
-    return lookup(found.profiles, by_text, "digest", "left", spread_by="doc_id").select(
+    return in_session(lookup(found.profiles, by_text, "digest", "left", spread_by="doc_id"), docs.sparkSession).select(
         "doc_id",
         "n_shingles",
         F.coalesce("lowest", "doc_id").alias("component_id"),

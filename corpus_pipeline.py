@@ -21,6 +21,7 @@ from claimlens.llm.frames import read
 from claimlens.llm.jaccard import drop_near_duplicates
 from claimlens.llm.pii import redact_personal_data
 from claimlens.llm.queries import SOURCE_WEIGHTS, default_vocabulary
+from claimlens.llm.sessions import in_session, in_small_batches
 from claimlens.session import build_session
 from claimlens.sources.files import Folder
 from claimlens.sources.scratch import materialize, scratch_scope
@@ -72,7 +73,7 @@ def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """
     codec = Codec(default_vocabulary(), docs)
     carried = ["doc_id", "lang", "source"]
-    return docs.select(*carried, codec.round_trip("text").alias("tokens")).select(
+    return in_small_batches(docs).select(*carried, codec.round_trip("text").alias("tokens")).select(
         *carried,
         "tokens.ids",
         F.size("tokens.ids").cast("bigint").alias("n_tokens"),
@@ -93,7 +94,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents. Each result is written as Parquet to shared storage and reread."""
     docs = read(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        docs = in_session(materialize(stage(spark, docs, sf_dir)), spark)
     return docs
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimlens.functions.numbers import rounded_percent
+from claimlens.operators.sieve import maybe_matching
 from claimlens.plans.views.totals import line_totals
 from claimlens.schema import ACTIVE
 from claimlens.sources.tables import Tables
@@ -16,7 +17,8 @@ def executive_dashboard(tables: Tables, fix_fanout: bool = False) -> DataFrame:
 
     A premium counts once per claim on its policy, and at least once; with `fix_fanout`, just once.
     """
-    active = tables.replace(policies=tables.policies.where(F.col("status") == ACTIVE))
+    policies = tables.policies.where(F.col("status") == ACTIVE)
+    active = tables.replace(policies=policies, claims=maybe_matching(tables.claims, policies, "policy_id"))
     return line_totals(active, "policy_type", with_flags=False, fix_fanout=fix_fanout).select(
         "policy_type",
         F.col("total_policies").alias("active_policies"),

@@ -10,16 +10,22 @@ from pyspark.sql import functions as F
 from claimlens.functions.dates import days_between
 from claimlens.functions.measures import is_suspected
 from claimlens.operators.joins import lookup
-from claimlens.plans.links import attach_policy, policies_with_holder
+from claimlens.operators.sieve import maybe_matching
+from claimlens.plans.links import attach_policy
 from claimlens.sources.tables import Tables
 
 
 def queue_rows(tables: Tables) -> DataFrame:
     """Each suspected claim of a known policy and customer, once per flag, or once with nulls if it has none."""
-    policies = policies_with_holder(tables, F.col("full_name").alias("customer_name"), "city").select(
+    claims = tables.claims.where(is_suspected())
+    policies = maybe_matching(tables.policies, claims, "policy_id")
+    holders = maybe_matching(tables.customers, policies, "customer_id").select(
+        "customer_id", F.col("full_name").alias("customer_name"), "city"
+    )
+    policies = lookup(policies, holders, "customer_id", spread_by="policy_id", probe=tables.policies).select(
         "policy_id", "customer_id", "customer_name", "city", "policy_type", "coverage_amount"
     )
-    suspected = attach_policy(tables.claims.where(is_suspected()), policies)
+    suspected = attach_policy(claims, policies)
     flags = tables.fraud_flags.select("claim_id", "flag_id", "risk_score", "flag_reason", "review_outcome")
     return lookup(flags, suspected, "claim_id", "right", spread_by="flag_id")
 

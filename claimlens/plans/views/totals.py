@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from claimlens.functions.measures import is_suspected
 from claimlens.functions.numbers import or_zero, total
 from claimlens.operators.joins import lookup
+from claimlens.operators.sieve import edit_matching, maybe_matching, maybe_recurring
 from claimlens.plans.links import flags_per_claim
 from claimlens.sources.tables import Tables
 
@@ -26,7 +27,8 @@ def line_totals(tables: Tables, by: str, *, with_flags: bool, fix_fanout: bool =
     """
     claims, weight, scores = tables.claims, F.lit(1), []
     if with_flags:
-        claims = claims.join(flags_per_claim(tables.fraud_flags), "claim_id", "left")
+        flags = flags_per_claim(tables.fraud_flags)
+        claims = edit_matching(claims, flags, "claim_id", lambda rows: rows.join(flags, "claim_id", "left"))
         weight = weight if fix_fanout else F.coalesce("flag_count", weight)
         scores = [
             total("total_risk_score").alias("total_risk_score"),
@@ -59,12 +61,10 @@ def line_totals(tables: Tables, by: str, *, with_flags: bool, fix_fanout: bool =
 
 def _repeated_ids(tables: Tables, by: str) -> DataFrame:
     """By how many a group's claims rows exceed its distinct claim ids. Only the few ids that recur are looked up."""
-    recurring = (
-        tables.claims.select("claim_id", "policy_id")
-        .withColumn("uses", F.count("*").over(Window.partitionBy("claim_id")))
-        .where(F.col("uses") > 1)
-    )
-    groups = tables.policies.select("policy_id", by)
+    candidates = maybe_recurring(tables.claims, "claim_id").select("claim_id", "policy_id")
+    uses = F.count("*").over(Window.partitionBy("claim_id"))
+    recurring = candidates.withColumn("uses", uses).where(F.col("uses") > 1)
+    groups = maybe_matching(tables.policies, candidates, "policy_id").select("policy_id", by)
     return (
         lookup(recurring, groups, "policy_id", spread_by="claim_id", probe=tables.claims)
         .groupBy(by)

@@ -1,5 +1,6 @@
 import itertools
 import os
+import uuid
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -69,6 +70,26 @@ def warehouse_on(spark, tmp_path_factory):
     return make
 
 
+@pytest.fixture
+def rows_shuffled(spark):
+    """Runs an action and counts the rows that its tasks write to shuffles."""
+
+    def count(action):
+        context, group = spark.sparkContext, uuid.uuid4().hex
+        context.setLocalProperty("spark.jobGroup.id", group)
+        try:
+            action()
+        finally:
+            context.setLocalProperty("spark.jobGroup.id", None)
+        tracker, engine = context.statusTracker(), context._jsc.sc()
+        engine.listenerBus().waitUntilEmpty()
+        stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+        attempts = (engine.statusStore().lastStageAttempt(n) for n in stages if tracker.getStageInfo(n))
+        return sum(attempt.shuffleWriteRecords() for attempt in attempts)
+
+    return count
+
+
 class Stopped(Exception):
     """Stands for the application being killed."""
 

@@ -13,6 +13,7 @@ from claimlens.jobs.merges import CHANGES, merge_feed
 from claimlens.operators.frames import labels, union_all
 from claimlens.operators.joins import lookup
 from claimlens.operators.pruning import near_keys
+from claimlens.operators.sieve import maybe_matching
 from claimlens.plans.links import attach_policy
 from claimlens.plans.views.customers import customer_360
 from claimlens.plans.views.executive import executive_dashboard
@@ -106,10 +107,11 @@ def _moves(tables: Tables, edits: DataFrame) -> DataFrame:
 def _with_other_amounts(tables: Tables, customers: DataFrame, edits: DataFrame) -> DataFrame:
     """Those of the distinct `customers` who have an approved amount on a claim that isn't edited."""
     holders = tables.policies.select("policy_id", "customer_id")
-    theirs = lookup(holders, customers.select("customer_id"), "customer_id", "left_semi", spread_by="policy_id")
-    theirs = materialize(theirs)
+    customers = materialize(customers.select("customer_id"))
+    theirs = materialize(lookup(holders, customers, "customer_id", "left_semi", spread_by="policy_id"))
     amounts = tables.claims.where(F.col("approved_amount").isNotNull()).select("claim_id", "policy_id")
-    others = attach_policy(near_keys(amounts, theirs, "policy_id"), theirs).join(edits, "claim_id", "left_anti")
+    # Claims aren't stored in the order of their policies, so spelling these out would skip nothing.
+    others = attach_policy(maybe_matching(amounts, theirs, "policy_id"), theirs).join(edits, "claim_id", "left_anti")
     return others.select("customer_id").distinct()
 
 
@@ -137,7 +139,8 @@ def refresh_customer_view(warehouse: Warehouse, changes: DataFrame) -> DataFrame
     with warehouse.transaction() as transaction:
         edits = merge_feed(transaction, CHANGES, changes).edits
         moves = materialize(_moves(tables, edits))
-        moved = warehouse.locate(CUSTOMER_360, moves).withColumnsRenamed(old_names).join(moves, "customer_id")
+        stored = warehouse.locate(CUSTOMER_360, moves).withColumnsRenamed(old_names)
+        moved = materialize(stored.join(moves, "customer_id"))
         with_others = _with_other_amounts(tables, moved.where(in_doubt), edits).withColumn("has_others", F.lit(True))
         differs = F.struct(*figures) != F.struct(*(F.col(old).alias(name) for name, old in old_names.items()))
         refreshed = materialize(moved.join(with_others, "customer_id", "left").withColumns(figures).where(differs))

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from claimlens.operators.frames import Names
 from claimlens.operators.joins import sharing_keys
 from claimlens.operators.ordered import max_before, scan_groups
+from claimlens.operators.sieve import maybe_matching
 from claimlens.operators.skew import estimated_bytes, fits_broadcast
 from claimlens.sources.scratch import materialize
 
@@ -27,6 +28,8 @@ _MAX_LISTS = 512
 _MAX_RANGES = 256
 # About a page. Of a table with fewer bytes than this per key, hardly anything could be skipped.
 _BYTES_PER_KEY = 1 << 10
+# A gap of up to 2 to this power between keys skips too little to be worth a further test of every row.
+_GAP_BITS = 10
 
 
 class _Term(NamedTuple):
@@ -75,6 +78,11 @@ class KeySet:
             return rows.where(_any_of(self.key, self._ranges))
         return rows
 
+    def sift(self, rows: DataFrame) -> DataFrame:
+        """Like `near`, but with few other rows even if the keys are too many to spell out."""
+        near = self.near(rows)
+        return near if self._is_spelled_out_for(rows) else maybe_matching(near, self.wanted, self.key)
+
     def fetch(self, rows: DataFrame, *, spread_by: Names) -> DataFrame:
         """Exactly the rows with one of the keys. A key may be hot on both sides.
 
@@ -97,14 +105,24 @@ class KeySet:
 
     @cached_property
     def _ranges(self) -> list[_Term]:
-        key, keys = F.col(self.key), materialize(self._distinct.withColumn("_all", F.lit(0)))
-        steps = scan_groups(keys, "_all", [key], {"_previous": max_before(key)}).select("_previous", key).dropna()
-        width = key.cast("decimal(20,0)") - F.col("_previous")
-        gaps = steps.where(width > 1).orderBy(width.desc(), key).limit(_MAX_RANGES - 1).collect()
-        edges = sorted([*keys.agg(F.min(key), F.max(key)).first(), *(edge for gap in gaps for edge in gap)])
+        # No gap that counts lies within a block, so only the blocks' ends are put in order.
+        blocks = materialize(
+            self.wanted.select(self.key)
+            .dropna()
+            .groupBy(F.shiftright(self.key, _GAP_BITS).alias("block"))
+            .agg(F.min(self.key).alias("low"), F.max(self.key).alias("high"), F.lit(0).alias("_all"))
+        )
+        low, high = F.col("low"), F.col("high")
+        steps = scan_groups(blocks, "_all", [low], {"_previous": max_before(high)}).select("_previous", low).dropna()
+        width = low.cast("decimal(20,0)") - F.col("_previous")
+        *ends, block_count = blocks.agg(F.min(low), F.max(high), F.count("*")).first()
+        # Nor does a gap count that is below about a thousandth of what the blocks span.
+        is_wide = width > max(1 << _GAP_BITS, block_count)
+        gaps = steps.where(is_wide).orderBy(width.desc(), low).limit(_MAX_RANGES - 1).collect()
+        edges = sorted([*ends, *(edge for gap in gaps for edge in gap)])
         return [_between(self.key, first, last) for first, last in zip(edges[::2], edges[1::2])]
 
 
 def near_keys(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """`KeySet.near` for a single table. One that Spark would broadcast isn't worth a look at the keys."""
-    return rows if fits_broadcast(rows) else KeySet(wanted, key).near(rows)
+    """`KeySet.sift` for a single table. One that Spark would broadcast isn't worth a look at the keys."""
+    return rows if fits_broadcast(rows) else KeySet(wanted, key).sift(rows)

@@ -2,15 +2,25 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql.types import StructType
 
 from claimlens.errors import SchemaMismatchError
 from claimlens.schema import Table
 
 
+def parquet_reader(spark: SparkSession, schema: StructType | str) -> DataFrameReader:
+    """A reader for files in which thousands of keys may be looked up at once.
+
+    Parquet's dictionary filter would decode a row group's whole dictionary anew for each key, which takes far
+    longer than reading the rows. Row groups and pages are still skipped by their lowest and highest values.
+    """
+    return spark.read.schema(schema).option("parquet.filter.dictionary.enabled", "false")
+
+
 def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     """Scan a table under its declared schema, without looking at the files' own."""
-    return spark.read.schema(table.ddl).parquet(f"{folder}/{table.name}.parquet")
+    return parquet_reader(spark, table.ddl).parquet(f"{folder}/{table.name}.parquet")
 
 
 def verify_schema(spark: SparkSession, folder: str, table: Table) -> None:

@@ -11,6 +11,7 @@ from contextvars import ContextVar
 from pyspark.sql import DataFrame, SparkSession
 
 from claimlens.sources.files import TemporaryFolder
+from claimlens.sources.folders import parquet_reader
 
 _application_folders: dict[str, str] = {}
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
@@ -62,4 +63,4 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     path = scratch_path(spark)
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return parquet_reader(spark, rows.schema).parquet(path)

@@ -32,7 +32,7 @@ from claimlens.operators.frames import union_all
 from claimlens.operators.pruning import near_keys
 from claimlens.schema import FEEDS, STORED_TABLES, Partitioning, Table
 from claimlens.sources.files import Folder
-from claimlens.sources.folders import read_table
+from claimlens.sources.folders import parquet_reader, read_table
 from claimlens.sources.scratch import scratch_path
 from claimlens.sources.tables import Tables
 
@@ -313,10 +313,10 @@ class Warehouse:
         own = [f"{self.root}/{name}/{path}" for path in stored.paths if not _is_borrowed(path)]
         parts = []
         if own or not borrowed:
-            reader = self.spark.read.schema(schema).option("basePath", f"{self.root}/{name}")
+            reader = parquet_reader(self.spark, schema).option("basePath", f"{self.root}/{name}")
             parts.append(reader.parquet(*own).selectExpr(*columns))
         if borrowed:
-            rows = self.spark.read.schema(schema).parquet(*borrowed).selectExpr(*columns)
+            rows = parquet_reader(self.spark, schema).parquet(*borrowed).selectExpr(*columns)
             derived = {partitioning.column: F.expr(partitioning.expression)} if partitioning else {}
             parts.append(rows.withColumns(derived))
         return union_all(parts)

@@ -2,13 +2,16 @@
 
 import math
 import random
+import time
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from claimlens import Warehouse
 from claimlens.operators.pruning import KeySet
-from claimlens.schema import POLICIES, Table
+from claimlens.schema import CLAIMS, POLICIES, Table
 from claimlens.sources.folders import read_table
 from claimlens.sources.scratch import materialize
 from claimlens.streaming.state import SortedCopy, State, due_for_merging, merge_small_writes
@@ -46,6 +49,23 @@ def test_too_many_keys_are_covered_by_ranges_that_skip_the_widest_gaps(spark, ta
     assert ids_of(wanted.fetch(table, spread_by="id")) == sorted(keys)
 
 
+def test_a_lookup_is_not_slowed_by_a_large_dictionary_of_keys(spark, tmp_path):
+    ids = pa.table({"policy_id": range(0, 200_000, 2)})
+    wanted = KeySet(frame(spark, [*range(1, 199_000, 1000), 199_998]).toDF("policy_id"), "policy_id")
+
+    def seconds(use_dictionary):
+        folder = tmp_path / str(use_dictionary)
+        folder.mkdir()
+        pq.write_table(ids, folder / "claims.parquet", use_dictionary=use_dictionary)
+        found = wanted.near(read_table(spark, folder, CLAIMS))
+        start = time.perf_counter()
+        assert sorted_values(found, "policy_id") == [(199_998,)]
+        return time.perf_counter() - start
+
+    plain = seconds(False)
+    assert seconds(True) < 3 * plain + 2
+
+
 def test_merging_keeps_both_the_writes_and_the_rewriting_logarithmic():
     chance, sizes, rewritten, batches = random.Random(1), {}, 0, 10_000
     for batch in range(batches):

@@ -61,14 +61,15 @@ def _once(value: Column, use: Callable[[Column], Column]) -> Column:
 def _whole_object(text: Column) -> Column:
     """Spark overlooks whatever follows a JSON value, so the object is read as the first of a list of two.
 
-    The second is keyed by the text's own digest, which the text can't contain in order to end the list early.
+    The second holds the text's own digest, which the text can't contain in order to end the list early. It is a
+    value and not a key, because the parser is slow to take in a key that it hasn't seen before.
     """
 
     def read(seal: Column) -> Column:
         def first_if_sealed(elements: Column) -> Column:
-            return F.when((F.size(elements) == 2) & F.map_contains_key(F.get(elements, 1), seal), elements[0])
+            return F.when((F.size(elements) == 2) & (F.get(elements, 1)["seal"] == seal), elements[0])
 
-        listed = F.concat(F.lit("["), text, F.lit(',{"'), seal, F.lit('":null}]'))
+        listed = F.concat(F.lit("["), text, F.lit(',{"seal":"'), seal, F.lit('"}]'))
         return _once(F.from_json(listed, "array<map<string,string>>", _STRICT_JSON), first_if_sealed)
 
     return _once(F.sha2(text, 256), read)

@@ -12,6 +12,7 @@ from claimlens.jobs.rows import apply_defaults, from_first_of, reserve_keys
 from claimlens.operators.joins import lookup
 from claimlens.operators.ordered import numbered, previous_row, scan_groups
 from claimlens.schema import AUDIT_LOG, CLAIMS, Table, plain_fields
+from claimlens.sources.scratch import materialize
 from claimlens.sources.warehouse import Transaction
 
 # The audit log names only the claim id. This table says which change and which claims row each entry is for.
@@ -100,4 +101,5 @@ def audit_changes(transaction: Transaction, claims: DataFrame, changes: DataFram
     """Log what the distinct `changes` do to `claims`, except where that is logged already."""
     logged = from_first_of(transaction.warehouse.read(AUDITED_CHANGES), changes, "change_id")
     updates = status_changes(claims, changes).join(logged, list(AUDITED_CHANGES.key), "left_anti")
-    log_status_changes(transaction, updates, run_at)
+    # Sorting samples its input first, which would replay the changes twice.
+    log_status_changes(transaction, materialize(updates), run_at)

@@ -19,8 +19,10 @@ from claimlens.jobs.rows import apply_defaults, reserve_keys
 from claimlens.operators.frames import overwrite_columns
 from claimlens.operators.joins import lookup
 from claimlens.operators.ordered import numbered
+from claimlens.operators.sieve import edit_matching
 from claimlens.plans.fraud.rules import DEFAULT_RULES, FraudRules, is_open, scoring_candidates
 from claimlens.schema import AUDIT_LOG, CLAIMS, FRAUD_FLAGS, FRAUD_SUSPECTED, Table, plain_fields
+from claimlens.sources.scratch import materialize
 from claimlens.sources.tables import Tables
 from claimlens.sources.warehouse import Transaction, Warehouse
 
@@ -72,7 +74,8 @@ def new_fraud_flags(flagged: DataFrame, reserve: Callable[[Table, int], int]) ->
 
     `reserve` takes a table and a count, and gives the number after which that many keys are free.
     """
-    positioned, count = numbered(flagged.drop("description"), ["flagged_at", *CLAIMS.key])
+    # Sorting samples its input first, which would score every claim twice.
+    positioned, count = numbered(materialize(flagged.drop("description")), ["flagged_at", *CLAIMS.key])
     last_flag, last_entry = concurrently(
         flagged.sparkSession, [partial(reserve, table, count) for table in (FRAUD_FLAGS, AUDIT_LOG)]
     )
@@ -92,7 +95,8 @@ def new_fraud_flags(flagged: DataFrame, reserve: Callable[[Table, int], int]) ->
 
 def mark_suspected(claims: DataFrame, flagged: DataFrame) -> DataFrame:
     """`claims` with the rows that `flagged` names by id and date set to Fraud Suspected."""
-    return overwrite_columns(claims, flagged.select(*CLAIMS.key, F.lit(FRAUD_SUSPECTED).alias("status")), CLAIMS.key)
+    updates = flagged.select(*CLAIMS.key, F.lit(FRAUD_SUSPECTED).alias("status"))
+    return edit_matching(claims, updates, "claim_id", partial(overwrite_columns, updates=updates, key=CLAIMS.key))
 
 
 def record_flags(transaction: Transaction, flagged: DataFrame) -> DataFrame:

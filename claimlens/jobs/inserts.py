@@ -20,6 +20,7 @@ from claimlens.jobs.load import quarantine_of
 from claimlens.jobs.rows import apply_defaults, assign_keys, unseen
 from claimlens.operators.frames import require_none, union_all
 from claimlens.operators.joins import lookup, mark_listed
+from claimlens.operators.sieve import maybe_matching
 from claimlens.schema import CLAIMS, CUSTOMERS, POLICIES, Table, plain_fields
 from claimlens.sources.feeds import (
     parse_applications,
@@ -121,7 +122,7 @@ def take_in_claims(warehouse: Warehouse, submissions: DataFrame, run_at: datetim
         screened.where(F.col("refusal").isNull())
         .groupBy(key)
         .agg(F.min("submission_id").alias("submission_id"))
-        .join(tables.claims.select(key), key, "left_anti")
+        .join(maybe_matching(tables.claims.select(key), screened, "claim_id"), key, "left_anti")
         .select("submission_id", F.lit(True).alias("holds_key"))
     )
     judged = screened.join(materialize(winners), "submission_id", "left").withColumn(

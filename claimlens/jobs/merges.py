@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, replace
 from datetime import datetime
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -19,6 +20,7 @@ from claimlens.jobs.rows import unseen
 from claimlens.operators.frames import overwrite_columns
 from claimlens.operators.joins import lookup, mark_listed
 from claimlens.operators.pruning import KeySet
+from claimlens.operators.sieve import edit_matching
 from claimlens.schema import CLAIM_CHANGES, CLAIMS, FLAG_REVIEWS, FRAUD_FLAGS, Table
 from claimlens.sources.scratch import materialize
 from claimlens.sources.warehouse import Transaction, Warehouse
@@ -93,7 +95,8 @@ def merge_feed(transaction: Transaction, target: UpdateFeed, messages: DataFrame
     found = materialize(stored.join(named, row_id))
     edits = found.where(F.col("latest").isNotNull())
     updates = edits.select(row_id, *(f"latest.{name}" for name in target.columns)).distinct()
-    transaction.rewrite(table, edits, lambda rows: overwrite_columns(rows, updates, row_id))
+    overwrite = partial(overwrite_columns, updates=updates, key=row_id)
+    transaction.rewrite(table, edits, lambda rows: edit_matching(rows, updates, row_id, overwrite))
 
     marked = mark_listed(new, found.select(row_id).distinct(), "is_known", spread_by=message_id, probe=new)
     transaction.append(target.merged, marked.where("is_known"))

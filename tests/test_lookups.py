@@ -49,9 +49,10 @@ def test_too_many_keys_are_covered_by_ranges_that_skip_the_widest_gaps(spark, ta
     assert ids_of(wanted.fetch(table, spread_by="id")) == sorted(keys)
 
 
-def test_a_lookup_is_not_slowed_by_a_large_dictionary_of_keys(spark, tmp_path):
+def test_a_lookup_is_not_slowed_by_a_large_dictionary_of_keys(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("claimlens.operators.pruning._BYTES_PER_KEY", 1)
     ids = pa.table({"policy_id": range(0, 200_000, 2)})
-    wanted = KeySet(frame(spark, [*range(1, 199_000, 1000), 199_998]).toDF("policy_id"), "policy_id")
+    wanted = KeySet(frame(spark, [*range(1, 199_000, 40), 199_998]).toDF("policy_id"), "policy_id")
 
     def seconds(use_dictionary):
         folder = tmp_path / str(use_dictionary)
